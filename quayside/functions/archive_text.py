@@ -36,6 +36,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.cast("int"))
 
 
+def parse_text(text: Column, max_length: int) -> Column:
+    """Text of at most ``max_length`` code points, unchanged."""
+    return F.when(F.length(text) <= max_length, text)
+
+
 def parse_list(text: Column, element_type: str = "int") -> Column:
     """A list literal such as ``[1, 2]`` or ``["1", "2"]`` as an array, in written order."""
     unquoted = F.replace(text, F.lit('"'))

@@ -7,6 +7,8 @@ judged by itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,25 +35,32 @@ def json_integer(record: Column, field: str) -> Column:
     )
 
 
-def json_number(record: Column, field: str, as_type: str) -> Column:
-    """A field that is any JSON number and fits ``as_type``, else null."""
-    return F.when(
-        ~_type_of(record, field).isin("STRING", "BOOLEAN"),
-        F.try_variant_get(record, f"$.{field}", as_type),
-    )
+def json_fraction(record: Column, field: str, as_type: str) -> Column:
+    """A field that is a JSON number from 0 to 1, rounded half up to ``as_type``; else null."""
+    path = f"$.{field}"
 
+    def in_range(number: Column) -> Column:
+        # Next to 1, a double cannot tell on which side the written digits lie.
+        is_one = (number == 1) & (F.try_variant_get(record, path, "decimal(38,37)") <= 1)
+        return (number >= 0) & ((number < 1) | is_one)
 
-def json_text(record: Column, field: str) -> Column:
-    """A field that is a JSON string, else null."""
+    is_number = ~_type_of(record, field).isin("STRING", "BOOLEAN")
     return F.when(
-        _type_of(record, field) == "STRING", F.try_variant_get(record, f"$.{field}", "string")
+        is_number & _bind(F.try_variant_get(record, path, "double"), in_range),
+        F.try_variant_get(record, path, as_type),
     )
 
 
+def json_label(record: Column, field: str, labels: Sequence[str]) -> Column:
+    """A field that is exactly one of the words in ``labels``, else null."""
+    text = F.try_variant_get(record, f"$.{field}", "string")
+    return F.when(text.isin(*labels), text)
+
+
 def _type_of(record: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(record, f"$.{field}", "variant"))
 
 
-def _bind(value: Column, use) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

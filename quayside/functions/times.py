@@ -17,6 +17,9 @@ DAY = timedelta(days=1)
 
 EPOCH = datetime(1970, 1, 1)
 
+# Spark's default pattern for JSON keeps milliseconds only.
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def timestamp(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal; ``F.lit`` would read the value in the local time zone."""

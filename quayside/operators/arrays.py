@@ -1,31 +1,43 @@
-"""Between rows and aligned arrays, where the same position in each array is one row."""
+"""Between rows and aligned arrays, where the same position in each array is one row.
+
+``arrays`` maps the name of each array to the column that its elements come from or go to.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def pack(rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> DataFrame:
-    """One row per key with an array for each of ``arrays`` (array name to element column).
+    """One row per key, whose arrays hold one entry for each of the key's rows.
 
     Elements are collected as one struct, because separate lists skip nulls and lose their
     alignment. They are sorted, nulls first, so the input order does not matter. A key's rows
     become one output row; put a chunk number in the key if they may not fit one.
     """
-    element = F.struct(*(F.col(column).alias(name) for name, column in arrays.items()))
-    return _as_arrays(rows, key, F.collect_list(element), arrays)
+    # Lists are as large as their rows, so building them before the shuffle would save nothing.
+    return _as_arrays(rows.repartition(*key), key, F.collect_list(_element(arrays)), arrays)
+
+
+def pack_under(
+    headers: DataFrame, rows: DataFrame, key: str, arrays: Mapping[str, str]
+) -> DataFrame:
+    """Every header with its rows packed, or with empty arrays. Other rows are never collected."""
+    elements = rows.where(F.col(key).isNotNull()).select(key, _element(arrays).alias("_element"))
+    joined = headers.join(elements.hint("shuffle_merge"), key, "left")
+    return _as_arrays(joined, headers.columns, F.collect_list("_element"), arrays)
 
 
-def repack(packed: DataFrame, key: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+def repack(packed: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> DataFrame:
     """Combine packed rows of the same key, as if their elements had been packed together."""
     return _as_arrays(packed, key, F.flatten(F.collect_list(F.arrays_zip(*arrays))), arrays)
 
 
 def unpack(rows: DataFrame, arrays: Mapping[str, str], position: str | None = None) -> DataFrame:
-    """One row per position of ``arrays`` (array name to element column).
+    """One row per position of the arrays.
 
     Shorter and null arrays are padded with nulls, and a row without any element gives no row.
     ``position`` names a column for the position, counted from 1.
@@ -39,8 +51,12 @@ def unpack(rows: DataFrame, arrays: Mapping[str, str], position: str | None = No
     )
 
 
+def _element(arrays: Mapping[str, str]) -> Column:
+    return F.struct(*(F.col(column).alias(name) for name, column in arrays.items()))
+
+
 def _as_arrays(
-    rows: DataFrame, key: Sequence[str], elements: Column, arrays: Sequence[str] | Mapping[str, str]
+    rows: DataFrame, key: Sequence[str], elements: Column, arrays: Iterable[str]
 ) -> DataFrame:
     grouped = rows.groupBy(*key).agg(F.sort_array(elements).alias("_elements"))
     return grouped.select(*key, *(F.col("_elements")[name].alias(name) for name in arrays))

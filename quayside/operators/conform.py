@@ -2,55 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import whole_seconds
-from quayside.operators.rules import REASON, OneOf, check
+from quayside.functions.times import ISO_MICROS, whole_seconds
+from quayside.operators.rules import REASON, check, first_reason
 
 RAW_ROW = "raw_row"
 
+# What a warehouse without nullable columns stores for a null. Numbers get 0.
+_ZERO_VALUES = {"string": "", "date": "1970-01-01", "timestamp_ntz": "1970-01-01 00:00:00"}
+
 
 class MissingColumn(ValueError):
-    """The source lacks a listed column that has no default."""
+    """The source lacks a listed column that has no default and is not optional."""
 
 
 @dataclass(frozen=True)
 class TargetColumn:
-    """``default`` fills a column that the source lacks; it never replaces a null."""
+    """A column to load, where it comes from and which values it takes.
+
+    If the source lacks the column, ``default`` fills it, or null if it is ``optional``. A default
+    never replaces a null. Nulls pass ``labels``, ``minimum`` and ``maximum``.
+    """
 
     name: str
     type: str
     source: str | None = None
     default: Any = None
-    labels: Sequence[str] = ()
+    optional: bool = False
     whole_seconds: bool = False
+    nullable: bool = True
+    labels: Sequence[str] = ()
+    minimum: int | None = None
+    maximum: int | None = None
 
     @property
     def source_name(self) -> str:
         return self.source or self.name
 
+    def verbatim(self) -> TargetColumn:
+        """The same column with its values neither checked nor cut."""
+        return TargetColumn(self.name, self.type, self.source, self.default, self.optional)
+
+    def faults(self) -> dict[str, Column]:
+        value, faults = F.col(self.name), {}
+        if not self.nullable:
+            faults[f"missing_{self.name}"] = value.isNull()
+        if self.labels:
+            faults[f"unknown_{self.name}"] = ~value.isin(*self.labels)
+        if self.minimum is not None:
+            faults[f"{self.name}_too_low"] = value < self.minimum
+        if self.maximum is not None:
+            faults[f"{self.name}_too_high"] = value > self.maximum
+        return faults
+
+    def zero_value(self) -> Column:
+        value = self.labels[0] if self.labels else _ZERO_VALUES.get(self.type, 0)
+        return F.lit(value).cast(self.type)
+
 
 def conform(rows: DataFrame, columns: Sequence[TargetColumn]) -> DataFrame:
-    """The listed columns, renamed and converted, and checked as by ``rules.check``.
+    """The listed columns, renamed and converted, with a ``reason`` where a row is rejected.
 
-    A row is rejected if a value does not convert or is not among its column's labels.
+    A row is rejected if a value does not convert or is not one that its column takes.
     ``raw_row`` holds the source row as JSON, so that a rejected row can be repaired.
     """
-    values, failures = [], []
+    source_types = dict(rows.dtypes)
+    values, unreadable, faults = [], {}, {}
     for column in columns:
-        source = _source_value(rows, column)
-        value = source.try_cast(column.type)
-        failures.append(F.when(source.isNotNull() & value.isNull(), f"unreadable_{column.name}"))
+        value = source = _source_value(rows, column)
+        if source_types.get(column.source_name, column.type) != column.type:
+            value = source.try_cast(column.type)
+            unreadable[f"unreadable_{column.name}"] = source.isNotNull() & value.isNull()
         values.append((whole_seconds(value) if column.whole_seconds else value).alias(column.name))
-    converted = rows.select(
-        *values, F.coalesce(*failures).alias(REASON), F.to_json(F.struct("*")).alias(RAW_ROW)
-    )
-    return check(converted, (OneOf(c.name, tuple(c.labels)) for c in columns if c.labels))
+        faults.update(column.faults())
+    raw_row = F.to_json(F.struct("*"), {"timestampNTZFormat": ISO_MICROS}).alias(RAW_ROW)
+    return check(rows.select(*values, first_reason(**unreadable).alias(REASON), raw_row), **faults)
 
 
 def unlisted_columns(rows: DataFrame, columns: Sequence[TargetColumn]) -> list[str]:
@@ -59,16 +91,20 @@ def unlisted_columns(rows: DataFrame, columns: Sequence[TargetColumn]) -> list[s
     return [name for name in rows.columns if name not in listed]
 
 
-def fill_defaults(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
-    """Replace nulls by ``defaults``, and count a row's replacements in ``defaults_used``."""
-    used = sum((F.col(name).isNull().cast("int") for name in defaults), F.lit(0))
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
+def nulls_as_zero_values(rows: DataFrame, columns: Sequence[TargetColumn]) -> DataFrame:
+    """Store ``rows`` as a warehouse without nullable columns would.
+
+    A null becomes the column's first label or the zero of its type. ``defaults_used`` counts a
+    row's replacements.
+    """
+    used = sum((F.col(column.name).isNull().cast("int") for column in columns), F.lit(0))
+    filled = {column.name: F.coalesce(column.name, column.zero_value()) for column in columns}
     return rows.withColumns({**filled, "defaults_used": used})
 
 
 def _source_value(rows: DataFrame, column: TargetColumn) -> Column:
     if column.source_name in rows.columns:
-        return rows[f"`{column.source_name}`"]
-    if column.default is None:
+        return F.col(f"`{column.source_name}`")
+    if column.default is None and not column.optional:
         raise MissingColumn(f"No column {column.source_name} among {rows.columns}, and no default")
-    return F.lit(column.default)
+    return F.lit(column.default).cast(column.type)

@@ -29,16 +29,13 @@ def versions_of(changes: DataFrame, key: str, time: str, order: Sequence[str]) -
 def chain(versions: DataFrame, timeline: Timeline) -> DataFrame:
     """End each version where the key's next one starts, and leave the last one open."""
     chained = timeline.annotate(versions, START, **{END: following(F.col(START))})
-    return chained.withColumn(END, _or_open(F.col(END)))
+    return chained.withColumn(END, or_open(F.col(END)))
 
 
-def numbered_chain(versions: DataFrame, timeline: Timeline) -> DataFrame:
-    """As :func:`chain`, with a ``version_no`` that counts from 1 within the key."""
-    chained = timeline.annotate(
-        versions, START, **{END: following(F.col(START))}, version_no=over_earlier(F.sum, F.lit(1))
-    )
-    number = F.coalesce("version_no", F.lit(0)) + 1
-    return chained.withColumns({END: _or_open(F.col(END)), "version_no": number.cast("int")})
+def numbered(versions: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add a ``version_no`` that counts from 1 within the key."""
+    counted = timeline.annotate(versions, START, version_no=over_earlier(F.sum, F.lit(1)))
+    return counted.withColumn("version_no", (F.coalesce("version_no", F.lit(0)) + 1).cast("int"))
 
 
 def merge_versions(
@@ -90,7 +87,7 @@ def collapse_unchanged(
     return (
         in_runs.groupBy(timeline.key, *tracked, F.coalesce(own_start, "_opened").alias("_start"))
         .agg(
-            _or_open(F.max_by("_next", START)).alias(END),
+            or_open(F.max_by("_next", START)).alias(END),
             *(total.alias(name) for name, total in totals.items()),
         )
         .select(timeline.key, *tracked, F.col("_start").alias(START), END, *totals)
@@ -172,5 +169,6 @@ def interval_defects(history: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _or_open(end: Column) -> Column:
+def or_open(end: Column) -> Column:
+    """``end``, or the open end where it is null."""
     return F.coalesce(end, timestamp(OPEN_END))

@@ -1,4 +1,4 @@
-"""Integer keys: their gaps, their renumberings, and the references that point at them."""
+"""Integer keys: their repeats, gaps and renumberings, and the foreign keys that point at them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import lookup
+from quayside.operators.frames import summarise
+from quayside.operators.skew import HotKeys, lookup
 from quayside.operators.timeline import Timeline, as_of_join, over_earlier
 from quayside.runtime import materialise
 
@@ -15,18 +16,19 @@ from quayside.runtime import materialise
 MAX_IDS_PER_ROW = 1000
 
 _IDS_PER_TASK = 10_000_000
+_LEAPS_PER_PASS = 3
 
 
 @dataclass(frozen=True)
 class KeySpan:
-    """How many distinct positive keys a table has, and the largest."""
+    """How many distinct keys a table of positive keys has, and the largest."""
 
     count: int
     largest: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeySpan:
-        count, largest = rows.agg(F.count(key), F.max(key)).first()
+        count, largest = rows.agg(F.count_distinct(key), F.max(key)).first()
         return cls(count, largest or 0)
 
     @property
@@ -38,66 +40,77 @@ class KeySpan:
         return 0 if self.too_sparse else self.largest - self.count
 
 
+def flag_repeats(rows: DataFrame, candidates: DataFrame, key: str, number: str) -> DataFrame:
+    """Add ``is_repeat``: false only for the candidate with the lowest ``number`` of each key.
+
+    Row numbers are unique, so joining on them spreads the rows evenly whatever the keys do.
+    """
+    firsts = candidates.groupBy(key).agg(F.min(number).alias(number))
+    flagged = rows.join(firsts.select(number, F.lit(False).alias("is_repeat")), number, "left")
+    return flagged.fillna({"is_repeat": True})
+
+
 def fill_gaps(rows: DataFrame, key: str, span: KeySpan) -> DataFrame:
     """Add a row of nulls for each absent key from 1 to the largest, unless they are too sparse."""
     if not span.fillers:
         return rows
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, span.largest // _IDS_PER_TASK)
-    absent = spark.range(1, span.largest + 1, 1, tasks).toDF(key).join(rows, key, "left_anti")
+    every_key = spark.range(1, span.largest + 1, 1, tasks).toDF(key)
+    absent = every_key.join(rows.select(key).distinct(), key, "left_anti")
     return rows.unionByName(absent, allowMissingColumns=True)
 
 
-def flag_orphans(rows: DataFrame, key: str, parents: DataFrame, flag: str) -> DataFrame:
+def flag_orphans(
+    rows: DataFrame, key: str, parents: DataFrame, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``flag``: whether the row's key is not null and in no row of ``parents``."""
     known = parents.select(key).distinct().withColumn("_known", F.lit(True))
     is_orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-    return lookup(rows, known, key).select(*rows.columns, is_orphan.alias(flag))
+    return lookup(rows, known, key, hot=hot).select(*rows.columns, is_orphan.alias(flag))
 
 
 def missing_parents(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    """The keys that ``children`` refer to and ``parents`` lacks, with their ``child_rows``."""
-    references = children.where(F.col(key).isNotNull()).groupBy(key)
-    counted = references.agg(F.count("*").alias("child_rows"))
-    return counted.join(parents.select(key).distinct(), key, "left_anti")
+    """Each ``missing_id`` that ``children`` name and ``parents`` lack, with its ``child_rows``."""
+    counted = summarise(children.where(F.col(key).isNotNull()), [key], child_rows=F.count("*"))
+    missing = counted.join(parents.select(key).distinct(), key, "left_anti")
+    return missing.withColumnRenamed(key, "missing_id")
 
 
-def gap_ranges(rows: DataFrame, references: DataFrame, key: str) -> DataFrame:
-    """Each run of absent keys between 1 and the largest, with the references that point into it.
+def gap_ranges(parents: DataFrame, children: DataFrame, group: str, key: str) -> DataFrame:
+    """Per ``group``, each run of keys between 1 and the largest that ``parents`` lack.
 
-    The work depends on the rows alone, however long a gap is. Keys and references are put in
-    one order; all that follow the same present key, up to the next one, belong to one gap.
+    ``child_rows`` counts the ``children`` that point into the gap. The work depends on the rows
+    alone, however long a gap is: both tables' keys are put in one order, and all that follow the
+    same present key, up to the next one, belong to one gap.
     """
-    sightings = rows.select(key, F.lit(True).alias("present"), F.lit(0).alias("refs")).union(
-        references.select(key, F.lit(False), F.lit(1))
-    )
-    sightings = sightings.where(F.col(key) >= 1).withColumn("axis", F.lit(0))
-    per_key = sightings.groupBy("axis", key).agg(
-        F.max("present").alias("present"), F.sum("refs").alias("refs")
-    )
+    is_parent, is_child = F.lit(True).alias("present"), F.lit(False)
+    sightings = parents.select(group, key, is_parent).union(children.select(group, key, is_child))
+    sightings = sightings.where(F.col(key) >= 1)
+    per_key = summarise(sightings, [group, key], present=F.max("present"), seen=F.count("*"))
     present_key = F.when(F.col("present"), F.col(key))
-    placed = Timeline.measure(sightings, "axis", key).annotate(
+    placed = Timeline.measure(sightings, group, key).annotate(
         per_key, key, before=over_earlier(F.max, present_key)
     )
-    return (
-        placed.withColumn("before", F.coalesce("before", F.lit(0)))
-        .where(~F.col("present") | (F.col(key) - F.col("before") > 1))
-        .groupBy((F.col("before") + 1).alias("gap_start"))
-        .agg(
-            (F.min(present_key) - 1).alias("gap_end"),
-            F.sum(F.when(F.col("present"), 0).otherwise(F.col("refs"))).alias("references"),
-        )
-        .where(F.col("gap_end").isNotNull())
-        .withColumn("gap_length", F.col("gap_end") - F.col("gap_start") + 1)
+    after_gap_start = placed.withColumn("gap_start", F.coalesce("before", F.lit(0)) + 1).where(
+        ~F.col("present") | (F.col(key) > F.col("gap_start"))
+    )
+    gaps = summarise(
+        after_gap_start,
+        [group, "gap_start"],
+        gap_end=F.min(present_key) - 1,
+        gap_length=F.min(present_key) - F.col("gap_start"),
+        child_rows=F.sum(F.when(F.col("present"), 0).otherwise(F.col("seen"))),
     )
+    return gaps.where(F.col("gap_end").isNotNull())
 
 
 def resolve_renumberings(changes: DataFrame, order: str, old: str, new: str) -> DataFrame:
     """Where each id ends when ``changes`` apply one at a time: ``id``, ``final_id``, ``hops``.
 
     Ids that never change are left out. A change leads to the first later change away from its
-    new id, so chains only run forward and cannot loop, even if ids return. Each pass links a
-    change to its successor's successor, and a chain of n takes about log2(n) passes.
+    new id, so chains only run forward and cannot loop, even if ids return. Each pass makes every
+    link four times as long, so a chain of a million changes takes ten passes.
     """
     # The complement reverses the order without overflow: "first at or after" becomes "as of".
     moves = changes.where(F.col(old) != F.col(new)).select(
@@ -108,35 +121,34 @@ def resolve_renumberings(changes: DataFrame, order: str, old: str, new: str) ->
     links = materialise(links.withColumn("hops", F.lit(1)))
 
     is_open = F.col("next_move").isNotNull()
-    while not links.where(is_open).isEmpty():
-        links = materialise(links.where(~is_open).unionByName(_leap(links.where(is_open), links)))
+    while not (extended := links.where(is_open)).isEmpty():
+        for _ in range(_LEAPS_PER_PASS):
+            extended = _leap(extended, links)
+        links = materialise(links.where(~is_open).unionByName(extended))
 
     first = F.max(F.struct("move", "final_id", "hops")).alias("first")
     return links.groupBy("id").agg(first).select("id", "first.final_id", "first.hops")
 
 
-def _leap(open_links: DataFrame, links: DataFrame) -> DataFrame:
-    """Extend each open link by the link it ends at.
+def _leap(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend each of ``starts`` by the link it ends at.
 
-    Both sides are plain scans, so adaptive execution splits a move that many links lead to.
+    A finished one is joined to itself and stays as it is, so that null is never a join key. Both
+    sides are shuffled afresh, so adaptive execution splits a move that many links lead to.
     """
-    onward = links.select(
-        F.col("move").alias("next_move"), F.struct("final_id", "next_move", "hops").alias("onward")
-    )
-    return open_links.join(onward, "next_move").select(
+    onward = links.select(*(F.col(name).alias(f"on_{name}") for name in links.columns))
+    is_open = F.col("next_move").isNotNull()
+    return starts.join(onward, F.coalesce("next_move", "move") == F.col("on_move")).select(
         "move",
         "id",
-        "onward.final_id",
-        "onward.next_move",
-        (F.col("hops") + F.col("onward.hops")).alias("hops"),
+        F.when(is_open, F.col("on_final_id")).otherwise(F.col("final_id")).alias("final_id"),
+        F.when(is_open, F.col("on_next_move")).alias("next_move"),
+        (F.col("hops") + F.when(is_open, F.col("on_hops")).otherwise(0)).alias("hops"),
     )
 
 
 def remap(rows: DataFrame, key: str, resolved: DataFrame) -> DataFrame:
-    """``rows`` with ``key`` replaced by its final id, and the former one in ``original_<key>``."""
+    """``rows`` with ``key`` replaced by its final id from :func:`resolve_renumberings`."""
     mapping = resolved.select(F.col("id").alias(key), F.col("final_id").alias("_final"))
-    return (
-        lookup(rows, mapping, key)
-        .withColumns({key: F.coalesce("_final", key), f"original_{key}": F.col(key)})
-        .select(*rows.columns, f"original_{key}")
-    )
+    renumbered = lookup(rows, mapping, key).withColumn(key, F.coalesce("_final", key))
+    return renumbered.select(*rows.columns)

@@ -38,9 +38,16 @@ def replace_rows(
     return latest(both, key, [*order, "_is_new"]).drop("_is_new")
 
 
-def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    """The join condition under which null keys are equal."""
-    return reduce(and_, (left[column].eqNullSafe(right[column]) for column in key))
+def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each different one of ``rows`` that ``stored`` lacks, once. Nulls are equal.
+
+    Unlike ``subtract``, which joins first, this merges a row's copies before they are shuffled.
+    """
+    both = rows.withColumn("_is_new", F.lit(True)).unionByName(
+        stored.withColumn("_is_new", F.lit(False))
+    )
+    verdicts = both.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+    return verdicts.where("_is_new").drop("_is_new")
 
 
 def label_outcomes(
@@ -54,12 +61,17 @@ def label_outcomes(
 
     It is ``inserted`` for a new key, else the first of ``outcomes`` whose columns differ.
     """
-    old = before.select(F.struct(*before.columns).alias("_old"))
-    matches = reduce(and_, (F.col(column).eqNullSafe(F.col(f"_old.{column}")) for column in key))
     outcome = F.when(F.col("_old").isNull(), "inserted")
     for label, columns in outcomes.items():
-        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in columns))
-        outcome = outcome.when(~same, label)
-    return after.join(old, matches, "left").select(
+        outcome = outcome.when(~_same_as_old(columns), label)
+    return after.join(_as_old(before), _same_as_old(key), "left").select(
         *after.columns, outcome.otherwise(otherwise).alias("outcome")
     )
+
+
+def _as_old(rows: DataFrame) -> DataFrame:
+    return rows.select(F.struct(*rows.columns).alias("_old"))
+
+
+def _same_as_old(columns: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(F.col(f"_old.{name}")) for name in columns))

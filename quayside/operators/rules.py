@@ -1,101 +1,23 @@
-"""Declarative row checks, and the split of checked rows into accepted and rejected ones."""
+"""Row checks, and the split of checked rows into accepted and rejected ones."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from typing import Protocol
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASON = "reason"
 
 
-class Rule(Protocol):
-    @property
-    def reason(self) -> str: ...
-
-    def is_broken(self) -> Column:
-        """True for a bad row; false or null for a good one."""
-
-
-@dataclass(frozen=True)
-class Required:
-    """The column is not null. All other rules let nulls pass."""
-
-    column: str
-
-    @property
-    def reason(self) -> str:
-        return f"missing_{self.column}"
-
-    def is_broken(self) -> Column:
-        return F.col(self.column).isNull()
-
-
-@dataclass(frozen=True)
-class OneOf:
-    """The column holds one of the labels exactly."""
-
-    column: str
-    labels: tuple[str, ...]
-
-    @property
-    def reason(self) -> str:
-        return f"unknown_{self.column}"
-
-    def is_broken(self) -> Column:
-        return ~F.col(self.column).isin(*self.labels)
-
-
-@dataclass(frozen=True)
-class InRange:
-    """The column lies from ``low`` to ``high``, both included."""
-
-    column: str
-    low: int
-    high: int
-
-    @property
-    def reason(self) -> str:
-        return f"{self.column}_out_of_range"
-
-    def measure(self) -> Column:
-        return F.col(self.column)
-
-    def is_broken(self) -> Column:
-        return ~self.measure().between(self.low, self.high)
-
-
-@dataclass(frozen=True)
-class LengthInRange(InRange):
-    """The column's length in code points lies from ``low`` to ``high``."""
-
-    @property
-    def reason(self) -> str:
-        return f"{self.column}_of_wrong_length"
-
-    def measure(self) -> Column:
-        return F.length(self.column)
-
-
-@dataclass(frozen=True)
-class Unless:
-    """The row does not meet a condition written in Spark SQL."""
-
-    condition: str
-    reason: str
-
-    def is_broken(self) -> Column:
-        return F.expr(self.condition)
+def first_reason(**faults: Column) -> Column:
+    """The name of the first fault that is true, or null. A fault that is null does not count."""
+    reasons = [F.when(is_faulty, reason) for reason, is_faulty in faults.items()]
+    return F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
 
 
-def check(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Add ``reason``: that of the first broken rule, or null. An earlier reason is kept."""
-    earlier = F.col(REASON) if REASON in rows.columns else F.lit(None).cast("string")
-    reasons = (F.when(rule.is_broken(), rule.reason) for rule in rules)
-    return rows.withColumn(REASON, F.coalesce(earlier, *reasons))
+def check(rows: DataFrame, **faults: Column) -> DataFrame:
+    """Add :func:`first_reason` as the column ``reason``. A row's earlier reason is kept."""
+    reason = first_reason(**faults)
+    return rows.withColumn(REASON, F.coalesce(REASON, reason) if REASON in rows.columns else reason)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

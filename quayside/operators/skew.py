@@ -10,17 +10,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 100_000
+
+BROADCAST_BYTES = "spark.quayside.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # A key that is not among the largest 1024 has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 MAX_SALTS = 4096
-MAX_BROADCAST_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_HOT_KEY = 10
+_BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Estimate from a thin sample which keys have more rows than ``spark.quayside.hotKeyRows``."""
-    threshold = _hot_key_rows(rows.sparkSession)
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     large = counts.where(F.col("count") >= threshold * fraction)
@@ -80,10 +84,22 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if a count proves them few, else leave it to a shuffle."""
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if measuring proves them small, else leave it to a shuffle."""
+    (size,) = rows.agg(F.sum(row_bytes(rows))).first()
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size or 0) else rows
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many bytes are less than ``spark.quayside.broadcastBytes``."""
+    return size < int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each of ``rows`` takes in memory."""
+    size = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+    for field in rows.schema:
+        type_ = field.dataType
+        if isinstance(type_, StringType | BinaryType) or not isinstance(type_, AtomicType):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size

@@ -8,17 +8,28 @@ an extra row. Other keys form a single slice and cost nothing extra.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from quayside.operators.skew import MAX_SALTS, HotKeys, find_hot_keys, salt
+from quayside.operators.latest import latest
+from quayside.operators.skew import (
+    MAX_SALTS,
+    HotKeys,
+    find_hot_keys,
+    fits_broadcast,
+    row_bytes,
+    salt,
+)
 
 _MAX_CUTS = 2 * MAX_SALTS
 
+# Up to here, trying every version of its key costs a fact less than being shuffled and sorted.
+_MAX_VERSIONS_TO_TRY = 512
+
 
 @dataclass(frozen=True)
 class Look:
@@ -52,23 +63,27 @@ def over_earlier(aggregate: Callable[[Column], Column], value: Column) -> Look:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Where to cut the time axis of a key's hot values. Any cuts give the same results."""
+    """Where to cut the time axis of a key's hot values. Any cuts give the same results.
+
+    ``Timeline(key)`` cuts nothing. It suits rows that are few per key by construction, such as
+    one per load.
+    """
 
     key: str
-    time_type: DataType
-    hot: HotKeys
+    hot: HotKeys = HotKeys()
     cuts: tuple[str, ...] = ()
+    time_type: DataType | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, time: str) -> Timeline:
         """Sample ``rows``; the outcome also serves frames that are derived from them."""
-        time_type, hot = rows.schema[time].dataType, find_hot_keys(rows, key)
+        hot = find_hot_keys(rows, key)
         if not hot:
-            return cls(key, time_type, hot)
+            return cls(key)
         times = rows.where(hot.contain(key) & F.col(time).isNotNull()).select(time)
         points = times.sample(min(1.0, hot.pieces / hot.rows), seed=0).orderBy(time)
         cuts = points.limit(_MAX_CUTS).select(F.col(time).cast("string")).collect()
-        return cls(key, time_type, hot, tuple(cut for (cut,) in cuts))
+        return cls(key, hot, tuple(cut for (cut,) in cuts), rows.schema[time].dataType)
 
     def annotate(self, rows: DataFrame, time: str, **looks: Look) -> DataFrame:
         """Add one column per look. Within a key, times must be distinct and not null."""
@@ -115,10 +130,10 @@ class Timeline:
         )
 
     def as_of(self, facts: DataFrame, time: str, versions: DataFrame, start: str) -> DataFrame:
-        """See :func:`as_of_join`."""
+        """:func:`as_of_join` by one sort of both sides; one version per key and start."""
         key = self.key
         payload = [column for column in versions.columns if column != key]
-        offered = versions.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
+        offered = versions.select(
             key, F.col(start).alias("_time"), F.struct(*payload).alias("_version")
         )
         wanted = facts.withColumn("_time", F.col(time))
@@ -181,20 +196,44 @@ class Timeline:
 
 
 def as_of_join(
-    facts: DataFrame,
-    versions: DataFrame,
-    key: str,
-    time: str,
-    start: str,
-    timeline: Timeline | None = None,
+    facts: DataFrame, changes: DataFrame, key: str, time: str, start: str, order: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each fact the columns of its key's last version that starts at or before its time.
+    """Give each fact the columns of its key's last change that starts at or before its time.
 
-    ``versions`` has one row per key and start. Every fact is returned once, with nulls if no
-    version applies. Both sides are shuffled and sorted together once, so the cost does not grow
-    with facts times versions as that of a range join does.
+    Of changes with the same start, the last in ``order`` counts. Every fact is returned once,
+    with nulls if no change applies.
+
+    A history that is measured to be small and short per key is broadcast, and the facts stay
+    where they are. Any other is shuffled and sorted together with the facts, so the cost never
+    grows with facts times versions.
     """
-    if timeline is None:
-        moments = facts.select(key, time).union(versions.select(key, start))
-        timeline = Timeline.measure(moments, key, time)
-    return timeline.as_of(facts, time, versions, start)
+    changes = changes.where(F.col(key).isNotNull() & F.col(start).isNotNull())
+    if _is_short_history(changes, key):
+        return _as_of_by_broadcast(facts, changes, key, time, start, order)
+    moments = facts.select(key, time).union(changes.select(key, start))
+    versions = latest(changes, [key, start], order).drop(*order)
+    return Timeline.measure(moments, key, time).as_of(facts, time, versions, start)
+
+
+def _is_short_history(changes: DataFrame, key: str) -> bool:
+    per_key = changes.groupBy(key).agg(
+        F.count("*").alias("versions"), F.sum(row_bytes(changes)).alias("size")
+    )
+    longest, size = per_key.agg(F.max("versions"), F.sum("size")).first()
+    is_short = (longest or 0) <= _MAX_VERSIONS_TO_TRY
+    return is_short and fits_broadcast(changes.sparkSession, size or 0)
+
+
+def _as_of_by_broadcast(
+    facts: DataFrame, changes: DataFrame, key: str, time: str, start: str, order: Sequence[str]
+) -> DataFrame:
+    payload = [column for column in changes.columns if column not in (key, *order)]
+    # A change that loses a tie ends where it starts, so it matches no fact.
+    until = F.lead(start).over(Window.partitionBy(key).orderBy(start, *order, *payload))
+    spans = changes.select(F.col(key).alias("_key"), *payload, until.alias("_until"))
+    applies = (
+        (F.col(key) == F.col("_key"))
+        & (F.col(start) <= F.col(time))
+        & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
+    )
+    return facts.join(F.broadcast(spans), applies, "left").drop("_key", "_until")

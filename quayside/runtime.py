@@ -35,11 +35,16 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode, with all tasks in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
         root = spark.sparkContext.getCheckpointDir()

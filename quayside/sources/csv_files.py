@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.warehouse import ddl
+from quayside.sources.tables import ddl
 
 LINE_NO = "line_no"
 

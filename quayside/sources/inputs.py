@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources.storage import Storage
-from quayside.sources.warehouse import ddl
+from quayside.sources.tables import TIME, ddl
 
-TIME = "timestamp_ntz"
-SPLIT_BYTES = 128 * 2**20
+LIVE_TABLES = ("users", "products", "orders", "order_items", "user_actions")
+
+_SPLIT_BYTES = 128 * 2**20
 
 INPUT_COLUMNS = {
     # The lines of the four archive files, fields as written.
@@ -84,12 +85,17 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_COLUMNS[table])).parquet(f"{folder}/{table}.parquet")
 
 
-def count_splits(spark: SparkSession, folder: str, table: str) -> int:
-    """About how many tasks a scan of the table gives work to."""
-    return Storage(spark, folder).size(f"{table}.parquet") // SPLIT_BYTES + 1
+def read_inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
+    return [read_input(spark, folder, table) for table in tables]
+
+
+def read_live_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
+    """Tables of the live database by their own names, such as ``users``; all if none is named."""
+    return {table: read_input(spark, folder, f"src_{table}") for table in tables or LIVE_TABLES}
 
 
 def read_input_spread(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table whose rows are costly to parse, dealt out if it has fewer splits than cores."""
     rows, cores = read_input(spark, folder, table), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if count_splits(spark, folder, table) < cores else rows
+    splits = Storage(spark, folder).size(f"{table}.parquet") // _SPLIT_BYTES
+    return rows.repartition(cores) if splits < cores else rows

@@ -1,28 +1,44 @@
-"""Responses of a web service, landed as JSON lines in one folder per day of fetching."""
+"""Responses of a web service as files. Each body is kept as text, be it valid JSON or not."""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Container
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.times import ISO_MICROS, timestamp
 from quayside.sources.inputs import INPUT_COLUMNS
-from quayside.sources.warehouse import ddl
+from quayside.sources.storage import Storage
+from quayside.sources.tables import ALL, by_day, ddl
 
 _ENVELOPE = INPUT_COLUMNS["api_sellers"]
-_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_FETCH_DAY = by_day("load_date", "job_ts")
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder. Each body is kept as text, be it valid JSON or not."""
-    by_day = responses.select(*_ENVELOPE, F.to_date("job_ts").alias("load_date"))
-    writer = by_day.hint("rebalance", "load_date").write.options(**_FORMAT)
-    writer.mode("append").partitionBy("load_date").json(folder)
-
-
-def read_responses(spark: SparkSession, folder: str, first: date, last: date) -> DataFrame:
-    """The responses fetched from ``first`` to ``last``; files of other days are not opened."""
-    reader = spark.read.schema(ddl({**_ENVELOPE, "load_date": "date"}))
-    landed = reader.options(**_FORMAT, mode="FAILFAST").json(folder)
-    return landed.where(F.col("load_date").between(first, last)).select(*_ENVELOPE)
+    """Add responses to a landing folder, as JSON lines in one folder per day of fetching."""
+    day = _FETCH_DAY.column
+    dated = responses.select(*_ENVELOPE, F.expr(_FETCH_DAY.expression).alias(day))
+    writer = dated.hint("rebalance", day).write.option("timestampNTZFormat", ISO_MICROS)
+    writer.mode("append").partitionBy(day).json(folder)
+
+
+def read_responses(spark: SparkSession, folder: str, days: Container[date] = ALL) -> DataFrame:
+    """The responses landed for ``days``; the folders of other days are not listed."""
+    storage = Storage(spark, folder)
+    if not storage.exists(""):
+        raise FileNotFoundError(folder)
+    paths = [storage.url(name) for name in storage.names("") if _FETCH_DAY.value_of(name) in days]
+    reader = spark.read.schema(ddl(_ENVELOPE)).option("timestampNTZFormat", ISO_MICROS)
+    return reader.json(paths, mode="FAILFAST")
+
+
+def read_response_files(spark: SparkSession, folder: str, job_ts: datetime) -> DataFrame:
+    """The responses of one run that were saved as they came, one ``<response_id>.json`` each."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    number = F.substring_index(F.col("_metadata.file_name"), ".", 1).cast("bigint")
+    return files.select(
+        number.alias("response_id"), timestamp(job_ts).alias("job_ts"), F.col("value").alias("body")
+    )

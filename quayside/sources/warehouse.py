@@ -17,99 +17,22 @@ import json
 import threading
 import uuid
 from collections.abc import Container, Iterable, Mapping
-from dataclasses import dataclass
-from datetime import date
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quayside.runtime import concurrently
+from quayside.runtime import concurrently, scratch_folder
 from quayside.sources.storage import OwnFolder, Storage
+from quayside.sources.tables import ALL, Change, Table, ddl
 
 _COMMITS = "_commits"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first. Run the job again on the new state."""
 
 
-class _Everything:
-    def __contains__(self, value: object) -> bool:
-        return True
-
-
-ALL: Container = _Everything()
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """A partition column of type ``date`` or ``bigint`` and the SQL that derives it on write."""
-
-    column: str
-    type: str
-    expression: str
-
-    def value_of(self, folder: str) -> date | int | None:
-        text = folder.rpartition("=")[2]
-        if text == _NULL_PARTITION:
-            return None
-        return date.fromisoformat(text) if self.type == "date" else int(text)
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A table's declaration. Readers see the partition column only if ``columns`` lists it."""
-
-    name: str
-    columns: Mapping[str, str]
-    partitioning: Partitioning | None = None
-    key: tuple[str, ...] = ()
-
-    @property
-    def stored_columns(self) -> dict[str, str]:
-        part = self.partitioning
-        return {**self.columns, **({part.column: part.type} if part else {})}
-
-    @property
-    def declaration(self) -> dict[str, Any]:
-        part = self.partitioning
-        return {"columns": dict(self.columns), "partitioned_by": part and part.expression}
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they are stored: columns matched by name and cast, the partition derived."""
-        if part := self.partitioning:
-            rows = rows.withColumn(part.column, F.expr(part.expression))
-        return rows.selectExpr(*_casts(self.stored_columns, "`{name}`"))
-
-    def partition_of(self, folder: str) -> date | int | None:
-        return self.partitioning.value_of(folder) if self.partitioning else None
-
-
-@dataclass(frozen=True)
-class Change:
-    """New rows for a table, and the partitions that they replace."""
-
-    table: Table
-    rows: DataFrame | None
-    replaces: Container | None
-
-
-def append(table: Table, rows: DataFrame) -> Change:
-    return Change(table, rows, None)
-
-
-def overwrite(table: Table, rows: DataFrame, partitions: Container = ALL) -> Change:
-    """Replace ``partitions`` whole, also those for which ``rows`` holds nothing."""
-    return Change(table, rows, partitions)
-
-
-def drop(table: Table, partitions: Container) -> Change:
-    return Change(table, None, partitions)
-
-
 class Warehouse:
     """One consistent view of the tables under ``root``.
 
@@ -119,43 +42,49 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._storage = Storage(spark, root)
+        self.storage = Storage(spark, root)
         self._lock = threading.Lock()
         self._own_batches: list[OwnFolder] = []
-        self.root = self._storage.root
         self.refresh()
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """A new, empty warehouse in the cluster's shared scratch space."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
     def refresh(self) -> None:
-        self.version, self._state = self._latest_commit()
+        with self._lock:
+            self.version, self._state = self._latest_commit()
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, empty. Publishing to a table creates it too."""
-        absent = [table for table in tables if self._entry(table) is None]
-        if absent:
-            self.publish(*(Change(table, None, None) for table in absent))
+        if absent := [Change(table) for table in tables if self._entry(table) is None]:
+            self.publish(*absent)
 
-    def table_names(self) -> list[str]:
-        return sorted(self._state["tables"])
+    def tables(self) -> dict[str, Table]:
+        entries = sorted(self._state["tables"].items())
+        return {name: Table.declared_as(name, entry["declaration"]) for name, entry in entries}
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its rows."""
         return self._state["marks"].get(name, default)
 
     def partitions(self, table: Table) -> set:
-        """The values of the partitions that hold rows."""
+        """The values of the partitions that were written; ``{None}`` if there is only one."""
         return {table.partition_of(folder) for folder in self._folders(table)}
 
     def read(self, table: Table, partitions: Container = ALL) -> DataFrame:
         """The committed rows. Only the folders of ``partitions`` are listed and scanned."""
         paths = [
-            self._storage.url(f"{table.name}/{folder}")
+            self.storage.url(f"{table.name}/{folder}")
             for folder in self._folders(table)
             if table.partition_of(folder) in partitions
         ]
         if not paths:
-            return self.spark.range(1).selectExpr(*_casts(table.columns, "NULL")).limit(0)
+            nulls = (f"CAST(NULL AS {type_}) `{name}`" for name, type_ in table.columns.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl({**table.stored_columns, "batch": "string"}))
-        rows = reader.option("basePath", self._storage.url(table.name)).parquet(*paths)
+        rows = reader.option("basePath", self.storage.url(table.name)).parquet(*paths)
         return rows.select(*table.columns)
 
     def publish(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
@@ -171,13 +100,13 @@ class Warehouse:
         A batch that another job is writing right now is among them, so expire only old ones.
         """
         return [
-            self._storage.url(f"{table.name}/{batch}/{child}".rstrip("/"))
-            for batch in self._storage.names(table.name)
+            self.storage.url(f"{table.name}/{batch}/{child}".rstrip("/"))
+            for batch in self.storage.names(table.name)
             for child in self._unused(f"{table.name}/{batch}")
         ]
 
     def release(self) -> None:
-        """Delete the retired folders that this object wrote.
+        """Delete the retired folders that this object wrote. Call it while it writes nothing.
 
         Frames that were read before those folders were replaced stop working. What earlier runs
         wrote is never deleted here; see :meth:`retired_folders`.
@@ -192,16 +121,16 @@ class Warehouse:
         if change.rows is None:
             return []
         name = f"batch={self.version + 1:010d}-{uuid.uuid4().hex}"
-        batch = self._storage.new_folder(table.name, name)
+        batch = self.storage.new_folder(table.name, name)
         self._own_batches.append(batch)
-        rows, url = table.conform(change.rows), self._storage.url(batch.path)
+        rows, url = table.as_stored(change.rows), self.storage.url(batch.path)
         if table.partitioning is None:
             rows.write.parquet(url)
             return [name]
         # Rebalancing gives few files per partition, and still splits a huge one over many tasks.
         column = table.partitioning.column
         rows.hint("rebalance", column).write.partitionBy(column).parquet(url)
-        folders = self._storage.names(batch.path)
+        folders = self.storage.names(batch.path)
         if change.replaces is not None:
             strays = [f for f in folders if table.partition_of(f) not in change.replaces]
             if strays:
@@ -217,7 +146,7 @@ class Warehouse:
             tables[table.name] = {"declaration": table.declaration, "folders": kept + new_folders}
         state = {"tables": tables, "marks": {**self._state["marks"], **marks}}
         path = f"{_COMMITS}/{self.version + 1:010d}.json"
-        if not self._storage.create_text(path, json.dumps(state, indent=1)):
+        if not self.storage.create_text(path, json.dumps(state, indent=1)):
             return False
         self.version, self._state = self.version + 1, state
         return True
@@ -225,7 +154,7 @@ class Warehouse:
     def _catch_up(self, tables: Iterable[str], marks: Iterable[str]) -> None:
         version, state = self._latest_commit()
         if version == self.version:
-            raise OSError(f"Cannot write commit {version + 1} under {self.root}")
+            raise OSError(f"Cannot write commit {version + 1} under {self.storage.root}")
         for section, names in (("tables", tables), ("marks", marks)):
             for name in names:
                 if state[section].get(name) != self._state[section].get(name):
@@ -233,10 +162,10 @@ class Warehouse:
         self.version, self._state = version, state
 
     def _latest_commit(self) -> tuple[int, dict]:
-        commits = self._storage.names(_COMMITS)
+        commits = self.storage.names(_COMMITS)
         if not commits:
             return 0, {"tables": {}, "marks": {}}
-        text = self._storage.read_text(f"{_COMMITS}/{commits[-1]}")
+        text = self.storage.read_text(f"{_COMMITS}/{commits[-1]}")
         return int(commits[-1].removesuffix(".json")), json.loads(text)
 
     def _entry(self, table: Table) -> dict | None:
@@ -258,15 +187,4 @@ class Warehouse:
             return [""]
         if used == {""}:
             return []
-        return [child for child in self._storage.names(batch_path) if child not in used]
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Columns as the schema text that Spark's readers take."""
-    return ", ".join(f"`{name}` {type_}" for name, type_ in columns.items())
-
-
-def _casts(columns: Mapping[str, str], value: str) -> list[str]:
-    return [
-        f"CAST({value.format(name=name)} AS {type_}) AS `{name}`" for name, type_ in columns.items()
-    ]
+        return [child for child in self.storage.names(batch_path) if child not in used]
