@@ -19,7 +19,7 @@ def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def summarise(rows: DataFrame, by: Sequence[str | Column], **figures: Column) -> DataFrame:
+def summarise(rows: DataFrame, by: Sequence[str | Column], /, **figures: Column) -> DataFrame:
     """Group ``rows`` and name each aggregate by its keyword."""
     return rows.groupBy(*by).agg(*(figure.alias(name) for name, figure in figures.items()))
 

@@ -27,15 +27,22 @@ class EarlierRunMissing(RuntimeError):
     """A target was asked to load a run before the one that precedes it."""
 
 
-def load(warehouse: Warehouse, sources: Sources, runs: Runs, loads: Loads = LOADS) -> None:
+def load(
+    warehouse: Warehouse,
+    sources: Sources,
+    runs: Runs,
+    loads: Loads = LOADS,
+    completes: Runs | None = None,
+) -> None:
     """Stage ``sources`` for one run or many, and merge them into the targets that they feed.
 
     Each target waits for its own staging tables only. It accepts a repeated run, or one from
     before its first, but does not skip a run. After a stop, ask for the same runs again.
+    If ``runs`` only fill the holes of a longer stretch, name that stretch in ``completes``.
     """
 
     def merge(target: Target) -> None:
-        progress = progress_after(warehouse, target.table, runs)
+        progress = progress_after(warehouse, target.table, completes or runs)
         batch = target.from_staged(batch_of(warehouse, loads[target.source].table, runs))
         warehouse.publish(target.merge(warehouse, target.table, batch), marks=progress)
 

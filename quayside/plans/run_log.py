@@ -134,11 +134,12 @@ def load_and_log(
     runs: Runs,
     now: datetime,
     loads: daily.Loads = LOADS,
+    completes: Runs | None = None,
 ) -> None:
     """Do the daily load for ``runs``, then add them to the warehouse's log as successes."""
     if not runs:
         return
-    daily.load(warehouse, sources, runs, loads)
+    daily.load(warehouse, sources, runs, loads, completes)
     (last_run_no,) = warehouse.read(RUN_LOG).agg(F.max("run_no")).first()
     # The frame of runs is one partition in time order, so these ids count up from 0.
     entries = runs.to_frame(warehouse.spark).select(
@@ -162,7 +163,7 @@ def resume(
     Each is staged afresh, which discards whatever an unfinished attempt left there.
     """
     runs = open_runs(warehouse.read(RUN_LOG), due)
-    load_and_log(warehouse, sources, runs, now, loads)
+    load_and_log(warehouse, sources, runs, now, loads, completes=due)
     return runs
 
 

@@ -6,6 +6,7 @@ shifts them with some databases.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -24,13 +25,13 @@ from quayside.sources.tables import TIME
 
 SETTINGS = "spark.quayside.database."
 BATCH_ROWS = 1000
+APPEND_ATTEMPTS = 3
 
-_TIME_AS_TEXT = "CHAR(29)"
-# Some databases would make a large object of unbounded text, which cannot be compared.
-_TEXT = "VARCHAR(4000)"
-_ROW_NO = "load_row_no"
+_TIME_AS_TEXT = "VARCHAR(29)"
 _BOUND = "window_time"
 
+log = logging.getLogger(__name__)
+
 
 def in_process_url(spark: SparkSession) -> str | None:
     """The address of a new database inside Spark's own process, for trials without a server.
@@ -77,13 +78,12 @@ class Database:
 
     def read(self, table: str, time: str) -> DataFrame:
         """A whole table, read in parallel by ranges of ``time``."""
-        whole, bound = self._read(table, time), self._quote(_BOUND)
-        column = self._quote(time)
+        column, bound = self._quote(time), self._quote(_BOUND)
         ends = ", ".join(f"CAST({end}({column}) AS {_TIME_AS_TEXT})" for end in ("MIN", "MAX"))
         earliest, latest = self._first_row(f"SELECT {ends} FROM {table}")
         if earliest is None:
-            return whole
-        cuts = self._cuts(*(datetime.fromisoformat(end.strip()) for end in (earliest, latest)))
+            return self._read(table, time)
+        cuts = self._cuts(datetime.fromisoformat(earliest), datetime.fromisoformat(latest))
         rest = f"{bound} >= {_literal(cuts[-1])} OR {bound} IS NULL"
         return self._read(table, time, [*self._between(cuts), rest])
 
@@ -91,7 +91,9 @@ class Database:
         self, table: str, time: str, windows: Sequence[tuple[datetime, datetime]]
     ) -> DataFrame:
         """The rows whose ``time`` lies in half-open windows. The database applies the bounds."""
-        parts = [part for window in windows for part in self._between(self._cuts(*window))]
+        parts = [
+            part for start, end in windows for part in self._between([*self._cuts(start, end), end])
+        ]
         return self._read(table, time, parts or ["1 = 0"])
 
     def create(self, table: str, like: DataFrame) -> None:
@@ -99,52 +101,91 @@ class Database:
         self._write(like.limit(0), table, "ignore")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add ``rows`` to a table by column name, all or none. The table is created if absent.
+        """Add ``rows`` to a table by column name, all or none. The table is created if absent."""
+        self.append_together({table: rows})
+
+    def append_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to several tables so that all of them become visible, or none.
 
-        Tasks send their rows in batches to a work table, and one transaction then copies them
-        over. A task that ran twice, say because its executor was lost, is noticed by the count.
+        Tasks send their rows in batches to work tables, and one transaction then copies those
+        over in the given order, so list parents before their children. A task that committed
+        twice, say because its executor was lost just then, shows in the counts; the transaction
+        is then rolled back and the rows are sent again.
         """
-        self.create(table, rows)
-        types, expected = dict(rows.dtypes), rows.count()
-        as_text = {name: F.col(name).cast("string") for name in types if types[name] == TIME}
-        # Sorting gives each row the same number again if its task is repeated.
-        lanes = rows.coalesce(self.connections).sortWithinPartitions(*types)
-        numbered = lanes.withColumns({**as_text, _ROW_NO: F.monotonically_increasing_id()})
-        work = self.new_name(table)
-        self._write(numbered.limit(0), work, "errorifexists")
+        for table, rows in tables.items():
+            self.create(table, rows)
+        expected = [rows.count() for rows in tables.values()]
+        for _ in range(APPEND_ATTEMPTS):
+            with self._sent(tables) as copies, self._transaction() as connection:
+                arrived = [connection.createStatement().executeLargeUpdate(c) for c in copies]
+                if arrived == expected:
+                    connection.commit()
+                    return
+            log.warning("%s rows arrived for %s instead of %s", arrived, list(tables), expected)
+        raise RuntimeError(f"The rows for {list(tables)} did not arrive whole; none was added")
+
+    @contextmanager
+    def _sent(self, tables: Mapping[str, DataFrame]) -> Iterator[list[str]]:
+        """Fill a new work table for each table, and give the statements that copy them over."""
+        work_tables, copies = [], []
         try:
-            self._write(numbered, work, "append")
-            quoted = {self._quote(name): type_ for name, type_ in types.items()}
-            values = (f"CAST({n} AS TIMESTAMP)" if t == TIME else n for n, t in quoted.items())
-            copy = f"INSERT INTO {table} ({', '.join(quoted)}) SELECT {', '.join(values)} FROM"
-            sources = work, f"(SELECT DISTINCT * FROM {work}) arrived"
-            if not any(self._commit_if(f"{copy} {source}", expected) for source in sources):
-                raise RuntimeError(f"Not exactly {expected} rows arrived for {table}")
+            for table, rows in tables.items():
+                times = [name for name, type_ in rows.dtypes if type_ == TIME]
+                # Null times travel as empty text: some databases refuse Spark's type for that null.
+                texts = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in times}
+                travelling, work = rows.withColumns(texts), self.new_name(table)
+                self._write(travelling.limit(0), work, "errorifexists", times)
+                work_tables.append(work)
+                self._write(travelling, work, "append")
+                copies.append(self._copy_statement(work, table, rows))
+            yield copies
         finally:
-            self._commit_if(f"DROP TABLE {work}")
+            with self._transaction() as connection:
+                for work in work_tables:
+                    connection.createStatement().execute(f"DROP TABLE {work}")
+                connection.commit()
+
+    def _copy_statement(self, work: str, table: str, rows: DataFrame) -> str:
+        columns = {self._quote(name): type_ for name, type_ in rows.dtypes}
+        values = (
+            f"CAST(NULLIF({name}, '') AS TIMESTAMP)" if type_ == TIME else name
+            for name, type_ in columns.items()
+        )
+        return f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(values)} FROM {work}"
 
     def _read(self, table: str, time: str, parts: list[str] | None = None) -> DataFrame:
         reader = self.spark.read.options(
             preferTimestampNTZ=True, fetchsize=BATCH_ROWS, **self.properties
         )
         types = dict(reader.jdbc(self.url, table).dtypes)
-        quoted = {self._quote(name): type_ for name, type_ in types.items()}
-        values = [f"CAST({n} AS {_TIME_AS_TEXT}) AS {n}" if t == TIME else n for n, t in quoted.items()]
+        columns = {self._quote(name): type_ for name, type_ in types.items()}
+        values = [
+            f"CAST({name} AS {_TIME_AS_TEXT}) AS {name}" if type_ == TIME else name
+            for name, type_ in columns.items()
+        ]
         values.append(f"{self._quote(time)} AS {self._quote(_BOUND)}")
-        rows = reader.jdbc(self.url, f"(SELECT {', '.join(values)} FROM {table}) t", predicates=parts)
+        query = f"(SELECT {', '.join(values)} FROM {table}) t"
+        rows = reader.jdbc(self.url, query, predicates=parts)
         typed = rows.select(*(F.col(name).cast(type_) for name, type_ in types.items()))
         return typed.coalesce(self.connections)
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.options(batchsize=BATCH_ROWS, preferTimestampNTZ=True, **self.properties)
-        if texts := [f"`{name}` {_TEXT}" for name, type_ in rows.dtypes if type_ == "string"]:
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+    def _write(self, rows: DataFrame, table: str, mode: str, times: Sequence[str] = ()) -> None:
+        writer = rows.write.options(
+            batchsize=BATCH_ROWS,
+            numPartitions=self.connections,
+            preferTimestampNTZ=True,
+            **self.properties,
+        )
+        if times:
+            types = ", ".join(f"`{name}` {_TIME_AS_TEXT}" for name in times)
+            writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.url, table, mode)
 
     def _cuts(self, start: datetime, end: datetime) -> list[datetime]:
+        """The starts of equal parts of a range, one per connection."""
         seconds = (end - start) // SECOND
-        inner = (start + seconds * part // self.connections * SECOND for part in range(self.connections))
-        return sorted({*inner, end})
+        offsets = {seconds * part // self.connections for part in range(self.connections)}
+        return [start + offset * SECOND for offset in sorted(offsets)]
 
     def _between(self, cuts: Sequence[datetime]) -> list[str]:
         bound = self._quote(_BOUND)
@@ -160,16 +201,9 @@ class Database:
             result.next()
             return [result.getString(i + 1) for i in range(result.getMetaData().getColumnCount())]
 
-    def _commit_if(self, statement: str, expected_rows: int | None = None) -> bool:
-        """Run a statement, and keep its effect only if it changed the expected number of rows."""
-        with self._transaction() as connection:
-            changed = connection.createStatement().executeLargeUpdate(statement)
-            if as_expected := expected_rows in (None, changed):
-                connection.commit()
-            return as_expected
-
     @contextmanager
     def _transaction(self) -> Iterator:
+        """A connection whose work is rolled back unless the block commits it."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
