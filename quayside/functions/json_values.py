@@ -1,64 +1,47 @@
 """Strictly typed access to JSON text.
 
-``from_json`` turns ``"7"`` and ``7`` into the same value, takes a lone object for an array and
-loses a whole array to one odd element. Variants keep what was written, so each value can be
-judged by itself.
+``from_json`` takes a lone object for an array, overlooks what trails it, and loses a whole array
+to one odd element. Variants keep what was written, so each value can be judged by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_array(text: Column) -> Column:
-    """The elements of a JSON array as variants; null unless the whole text is one valid array."""
+def json_array(text: Column, element_type: str = "variant") -> Column:
+    """The elements of a JSON array; null unless the whole text is one valid array.
+
+    An element that does not convert to ``element_type`` is null.
+    """
     # Spark's parser stops after the first value and ignores what follows. So the text is parsed
     # as the first of two elements: the second is reached only if nothing trails the first.
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    pair = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     return _bind(
-        pair,
+        F.try_parse_json(pair),
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "bigint") == seal,
-            F.try_variant_get(parsed, "$[0]", "array<variant>"),
+            F.try_variant_get(parsed, "$[0]", f"array<{element_type}>"),
         ),
     )
 
 
-def json_integer(record: Column, field: str) -> Column:
-    """A field written without quotes, fraction or exponent that fits 64 bits, else null."""
-    return F.when(
-        _type_of(record, field) == "BIGINT", F.try_variant_get(record, f"$.{field}", "bigint")
-    )
-
-
-def json_fraction(record: Column, field: str, as_type: str) -> Column:
-    """A field that is a JSON number from 0 to 1, rounded half up to ``as_type``; else null."""
-    path = f"$.{field}"
-
-    def in_range(number: Column) -> Column:
-        # Next to 1, a double cannot tell on which side the written digits lie.
-        is_one = (number == 1) & (F.try_variant_get(record, path, "decimal(38,37)") <= 1)
-        return (number >= 0) & ((number < 1) | is_one)
-
-    is_number = ~_type_of(record, field).isin("STRING", "BOOLEAN")
-    return F.when(
-        is_number & _bind(F.try_variant_get(record, path, "double"), in_range),
-        F.try_variant_get(record, path, as_type),
-    )
-
-
-def json_label(record: Column, field: str, labels: Sequence[str]) -> Column:
-    """A field that is exactly one of the words in ``labels``, else null."""
-    text = F.try_variant_get(record, f"$.{field}", "string")
-    return F.when(text.isin(*labels), text)
+def json_integer(value: Column) -> Column:
+    """A variant written without quotes, fraction or exponent that fits 64 bits, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-def _type_of(record: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(record, f"$.{field}", "variant"))
+def json_fraction(value: Column, as_type: str) -> Column:
+    """A variant that is a JSON number from 0 to 1, rounded half up to ``as_type``; else null."""
+    written = F.to_json(value)
+    is_below_one = written.startswith("0")
+    # Next to 1, a double cannot tell on which side the written digits lie.
+    is_within = written.try_cast("double").between(0, 1) & (written.try_cast("decimal(38,37)") <= 1)
+    return F.when(is_below_one | is_within, written.try_cast(as_type))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

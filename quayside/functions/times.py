@@ -1,7 +1,7 @@
 """Arithmetic on wall-clock times (``timestamp_ntz``).
 
 ``date_trunc`` and ``timestampdiff`` go through the session's time zone and shift times that fall
-into a daylight-saving gap. These functions use intervals only, so no zone has a say.
+into a daylight-saving gap. These functions use intervals and windows only, so no zone has a say.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def timestamp(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal; ``F.lit`` would read the value in the local time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
 def interval(length: timedelta) -> Column:
     """An interval literal of whole seconds."""
-    return F.lit(length // SECOND).cast("interval second")
+    return F.expr(f"INTERVAL '{length // SECOND}' SECOND")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -41,22 +41,28 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
-def floor_time(time: Column, step: timedelta, origin: datetime = datetime.min) -> Column:
-    """The latest of ``origin``, ``origin + step``, ... that is not after ``time``."""
-    seconds = seconds_between(timestamp(origin), time)
-    if step != SECOND:
-        seconds = seconds - seconds % (step // SECOND)
-    return timestamp(origin) + seconds.cast("interval second")
+def period_start(time: Column, length: timedelta) -> Column:
+    """The start of the period that holds ``time``, when periods follow each other from 1970.
+
+    This is a tumbling window, which costs a fraction of calendar arithmetic. Spark allows one
+    window per projection, so add two such columns in two steps.
+    """
+    return _period_edge(time, length, timedelta(), "start")
+
+
+def period_end(time: Column, length: timedelta, offset: timedelta = timedelta()) -> Column:
+    """As :func:`period_start`, but the moment after the period. ``offset`` shifts all periods."""
+    return _period_edge(time, length, offset, "end")
 
 
 def whole_seconds(time: Column) -> Column:
     """``time`` without its fraction of a second, the precision of the warehouse."""
-    return floor_time(time, SECOND)
+    return period_start(time, SECOND)
 
 
 def hour_start(time: Column) -> Column:
     """The start of the clock hour."""
-    return floor_time(time, HOUR)
+    return period_start(time, HOUR)
 
 
 def week_start(day: Column) -> Column:
@@ -67,3 +73,13 @@ def week_start(day: Column) -> Column:
 def load_date(time: Column) -> Column:
     """The date of the daily run that is due to load a row: the day after its business time."""
     return F.date_add(F.to_date(time), 1)
+
+
+def _period_edge(time: Column, length: timedelta, offset: timedelta, edge: str) -> Column:
+    # A window drops rows without a time, so they are lent one and made null again.
+    period = F.window(
+        F.coalesce(time, timestamp(EPOCH)),
+        f"{length // SECOND} seconds",
+        startTime=f"{offset // SECOND} seconds",
+    )
+    return F.when(time.isNotNull(), period[edge])

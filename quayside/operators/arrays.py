@@ -18,8 +18,7 @@ def pack(rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> Data
     alignment. They are sorted, nulls first, so the input order does not matter. A key's rows
     become one output row; put a chunk number in the key if they may not fit one.
     """
-    # Lists are as large as their rows, so building them before the shuffle would save nothing.
-    return _as_arrays(rows.repartition(*key), key, F.collect_list(_element(arrays)), arrays)
+    return _as_arrays(rows, key, F.collect_list(_element(arrays)), arrays)
 
 
 def pack_under(

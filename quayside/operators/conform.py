@@ -79,10 +79,13 @@ def conform(rows: DataFrame, columns: Sequence[TargetColumn]) -> DataFrame:
         if source_types.get(column.source_name, column.type) != column.type:
             value = source.try_cast(column.type)
             unreadable[f"unreadable_{column.name}"] = source.isNotNull() & value.isNull()
-        values.append((whole_seconds(value) if column.whole_seconds else value).alias(column.name))
+        values.append(value.alias(column.name))
         faults.update(column.faults())
     raw_row = F.to_json(F.struct("*"), {"timestampNTZFormat": ISO_MICROS}).alias(RAW_ROW)
-    return check(rows.select(*values, first_reason(**unreadable).alias(REASON), raw_row), **faults)
+    converted = rows.select(*values, first_reason(**unreadable).alias(REASON), raw_row)
+    for name in (column.name for column in columns if column.whole_seconds):
+        converted = converted.withColumn(name, whole_seconds(F.col(name)))
+    return check(converted, **faults)
 
 
 def unlisted_columns(rows: DataFrame, columns: Sequence[TargetColumn]) -> list[str]:

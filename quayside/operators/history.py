@@ -50,10 +50,10 @@ def merge_versions(
     """
     starts = history.select(key, START).union(batch.select(key, START))
     timeline = Timeline.measure(starts, key, START)
-    batch_keys = batch.select(key).distinct()
-    untouched = lookup(history, batch_keys, key, "left_anti", timeline.hot)
-    affected = lookup(history, batch_keys, key, "left_semi", timeline.hot)
-    merged = replace_rows(affected.drop(END), batch, [key, START], order)
+    flagged = lookup(history, batch.select(key, F.lit(True).alias("_in_batch")).distinct(), key)
+    untouched = flagged.where(F.col("_in_batch").isNull()).drop("_in_batch")
+    affected = flagged.where("_in_batch").drop("_in_batch", END)
+    merged = replace_rows(affected, batch, [key, START], order)
     return untouched.unionByName(chain(merged, timeline))
 
 

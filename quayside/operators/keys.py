@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
-from quayside.operators.skew import HotKeys, lookup
+from quayside.operators.skew import lookup
 from quayside.operators.timeline import Timeline, as_of_join, over_earlier
 from quayside.runtime import materialise
 
@@ -27,8 +27,9 @@ class KeySpan:
     largest: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> KeySpan:
-        count, largest = rows.agg(F.count_distinct(key), F.max(key)).first()
+    def of(cls, keys: DataFrame, key: str) -> KeySpan:
+        """Measure a frame that has each key once."""
+        count, largest = keys.agg(F.count(key), F.max(key)).first()
         return cls(count, largest or 0)
 
     @property
@@ -40,34 +41,43 @@ class KeySpan:
         return 0 if self.too_sparse else self.largest - self.count
 
 
-def flag_repeats(rows: DataFrame, candidates: DataFrame, key: str, number: str) -> DataFrame:
-    """Add ``is_repeat``: false only for the candidate with the lowest ``number`` of each key.
+def first_of_each_key(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Each key once, with the lowest ``number`` among its rows and whether it ``is_repeated``."""
+    return summarise(rows, [key], first_number=F.min(number), is_repeated=F.count("*") > 1)
 
-    Row numbers are unique, so joining on them spreads the rows evenly whatever the keys do.
+
+def flag_repeats(rows: DataFrame, firsts: DataFrame, key: str, number: str) -> DataFrame:
+    """Add ``is_repeat``: whether a row comes after its key's entry in :func:`first_of_each_key`.
+
+    Only the repeated keys are joined. They are usually few, and then no row has to move.
     """
-    firsts = candidates.groupBy(key).agg(F.min(number).alias(number))
-    flagged = rows.join(firsts.select(number, F.lit(False).alias("is_repeat")), number, "left")
-    return flagged.fillna({"is_repeat": True})
+    repeated = firsts.where("is_repeated").select(key, "first_number")
+    is_repeat = F.coalesce(F.col(number) > F.col("first_number"), F.lit(False))
+    return lookup(rows, repeated, key).select(*rows.columns, is_repeat.alias("is_repeat"))
 
 
 def fill_gaps(rows: DataFrame, key: str, span: KeySpan) -> DataFrame:
-    """Add a row of nulls for each absent key from 1 to the largest, unless they are too sparse."""
+    """Add a row of nulls for each absent key from 1 to the largest, unless they are too sparse.
+
+    ``rows`` has each key once. Only the keys are joined; the rows stay where they are.
+    """
     if not span.fillers:
         return rows
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, span.largest // _IDS_PER_TASK)
     every_key = spark.range(1, span.largest + 1, 1, tasks).toDF(key)
-    absent = every_key.join(rows.select(key).distinct(), key, "left_anti")
+    absent = every_key.join(rows.select(key), key, "left_anti")
     return rows.unionByName(absent, allowMissingColumns=True)
 
 
 def flag_orphans(
-    rows: DataFrame, key: str, parents: DataFrame, flag: str, hot: HotKeys | None = None
+    rows: DataFrame, key: str, parents: DataFrame, flag: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add ``flag``: whether the row's key is not null and in no row of ``parents``."""
     known = parents.select(key).distinct().withColumn("_known", F.lit(True))
     is_orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-    return lookup(rows, known, key, hot=hot).select(*rows.columns, is_orphan.alias(flag))
+    joined = lookup(rows, known, key, keys_from=keys_from)
+    return joined.select(*rows.columns, is_orphan.alias(flag))
 
 
 def missing_parents(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:

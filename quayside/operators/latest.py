@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def latest(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
     """Per key, the row that is greatest in ``order``, plus aggregates over all the key's rows.
 

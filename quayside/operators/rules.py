@@ -14,7 +14,7 @@ def first_reason(**faults: Column) -> Column:
     return F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
 
 
-def check(rows: DataFrame, **faults: Column) -> DataFrame:
+def check(rows: DataFrame, /, **faults: Column) -> DataFrame:
     """Add :func:`first_reason` as the column ``reason``. A row's earlier reason is kept."""
     reason = first_reason(**faults)
     return rows.withColumn(REASON, F.coalesce(REASON, reason) if REASON in rows.columns else reason)

@@ -6,6 +6,7 @@ the same whichever keys are found.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-BROADCAST_BYTES = "spark.quayside.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
 # A key that is not among the largest 1024 has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
@@ -65,17 +65,24 @@ def salt(rows: DataFrame, lanes: Column | int) -> Column:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` with one row per key, without one task per hot key.
 
-    Rows of hot keys are salted, and only those keys' dimension rows are repeated for each salt.
-    Adaptive execution cannot do this when the dimension is an aggregate, which is the usual case.
-    Pass ``hot`` if the keys can be measured on a frame that is cheaper to scan than ``rows``.
+    A dimension that is measured to be small is broadcast. Otherwise rows of hot keys are salted,
+    and only those keys' dimension rows are repeated for each salt. Adaptive execution cannot do
+    this when the dimension is an aggregate, which is the usual case. Pass ``keys_from`` if the
+    hot keys can be found in a frame that is cheaper to scan than ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated dimension rows")
-    hot = find_hot_keys(rows, key) if hot is None else hot
+    if is_small(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, key)
     if not hot:
         return rows.join(dimension, key, how)
     lanes = F.when(hot.contain(key), hot.pieces).otherwise(1)
@@ -86,13 +93,24 @@ def lookup(
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if measuring proves them small, else leave it to a shuffle."""
-    (size,) = rows.agg(F.sum(row_bytes(rows))).first()
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size or 0) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether so many bytes are less than ``spark.quayside.broadcastBytes``."""
-    return size < int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are measured to be within :func:`broadcast_limit`.
+
+    Spark's own estimate of an aggregate is far too high, and by the time adaptive execution knows
+    better, it has shuffled the large side of the join already.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    return limit > 0 and (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if it forbids broadcasts."""
+    setting = spark.conf.get(BROADCAST_BYTES).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def row_bytes(rows: DataFrame) -> Column:

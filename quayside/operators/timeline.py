@@ -19,8 +19,8 @@ from quayside.operators.latest import latest
 from quayside.operators.skew import (
     MAX_SALTS,
     HotKeys,
+    broadcast_limit,
     find_hot_keys,
-    fits_broadcast,
     row_bytes,
     salt,
 )
@@ -216,12 +216,13 @@ def as_of_join(
 
 
 def _is_short_history(changes: DataFrame, key: str) -> bool:
+    if (limit := broadcast_limit(changes.sparkSession)) <= 0:
+        return False
     per_key = changes.groupBy(key).agg(
         F.count("*").alias("versions"), F.sum(row_bytes(changes)).alias("size")
     )
     longest, size = per_key.agg(F.max("versions"), F.sum("size")).first()
-    is_short = (longest or 0) <= _MAX_VERSIONS_TO_TRY
-    return is_short and fits_broadcast(changes.sparkSession, size or 0)
+    return (longest or 0) <= _MAX_VERSIONS_TO_TRY and (size or 0) <= limit
 
 
 def _as_of_by_broadcast(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.latest import latest
@@ -16,7 +16,7 @@ from quayside.plans.merge import touched_partitions, upsert
 from quayside.plans.run_log import last_of_each_day
 from quayside.plans.runs import STAMP
 from quayside.plans.staging import WRITTEN_AT
-from quayside.sources.tables import TIME, Partitioning, Table, overwrite
+from quayside.sources.tables import TIME, Change, Partitioning, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
 USERS = replace(
@@ -44,20 +44,36 @@ COMMITTED_ATTEMPTS = Table(
 )
 
 
-def read_final(warehouse: Warehouse, table: Table, **totals: Column) -> DataFrame:
-    """The table as if it were deduplicated. ``totals`` aggregate all stored rows of each key."""
-    return latest(warehouse.read(table), table.key, table.order, **totals)
+def read_final(warehouse: Warehouse, table: Table, count_as: str | None = None) -> DataFrame:
+    """The table as if it were deduplicated; ``count_as`` names a column for each key's stored rows.
+
+    Only the partitions that were added to since the last compaction are shuffled. All others are
+    known to hold each key once, and cost no more than a plain read.
+    """
+    unsettled = _unsettled_partitions(warehouse, table)
+    settled_rows = warehouse.read(table, warehouse.partitions(table).keys() - unsettled)
+    counts = {count_as: F.count("*")} if count_as else {}
+    winners = latest(warehouse.read(table, unsettled), table.key, table.order, **counts)
+    return winners.unionByName(settled_rows.withColumns(dict.fromkeys(counts, F.lit(1))))
 
 
 def compact(warehouse: Warehouse, table: Table) -> set:
-    """Rewrite the partitions that hold superseded rows without them; return those partitions."""
+    """Rewrite the partitions that hold superseded rows without them; return those partitions.
+
+    Partitions that were not added to since the last compaction are not even read.
+    """
     if not table.key:
         raise ValueError(f"{table.name} has no key, so none of its rows is superseded")
-    repeated_keys = warehouse.read(table).groupBy(*table.key).count().where(F.col("count") > 1)
-    if partitions := touched_partitions(table, repeated_keys):
-        survivors = latest(warehouse.read(table, partitions), table.key, table.order)
-        warehouse.publish(overwrite(table, survivors, partitions))
-    return partitions
+    if not (unsettled := _unsettled_partitions(warehouse, table)):
+        return set()
+    keys = warehouse.read(table, unsettled).groupBy(*table.key).count()
+    crowded = touched_partitions(table, keys.where(F.col("count") > 1))
+    survivors = latest(warehouse.read(table, crowded), table.key, table.order)
+    warehouse.publish(
+        overwrite(table, survivors, crowded) if crowded else Change(table),
+        marks={_compaction_mark(table): warehouse.revision(table) + 1},
+    )
+    return crowded
 
 
 def store_attempts(warehouse: Warehouse, table: Table, rows: DataFrame, attempts: DataFrame) -> None:
@@ -74,3 +90,11 @@ def commit_attempts(warehouse: Warehouse, attempts: DataFrame) -> None:
 def read_committed(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows of each load date's last committed attempt. Other attempts are not scanned."""
     return warehouse.read(table, touched_partitions(table, warehouse.read(COMMITTED_ATTEMPTS)))
+
+
+def _unsettled_partitions(warehouse: Warehouse, table: Table) -> set:
+    return set(warehouse.partitions(table, warehouse.mark(_compaction_mark(table), 0)))
+
+
+def _compaction_mark(table: Table) -> str:
+    return f"{table.name}: compacted in revision"

@@ -1,91 +1,45 @@
 """The one-off import of the CSV archive into normalised source tables, all or nothing.
 
-Every line ends in a source table or, with its fields as written, in quarantine. The reasons, in
-the order in which they are tried:
-
-- ``bad_id``: the line's own id is null or below 1.
-- ``unreadable``: a field is there but is no date, time, number or list, or is too long.
-- ``duplicate_id``: an earlier readable line has the same id.
-- ``orphan``: it points at a user, order or product that is not imported.
-
-The archive lost some users and orders that its actions still name. So the gaps in these two keys
-are filled with rows of nulls, which keeps those actions.
+Every line ends in a source table or, with its fields as written, in quarantine. Orders are split
+into headers and lines, so that the daily load can treat the archive like the live database.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from datetime import datetime
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.archive_text import (
-    missing_as_null,
-    parse_date,
-    parse_list,
-    parse_number,
-    parse_text,
-    parse_time,
-)
 from quayside.functions.times import timestamp
 from quayside.operators.arrays import unpack
 from quayside.operators.frames import labelled_union, summarise, total
-from quayside.operators.keys import KeySpan, fill_gaps, flag_orphans, flag_repeats
-from quayside.operators.rules import REASON, accepted, check, rejected
+from quayside.operators.keys import fill_gaps
+from quayside.operators.rules import REASON, accepted, rejected
+from quayside.plans.archive_files import (
+    ACTIONS_FILE,
+    FILES,
+    ORDERS_FILE,
+    PRODUCTS_FILE,
+    USERS_FILE,
+    ArchiveFile,
+    CheckedFile,
+    check_file,
+)
 from quayside.plans.targets import ORDER_COLUMNS, USER_COLUMNS
 from quayside.runtime import cached, concurrently
 from quayside.shop import ORDER_ARRAYS
-from quayside.sources.csv_files import LINE_NO, read_csv, write_csv
-from quayside.sources.inputs import INPUT_COLUMNS
+from quayside.sources.csv_files import AS_LANDED, LINE_NO, CsvLayout, read_csv, write_csv
 from quayside.sources.tables import TIME, Change, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # The archive does not say when users and products were made; they get the day on which it starts.
 ARCHIVE_START = datetime(2022, 8, 24)
 
-
-@dataclass(frozen=True, eq=False)
-class ArchiveFile:
-    """``<name>.csv``: its own id, if it has one, and a parser for each text field."""
-
-    name: str
-    key: str | None
-    parsers: Mapping[str, Callable[[Column], Column]]
-
-    @property
-    def input_name(self) -> str:
-        return f"csv_{self.name}"
-
-    @property
-    def quarantine(self) -> Table:
-        columns = {**INPUT_COLUMNS[self.input_name], REASON: "string"}
-        return Table(f"quarantine/{self.input_name}", columns)
-
-
-USERS_FILE = ArchiveFile(
-    "users", "user_id", {"birth_date": parse_date, "gender": partial(parse_text, max_length=6)}
-)
-PRODUCTS_FILE = ArchiveFile(
-    "products", "product_id", {"name": partial(parse_text, max_length=50), "price": parse_number}
-)
-ORDERS_FILE = ArchiveFile(
-    "orders",
-    "order_id",
-    {"creation_time": parse_time, "product_ids": parse_list, "product_quant": parse_list},
-)
-ACTIONS_FILE = ArchiveFile(
-    "user_actions", None, {"action": partial(parse_text, max_length=20), "action_time": parse_time}
-)
-FILES = (USERS_FILE, PRODUCTS_FILE, ORDERS_FILE, ACTIONS_FILE)
-
 USERS = Table("source/users", USER_COLUMNS)
 PRODUCTS = Table(
     "source/products", {"product_id": "bigint", "name": "string", "price": "int", "update_ts": TIME}
@@ -99,52 +53,59 @@ USER_ACTIONS = Table(
     "source/user_actions",
     {"user_id": "bigint", "order_id": "bigint", "action": "string", "action_time": TIME},
 )
+# Parents come before their children.
 TABLES = (USERS, PRODUCTS, ORDERS, ORDER_ITEMS, USER_ACTIONS)
 
 # Orders as the archive has them, before the split into headers and lines. Written on request.
 ORDERS_WITH_LISTS = Table("source/orders_with_lists", ORDER_COLUMNS)
 REJECTED_ITEMS = Table("quarantine/csv_order_items", {**ORDER_ITEMS.columns, REASON: "string"})
 
-_FILE_OF = {
-    USERS: USERS_FILE,
-    PRODUCTS: PRODUCTS_FILE,
-    ORDERS: ORDERS_FILE,
-    ORDERS_WITH_LISTS: ORDERS_FILE,
-    USER_ACTIONS: ACTIONS_FILE,
+# The file that each table is made from, followed by the files of its parents.
+_FILES_OF = {
+    USERS: (USERS_FILE,),
+    PRODUCTS: (PRODUCTS_FILE,),
+    ORDERS: (ORDERS_FILE,),
+    ORDERS_WITH_LISTS: (ORDERS_FILE,),
+    ORDER_ITEMS: (ORDERS_FILE, PRODUCTS_FILE),
+    USER_ACTIONS: (ACTIONS_FILE, USERS_FILE, ORDERS_FILE),
 }
-_GAP_FILLED = (USERS_FILE, ORDERS_FILE)
 
-
-def land_archive(lines: Mapping[ArchiveFile, DataFrame], folder: str) -> None:
-    """Write numbered lines, fields as written, as the CSV files of a new archive folder."""
-    spark = next(iter(lines.values())).sparkSession
-    paths = {f"{folder}/{file.name}.csv": rows for file, rows in lines.items()}
-    concurrently(spark, (partial(write_csv, rows, path) for path, rows in paths.items()))
+_Checked = Mapping[ArchiveFile, CheckedFile]
 
 
 def import_archive(
-    warehouse: Warehouse, folder: str, tables: Sequence[Table] = TABLES, numbered: bool = True
+    warehouse: Warehouse,
+    folder: str,
+    tables: Sequence[Table] = TABLES,
+    layout: CsvLayout = AS_LANDED,
 ) -> None:
     """Replace the source ``tables`` and their quarantines from the archive, in one commit.
 
-    Pass ``numbered=False`` if the files have no ``line_no`` field.
+    So an error or a stop leaves the warehouse as it was, and a second run adds nothing.
     """
-    with _Archive(warehouse.spark, folder, numbered) as archive:
-        files = {_FILE_OF[table] for table in tables if table is not ORDER_ITEMS}
-        archive.measure([f for f in _GAP_FILLED if f in files or ACTIONS_FILE in files])
-        changes = [overwrite(table, archive.rows_of(table)) for table in tables]
-        changes += [archive.quarantine(file) for file in files]
-        if ORDER_ITEMS in tables:
-            changes.append(overwrite(REJECTED_ITEMS, rejected(archive.checked_items())))
-        marks = {_import_mark(table): archive.key_report(table) for table in tables}
-        warehouse.publish(*changes, marks=marks)
-
-
-def check_archive(warehouse: Warehouse, folder: str, numbered: bool = True) -> None:
+    with _checked_files(warehouse.spark, folder, files_needed(tables), layout) as checked:
+        changes = [change for table in tables for change in _changes(table, checked)]
+        marks = {_import_mark(table): _gap_report(table, checked) for table in tables}
+        once_each = {change.table.name: change for change in changes}
+        warehouse.publish(*once_each.values(), marks=marks)
+
+
+def check_archive(warehouse: Warehouse, folder: str, layout: CsvLayout = AS_LANDED) -> None:
     """A dry run of the import: write only the lines that it would refuse."""
-    with _Archive(warehouse.spark, folder, numbered) as archive:
-        archive.measure(_GAP_FILLED)
-        warehouse.publish(*(archive.quarantine(file) for file in FILES))
+    with _checked_files(warehouse.spark, folder, FILES, layout) as checked:
+        warehouse.publish(*(_quarantine(file) for file in checked.values()))
+
+
+def land_archive(lines: Mapping[ArchiveFile, DataFrame], folder: str) -> None:
+    """Write numbered lines, fields as written, as the CSV files of a new archive folder."""
+    spark = next(iter(lines.values())).sparkSession
+    writes = (partial(write_csv, rows, file.path(folder)) for file, rows in lines.items())
+    concurrently(spark, writes)
+
+
+def files_needed(tables: Sequence[Table]) -> list[ArchiveFile]:
+    """The files that an import of ``tables`` reads."""
+    return [file for file in FILES if any(file in _FILES_OF[table] for table in tables)]
 
 
 def is_imported(warehouse: Warehouse, tables: Iterable[Table] = TABLES) -> bool:
@@ -155,18 +116,18 @@ def imported_tables(warehouse: Warehouse, tables: Sequence[Table] = TABLES) -> d
     """The source tables by name, for the daily load. Fails unless their import is committed."""
     if not is_imported(warehouse, tables):
         raise RuntimeError("The archive has not been imported")
-    return {_short_name(table): warehouse.read(table) for table in tables}
+    return {table.short_name: warehouse.read(table) for table in tables}
 
 
 def account(warehouse: Warehouse) -> DataFrame:
     """Per source table: the rows written, the fillers among them, and the rows rejected."""
     counts = {}
     for table in TABLES:
-        quarantine = REJECTED_ITEMS if table is ORDER_ITEMS else _FILE_OF[table].quarantine
+        quarantine = REJECTED_ITEMS if table is ORDER_ITEMS else _FILES_OF[table][0].quarantine
         fillers = F.lit(warehouse.mark(_import_mark(table))["fillers"])
         kept = summarise(warehouse.read(table), [], rows_written=F.count("*"), rows_filled=fillers)
         refused = summarise(warehouse.read(quarantine), [], rows_rejected=F.count("*"))
-        counts[_short_name(table)] = kept.unionByName(refused, allowMissingColumns=True)
+        counts[table.short_name] = kept.unionByName(refused, allowMissingColumns=True)
     figures = {name: total(name) for name in ("rows_written", "rows_filled", "rows_rejected")}
     return summarise(labelled_union("table_name", counts), ["table_name"], **figures)
 
@@ -177,101 +138,48 @@ def rejected_lines(warehouse: Warehouse) -> DataFrame:
     return labelled_union("table_name", lines)
 
 
-def parse_lines(lines: DataFrame, file: ArchiveFile) -> DataFrame:
-    """Typed fields, and the reasons that a line shows by itself. ``raw`` is the line as written."""
-    texts = {name: missing_as_null(F.col("raw")[name]) for name in file.parsers}
-    parsed = lines.withColumn("raw", F.struct("*")).withColumns(
-        {name: parse(texts[name]) for name, parse in file.parsers.items()}
-    )
-    faults = {"bad_id": F.coalesce(F.col(file.key) < 1, F.lit(True))} if file.key else {}
-    failures = (text.isNotNull() & F.col(name).isNull() for name, text in texts.items())
-    return check(parsed, **faults, unreadable=reduce(or_, failures))
-
-
-def reject_repeated_ids(parsed: DataFrame, file: ArchiveFile) -> DataFrame:
-    """Of the lines that are still accepted, reject all but the first of each id."""
-    flagged = flag_repeats(parsed, accepted(parsed), file.key, LINE_NO)
-    return check(flagged, duplicate_id=F.col("is_repeat")).drop("is_repeat")
-
-
-def order_items(orders: DataFrame) -> DataFrame:
-    """One row per position of an order's two lists; the shorter is padded with nulls."""
-    return unpack(orders.select(*ORDER_COLUMNS), ORDER_ARRAYS)
-
-
-class _Archive(ExitStack):
-    """The files of one archive. Each is read and parsed once, and only if it is needed."""
-
-    def __init__(self, spark: SparkSession, folder: str, numbered: bool):
-        super().__init__()
-        self._spark, self._folder, self._numbered = spark, folder, numbered
-        self._frames: dict[str, DataFrame] = {}
-        self._spans: dict[ArchiveFile, KeySpan] = {}
-
-    def measure(self, files: Sequence[ArchiveFile]) -> None:
-        """Find the ids that are to be filled in ``files``."""
-        tasks = [partial(KeySpan.of, accepted(self._parsed(file)), file.key) for file in files]
-        self._spans = dict(zip(files, concurrently(self._spark, tasks)))
-        for file, span in self._spans.items():
-            if span.too_sparse:
-                log.warning("The ids of %s.csv are too sparse to fill: %s", file.name, span)
-
-    def key_report(self, table: Table) -> dict:
-        span = self._spans.get(_FILE_OF.get(table), KeySpan(0, 0))
-        return {"fillers": span.fillers, "too_sparse_to_fill": span.too_sparse}
-
-    def rows_of(self, table: Table) -> DataFrame:
-        if table is ORDER_ITEMS:
-            return accepted(self.checked_items())
-        file = _FILE_OF[table]
-        start = timestamp(ARCHIVE_START)
-        stamps = {"reg_date": F.to_date(start), "update_ts": start}
-        rows = accepted(self._checked(file)).withColumns(stamps).select(*table.columns)
-        return fill_gaps(rows, file.key, self._spans[file]) if file in _GAP_FILLED else rows
-
-    def quarantine(self, file: ArchiveFile) -> Change:
-        return overwrite(file.quarantine, rejected(self._checked(file)).select("raw.*", REASON))
-
-    def checked_items(self) -> DataFrame:
-        def build() -> DataFrame:
-            items = order_items(accepted(self._checked(ORDERS_FILE)))
-            products = accepted(self._parsed(PRODUCTS_FILE))
-            flagged = flag_orphans(items, "product_id", products, "is_orphan")
-            return check(flagged, orphan=F.col("is_orphan"))
-
-        return self._once("checked items", build)
-
-    def _parsed(self, file: ArchiveFile) -> DataFrame:
-        def build() -> DataFrame:
-            path, columns = f"{self._folder}/{file.name}.csv", INPUT_COLUMNS[file.input_name]
-            return parse_lines(read_csv(self._spark, path, columns, self._numbered), file)
-
-        return self._once(f"parsed {file.name}", build)
-
-    def _checked(self, file: ArchiveFile) -> DataFrame:
-        def build() -> DataFrame:
-            if file.key:
-                return reject_repeated_ids(self._parsed(file), file)
-            return reduce(self._reject_orphans, _GAP_FILLED, self._parsed(file))
-
-        return self._once(f"checked {file.name}", build)
-
-    def _reject_orphans(self, actions: DataFrame, parent: ArchiveFile) -> DataFrame:
-        span = self._spans[parent]
-        if not span.too_sparse:
-            # Once its gaps are filled, a parent has every id up to its largest: no join is needed.
-            return check(actions, orphan=~F.col(parent.key).between(1, span.largest))
-        flagged = flag_orphans(actions, parent.key, accepted(self._parsed(parent)), "is_orphan")
-        return check(flagged, orphan=F.col("is_orphan")).drop("is_orphan")
-
-    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self.enter_context(cached(build()))
-        return self._frames[name]
-
-
-def _short_name(table: Table) -> str:
-    return table.name.rpartition("/")[2]
+@contextmanager
+def _checked_files(
+    spark: SparkSession, folder: str, files: Sequence[ArchiveFile], layout: CsvLayout
+) -> Iterator[_Checked]:
+    """Read, parse and check ``files`` side by side, each once."""
+    with ExitStack() as caches:
+
+        def read_and_check(file: ArchiveFile) -> CheckedFile:
+            lines = read_csv(spark, file.path(folder), file.columns, layout)
+            return check_file(lines, file, lambda rows: caches.enter_context(cached(rows)))
+
+        results = concurrently(spark, (partial(read_and_check, file) for file in files))
+        checked = dict(zip(files, results))
+        if actions := checked.get(ACTIONS_FILE):
+            lines = checked[USERS_FILE].reject_orphans(actions.lines)
+            lines = checked[ORDERS_FILE].reject_orphans(lines)
+            checked[ACTIONS_FILE] = replace(actions, lines=lines)
+        yield checked
+
+
+def _changes(table: Table, checked: _Checked) -> list[Change]:
+    """The table's new rows, and those of its quarantine."""
+    own = checked[_FILES_OF[table][0]]
+    if table is ORDER_ITEMS:
+        pairs = unpack(accepted(own.lines).select(*ORDER_COLUMNS), ORDER_ARRAYS)
+        items = checked[PRODUCTS_FILE].reject_orphans(pairs)
+        return [overwrite(table, accepted(items)), overwrite(REJECTED_ITEMS, rejected(items))]
+    start = timestamp(ARCHIVE_START)
+    stamps = {"reg_date": F.to_date(start), "update_ts": start}
+    rows = accepted(own.lines).withColumns(stamps).select(*table.columns)
+    if own.span:
+        rows = fill_gaps(rows, own.file.key, own.span)
+    return [overwrite(table, rows), _quarantine(own)]
+
+
+def _quarantine(checked: CheckedFile) -> Change:
+    return overwrite(checked.file.quarantine, rejected(checked.lines).select("raw.*", REASON))
+
+
+def _gap_report(table: Table, checked: _Checked) -> dict:
+    span = None if table is ORDER_ITEMS else checked[_FILES_OF[table][0]].span
+    return {"fillers": span.fillers if span else 0, "too_sparse": bool(span and span.too_sparse)}
 
 
 def _import_mark(table: Table) -> str:

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise, union_all
 from quayside.plans import archive, daily, seller_feed
+from quayside.plans.archive_files import FILES
 from quayside.plans.staging import LOADS
 from quayside.plans.targets import TARGETS
 from quayside.runtime import concurrently
+from quayside.sources.csv_files import AS_LANDED, CsvLayout
 from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 
 TABLES = (
     *archive.TABLES,
-    *(file.quarantine for file in archive.FILES),
+    *(file.quarantine for file in FILES),
     archive.REJECTED_ITEMS,
     *(load.table for load in LOADS.values()),
     *(load.quarantine for load in LOADS.values()),
@@ -34,7 +36,7 @@ def bootstrap(
     archive_folder: str,
     live: daily.Sources,
     feed_folder: str,
-    numbered: bool = True,
+    layout: CsvLayout = AS_LANDED,
 ) -> None:
     """Create all tables, import the archive, backfill all days and load the seller feed.
 
@@ -48,7 +50,7 @@ def bootstrap(
 
     def load_shop() -> None:
         if not archive.is_imported(warehouse):
-            archive.import_archive(warehouse, archive_folder, numbered=numbered)
+            archive.import_archive(warehouse, archive_folder, layout=layout)
         _once(warehouse, "backfill", backfill)
 
     def load_sellers() -> None:
@@ -62,9 +64,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     """Every table of the warehouse with its layer and its number of rows."""
 
     def describe(table: Table) -> DataFrame:
-        layer, _, name = table.name.partition("/")
-        figures = {"layer": F.lit(layer), "table_name": F.lit(name), "row_count": F.count("*")}
-        return summarise(warehouse.read(table), [], **figures)
+        names = {"layer": F.lit(table.layer), "table_name": F.lit(table.short_name)}
+        return summarise(warehouse.read(table), [], **names, row_count=F.count("*"))
 
     tasks = (partial(describe, table) for table in warehouse.tables().values())
     return union_all(concurrently(warehouse.spark, tasks))

@@ -33,10 +33,10 @@ def drop_loaded_days(
     Their files are deleted if this warehouse object wrote them. Those of earlier runs are left
     for the storage's own expiry; ``Warehouse.retired_folders`` lists them.
     """
-    days = {day for day in warehouse.partitions(table) & settled_days(attempts) if day < keep_from}
+    days = settled_days(attempts) & {day for day in warehouse.partitions(table) if day < keep_from}
     if days:
         warehouse.publish(drop(table, days))
-        warehouse.release()
+        warehouse.release(table)
     return days
 
 

@@ -40,12 +40,12 @@ def merge_into(
 
     ``batch`` has one row per key, and the table's partition must follow from its key.
     """
-    if stored := warehouse.partitions(table):
-        touched = touched_partitions(table, batch)
-        if stored & touched:
-            merged = combine(warehouse.read(table, touched), batch.select(*table.columns))
-            return overwrite(table, merged, touched)
-    return append(table, batch)
+    if not (stored := warehouse.partitions(table)):
+        return append(table, batch)
+    touched = touched_partitions(table, batch)
+    if not touched.isdisjoint(stored):
+        batch = combine(warehouse.read(table, touched), batch.select(*table.columns))
+    return overwrite(table, batch, touched)
 
 
 def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> Change:

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.times import DAY, SECOND, floor_time, interval, timestamp
+from quayside.functions.times import DAY, EPOCH, SECOND, interval, period_end, timestamp
 from quayside.operators.frames import union_all
 
 STAMP = "insertion_ts"
@@ -30,6 +30,9 @@ class Days:
     def __contains__(self, day: object) -> bool:
         return day is not None and any(first <= day <= last for first, last in self.ranges)
 
+    def __len__(self) -> int:
+        return sum((last - first).days + 1 for first, last in set(self.ranges))
+
 
 @dataclass(frozen=True)
 class Runs:
@@ -44,7 +47,7 @@ class Runs:
         for first, last in self.spans:
             if last < first:
                 raise ValueError(f"The last run, {last}, lies before the first, {first}")
-            if (first - self._origin) % self.step or (last - first) % self.step:
+            if (first - EPOCH) % self.step != self._offset or (last - first) % self.step:
                 raise ValueError(f"Runs must lie whole steps of {self.step} apart")
 
     @classmethod
@@ -66,7 +69,7 @@ class Runs:
         earliest, latest = values.agg(F.min("time"), F.max("time")).first()
         if earliest is None:
             return cls((), step)
-        first, last = (time - (time - datetime.min) % step + step for time in (earliest, latest))
+        first, last = (time - (time - EPOCH) % step + step for time in (earliest, latest))
         return cls.between(first, last, step)
 
     def __bool__(self) -> bool:
@@ -87,7 +90,7 @@ class Runs:
 
     def stamp(self, time: Column) -> Column:
         """The logical time of the run that loads a row of this time."""
-        return floor_time(time, self.step, self._origin) + interval(self.step)
+        return period_end(time, self.step, self._offset)
 
     def include(self, stamp: Column) -> Column:
         """Whether a load stamp is that of one of the runs."""
@@ -95,17 +98,16 @@ class Runs:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per run, with its ``insertion_ts``."""
-        first = self.spans[0][0] if self else self._origin
+        first = self.spans[0][0] if self else EPOCH
         count = (self.spans[-1][1] - first) // self.step + 1 if self else 0
         stamp = timestamp(first) + interval(self.step) * F.col("id")
         every_step = spark.range(0, count, 1, 1).select(stamp.alias(STAMP))
         return every_step.where(self.include(F.col(STAMP)))
 
     @property
-    def _origin(self) -> datetime:
-        """The earliest time there is that lies whole steps before the runs."""
-        offset = (self.spans[0][0] - datetime.min) % self.step if self.spans else timedelta()
-        return datetime.min + offset
+    def _offset(self) -> timedelta:
+        """How long after midnight a day's first run comes."""
+        return (self.spans[0][0] - EPOCH) % self.step if self.spans else timedelta()
 
 
 def _any(conditions: Iterable[Column]) -> Column:

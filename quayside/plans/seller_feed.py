@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_values import json_array, json_fraction, json_integer, json_label
+from quayside.functions.json_values import json_array, json_fraction, json_integer
 from quayside.operators.latest import latest
 from quayside.operators.rules import REASON, first_reason
 from quayside.plans.merge import upsert
@@ -54,6 +54,8 @@ SELLERS = Table(
 # Decides between a seller's records of one run; the greatest wins.
 RECORD_PRECEDENCE = ("response_id", "position")
 
+_RECORD_AS_WRITTEN = "struct<seller_id:variant,status:string,risk_score:variant>"
+
 
 def load_feed(warehouse: Warehouse, landing_folder: str, days: Days = ALL) -> None:
     """Load the responses that landed for ``days``. Loading a day again adds nothing."""
@@ -78,28 +80,22 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL
 
 
 def parse(responses: DataFrame) -> DataFrame:
-    """Each response with its judged ``records``, or else with its ``bad_body``."""
-    records = F.transform(F.transform(json_array(F.col("body")), _read_record), _judge_record)
-    return responses.withColumn("records", records).select(
-        "response_id",
-        "job_ts",
-        "records",
-        F.when(F.col("records").isNull(), F.col("body")).alias("bad_body"),
-    )
+    """Add each response's ``records``: null for a bad body, else with null for each bad field."""
+    elements = json_array(F.col("body"), _RECORD_AS_WRITTEN)
+    return responses.withColumn("records", F.transform(elements, _read_record))
 
 
 def nest(parsed: DataFrame) -> DataFrame:
     """One staging row per valid response, with its good records in their order."""
-    good = F.filter("records", lambda record: record[REASON].isNull())
-    nested = F.struct(
-        good["rating"].alias("seller_info"),
-        (F.size("records") - F.size(good)).alias("records_rejected"),
-    )
     # A filter would be pushed below the parsing and repeat it; an empty generator is not.
-    return parsed.select(
+    if_valid = F.explode(F.array_compact(F.array("records"))).alias("records")
+    valid = parsed.select("response_id", F.col("job_ts").alias(STAMP), if_valid)
+    good = F.filter("records", lambda record: _reason_of(record).isNull())
+    return valid.withColumn("seller_info", good).select(
         "response_id",
-        F.inline(F.when(F.col("records").isNotNull(), F.array(nested))),
-        F.col("job_ts").alias(STAMP),
+        "seller_info",
+        (F.size("records") - F.size("seller_info")).alias("records_rejected"),
+        STAMP,
     )
 
 
@@ -109,11 +105,17 @@ def rejects(parsed: DataFrame) -> DataFrame:
     def entry(number: Column, reason: Column, text: Column) -> Column:
         return F.struct(number.alias("record_no"), reason.alias(REASON), text.alias("raw_text"))
 
-    numbered = F.transform("records", lambda r, index: entry(index + 1, r[REASON], r["raw_text"]))
-    bad_records = F.filter(numbered, lambda record: record[REASON].isNotNull())
-    bad_body = F.array(entry(F.lit(0), F.lit("bad_body"), F.col("bad_body")))
-    found = parsed.select("response_id", "job_ts", F.inline(F.coalesce(bad_records, bad_body)))
-    return found.select(*REJECTS.columns)
+    def if_bad(element: Column, index: Column) -> Column:
+        reason = _reason_of(F.get("records", index))
+        return F.when(reason.isNotNull(), entry(index + 1, reason, F.to_json(element)))
+
+    body = F.col("body")
+    # Only a body with a bad record is parsed again, for that record's text.
+    has_bad_record = F.exists("records", lambda record: _reason_of(record).isNotNull())
+    entries = F.when(
+        F.col("records").isNull(), F.array(entry(F.lit(0), F.lit("bad_body"), body))
+    ).when(has_bad_record, F.array_compact(F.transform(json_array(body), if_bad)))
+    return parsed.select("response_id", "job_ts", F.inline(entries)).select(*REJECTS.columns)
 
 
 def unnest(staged: DataFrame) -> DataFrame:
@@ -134,20 +136,16 @@ def ratings(staged: DataFrame) -> DataFrame:
 
 
 def _read_record(element: Column) -> Column:
-    rating = F.struct(
-        json_integer(element, "seller_id").alias("seller_id"),
-        json_label(element, "status", SELLER_STATUSES).alias("status"),
-        json_fraction(element, "risk_score", RISK).alias("risk_score"),
+    return F.struct(
+        json_integer(element["seller_id"]).alias("seller_id"),
+        F.when(element["status"].isin(*SELLER_STATUSES), element["status"]).alias("status"),
+        json_fraction(element["risk_score"], RISK).alias("risk_score"),
     )
-    return F.struct(rating.alias("rating"), element.alias("element"))
 
 
-def _judge_record(record: Column) -> Column:
-    rating = record["rating"]
-    reason = first_reason(
-        bad_seller_id=F.coalesce(rating["seller_id"] < 0, F.lit(True)),
-        bad_status=rating["status"].isNull(),
-        bad_risk_score=rating["risk_score"].isNull(),
+def _reason_of(record: Column) -> Column:
+    return first_reason(
+        bad_seller_id=F.coalesce(record["seller_id"] < 0, F.lit(True)),
+        bad_status=record["status"].isNull(),
+        bad_risk_score=record["risk_score"].isNull(),
     )
-    raw_text = F.when(reason.isNotNull(), F.to_json(record["element"]))
-    return F.struct(rating.alias("rating"), reason.alias(REASON), raw_text.alias("raw_text"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quayside.operators.frames import summarise
 from quayside.operators.keys import flag_orphans
 from quayside.operators.rules import REASON, accepted, check, rejected
-from quayside.operators.skew import find_hot_keys
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, batch_of, replace_runs
 from quayside.runtime import cached
@@ -39,7 +38,7 @@ VERDICTS = Table(
 def check_actions(staged: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
     """Give a ``reason`` to actions that lack a known user, a known order or a known label."""
     flagged = flag_orphans(staged, "user_id", users, "no_user")
-    flagged = flag_orphans(flagged, "order_id", orders, "no_order", find_hot_keys(staged, "order_id"))
+    flagged = flag_orphans(flagged, "order_id", orders, "no_order", keys_from=staged)
     return check(
         flagged,
         missing_user_id=F.col("user_id").isNull(),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import EPOCH, load_date, micros_between, timestamp
-from quayside.operators.frames import labelled_union, summarise, total
+from quayside.operators.frames import summarise, total, union_all
 from quayside.sources.tables import TIME, Table
 
 # A sketch has 2^14 registers: about 8 KB, with a standard error of 0.8 percent.
@@ -55,17 +55,14 @@ def measure(value: Column, type_: str) -> Column:
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact counts, and the least and greatest :func:`measure`, of every column of ``tables``."""
-    cells = labelled_union("table_name", {name: _cells(rows) for name, rows in tables.items()})
-    values = summarise(cells, [*PROFILES.key, "measure", "text"], rows=F.sum("rows"))
-    return summarise(
-        values,
-        PROFILES.key,
-        row_count=F.sum("rows"),
-        null_count=F.sum(F.when(F.col("measure").isNull(), F.col("rows"))),
-        distinct_count=F.count("measure"),
-        min_value=F.min("measure"),
-        max_value=F.max("measure"),
+    """Exact counts, and the least and greatest :func:`measure`, of every column of ``tables``.
+
+    Each column is scanned and grouped by itself, so only its distinct values are shuffled.
+    """
+    return union_all(
+        _profile_column(rows, table_name, name, type_)
+        for table_name, rows in tables.items()
+        for name, type_ in rows.dtypes
     )
 
 
@@ -132,16 +129,16 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     return estimates.where(F.col("row_estimate") >= min_share * F.col("total_rows"))
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row per value, plus a null of weight 0 per column so that empty tables are listed too."""
-
-    def cell(name: str, type_: str) -> Column:
-        text = F.col(name) if type_ == "string" else F.lit(None).cast("string")
-        number = measure(F.col(name), type_)
-        return F.struct(F.lit(name).alias("column_name"), number.alias("measure"), text.alias("text"))
-
-    cells = rows.select(F.inline(F.array(*(cell(*column) for column in rows.dtypes))))
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
-    return cells.withColumn("rows", F.lit(1)).unionByName(
-        names.withColumn("rows", F.lit(0)), allowMissingColumns=True
+def _profile_column(rows: DataFrame, table_name: str, name: str, type_: str) -> DataFrame:
+    value = F.col("value")
+    return summarise(
+        rows.groupBy(F.col(name).alias("value")).count(),
+        [],
+        table_name=F.lit(table_name),
+        column_name=F.lit(name),
+        row_count=total("count"),
+        null_count=total(F.when(value.isNull(), F.col("count"))),
+        distinct_count=F.count(value),
+        min_value=F.min(measure(value, type_)),
+        max_value=F.max(measure(value, type_)),
     )

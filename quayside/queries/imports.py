@@ -1,11 +1,18 @@
-"""Importing the CSV archive, and building a warehouse from nothing."""
+"""Importing the CSV archive, and building a warehouse from nothing.
+
+Each query first lands the archive's lines as real CSV files, and then imports those. Empty text
+and ``NaN`` mean null, and nothing is trimmed. ``quayside.plans.archive_files`` lists the reasons
+for which a line goes to quarantine instead.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import archive, bootstrap, daily, targets
-from quayside.plans.archive import ACTIONS_FILE, ORDERS_FILE, PRODUCTS_FILE, USERS_FILE, ArchiveFile
+from quayside.plans.archive_files import FILES, ArchiveFile
 from quayside.queries.sellers import landed_feed
 from quayside.runtime import scratch_folder
 from quayside.sources.inputs import read_input_spread, read_live_tables
@@ -16,71 +23,94 @@ _ORDER_TABLES = (archive.ORDERS, archive.ORDER_ITEMS)
 
 
 def history_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Import the whole archive, and account for the rows written, filled in and rejected."""
-    return archive.account(_imported(spark, folder, archive.FILES, archive.TABLES))
+    """Import the whole archive, and account for the rows written, filled in and rejected.
+
+    The five source tables become visible together or not at all. One row per table.
+    """
+    return archive.account(_imported(spark, folder, *archive.TABLES))
 
 
 def import_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived users with parsed birth dates and default stamps, and no gaps in their ids."""
-    return _imported(spark, folder, (USERS_FILE,), (archive.USERS,)).read(archive.USERS)
+    """Archived users with parsed birth dates and default stamps, and no gaps in their ids.
+
+    An id that the archive lost gets a row of nulls, so that the actions which name it can stay.
+    """
+    return _imported(spark, folder, archive.USERS).read(archive.USERS)
 
 
 def import_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived catalogue with typed prices and its names exactly as written."""
-    return _imported(spark, folder, (PRODUCTS_FILE,), (archive.PRODUCTS,)).read(archive.PRODUCTS)
+    """The archived catalogue with typed prices and its names exactly as written.
+
+    Commas, quotes, line breaks and outer spaces in a name all survive the CSV file.
+    """
+    return _imported(spark, folder, archive.PRODUCTS).read(archive.PRODUCTS)
 
 
 def import_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived orders with their lists as arrays, and no gaps in their ids."""
-    table = archive.ORDERS_WITH_LISTS
-    return _imported(spark, folder, (ORDERS_FILE,), (table,)).read(table)
+    """Archived orders with their lists as arrays, and no gaps in their ids.
+
+    This is the form before the split into headers and lines; the two lists may differ in length.
+    """
+    return _imported(spark, folder, archive.ORDERS_WITH_LISTS).read(archive.ORDERS_WITH_LISTS)
 
 
 def import_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of archived orders: their two lists paired, without unknown products."""
-    warehouse = _imported(spark, folder, (ORDERS_FILE, PRODUCTS_FILE), _ORDER_TABLES)
-    return warehouse.read(archive.ORDER_ITEMS)
+    """The lines of archived orders: their two lists paired by position.
+
+    The shorter list is padded with nulls. A pair whose product is not in the catalogue goes to
+    quarantine; the rest of its order stays.
+    """
+    return _imported(spark, folder, *_ORDER_TABLES).read(archive.ORDER_ITEMS)
 
 
 def import_user_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived actions whose user and order exist once the gaps in those ids are filled."""
-    files, table = (ACTIONS_FILE, USERS_FILE, ORDERS_FILE), archive.USER_ACTIONS
-    return _imported(spark, folder, files, (table,)).read(table)
+    """Archived actions whose user and order exist once the gaps in those ids are filled.
+
+    Repeated lines and unknown labels are kept; the daily load deals with those.
+    """
+    return _imported(spark, folder, archive.USER_ACTIONS).read(archive.USER_ACTIONS)
 
 
 def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every archive line that the import refuses, and why, so that the files can be repaired."""
+    """Every archive line that the import refuses, and why, so that the files can be repaired.
+
+    This is a dry run: it writes the quarantine, with each line's raw fields, and no source table.
+    """
     warehouse = Warehouse.scratch(spark)
-    archive.check_archive(warehouse, _landed_archive(spark, folder, archive.FILES))
+    archive.check_archive(warehouse, _landed_archive(spark, folder, FILES))
     return archive.rejected_lines(warehouse)
 
 
 def archive_to_target_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived orders after the import and all daily runs, packed in the target."""
-    warehouse = _imported(spark, folder, (ORDERS_FILE, PRODUCTS_FILE), _ORDER_TABLES)
+    """Archived orders after the import and all daily runs, packed in the target.
+
+    The runs read the committed source tables, just as they would read the live database.
+    """
+    warehouse = _imported(spark, folder, *_ORDER_TABLES)
     daily.load_everything(warehouse, archive.imported_tables(warehouse, _ORDER_TABLES))
     return warehouse.read(targets.ORDERS)
 
 
 def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the whole warehouse from empty storage, and list its tables with their sizes."""
-    warehouse = Warehouse.scratch(spark)
-    archive_folder = _landed_archive(spark, folder, archive.FILES)
-    live = read_live_tables(spark, folder)
+    """Build the whole warehouse from empty storage, and list its tables with their sizes.
+
+    It imports the archive, backfills archived and live days together, and loads the seller feed.
+    """
+    warehouse, live = Warehouse.scratch(spark), read_live_tables(spark, folder)
+    archive_folder = _landed_archive(spark, folder, FILES)
     bootstrap.bootstrap(warehouse, archive_folder, live, landed_feed(spark, folder))
     return bootstrap.inventory(warehouse)
 
 
-def _landed_archive(spark: SparkSession, folder: str, files: tuple[ArchiveFile, ...]) -> str:
+def _landed_archive(spark: SparkSession, folder: str, files: Sequence[ArchiveFile]) -> str:
     landing = scratch_folder(spark, "archive")
     lines = {file: read_input_spread(spark, folder, file.input_name) for file in files}
     archive.land_archive(lines, landing)
     return landing
 
 
-def _imported(
-    spark: SparkSession, folder: str, files: tuple[ArchiveFile, ...], tables: tuple[Table, ...]
-) -> Warehouse:
+def _imported(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    archive.import_archive(warehouse, _landed_archive(spark, folder, files), tables)
+    landing = _landed_archive(spark, folder, archive.files_needed(tables))
+    archive.import_archive(warehouse, landing, tables)
     return warehouse

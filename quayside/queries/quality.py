@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quayside.functions.archive_text import MISSING_MARKERS
 from quayside.operators.frames import labelled_union, union_all
 from quayside.operators.keys import gap_ranges, missing_parents
-from quayside.plans import archive, daily, targets
+from quayside.plans import daily, targets
+from quayside.plans.archive_files import FILES, ORDERS_FILE, USERS_FILE, ArchiveFile
 from quayside.plans.merge import upsert
 from quayside.plans.runs import STAMP
 from quayside.plans.staging import LOADS, stage
@@ -53,7 +54,7 @@ def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
         file.input_name: constraints.key_violations(
             read_input(spark, folder, file.input_name), file.key, LINE_NO
         )
-        for file in archive.FILES
+        for file in FILES
         if file.key
     }
     return labelled_union("table_name", reports)
@@ -89,11 +90,11 @@ def range_violations(spark: SparkSession, folder: str) -> DataFrame:
 def key_gap_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps in archived user and order ids, and how many actions point into each."""
 
-    def ids(table: str, parent: archive.ArchiveFile) -> DataFrame:
+    def ids(table: str, parent: ArchiveFile) -> DataFrame:
         label = F.lit(parent.input_name).alias("table_name")
         return read_input(spark, folder, table).select(label, F.col(parent.key).alias("id"))
 
-    files = (archive.USERS_FILE, archive.ORDERS_FILE)
+    files = (USERS_FILE, ORDERS_FILE)
     present = union_all(ids(file.input_name, file) for file in files)
     named = union_all(ids("csv_user_actions", file) for file in files)
     return gap_ranges(present, named, "table_name", "id").withColumnRenamed("child_rows", "action_rows")

@@ -12,7 +12,7 @@ from quayside.plans.change_logs import PRODUCT_HISTORY, USER_STATES
 from quayside.plans.runs import STAMP
 from quayside.plans.seller_feed import RECORD_PRECEDENCE
 from quayside.plans.staging import WRITTEN_AT
-from quayside.sources.inputs import read_input
+from quayside.sources.inputs import read_input, spread
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import events, loads
 from quayside.streaming.batches import drain, read_landed
@@ -42,7 +42,8 @@ def stream_orders_pack(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_seller_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's latest rating, kept as responses land."""
-    warehouse = _consumed(spark, folder, "api_sellers", loads.follow_sellers)
+    warehouse, table = Warehouse.scratch(spark), "api_sellers"
+    drain(loads.follow_sellers(warehouse, spread(read_landed(spark, folder, table), folder, table)))
     return warehouse.read(loads.LATEST_RATINGS).drop(*RECORD_PRECEDENCE)
 
 

@@ -49,7 +49,7 @@ def users_final_view(spark: SparkSession, folder: str) -> DataFrame:
     states, attempts = read_inputs(spark, folder, "src_users", "load_runs")
     seen = run_log.states_seen(states, "user_id", "update_ts", run_log.successes(attempts))
     warehouse.publish(append(table, seen))
-    return append_only.read_final(warehouse, table, stored_rows=F.count("*"))
+    return append_only.read_final(warehouse, table, count_as="stored_rows")
 
 
 def compact_target_actions(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +25,36 @@ _DIALECT = {
 }
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """What can differ between deliveries. The defaults describe what :func:`write_csv` lands.
+
+    Files that are not ``numbered`` have no ``line_no`` field. Their lines get numbers that are
+    unique and follow the order within each file; those of a single small file count from 1.
+    Unless fields may hold ``line_breaks``, a file of any size is split over many tasks.
+    """
+
+    numbered: bool = True
+    line_breaks: bool = True
+
+
+AS_LANDED = CsvLayout()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as a new folder of CSV files."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], numbered: bool = True
+    spark: SparkSession, path: str, columns: Mapping[str, str], layout: CsvLayout = AS_LANDED
 ) -> DataFrame:
-    """Read a CSV file or folder. A wrong header or a malformed line fails the job.
-
-    If the files are not ``numbered`` they have no ``line_no`` field. Lines then get numbers that
-    are unique, follow the order within each file, and count from 1 if there is only one file.
-    """
-    fields = {name: type_ for name, type_ in columns.items() if numbered or name != LINE_NO}
+    """Read a CSV file or folder. A wrong header or a malformed line fails the job."""
+    fields = {name: type_ for name, type_ in columns.items() if layout.numbered or name != LINE_NO}
     reader = spark.read.schema(ddl(fields)).options(
-        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False
+        **_DIALECT, multiLine=layout.line_breaks, mode="FAILFAST", enforceSchema=False
     )
     lines = reader.csv(path)
-    if not numbered:
+    if not layout.numbered:
         lines = lines.withColumn(LINE_NO, F.monotonically_increasing_id() + 1)
     return lines.select(*columns)

@@ -96,6 +96,11 @@ def read_live_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str
 
 def read_input_spread(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table whose rows are costly to parse, dealt out if it has fewer splits than cores."""
-    rows, cores = read_input(spark, folder, table), spark.sparkContext.defaultParallelism
-    splits = Storage(spark, folder).size(f"{table}.parquet") // _SPLIT_BYTES
+    return spread(read_input(spark, folder, table), folder, table)
+
+
+def spread(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    """The ``rows`` of a raw table over all cores. A large table is spread already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = Storage(rows.sparkSession, folder).size(f"{table}.parquet") // _SPLIT_BYTES
     return rows.repartition(cores) if splits < cores else rows

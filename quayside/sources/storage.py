@@ -71,6 +71,7 @@ class OwnFolder:
     def __init__(self, storage: Storage, path: str):
         self._storage = storage
         self.path = path
+        self.name = path.rpartition("/")[2]
 
     def delete(self, child: str = "") -> None:
         """Delete the folder, or one folder directly inside it."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Mapping
+from collections.abc import Container, Mapping, Sized
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -73,6 +73,14 @@ class Table:
         key, order = tuple(declaration["key"]), tuple(declaration["order"])
         return cls(name, declaration["columns"], part and Partitioning(**part), key, order)
 
+    @property
+    def layer(self) -> str:
+        return self.name.rpartition("/")[0]
+
+    @property
+    def short_name(self) -> str:
+        return self.name.rpartition("/")[2]
+
     @property
     def declaration(self) -> dict[str, Any]:
         return {
@@ -106,8 +114,14 @@ class Change:
     rows: DataFrame | None = None
     replaces: Container | None = None
 
+    @property
+    def fills_one_partition(self) -> bool:
+        """Whether the rows can be written from where they are, as those of one daily run can."""
+        return isinstance(self.replaces, Sized) and len(self.replaces) == 1
+
 
 def append(table: Table, rows: DataFrame) -> Change:
+    """Add ``rows`` beside those that are stored."""
     return Change(table, rows)
 
 
@@ -117,6 +131,7 @@ def overwrite(table: Table, rows: DataFrame, partitions: Container = ALL) -> Cha
 
 
 def drop(table: Table, partitions: Container) -> Change:
+    """Take ``partitions`` out of the table. Their files stay until they are released."""
     return Change(table, None, partitions)
 
 

@@ -13,25 +13,18 @@ while it writes that table's successor.
 
 from __future__ import annotations
 
-import json
-import threading
 import uuid
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Container, Mapping
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.runtime import concurrently, scratch_folder
+from quayside.sources.commits import CommitLog
 from quayside.sources.storage import OwnFolder, Storage
 from quayside.sources.tables import ALL, Change, Table, ddl
 
-_COMMITS = "_commits"
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job changed the same table first. Run the job again on the new state."""
-
 
 class Warehouse:
     """One consistent view of the tables under ``root``.
@@ -43,9 +36,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.storage = Storage(spark, root)
-        self._lock = threading.Lock()
-        self._own_batches: list[OwnFolder] = []
-        self.refresh()
+        self._log = CommitLog(self.storage)
+        self._own_batches: list[tuple[Table, OwnFolder]] = []
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -53,31 +45,40 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def refresh(self) -> None:
-        with self._lock:
-            self.version, self._state = self._latest_commit()
+        """Take in what other jobs have committed."""
+        self._log.refresh()
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, empty. Publishing to a table creates it too."""
-        if absent := [Change(table) for table in tables if self._entry(table) is None]:
+        if absent := [Change(table) for table in tables if not self.revision(table)]:
             self.publish(*absent)
 
     def tables(self) -> dict[str, Table]:
-        entries = sorted(self._state["tables"].items())
+        """Every table by its name, as it was declared."""
+        entries = sorted(self._log.tables.items())
         return {name: Table.declared_as(name, entry["declaration"]) for name, entry in entries}
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its rows."""
-        return self._state["marks"].get(name, default)
+        return self._log.marks.get(name, default)
+
+    def revision(self, table: Table) -> int:
+        """How many commits have changed the table; 0 if it does not exist."""
+        return self._entry(table)["revision"]
 
-    def partitions(self, table: Table) -> set:
-        """The values of the partitions that were written; ``{None}`` if there is only one."""
-        return {table.partition_of(folder) for folder in self._folders(table)}
+    def partitions(self, table: Table, after_revision: int = 0) -> dict[Any, list[str]]:
+        """The folders of each written partition; the one of an unpartitioned table is ``None``."""
+        found: dict[Any, list[str]] = {}
+        for folder, revision in self._entry(table)["folders"].items():
+            if revision > after_revision:
+                found.setdefault(table.partition_of(folder), []).append(folder)
+        return found
 
     def read(self, table: Table, partitions: Container = ALL) -> DataFrame:
         """The committed rows. Only the folders of ``partitions`` are listed and scanned."""
         paths = [
             self.storage.url(f"{table.name}/{folder}")
-            for folder in self._folders(table)
+            for folder in self._entry(table)["folders"]
             if table.partition_of(folder) in partitions
         ]
         if not paths:
@@ -89,10 +90,11 @@ class Warehouse:
 
     def publish(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes side by side, then make them and ``marks`` visible in one commit."""
-        written = concurrently(self.spark, (partial(self._write, change) for change in changes))
-        with self._lock:
-            while not self._commit(zip(changes, written), marks or {}):
-                self._catch_up([change.table.name for change in changes], marks or {})
+        if len({change.table.name for change in changes}) < len(changes):
+            raise ValueError("A commit takes one change per table")
+        entries = concurrently(self.spark, (partial(self._apply, change) for change in changes))
+        tables = {change.table.name: entry for change, entry in zip(changes, entries)}
+        self._log.commit(tables, marks or {})
 
     def retired_folders(self, table: Table) -> list[str]:
         """Folders on storage that the table does not use: replaced, dropped or never committed.
@@ -102,89 +104,64 @@ class Warehouse:
         return [
             self.storage.url(f"{table.name}/{batch}/{child}".rstrip("/"))
             for batch in self.storage.names(table.name)
-            for child in self._unused(f"{table.name}/{batch}")
+            for child in self._unused(table, batch)
         ]
 
-    def release(self) -> None:
-        """Delete the retired folders that this object wrote. Call it while it writes nothing.
+    def release(self, table: Table) -> None:
+        """Delete the table's retired folders that this object wrote. Do not write it meanwhile.
 
         Frames that were read before those folders were replaced stop working. What earlier runs
         wrote is never deleted here; see :meth:`retired_folders`.
         """
-        for batch in self._own_batches:
-            for child in self._unused(batch.path):
-                batch.delete(child)
-
-    def _write(self, change: Change) -> list[str]:
+        for owner, batch in self._own_batches:
+            if owner.name == table.name:
+                for child in self._unused(table, batch.name):
+                    batch.delete(child)
+
+    def _apply(self, change: Change) -> dict:
+        """Write the rows of a change, and return the table's entry for the next commit."""
+        table, entry = change.table, self._entry(change.table)
+        revision, replaced = entry["revision"] + 1, change.replaces or ()
+        folders = {
+            folder: added
+            for folder, added in entry["folders"].items()
+            if table.partition_of(folder) not in replaced
+        }
+        if change.rows is not None:
+            folders |= dict.fromkeys(self._write(change, revision), revision)
+        return {**entry, "revision": revision, "folders": folders}
+
+    def _write(self, change: Change, revision: int) -> list[str]:
         table = change.table
-        self._entry(table)
-        if change.rows is None:
-            return []
-        name = f"batch={self.version + 1:010d}-{uuid.uuid4().hex}"
-        batch = self.storage.new_folder(table.name, name)
-        self._own_batches.append(batch)
+        batch = self.storage.new_folder(table.name, f"batch={revision:010d}-{uuid.uuid4().hex}")
+        self._own_batches.append((table, batch))
         rows, url = table.as_stored(change.rows), self.storage.url(batch.path)
         if table.partitioning is None:
             rows.write.parquet(url)
-            return [name]
-        # Rebalancing gives few files per partition, and still splits a huge one over many tasks.
+            return [batch.name]
         column = table.partitioning.column
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(url)
+        if not change.fills_one_partition:
+            # This gives few files per partition, and still splits a huge one over many tasks.
+            rows = rows.hint("rebalance", column)
+        rows.write.partitionBy(column).parquet(url)
         folders = self.storage.names(batch.path)
-        if change.replaces is not None:
-            strays = [f for f in folders if table.partition_of(f) not in change.replaces]
-            if strays:
-                raise ValueError(f"{table.name}: rows outside the replaced partitions: {strays}")
-        return [f"{name}/{folder}" for folder in folders]
-
-    def _commit(self, written: Iterable[tuple[Change, list[str]]], marks: Mapping) -> bool:
-        tables = dict(self._state["tables"])
-        for change, new_folders in written:
-            table, replaced = change.table, change.replaces or ()
-            stored = tables.get(table.name, {}).get("folders", [])
-            kept = [folder for folder in stored if table.partition_of(folder) not in replaced]
-            tables[table.name] = {"declaration": table.declaration, "folders": kept + new_folders}
-        state = {"tables": tables, "marks": {**self._state["marks"], **marks}}
-        path = f"{_COMMITS}/{self.version + 1:010d}.json"
-        if not self.storage.create_text(path, json.dumps(state, indent=1)):
-            return False
-        self.version, self._state = self.version + 1, state
-        return True
-
-    def _catch_up(self, tables: Iterable[str], marks: Iterable[str]) -> None:
-        version, state = self._latest_commit()
-        if version == self.version:
-            raise OSError(f"Cannot write commit {version + 1} under {self.storage.root}")
-        for section, names in (("tables", tables), ("marks", marks)):
-            for name in names:
-                if state[section].get(name) != self._state[section].get(name):
-                    raise ConcurrentChange(f"{name} was changed by another job")
-        self.version, self._state = version, state
-
-    def _latest_commit(self) -> tuple[int, dict]:
-        commits = self.storage.names(_COMMITS)
-        if not commits:
-            return 0, {"tables": {}, "marks": {}}
-        text = self.storage.read_text(f"{_COMMITS}/{commits[-1]}")
-        return int(commits[-1].removesuffix(".json")), json.loads(text)
-
-    def _entry(self, table: Table) -> dict | None:
-        entry = self._state["tables"].get(table.name)
-        if entry and entry["declaration"] != table.declaration:
+        allowed = ALL if change.replaces is None else change.replaces
+        if strays := [folder for folder in folders if table.partition_of(folder) not in allowed]:
+            raise ValueError(f"{table.name}: rows outside the replaced partitions: {strays}")
+        return [f"{batch.name}/{folder}" for folder in folders]
+
+    def _entry(self, table: Table) -> dict:
+        absent = {"declaration": table.declaration, "revision": 0, "folders": {}}
+        entry = self._log.tables.get(table.name, absent)
+        if entry["declaration"] != table.declaration:
             raise ValueError(f"{table.name} is stored as {entry['declaration']}")
         return entry
 
-    def _folders(self, table: Table) -> list[str]:
-        entry = self._entry(table)
-        return entry["folders"] if entry else []
-
-    def _unused(self, batch_path: str) -> list[str]:
+    def _unused(self, table: Table, batch: str) -> list[str]:
         """The partition folders of a batch that are not in use; ``[""]`` if none of it is."""
-        table_name, _, batch = batch_path.rpartition("/")
-        folders = self._state["tables"].get(table_name, {}).get("folders", [])
-        used = {folder.partition("/")[2] for folder in folders if folder.startswith(batch)}
-        if not used:
-            return [""]
-        if used == {""}:
+        folders = self._entry(table)["folders"]
+        if batch in folders:
             return []
-        return [child for child in self.storage.names(batch_path) if child not in used]
+        children = self.storage.names(f"{table.name}/{batch}")
+        unused = [child for child in children if f"{batch}/{child}" not in folders]
+        return [""] if unused == children else unused

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.functions.times import DAY, floor_time, hour_start, interval, seconds_between
+from quayside.functions.times import DAY, hour_start, interval, period_start, seconds_between
 from quayside.marts.orders import order_events
 from quayside.marts.sales import hourly_sales
 from quayside.operators.frames import summarise
@@ -124,12 +124,12 @@ def _new_matches(events: DataFrame, within: timedelta) -> DataFrame:
     and the one before. So an order with very many events is not compared with itself whole.
     """
     time = F.col("action_time")
-    slot = floor_time(time, within)
-    creates = events.where(F.col("action") == CREATE).select(
-        "order_id", slot.alias("slot"), time.alias("created_at"), F.col("is_new").alias("new_create")
+    slotted = events.withColumn("slot", period_start(time, within))
+    creates = slotted.where(F.col("action") == CREATE).select(
+        "order_id", "slot", time.alias("created_at"), F.col("is_new").alias("new_create")
     )
-    slots = F.explode(F.array(slot, slot - interval(within)))
-    cancels = events.where(F.col("action") == CANCEL).select(
+    slots = F.explode(F.array("slot", F.col("slot") - interval(within)))
+    cancels = slotted.where(F.col("action") == CANCEL).select(
         "order_id", slots.alias("slot"), time.alias("cancelled_at"), "is_new"
     )
     created, cancelled = F.col("created_at"), F.col("cancelled_at")
