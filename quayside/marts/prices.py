@@ -12,14 +12,14 @@ from quayside.plans.change_logs import product_timeline, product_versions
 from quayside.plans.staging import WRITTEN_AT
 
 
-def with_product_version(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order line with the name, price and ``record_start`` valid when it was created.
+def with_product_version(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """Each order line with the ``columns`` and ``record_start`` valid when it was created.
 
     ``products`` is a stored history, or else the source's log of changes.
     """
     changes = products.withColumnRenamed("update_ts", START)
     order = [WRITTEN_AT] if WRITTEN_AT in changes.columns else []
-    needed = changes.select("product_id", "name", "price", START, *order)
+    needed = changes.select("product_id", *columns, START, *order)
     return as_of_join(lines, needed, "product_id", "creation_time", START, order)
 
 

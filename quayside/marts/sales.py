@@ -27,17 +27,23 @@ DAILY_REVENUE = Table(
 )
 
 
-def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The lines with a product, a time and a positive quantity, each with its ``amount``.
+def sold_lines(lines: DataFrame) -> DataFrame:
+    """The lines with a product, a time and a positive quantity."""
+    return lines.dropna(subset=["product_id", "creation_time"]).where(F.col("product_quant") > 0)
+
+
+def amount_at(price: Column) -> Column:
+    """What a line is worth at ``price``; 0 if that is unknown or negative."""
+    return F.when(price >= 0, price.cast("bigint") * F.col("product_quant")).otherwise(0)
 
-    A line whose price is unknown or negative is ``unpriced``, and its amount is 0.
-    """
-    sold = lines.dropna(subset=["product_id", "creation_time"]).where(F.col("product_quant") > 0)
-    price = F.when(F.col("price") >= 0, F.col("price").cast("bigint"))
-    return with_product_version(sold, products).select(
+
+def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The sold lines, each with its ``amount`` and whether it is ``unpriced``."""
+    price = F.col("price")
+    return with_product_version(sold_lines(lines), products, "price").select(
         *lines.columns,
-        F.coalesce(price * F.col("product_quant"), F.lit(0)).alias("amount"),
-        price.isNull().alias("unpriced"),
+        amount_at(price).alias("amount"),
+        F.coalesce(price < 0, F.lit(True)).alias("unpriced"),
     )
 
 

@@ -10,6 +10,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import find_hot_keys
+
 
 def pack(rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> DataFrame:
     """One row per key, whose arrays hold one entry for each of the key's rows.
@@ -24,10 +26,15 @@ def pack(rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> Data
 def pack_under(
     headers: DataFrame, rows: DataFrame, key: str, arrays: Mapping[str, str]
 ) -> DataFrame:
-    """Every header with its rows packed, or with empty arrays. Other rows are never collected."""
-    elements = rows.where(F.col(key).isNotNull()).select(key, _element(arrays).alias("_element"))
-    joined = headers.join(elements.hint("shuffle_merge"), key, "left")
-    return _as_arrays(joined, headers.columns, F.collect_list("_element"), arrays)
+    """Every header with its rows packed, or with empty arrays."""
+    key_value = F.col(key)
+    rows = rows.where(key_value.isNotNull())
+    if hot := find_hot_keys(rows, key):
+        # A huge group without a header would be collected only to be thrown away.
+        headed = headers.where(hot.contain(key)).select(key).distinct().collect()
+        rows = rows.where(~hot.contain(key) | key_value.isin([value for (value,) in headed]))
+    packed = headers.join(pack(rows, [key], arrays), key, "left")
+    return packed.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
 
 
 def repack(packed: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> DataFrame:

@@ -34,6 +34,7 @@ from quayside.plans.targets import ORDER_COLUMNS, USER_COLUMNS
 from quayside.runtime import cached, concurrently
 from quayside.shop import ORDER_ARRAYS
 from quayside.sources.csv_files import AS_LANDED, LINE_NO, CsvLayout, read_csv, write_csv
+from quayside.sources.database import Database
 from quayside.sources.tables import TIME, Change, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
@@ -70,6 +71,8 @@ _FILES_OF = {
     USER_ACTIONS: (ACTIONS_FILE, USERS_FILE, ORDERS_FILE),
 }
 
+_COPIED = "source tables: copied to the database"
+
 _Checked = Mapping[ArchiveFile, CheckedFile]
 
 
@@ -96,6 +99,17 @@ def check_archive(warehouse: Warehouse, folder: str, layout: CsvLayout = AS_LAND
         warehouse.publish(*(_quarantine(file) for file in checked.values()))
 
 
+def copy_to_database(warehouse: Warehouse, database: Database) -> None:
+    """Append the five imported tables to the shop's database, in one transaction and only once.
+
+    If the job stops between that transaction and noting it, a second run sends the rows again.
+    Primary keys in the database then refuse them all.
+    """
+    if not warehouse.mark(_COPIED):
+        database.append_together(imported_tables(warehouse))
+        warehouse.publish(marks={_COPIED: True})
+
+
 def land_archive(lines: Mapping[ArchiveFile, DataFrame], folder: str) -> None:
     """Write numbered lines, fields as written, as the CSV files of a new archive folder."""
     spark = next(iter(lines.values())).sparkSession

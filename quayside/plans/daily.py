@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import DAY
-from quayside.operators.frames import summarise, union_all
+from quayside.operators.frames import labelled_union, summarise, union_all
+from quayside.operators.rules import REASON
 from quayside.plans.merge import merge_history
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, TableLoad, batch_of, stage, stage_in_full
 from quayside.plans.targets import TARGETS, Target
-from quayside.runtime import concurrently
+from quayside.runtime import concurrently, materialise
+from quayside.sources.database import Database
 from quayside.sources.tables import TIME, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
@@ -56,6 +58,19 @@ def load_everything(
     load(warehouse, sources, runs_covering(sources, step, loads), loads)
 
 
+def catch_up(
+    warehouse: Warehouse,
+    sources: Sources,
+    through: datetime,
+    step: timedelta = DAY,
+    loads: Loads = LOADS,
+) -> None:
+    """:func:`load` for the run at ``through``, and for any before it that a target still lacks."""
+    reached = (loaded_through(warehouse, t.table) for t in TARGETS if t.source in sources)
+    first = min([through, *(time + step for time in reached if time)])
+    load(warehouse, sources, Runs.between(first, through, step), loads)
+
+
 def reload_in_full(
     warehouse: Warehouse, sources: Sources, at: datetime, loads: Loads = LOADS
 ) -> None:
@@ -74,6 +89,23 @@ def reload_in_full(
     _stage_then(warehouse, sources, loads, partial(stage_in_full, at=at), replace)
 
 
+def from_database(
+    database: Database, names: Iterable[str], runs: Runs | None = None, loads: Loads = LOADS
+) -> Sources:
+    """What ``runs`` take from the database's tables, or the whole tables if there are no runs.
+
+    Each is read once into shared storage. That spares the database, and accepted and rejected
+    rows come from the same extract even while the shop goes on writing.
+    """
+
+    def extracted(name: str) -> DataFrame:
+        if runs is None:
+            return database.read(name, loads[name].time)
+        return database.read_windows(name, loads[name].time, runs.windows)
+
+    return {name: materialise(extracted(name)) for name in names}
+
+
 def runs_covering(sources: Sources, step: timedelta = DAY, loads: Loads = LOADS) -> Runs:
     """All runs from the one that takes the sources' earliest row to the one with the latest."""
     times = (rows.select(F.col(loads[name].time).cast(TIME)) for name, rows in sources.items())
@@ -111,6 +143,16 @@ def account(warehouse: Warehouse, loads: Loads = LOADS) -> DataFrame:
     return summarise(rows, ["table_name", STAMP], **figures)
 
 
+def rejections(warehouse: Warehouse, loads: Loads = LOADS) -> DataFrame:
+    """Per source table, load date and reason: the rows that wait in quarantine."""
+    rows = {
+        name: warehouse.read(table_load.quarantine).select("load_date", REASON)
+        for name, table_load in loads.items()
+    }
+    reasons = labelled_union("table_name", rows)
+    return summarise(reasons, reasons.columns, rows_rejected=F.count("*"))
+
+
 def _stage_then(
     warehouse: Warehouse,
     sources: Sources,

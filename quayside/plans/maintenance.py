@@ -1,4 +1,4 @@
-"""Housekeeping: dropping old staging days, and carrying renumbered products into their lines."""
+"""Housekeeping: old staging days, small files, and renumbered products."""
 
 from __future__ import annotations
 
@@ -33,6 +33,8 @@ def drop_loaded_days(
     Their files are deleted if this warehouse object wrote them. Those of earlier runs are left
     for the storage's own expiry; ``Warehouse.retired_folders`` lists them.
     """
+    if table.layer not in ("stage", "quarantine") or "load_date" not in table.stored_columns:
+        raise ValueError(f"{table.name} is not kept by load day for a limited time")
     days = settled_days(attempts) & {day for day in warehouse.partitions(table) if day < keep_from}
     if days:
         warehouse.publish(drop(table, days))
@@ -40,6 +42,18 @@ def drop_loaded_days(
     return days
 
 
+def merge_small_files(warehouse: Warehouse, table: Table, max_batches: int = 1) -> set:
+    """Rewrite each partition that more than ``max_batches`` appends have added to; return them.
+
+    A stream leaves a folder per micro-batch, and reading slows down as they pile up.
+    """
+    partitions = warehouse.partitions(table).items()
+    scattered = {partition for partition, folders in partitions if len(folders) > max_batches}
+    if scattered:
+        warehouse.publish(overwrite(table, warehouse.read(table, scattered), scattered))
+    return scattered
+
+
 def final_product_ids(changes: DataFrame) -> DataFrame:
     """Where each renumbered product id ends: ``id``, ``final_id`` and ``hops``."""
     return resolve_renumberings(changes, "change_no", "old_product_id", "new_product_id")

@@ -6,12 +6,12 @@ Each function returns a change to publish, so that a job can commit it together
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.history import END, OPEN_END, START, chain, merge_versions
+from quayside.operators.history import END, OPEN_END, START, chain, merge_versions, valid_at
 from quayside.operators.latest import replace_rows
 from quayside.operators.timeline import Timeline
 from quayside.plans.runs import Days
@@ -66,6 +66,15 @@ def merge_history(warehouse: Warehouse, table: Table, versions: DataFrame) -> Ch
     (earliest,) = versions.agg(F.min(START)).first()
     if earliest is None:
         return Change(table)
-    months = Days(((min(earliest, OPEN_END).date().replace(day=1), date.max),))
+    months = _months_from(earliest)
     merged = merge_versions(warehouse.read(table, months), versions, key, table.order)
     return overwrite(table, merged, months)
+
+
+def history_at(warehouse: Warehouse, table: Table, moment: datetime) -> DataFrame:
+    """The versions that were valid at ``moment``. Months that had ended by then are not read."""
+    return valid_at(warehouse.read(table, _months_from(moment)), moment)
+
+
+def _months_from(moment: datetime) -> Days:
+    return Days(((min(moment, OPEN_END).date().replace(day=1), date.max),))

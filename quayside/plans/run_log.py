@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import DAY, interval, load_date, timestamp
-from quayside.operators.frames import labelled_union, summarise
+from quayside.operators.frames import labelled_union, summarise, union_all
 from quayside.operators.latest import latest
 from quayside.operators.skew import broadcast_if_small
 from quayside.operators.timeline import Timeline, following
@@ -26,6 +26,7 @@ from quayside.sources.tables import TIME, Table, append
 from quayside.sources.warehouse import Warehouse
 
 SUCCESS = "success"
+FAILED = "failed"
 
 RUN_LOG = Table("audit/load_runs", INPUT_COLUMNS["load_runs"], key=("run_no",))
 AUDIT = Table(
@@ -136,19 +137,15 @@ def load_and_log(
     loads: daily.Loads = LOADS,
     completes: Runs | None = None,
 ) -> None:
-    """Do the daily load for ``runs``, then add them to the warehouse's log as successes."""
+    """Do the load for ``runs``, and add them to the warehouse's log as succeeded or failed."""
     if not runs:
         return
-    daily.load(warehouse, sources, runs, loads, completes)
-    (last_run_no,) = warehouse.read(RUN_LOG).agg(F.max("run_no")).first()
-    # The frame of runs is one partition in time order, so these ids count up from 0.
-    entries = runs.to_frame(warehouse.spark).select(
-        (F.monotonically_increasing_id() + (last_run_no or 0) + 1).alias("run_no"),
-        F.col(STAMP).alias("job_ts"),
-        timestamp(now).alias("started_at"),
-        F.lit(SUCCESS).alias("state"),
-    )
-    warehouse.publish(append(RUN_LOG, entries))
+    try:
+        daily.load(warehouse, sources, runs, loads, completes)
+    except Exception:
+        _log_attempts(warehouse, runs, now, FAILED)
+        raise
+    _log_attempts(warehouse, runs, now, SUCCESS)
 
 
 def resume(
@@ -167,6 +164,31 @@ def resume(
     return runs
 
 
+def backfill_missed(
+    warehouse: Warehouse, sources: daily.Sources, now: datetime, loads: daily.Loads = LOADS
+) -> Runs:
+    """Load again the days that succeeded before some of their rows were written; return them."""
+    log = warehouse.read(RUN_LOG)
+    missed = union_all(missed_rows(rows, loads[name].time, log) for name, rows in sources.items())
+    days = missed.where(F.col("cause") == "late").select(F.col("load_date").cast(TIME))
+    runs = Runs.at(*(midnight for (midnight,) in days.collect()))
+    load_and_log(warehouse, sources, runs, now, loads)
+    return runs
+
+
+def _log_attempts(warehouse: Warehouse, runs: Runs, started_at: datetime, state: str) -> None:
+    log = warehouse.read(RUN_LOG)
+    (last_run_no,) = log.agg(F.max("run_no")).first()
+    # The frame of runs is one partition in time order, so these ids count up from 0.
+    entries = runs.to_frame(warehouse.spark).select(
+        (F.monotonically_increasing_id() + (last_run_no or 0) + 1).alias("run_no"),
+        F.col(STAMP).alias("job_ts"),
+        timestamp(started_at).alias("started_at"),
+        F.lit(state).alias("state"),
+    )
+    warehouse.publish(append(RUN_LOG, entries))
+
+
 def _by_day(attempts: DataFrame) -> DataFrame:
     """Each attempt once per calendar day that its window touches, to give the join a key."""
     end = F.col("job_ts")

@@ -84,6 +84,11 @@ class Runs:
         """The half-open ranges of business time that the runs load."""
         return [(first - self.step, last) for first, last in self.spans]
 
+    def before(self, time: datetime) -> Runs:
+        """The runs that come before the run at ``time``."""
+        spans = ((first, min(last, time - self.step)) for first, last in self.spans if first < time)
+        return Runs(tuple(spans), self.step)
+
     def take(self, time: Column) -> Column:
         """Whether a run loads a row of this time, as bounds that reach the source's scan."""
         return _any((time >= timestamp(low)) & (time < timestamp(up)) for low, up in self.windows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from quayside.operators.history import END, START, collapse_unchanged, daily_sna
 from quayside.operators.latest import label_outcomes
 from quayside.plans import change_logs
 from quayside.plans.change_logs import PRODUCT_HISTORY, product_timeline, product_versions
+from quayside.plans.merge import history_at
 from quayside.plans.staging import WRITTEN_AT
-from quayside.queries.loads import CATCH_UP_FROM, written_before_and_since
+from quayside.quality.grain import grain_errors
+from quayside.queries.common import CATCH_UP_FROM, before_and_since
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
@@ -31,7 +34,7 @@ def scd2_apply_late_batch(
 ) -> DataFrame:
     """Merge the changes written ``since`` into the stored history, and say what each version did."""
     warehouse, snapshots = Warehouse.scratch(spark), []
-    for batch in written_before_and_since(read_input(spark, folder, "src_products"), since):
+    for batch in before_and_since(read_input(spark, folder, "src_products"), since):
         warehouse.publish(change_logs.merge_product_changes(warehouse, batch))
         snapshots.append(warehouse.read(PRODUCT_HISTORY).drop(WRITTEN_AT))
     outcomes = {"replaced": ["name", "price"], "closed": [END]}
@@ -50,10 +53,19 @@ def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
     return prices.current_catalogue(read_input(spark, folder, "src_products"))
 
 
+def scd2_catalogue_at(
+    spark: SparkSession, folder: str, moment: datetime = CATCH_UP_FROM
+) -> DataFrame:
+    """The catalogue as it stood at one moment, read from the stored history."""
+    warehouse, changes = Warehouse.scratch(spark), read_input(spark, folder, "src_products")
+    warehouse.publish(change_logs.merge_product_changes(warehouse, changes))
+    return history_at(warehouse, PRODUCT_HISTORY, moment).drop(WRITTEN_AT)
+
+
 def scd2_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line with the name and price that were valid when it was created."""
     lines, changes = read_inputs(spark, folder, "src_order_items", "src_products")
-    return prices.with_product_version(lines, changes)
+    return prices.with_product_version(lines, changes, "name", "price")
 
 
 def scd2_daily_price_list(
@@ -69,3 +81,15 @@ def scd2_daily_price_list(
 def price_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every real price change, with its size and how long the old price had held."""
     return prices.price_changes(read_input(spark, folder, "src_products"))
+
+
+def scd2_grain_error(
+    spark: SparkSession, folder: str, step_hours: Sequence[int] = (24, 12, 6, 1)
+) -> DataFrame:
+    """How many sales a history misprices if it is loaded only every so many hours.
+
+    A run keeps one state per product, so the prices in between are lost. This says what loading
+    more often would gain.
+    """
+    lines, changes = read_inputs(spark, folder, "src_order_items", "src_products")
+    return grain_errors(lines, changes, step_hours)

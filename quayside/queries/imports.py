@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import archive, bootstrap, daily, targets
 from quayside.plans.archive_files import FILES, ArchiveFile
-from quayside.queries.sellers import landed_feed
+from quayside.queries.common import landed_feed
 from quayside.runtime import scratch_folder
 from quayside.sources.inputs import read_input_spread, read_live_tables
 from quayside.sources.tables import Table

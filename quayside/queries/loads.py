@@ -4,31 +4,28 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.times import DAY, timestamp
 from quayside.operators.arrays import pack_under
 from quayside.operators.frames import summarise, total
+from quayside.operators.history import END
 from quayside.operators.latest import label_outcomes
 from quayside.operators.rules import accepted
 from quayside.plans import daily, targets
 from quayside.plans.change_logs import USER_STATES, merge_user_changes
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, WRITTEN_AT, batch_of, extract, stage
+from quayside.queries.common import CATCH_UP_FROM, FIRST_RUN, LAST_RUN, before_and_since, loaded
+from quayside.runtime import concurrently
 from quayside.shop import ORDER_ARRAYS
 from quayside.sources.database import Database, in_process_url
 from quayside.sources.inputs import read_input, read_inputs, read_live_tables
+from quayside.sources.tables import Table
 from quayside.sources.warehouse import Warehouse
 
-# The first and the last daily run over the live source.
-FIRST_RUN = datetime(2022, 9, 2)
-LAST_RUN = datetime(2022, 10, 13)
-
-# Rows written before this moment count as stored, and all others as a batch that catches up.
-CATCH_UP_FROM = datetime(2022, 10, 1)
-
 
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all five tables for all days, and account for the rows of every run."""
@@ -55,6 +52,34 @@ def daily_load_products(spark: SparkSession, folder: str) -> DataFrame:
     return loaded(spark, folder, "products").read(targets.PRODUCTS)
 
 
+def users_apply_run(spark: SparkSession, folder: str, at: datetime = LAST_RUN) -> DataFrame:
+    """One night's run on a loaded users target, and what it did to each row.
+
+    ``outcome`` is inserted, updated (birth date or gender differs), touched (loaded again with
+    the same values) or kept.
+    """
+    before, after = _around_run(spark, folder, "users", targets.USERS, at)
+    outcomes = {"updated": ["birth_date", "gender"], "touched": [STAMP]}
+    return label_outcomes(before, after, targets.USERS.key, outcomes, "kept")
+
+
+def scd2_apply_batch(spark: SparkSession, folder: str, at: datetime = LAST_RUN) -> DataFrame:
+    """One night's run on a loaded product history, and which versions it inserted and closed."""
+    before, after = _around_run(spark, folder, "products", targets.PRODUCTS, at)
+    return label_outcomes(before, after, targets.PRODUCTS.key, {"closed": [END]}, "unchanged")
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage all five tables, and count the rejected rows per table, load day and reason.
+
+    A reason that suddenly grows usually points at a release of the shop's application.
+    """
+    warehouse, sources = Warehouse.scratch(spark), read_live_tables(spark, folder)
+    runs = daily.runs_covering(sources)
+    concurrently(spark, (partial(stage, warehouse, sources[n], LOADS[n], runs) for n in sources))
+    return daily.rejections(warehouse)
+
+
 def scd2_six_hourly_load(
     spark: SparkSession, folder: str, step: timedelta = timedelta(hours=6)
 ) -> DataFrame:
@@ -109,7 +134,7 @@ def users_merge_batch(spark: SparkSession, folder: str, since: datetime = CATCH_
     """Merge the user changes written ``since`` into the stored ones, and say what each key did."""
     warehouse, snapshots = Warehouse.scratch(spark), []
     changes = read_input(spark, folder, "src_users").dropna(subset="update_ts")
-    for batch in written_before_and_since(changes, since):
+    for batch in before_and_since(changes, since):
         warehouse.publish(merge_user_changes(warehouse, batch))
         snapshots.append(warehouse.read(USER_STATES))
     outcomes = {"updated": ["birth_date", "gender"], "touched": [WRITTEN_AT]}
@@ -143,14 +168,12 @@ def database_batch_append(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def loaded(spark: SparkSession, folder: str, *tables: str, step: timedelta = DAY) -> Warehouse:
-    """A new warehouse after all runs over the live ``tables``; over all five if none is named."""
-    warehouse = Warehouse.scratch(spark)
-    daily.load_everything(warehouse, read_live_tables(spark, folder, *tables), step)
-    return warehouse
-
-
-def written_before_and_since(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """A source's rows as the two batches that arrived before and from ``moment`` on."""
-    is_earlier = F.col(WRITTEN_AT) < timestamp(moment)
-    return rows.where(is_earlier), rows.where(~is_earlier)
+def _around_run(
+    spark: SparkSession, folder: str, source: str, target: Table, at: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """A target as all earlier runs leave it, and after the run ``at`` has been merged into it."""
+    warehouse, sources = Warehouse.scratch(spark), read_live_tables(spark, folder, source)
+    daily.load(warehouse, sources, daily.runs_covering(sources).before(at))
+    before = warehouse.read(target)
+    daily.catch_up(warehouse, sources, at)
+    return before, warehouse.read(target)

@@ -11,7 +11,7 @@ from quayside.functions.times import timestamp
 from quayside.marts import baskets, customers, orders, sales
 from quayside.models import cancel_risk, demand
 from quayside.operators.latest import label_outcomes
-from quayside.queries.loads import CATCH_UP_FROM, LAST_RUN, written_before_and_since
+from quayside.queries.common import CATCH_UP_FROM, LAST_RUN, before_and_since
 from quayside.runtime import materialise, scratch_folder
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.sources.tables import overwrite
@@ -76,7 +76,7 @@ def daily_orders_refresh(
 ) -> DataFrame:
     """Refresh the stored daily orders with the actions written ``since``; say what each day did."""
     warehouse, table, snapshots = Warehouse.scratch(spark), orders.DAILY_ORDERS, []
-    for batch in written_before_and_since(read_input(spark, folder, "src_user_actions"), since):
+    for batch in before_and_since(read_input(spark, folder, "src_user_actions"), since):
         orders.refresh_daily_orders(warehouse, batch)
         snapshots.append(warehouse.read(table))
     outcomes = {"updated": ["order_count", "cancelled_orders"]}

@@ -16,7 +16,7 @@ from quayside.plans.merge import upsert
 from quayside.plans.runs import STAMP
 from quayside.plans.staging import LOADS, stage
 from quayside.quality import constraints, gate, orders, statistics, volume
-from quayside.queries.loads import loaded
+from quayside.queries.common import loaded
 from quayside.shop import ACTIONS, GENDERS
 from quayside.sources.csv_files import LINE_NO
 from quayside.sources.inputs import read_input, read_inputs, read_live_tables

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.marts import sellers
 from quayside.plans import seller_feed
-from quayside.runtime import materialise, scratch_folder
+from quayside.queries.common import landed_feed
+from quayside.runtime import materialise
 from quayside.sources.inputs import read_input_spread
-from quayside.sources.json_files import land_responses
 from quayside.sources.warehouse import Warehouse
 
 
@@ -49,13 +49,6 @@ def seller_risk_daily(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.risk_per_run(_ratings(spark, folder))
 
 
-def landed_feed(spark: SparkSession, folder: str) -> str:
-    """Land all responses as JSON files in a new folder, and return it."""
-    landing = scratch_folder(spark, "responses")
-    land_responses(read_input_spread(spark, folder, "api_sellers"), landing)
-    return landing
-
-
 def _staged(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     seller_feed.stage_responses(warehouse, read_input_spread(spark, folder, "api_sellers"))

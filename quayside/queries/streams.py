@@ -1,82 +1,80 @@
-"""The streaming jobs, each run until it has consumed all landed files."""
+"""The streaming jobs, each run until it has consumed all landed files.
 
-from __future__ import annotations
+Each returns the stored table that its stream maintains. That table does not depend on how the
+files are cut into batches or ordered, or on whether the stream was stopped and started again.
+"""
 
-from collections.abc import Callable
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.plans.change_logs import PRODUCT_HISTORY, USER_STATES
 from quayside.plans.runs import STAMP
 from quayside.plans.seller_feed import RECORD_PRECEDENCE
 from quayside.plans.staging import WRITTEN_AT
-from quayside.sources.inputs import read_input, spread
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import events, loads
-from quayside.streaming.batches import drain, read_landed
+from quayside.streaming.batches import drain
+from quayside.streaming.jobs import stream_writer
 
 
 def stream_stage_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Actions staged continuously by load day, each source row exactly once."""
-    warehouse = _consumed(spark, folder, "src_user_actions", loads.stage_actions)
-    return warehouse.read(loads.STAGED_ACTIONS).drop(WRITTEN_AT, STAMP)
+    """Actions staged continuously by load day, each source row exactly once.
+
+    A late action goes to the day on which a daily run would have staged it.
+    """
+    staged = _consumed(spark, folder, "stage_actions").read(loads.STAGED_ACTIONS)
+    return staged.drop(WRITTEN_AT, STAMP)
 
 
 def stream_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The users kept current from a stream of changes; the last write per key wins."""
-    return _consumed(spark, folder, "src_users", loads.upsert_users).read(USER_STATES)
+    """The users kept current from a stream of changes; the last write per key wins.
+
+    Each row remembers when it was written, so an older write that arrives later replaces nothing.
+    """
+    return _consumed(spark, folder, "upsert_users").read(USER_STATES)
 
 
 def stream_products_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """The product history kept from a stream of changes, late ones included."""
-    warehouse = _consumed(spark, folder, "src_products", loads.track_products)
-    return warehouse.read(PRODUCT_HISTORY).drop(WRITTEN_AT)
+    return _consumed(spark, folder, "track_products").read(PRODUCT_HISTORY).drop(WRITTEN_AT)
 
 
 def stream_orders_pack(spark: SparkSession, folder: str) -> DataFrame:
     """Packed orders kept from a stream of lines that arrive at different times."""
-    return _consumed(spark, folder, "src_order_items", loads.pack_orders).read(loads.PACKED_ORDERS)
+    return _consumed(spark, folder, "pack_orders").read(loads.PACKED_ORDERS)
 
 
 def stream_seller_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each seller's latest rating, kept as responses land."""
-    warehouse, table = Warehouse.scratch(spark), "api_sellers"
-    drain(loads.follow_sellers(warehouse, spread(read_landed(spark, folder, table), folder, table)))
-    return warehouse.read(loads.LATEST_RATINGS).drop(*RECORD_PRECEDENCE)
+    """Each seller's latest rating and number of good records, kept as responses land."""
+    ratings = _consumed(spark, folder, "follow_sellers").read(loads.LATEST_RATINGS)
+    return ratings.drop(*RECORD_PRECEDENCE)
 
 
 def stream_action_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each action once, although retries deliver it several times."""
-    warehouse = _consumed(spark, folder, "src_user_actions", events.pass_on_once)
-    return warehouse.read(events.DISTINCT_ACTIONS)
+    """Each action once, although retries deliver it several times and weeks apart."""
+    return _consumed(spark, folder, "pass_on_once").read(events.DISTINCT_ACTIONS)
 
 
 def stream_hourly_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Creates and cancels per hour of business time, with late rows counted apart."""
-    warehouse = _consumed(spark, folder, "src_user_actions", events.count_hourly)
-    return warehouse.read(events.HOURLY_ACTIONS)
+    """Creates and cancels per hour of business time, with late rows counted apart.
+
+    A row is late if the source wrote it more than a day after it happened. None is dropped.
+    """
+    return _consumed(spark, folder, "count_hourly").read(events.HOURLY_ACTIONS)
 
 
 def stream_quick_cancels(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders that were cancelled within half an hour of being created."""
-    warehouse = _consumed(spark, folder, "src_user_actions", events.find_quick_cancels)
-    return warehouse.read(events.QUICK_CANCELS)
+    """Orders that were cancelled within half an hour of being created, whichever came in first."""
+    return _consumed(spark, folder, "find_quick_cancels").read(events.QUICK_CANCELS)
 
 
 def stream_priced_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly revenue from a stream of order lines, priced from the product history."""
-    job = partial(events.price_sales, products=read_input(spark, folder, "src_products"))
-    return _consumed(spark, folder, "src_order_items", job).read(events.HOURLY_SALES)
+    return _consumed(spark, folder, "price_sales").read(events.HOURLY_SALES)
 
 
-def _consumed(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    job: Callable[[Warehouse, DataFrame], DataStreamWriter],
-) -> Warehouse:
+def _consumed(spark: SparkSession, folder: str, stream: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    drain(job(warehouse, read_landed(spark, folder, table)))
+    drain(stream_writer(warehouse, stream, folder))
     return warehouse

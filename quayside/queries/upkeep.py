@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
 from quayside.plans import append_only, daily, maintenance, run_log
-from quayside.plans.staging import LOADS, stage
+from quayside.plans.staging import LOADS, WRITTEN_AT, stage
+from quayside.queries.common import CATCH_UP_FROM, before_and_since
 from quayside.runtime import materialise
 from quayside.shop import CANCEL
 from quayside.sources.inputs import read_input, read_inputs
@@ -52,6 +53,22 @@ def users_final_view(spark: SparkSession, folder: str) -> DataFrame:
     return append_only.read_final(warehouse, table, count_as="stored_rows")
 
 
+def actions_final_view(
+    spark: SparkSession, folder: str, compacted_at: datetime = CATCH_UP_FROM
+) -> DataFrame:
+    """An append-only actions target, read as if deduplicated some time after a compaction.
+
+    Only the days that later attempts have added to are deduplicated again while reading.
+    """
+    warehouse, table = Warehouse.scratch(spark), append_only.USER_ACTIONS
+    successes = run_log.successes(read_input(spark, folder, "load_runs"))
+    earlier, later = before_and_since(successes, compacted_at, "started_at")
+    warehouse.publish(append(table, _actions_seen(spark, folder, earlier)))
+    append_only.compact(warehouse, table)
+    warehouse.publish(append(table, _actions_seen(spark, folder, later)))
+    return append_only.read_final(warehouse, table).drop(WRITTEN_AT, "action_date")
+
+
 def compact_target_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Compact an append-only actions target, and count each day's rows before and after."""
     warehouse, table = Warehouse.scratch(spark), append_only.USER_ACTIONS

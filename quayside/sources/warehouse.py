@@ -88,6 +88,13 @@ class Warehouse:
         rows = reader.option("basePath", self.storage.url(table.name)).parquet(*paths)
         return rows.select(*table.columns)
 
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL in which a table such as ``target/orders`` is called ``target_orders``."""
+        for name, table in self.tables().items():
+            if (view := name.replace("/", "_")) in text.lower():
+                self.read(table).createOrReplaceTempView(view)
+        return self.spark.sql(text)
+
     def publish(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes side by side, then make them and ``marks`` visible in one commit."""
         if len({change.table.name for change in changes}) < len(changes):
