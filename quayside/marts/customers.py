@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import week_start
 from quayside.marts.orders import any_cancel, first_create
-from quayside.operators.frames import summarise, total
+from quayside.operators.frames import summarise, total, union_all
 from quayside.operators.latest import latest
 from quayside.plans.staging import WRITTEN_AT
 from quayside.quality.statistics import SKETCH_PRECISION
@@ -61,13 +61,12 @@ def revenue_by_segment(
     segments = current_users(users, "gender", "birth_date").select(
         "user_id", gender.alias("gender"), _age_band(F.col("birth_date"), ages_on).alias("age_band")
     )
-    return (
-        per_buyer.join(segments, "user_id", "left")
-        .fillna("unknown")
-        .rollup("gender", "age_band")
-        .agg(F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue"))
-        .fillna("all")
-    )
+    buyers_by_segment = per_buyer.join(segments, "user_id", "left").fillna("unknown")
+    sums = {"order_count": total("order_count"), "revenue": total("revenue")}
+    cells = summarise(buyers_by_segment, ["gender", "age_band"], **sums)
+    # Unlike a rollup, this gives the grand total even if nothing was sold.
+    subtotals = summarise(cells, ["gender"], **sums), summarise(cells, [], **sums)
+    return union_all([cells, *subtotals]).fillna("all")
 
 
 def cohort_retention(users: DataFrame, actions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import ISO_MICROS, whole_seconds
-from quayside.operators.rules import REASON, check, first_reason
+from quayside.operators.rules import REASON, check, first_reason, rejected
 
 RAW_ROW = "raw_row"
 
@@ -70,7 +70,7 @@ def conform(rows: DataFrame, columns: Sequence[TargetColumn]) -> DataFrame:
     """The listed columns, renamed and converted, with a ``reason`` where a row is rejected.
 
     A row is rejected if a value does not convert or is not one that its column takes.
-    ``raw_row`` holds the source row as JSON, so that a rejected row can be repaired.
+    ``raw_row`` holds the source row; see :func:`for_quarantine`.
     """
     source_types = dict(rows.dtypes)
     values, unreadable, faults = [], {}, {}
@@ -81,13 +81,19 @@ def conform(rows: DataFrame, columns: Sequence[TargetColumn]) -> DataFrame:
             unreadable[f"unreadable_{column.name}"] = source.isNotNull() & value.isNull()
         values.append(value.alias(column.name))
         faults.update(column.faults())
-    raw_row = F.to_json(F.struct("*"), {"timestampNTZFormat": ISO_MICROS}).alias(RAW_ROW)
+    raw_row = F.struct("*").alias(RAW_ROW)
     converted = rows.select(*values, first_reason(**unreadable).alias(REASON), raw_row)
     for name in (column.name for column in columns if column.whole_seconds):
         converted = converted.withColumn(name, whole_seconds(F.col(name)))
     return check(converted, **faults)
 
 
+def for_quarantine(conformed: DataFrame) -> DataFrame:
+    """The rejected rows, each with its source row as JSON so that it can be repaired."""
+    as_json = F.to_json(RAW_ROW, {"timestampNTZFormat": ISO_MICROS})
+    return rejected(conformed).withColumn(RAW_ROW, as_json)
+
+
 def unlisted_columns(rows: DataFrame, columns: Sequence[TargetColumn]) -> list[str]:
     """The source's columns that no target column reads."""
     listed = {column.source_name for column in columns}

@@ -17,11 +17,12 @@ from quayside.operators.conform import (
     RAW_ROW,
     TargetColumn,
     conform,
+    for_quarantine,
     nulls_as_zero_values,
     unlisted_columns,
 )
 from quayside.operators.latest import latest
-from quayside.operators.rules import REASON, accepted, rejected
+from quayside.operators.rules import REASON, accepted
 from quayside.plans.runs import STAMP, Runs
 from quayside.sources.tables import BY_LOAD_DATE, TIME, Change, Table, overwrite
 from quayside.sources.warehouse import Warehouse
@@ -121,6 +122,6 @@ def _publish(
         log.warning("%s has columns that are not loaded: %s", load.name, ", ".join(unlisted))
     warehouse.publish(
         replace_runs(warehouse, load.table, accepted(checked), runs),
-        replace_runs(warehouse, load.quarantine, rejected(checked), runs),
+        replace_runs(warehouse, load.quarantine, for_quarantine(checked), runs),
         marks={f"{load.table.name}: unlisted columns": unlisted},
     )

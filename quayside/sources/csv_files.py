@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.archive_text import missing_as_null
 from quayside.sources.tables import ddl
 
 LINE_NO = "line_no"
@@ -23,6 +25,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark reads an absent field as this text and then as null. Its default would take "" along.
+_NO_FIELD = uuid.uuid4().hex
 
 
 @dataclass(frozen=True)
@@ -51,10 +55,17 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder. A wrong header or a malformed line fails the job."""
     fields = {name: type_ for name, type_ in columns.items() if layout.numbered or name != LINE_NO}
-    reader = spark.read.schema(ddl(fields)).options(
+    reader = spark.read.schema(ddl(dict.fromkeys(fields, "string"))).options(
         **_DIALECT, multiLine=layout.line_breaks, mode="FAILFAST", enforceSchema=False
     )
-    lines = reader.csv(path)
+    texts = reader.csv(path, nullValue=_NO_FIELD)
+    lines = texts.withColumns({n: _typed(n, t) for n, t in fields.items() if t != "string"})
     if not layout.numbered:
         lines = lines.withColumn(LINE_NO, F.monotonically_increasing_id() + 1)
     return lines.select(*columns)
+
+
+def _typed(name: str, type_: str) -> Column:
+    text = missing_as_null(F.col(name))
+    complaint = F.format_string(f"%s: {name} is no {type_}: %s", "_metadata.file_path", text)
+    return F.coalesce(text.try_cast(type_), F.when(text.isNotNull(), F.raise_error(complaint)))

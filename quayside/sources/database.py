@@ -27,6 +27,7 @@ SETTINGS = "spark.quayside.database."
 BATCH_ROWS = 1000
 APPEND_ATTEMPTS = 3
 
+_DERBY = "jdbc:derby:"
 _TIME_AS_TEXT = "VARCHAR(29)"
 _BOUND = "window_time"
 
@@ -42,7 +43,7 @@ def in_process_url(spark: SparkSession) -> str | None:
         return None
     folder = urlparse(scratch_folder(spark, "database")).path
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:{folder};create=true"
+    return f"{_DERBY}{folder};create=true"
 
 
 @dataclass(frozen=True)
@@ -79,13 +80,15 @@ class Database:
     def read(self, table: str, time: str) -> DataFrame:
         """A whole table, read in parallel by ranges of ``time``."""
         column, bound = self._quote(time), self._quote(_BOUND)
-        ends = ", ".join(f"CAST({end}({column}) AS {_TIME_AS_TEXT})" for end in ("MIN", "MAX"))
+        ends = ", ".join(self._as_text(f"{end}({column})") for end in ("MIN", "MAX"))
         earliest, latest = self._first_row(f"SELECT {ends} FROM {table}")
         if earliest is None:
             return self._read(table, time)
         cuts = self._cuts(datetime.fromisoformat(earliest), datetime.fromisoformat(latest))
-        rest = f"{bound} >= {_literal(cuts[-1])} OR {bound} IS NULL"
-        return self._read(table, time, [*self._between(cuts), rest])
+        # The outer parts are open, so that no row depends on the ends being exact or current.
+        before = f"{bound} < {self._literal(cuts[0])} OR {bound} IS NULL"
+        after = f"{bound} >= {self._literal(cuts[-1])}"
+        return self._read(table, time, [before, *self._between(cuts), after])
 
     def read_windows(
         self, table: str, time: str, windows: Sequence[tuple[datetime, datetime]]
@@ -148,7 +151,7 @@ class Database:
     def _copy_statement(self, work: str, table: str, rows: DataFrame) -> str:
         columns = {self._quote(name): type_ for name, type_ in rows.dtypes}
         values = (
-            f"CAST(NULLIF({name}, '') AS TIMESTAMP)" if type_ == TIME else name
+            self._as_time(f"NULLIF({name}, '')") if type_ == TIME else name
             for name, type_ in columns.items()
         )
         return f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(values)} FROM {work}"
@@ -160,7 +163,7 @@ class Database:
         types = dict(reader.jdbc(self.url, table).dtypes)
         columns = {self._quote(name): type_ for name, type_ in types.items()}
         values = [
-            f"CAST({name} AS {_TIME_AS_TEXT}) AS {name}" if type_ == TIME else name
+            f"{self._as_text(name)} AS {name}" if type_ == TIME else name
             for name, type_ in columns.items()
         ]
         values.append(f"{self._quote(time)} AS {self._quote(_BOUND)}")
@@ -188,8 +191,23 @@ class Database:
         return [start + offset * SECOND for offset in sorted(offsets)]
 
     def _between(self, cuts: Sequence[datetime]) -> list[str]:
-        bound = self._quote(_BOUND)
-        return [f"{bound} >= {_literal(a)} AND {bound} < {_literal(b)}" for a, b in pairwise(cuts)]
+        bound, literals = self._quote(_BOUND), map(self._literal, cuts)
+        return [f"{bound} >= {low} AND {bound} < {up}" for low, up in pairwise(literals)]
+
+    def _literal(self, time: datetime) -> str:
+        return self._as_time(f"'{time.isoformat(sep=' ')}'")
+
+    def _as_time(self, text: str) -> str:
+        # Derby's cast goes through the JVM's zone, but its function does not.
+        return f"TIMESTAMP({text})" if self.url.startswith(_DERBY) else f"CAST({text} AS TIMESTAMP)"
+
+    def _as_text(self, time: str) -> str:
+        text = f"CAST({time} AS {_TIME_AS_TEXT})"
+        if not self.url.startswith(_DERBY):
+            return text
+        # Derby prints a whole timestamp through the JVM's zone, but not its date or its time.
+        day, clock = f"CAST(DATE({time}) AS CHAR(10))", f"CAST(TIME({time}) AS CHAR(8))"
+        return f"{day} || ' ' || {clock} || SUBSTR({text}, 20)"
 
     def _quote(self, column: str) -> str:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
@@ -215,7 +233,3 @@ class Database:
         finally:
             connection.rollback()
             connection.close()
-
-
-def _literal(time: datetime) -> str:
-    return f"{{ts '{time.isoformat(sep=' ')}'}}"

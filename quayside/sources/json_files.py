@@ -18,9 +18,16 @@ _FETCH_DAY = by_day("load_date", "job_ts")
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder, as JSON lines in one folder per day of fetching."""
-    day = _FETCH_DAY.column
+    """Add responses to a landing folder, as JSON lines in one folder per day of fetching.
+
+    Those that have landed before are left out, so a landing can be repeated.
+    """
+    spark, day = responses.sparkSession, _FETCH_DAY.column
     dated = responses.select(*_ENVELOPE, F.expr(_FETCH_DAY.expression).alias(day))
+    if Storage(spark, folder).exists(""):
+        days = {value for (value,) in dated.select(day).distinct().collect()}
+        landed = read_responses(spark, folder, days)
+        dated = dated.join(landed, ["response_id", "job_ts"], "left_anti")
     writer = dated.hint("rebalance", day).write.option("timestampNTZFormat", ISO_MICROS)
     writer.mode("append").partitionBy(day).json(folder)
 

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.times import load_date
 from quayside.operators.arrays import pack, repack
-from quayside.operators.conform import RAW_ROW, conform
+from quayside.operators.conform import RAW_ROW, conform, for_quarantine
 from quayside.operators.latest import latest
-from quayside.operators.rules import REASON, accepted, rejected
+from quayside.operators.rules import REASON, accepted
 from quayside.plans import seller_feed, targets
 from quayside.plans.change_logs import merge_product_changes, merge_user_changes
 from quayside.plans.merge import merge_into
@@ -119,6 +119,7 @@ def _checked(
     checked = conform(stream, columns).withColumn(RAW_ROW, only_if_rejected)
 
     def changes(batch: DataFrame) -> list[Change]:
-        return [load(accepted(batch).drop(RAW_ROW)), append(quarantine_of(source), rejected(batch))]
+        refused = append(quarantine_of(source), for_quarantine(batch))
+        return [load(accepted(batch).drop(RAW_ROW)), refused]
 
     return into_warehouse(checked, warehouse, source, changes)
