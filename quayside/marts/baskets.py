@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
 from quayside.operators.skew import lookup
-from quayside.runtime import materialise
+from quayside.runtime import concurrently, materialise
 
-# A basket with more products is wide. No row ever holds many more products than this.
+# An order with more lines is wide. No row ever holds many more products than this.
 TILE = 64
 
 _MEMBER = ["order_id", "product_id"]
@@ -28,30 +29,30 @@ def frequent_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     a basket that neither holds back, and only pairs found that way are looked up in the others.
     The counts are exact. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
     """
-    distinct = materialise(_members(lines))
-    sizes = summarise(distinct, ["order_id"], size=F.count("*"))
-    members = materialise(lookup(distinct, sizes, "order_id"))
-    is_wide = F.col("size") > TILE
-    wide = members.where(is_wide)
-    widest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
-    held = wide.withColumn("rank", F.row_number().over(widest_first)).where(f"rank < {min_baskets}")
-    not_held = members.where(~is_wide).unionByName(wide.join(held, _MEMBER, "left_anti"))
+    narrow, wide = _narrow_and_wide(lines.select(*_MEMBER).dropna())
+    widest_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id")
+    held = wide.withColumn("rank", F.rank().over(widest_first)).where(F.col("rank") < min_baskets)
+    pairs = _pairs_within(narrow).union(_pairs_by_tile(wide.join(held, _MEMBER, "left_anti")))
 
+    members = wide.select("product_id").union(narrow.select(F.explode("products")))
+    held_baskets = summarise(held, ["product_id"], held=F.collect_list("order_id"))
     products = (
         summarise(members, ["product_id"], orders=F.count("*"))
         .where(F.col("orders") >= min_baskets)
-        .join(summarise(held, ["product_id"], held=F.collect_list("order_id")), "product_id", "left")
+        .join(held_baskets, "product_id", "left")
         .select("product_id", "orders", F.coalesce("held", F.array()))
     )
     candidates = (
-        summarise(_pairs_by_tile(not_held), _PAIR, found=F.count("*"))
+        summarise(pairs, _PAIR, found=F.count("*"))
         .join(products.toDF("product_a", "a_orders", "a_held"), "product_a")
         .join(products.toDF("product_b", "b_orders", "b_held"), "product_b")
         .where(F.col("found") + F.least(F.size("a_held"), F.size("b_held")) >= min_baskets)
     )
     counted = _count_held_baskets(materialise(candidates), wide)
-    expected = F.col("a_orders").cast("double") * F.col("b_orders")
-    lift = F.col("pair_orders").cast("double") * sizes.agg(F.count("*")).scalar() / expected
+
+    all_baskets = narrow.count() + wide.select("order_id").distinct().count()
+    by_chance = F.col("a_orders").cast("double") * F.col("b_orders")
+    lift = F.col("pair_orders").cast("double") * all_baskets / by_chance
     return counted.where(F.col("pair_orders") >= min_baskets).select(
         *_PAIR, "pair_orders", "a_orders", "b_orders", lift.alias("lift")
     )
@@ -62,20 +63,16 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of products that ``min_share`` of the baskets, and ``min_baskets``, hold whole.
 
-    Baskets are cut to the products that are frequent by themselves before they are collected.
-    Those are at most the mean basket size divided by ``min_share``, however wide a basket is.
+    Baskets are cut to the products that have enough lines before they are collected. Those are at
+    most an order's mean number of lines divided by ``min_share``, however wide a basket is.
     """
-    members = materialise(_members(lines))
-    all_baskets = members.select("order_id").distinct().count()
+    lines = lines.select(*_MEMBER).dropna()
+    all_baskets = lines.select("order_id").distinct().count()
     needed = max(min_baskets, ceil(all_baskets * min_share))
-    common = members.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = materialise(
-        summarise(
-            lookup(members, common, "product_id", "left_semi"),
-            ["order_id"],
-            items=F.collect_list("product_id"),
-        ).select("items")
-    )
+    common = lines.groupBy("product_id").count().where(F.col("count") >= needed)
+    of_common = lookup(lines, common, "product_id", "left_semi")
+    collected = summarise(of_common, ["order_id"], items=F.collect_set("product_id"))
+    baskets = materialise(collected.select("items"))
     if (mined := baskets.count()) < needed:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
@@ -91,38 +88,49 @@ def frequent_sets(
     )
 
 
-def _members(lines: DataFrame) -> DataFrame:
-    return lines.select(*_MEMBER).dropna().distinct()
+def _narrow_and_wide(lines: DataFrame) -> list[DataFrame]:
+    """Narrow baskets as arrays of ``products``, and wide ones as one row per product."""
+    sizes = summarise(lines, ["order_id"], lines=F.count("*"))
+    sized = lookup(lines, materialise(sizes.where(F.col("lines") > TILE)), "order_id")
+    is_wide = F.col("lines").isNotNull()
+    narrow = summarise(sized.where(~is_wide), ["order_id"], products=F.collect_set("product_id"))
+    both = narrow.select("products"), sized.where(is_wide).distinct()
+    return concurrently(lines.sparkSession, (partial(materialise, rows) for rows in both))
+
+
+def _pairs_within(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("products", F.posexplode("products").alias("index", "one"))
+    later = F.slice("products", F.col("index") + 2, F.size("products"))
+    return _in_order(firsts.select("one", F.explode(later).alias("other")))
 
 
 def _pairs_by_tile(members: DataFrame) -> DataFrame:
-    """The pairs among ``members`` of one basket. A wide one is cut into tiles for many tasks."""
-    tile_count = F.ceil(F.col("size") / TILE)
+    """The pairs among the ``members`` of each basket, which is cut into tiles for many tasks."""
+    counts = summarise(members, ["order_id"], tiles=F.ceil(F.count("*") / TILE))
+    tile = F.pmod(F.hash("product_id"), "tiles").alias("tile")
     tiles = summarise(
-        members,
-        ["order_id", tile_count.alias("tiles"), F.pmod(F.hash("product_id"), tile_count).alias("tile")],
-        own=F.collect_list("product_id"),
+        members.join(counts, "order_id"), ["order_id", tile], products=F.collect_list("product_id")
     )
-    later_in_tile = F.slice("own", F.col("index") + 2, F.size("own"))
-    within = tiles.select("own", F.posexplode("own").alias("index", "one")).select(
-        "one", F.explode(later_in_tile).alias("other")
-    )
-    split = tiles.where(F.col("tiles") > 1)
     earlier_tiles = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
     across = (
-        split.where(F.col("tile") > 0)
-        .select("order_id", earlier_tiles.alias("tile"), F.col("own").alias("visiting"))
-        .join(split.hint("shuffle_merge"), ["order_id", "tile"])
-        .select("visiting", F.explode("own").alias("one"))
+        tiles.where(F.col("tile") > 0)
+        .select("order_id", earlier_tiles.alias("tile"), F.col("products").alias("visiting"))
+        .join(tiles.hint("shuffle_merge"), ["order_id", "tile"])
+        .select("visiting", F.explode("products").alias("one"))
         .select("one", F.explode("visiting").alias("other"))
     )
-    return within.union(across).select(F.least("one", "other"), F.greatest("one", "other")).toDF(*_PAIR)
+    return _pairs_within(tiles).union(_in_order(across))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF(*_PAIR)
 
 
 def _count_held_baskets(candidates: DataFrame, wide: DataFrame) -> DataFrame:
     """Add to each candidate's count the baskets that one product held back and both are in."""
     shared = candidates.withColumn("order_id", F.explode(F.array_union("a_held", "b_held")))
     for side in _PAIR:
-        shared = shared.join(wide.withColumnRenamed("product_id", side), ["order_id", side], "left_semi")
+        holding = wide.withColumnRenamed("product_id", side)
+        shared = shared.join(holding, ["order_id", side], "left_semi")
     sightings = candidates.unionByName(shared.drop("order_id").withColumn("found", F.lit(1)))
     return summarise(sightings, [*_PAIR, "a_orders", "b_orders"], pair_orders=F.sum("found"))

@@ -9,7 +9,7 @@ from quayside.functions.times import hour_start, week_start
 from quayside.marts.orders import cancelled_orders
 from quayside.marts.prices import with_product_version
 from quayside.operators.frames import summarise, total
-from quayside.operators.skew import lookup
+from quayside.operators.skew import salted_join
 from quayside.sources.tables import Table
 
 DAILY_REVENUE = Table(
@@ -110,7 +110,7 @@ def weekly_top_products(
     lines: DataFrame, products: DataFrame, actions: DataFrame, places: int = 10
 ) -> DataFrame:
     """The products with the most revenue in each week, without cancelled orders."""
-    standing = lookup(
+    standing = salted_join(
         sales(lines, products), cancelled_orders(actions), "order_id", "left_anti", keys_from=lines
     )
     # A week's total is its row without a product. It takes place 0, so one pass gives the shares.

@@ -14,7 +14,7 @@ from quayside.operators.frames import summarise, total
 from quayside.operators.history import START, collapse_unchanged
 from quayside.operators.latest import latest
 from quayside.operators.rules import first_reason
-from quayside.operators.skew import broadcast_if_small
+from quayside.operators.skew import lookup
 from quayside.operators.timeline import Timeline
 from quayside.plans.runs import STAMP
 
@@ -57,7 +57,7 @@ def snapshot_changes(ratings: DataFrame) -> DataFrame:
     )
     # A rating is the new side of its own run's comparison and the old side of the next one's.
     comparisons = F.array(F.when(~F.col("is_first"), F.col(STAMP)), F.col("next_run"))
-    sides = ratings.join(broadcast_if_small(runs), STAMP).select(
+    sides = lookup(ratings, runs, STAMP, "inner").select(
         "*", F.posexplode(comparisons).alias("age", "job_ts")
     )
     is_old, status, risk = F.col("age") == 1, F.col("seller_status"), F.col("risk_score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -71,13 +72,12 @@ def fill_gaps(rows: DataFrame, key: str, span: KeySpan) -> DataFrame:
 
 
 def flag_orphans(
-    rows: DataFrame, key: str, parents: DataFrame, flag: str, keys_from: DataFrame | None = None
+    rows: DataFrame, key: str, parents: DataFrame, flag: str, join: Callable = lookup
 ) -> DataFrame:
     """Add ``flag``: whether the row's key is not null and in no row of ``parents``."""
     known = parents.select(key).distinct().withColumn("_known", F.lit(True))
     is_orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-    joined = lookup(rows, known, key, keys_from=keys_from)
-    return joined.select(*rows.columns, is_orphan.alias(flag))
+    return join(rows, known, key).select(*rows.columns, is_orphan.alias(flag))
 
 
 def missing_parents(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:

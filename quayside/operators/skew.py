@@ -32,7 +32,7 @@ class HotKeys:
     """The largest values of a key, and into how many pieces their rows should be cut."""
 
     values: tuple = ()
-    rows: int = 0
+    sampled_rows: int = 0
     pieces: int = 1
 
     def __bool__(self) -> bool:
@@ -46,14 +46,23 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Estimate from a thin sample which keys have more rows than ``spark.quayside.hotKeyRows``."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    large = counts.where(F.col("count") >= threshold * fraction)
+    return hot_keys_in(thin_sample(rows.select(key)), key)
+
+
+def thin_sample(rows: DataFrame) -> DataFrame:
+    """Just enough of ``rows`` to tell the hot keys; one row in 2000 by default."""
+    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
+
+
+def hot_keys_in(sample: DataFrame, key: str) -> HotKeys:
+    """The hot keys of the rows that a :func:`thin_sample` was drawn from."""
+    spark = sample.sparkSession
+    threshold = _hot_key_rows(spark) * _sampled_share(spark)
+    large = sample.groupBy(key).count().where(F.col("count") >= threshold)
     found = large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    total = round(sum(count for _, count in found) / fraction)
-    pieces = min(MAX_SALTS, max(1, total * _PIECES_PER_HOT_KEY // threshold))
-    return HotKeys(tuple(value for value, _ in found), total, pieces)
+    sampled_rows = sum(count for _, count in found)
+    pieces = min(MAX_SALTS, max(1, int(sampled_rows / threshold * _PIECES_PER_HOT_KEY)))
+    return HotKeys(tuple(value for value, _ in found), sampled_rows, pieces)
 
 
 def salt(rows: DataFrame, lanes: Column | int) -> Column:
@@ -65,35 +74,37 @@ def salt(rows: DataFrame, lanes: Column | int) -> Column:
 
 
 def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """A broadcast join if ``dimension`` is measured to be small, else a :func:`salted_join`."""
+    if is_small(dimension):
+        return _join(rows, F.broadcast(dimension), [key], how, where)
+    return salted_join(rows, dimension, key, how, where)
+
+
+def salted_join(
     rows: DataFrame,
     dimension: DataFrame,
     key: str,
     how: str = "left",
+    where: Column | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``dimension`` with one row per key, without one task per hot key.
+    """Join ``rows`` to a ``dimension`` with few rows per key, without one task per hot key.
+
+    Rows of hot keys are salted, and only those keys' dimension rows are repeated for each salt.
+    Adaptive execution cannot do this when the dimension is an aggregate, which is the usual case.
 
-    A dimension that is measured to be small is broadcast. Otherwise rows of hot keys are salted,
-    and only those keys' dimension rows are repeated for each salt. Adaptive execution cannot do
-    this when the dimension is an aggregate, which is the usual case. Pass ``keys_from`` if the
-    hot keys can be found in a frame that is cheaper to scan than ``rows``.
+    ``where`` is a further condition for a match. Pass ``keys_from`` if the hot keys show in a
+    frame that is cheaper to scan than ``rows``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the repeated dimension rows")
-    if is_small(dimension):
-        return rows.join(F.broadcast(dimension), key, how)
     hot = find_hot_keys(rows if keys_from is None else keys_from, key)
     if not hot:
-        return rows.join(dimension, key, how)
+        return _join(rows, dimension, [key], how, where)
     lanes = F.when(hot.contain(key), hot.pieces).otherwise(1)
-    salted = rows.withColumn("_salt", F.when(hot.contain(key), salt(rows, lanes)).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(hot.contain(key), salt(rows, hot.pieces)).otherwise(0))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if measuring proves them small, else leave it to a shuffle."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    return _join(salted, repeated, [key, "_salt"], how, where).drop("_salt")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -121,3 +132,22 @@ def row_bytes(rows: DataFrame) -> Column:
         if isinstance(type_, StringType | BinaryType) or not isinstance(type_, AtomicType):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return size
+
+
+def _join(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, where: Column | None
+) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the repeated dimension rows")
+    others = {key: f"_other_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in others.items()]
+    conditions = matches if where is None else [*matches, where]
+    return rows.join(dimension.withColumnsRenamed(others), conditions, how).drop(*others.values())
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(spark))

@@ -8,7 +8,8 @@ an extra row. Other keys form a single slice and cost nothing extra.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,12 +21,16 @@ from quayside.operators.skew import (
     MAX_SALTS,
     HotKeys,
     broadcast_limit,
-    find_hot_keys,
+    hot_keys_in,
     row_bytes,
     salt,
+    thin_sample,
 )
+from quayside.runtime import cached
 
 _MAX_CUTS = 2 * MAX_SALTS
+# A moment that is drawn no more often than this holds too few rows to be worth splitting.
+_CHANCE_REPEATS = 3
 
 # Up to here, trying every version of its key costs a fact less than being shuffled and sorted.
 _MAX_VERSIONS_TO_TRY = 512
@@ -77,12 +82,12 @@ class Timeline:
     @classmethod
     def measure(cls, rows: DataFrame, key: str, time: str) -> Timeline:
         """Sample ``rows``; the outcome also serves frames that are derived from them."""
-        hot = find_hot_keys(rows, key)
-        if not hot:
-            return cls(key)
-        times = rows.where(hot.contain(key) & F.col(time).isNotNull()).select(time)
-        points = times.sample(min(1.0, hot.pieces / hot.rows), seed=0).orderBy(time)
-        cuts = points.limit(_MAX_CUTS).select(F.col(time).cast("string")).collect()
+        with cached(thin_sample(rows.select(key, time))) as sample:
+            if not (hot := hot_keys_in(sample, key)):
+                return cls(key)
+            times = sample.where(hot.contain(key) & F.col(time).isNotNull()).select(time)
+            points = times.sample(min(1.0, hot.pieces / hot.sampled_rows), seed=1).orderBy(time)
+            cuts = points.limit(_MAX_CUTS).select(F.col(time).cast("string")).collect()
         return cls(key, hot, tuple(cut for (cut,) in cuts), rows.schema[time].dataType)
 
     def annotate(self, rows: DataFrame, time: str, **looks: Look) -> DataFrame:
@@ -93,13 +98,9 @@ class Timeline:
                 {name: look.over_window(look.value, window) for name, look in looks.items()}
             )
 
-        sliced = rows.withColumns(
-            {
-                "_slice": self._if_hot(self._cuts_before(F.col(time))),
-                "_place": F.lit(0),
-                **{f"_{name}": look.value for name, look in looks.items()},
-            }
-        )
+        values = {f"_{name}": look.value for name, look in looks.items()}
+        slice_no = self._if_hot(self._cuts_before(F.col(time)))
+        sliced = rows.withColumns({"_slice": slice_no, "_place": F.lit(0), **values})
 
         def looked(window: WindowSpec, prefix: str) -> list[Column]:
             return [
@@ -174,23 +175,27 @@ class Timeline:
 
     def _slice_of_fact(self, facts: DataFrame, time: str) -> Column:
         """A crowded moment is drawn as a cut many times; its facts share the slices between."""
-        first = self._cuts_before(F.col(time))
-        if len(set(self.cuts)) < len(self.cuts):
-            first = first + salt(facts, self._cuts_before(F.col(time), or_at=True) - first + 1)
-        untimed = -1 - salt(facts, self.hot.pieces)
-        return F.when(F.col(time).isNull(), untimed).otherwise(first)
-
-    def _cuts_before(self, time: Column, or_at: bool = False) -> Column:
+        moment = F.col(time)
+        first = self._cuts_before(moment)
+        slice_no = F.when(moment.isNull(), -1 - salt(facts, self.hot.pieces))
+        if crowded := {cut: n + 1 for cut, n in Counter(self.cuts).items() if n > _CHANCE_REPEATS}:
+            slices = F.map_from_arrays(self._times(crowded), F.lit(list(crowded.values())))
+            first += F.coalesce(salt(facts, F.try_element_at(slices, moment)), F.lit(0))
+        return slice_no.otherwise(first)
+
+    def _cuts_before(self, time: Column) -> Column:
         """How many cuts lie before ``time``, by binary search."""
-        cuts = F.split(F.lit(",".join(self.cuts)), ",").cast(ArrayType(self.time_type))
+        cuts = self._times(self.cuts)
         steps = [1 << power for power in reversed(range(len(self.cuts).bit_length()))]
 
         def advance(count: Column, step: Column) -> Column:
-            cut = F.get(cuts, count + step - 1)
-            return F.when(cut <= time if or_at else cut < time, count + step).otherwise(count)
+            return F.when(F.get(cuts, count + step - 1) < time, count + step).otherwise(count)
 
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
+    def _times(self, texts: Iterable[str]) -> Column:
+        return F.split(F.lit(",".join(texts)), ",").cast(ArrayType(self.time_type))
+
     def _if_hot(self, slice_no: Column) -> Column:
         return F.when(self.hot.contain(self.key), slice_no).otherwise(0)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import DAY, interval, load_date, timestamp
 from quayside.operators.frames import labelled_union, summarise, union_all
 from quayside.operators.latest import latest
-from quayside.operators.skew import broadcast_if_small
+from quayside.operators.skew import lookup
 from quayside.operators.timeline import Timeline, following
 from quayside.plans import daily
 from quayside.plans.merge import upsert
@@ -62,8 +62,7 @@ def settled_days(attempts: DataFrame) -> set[date]:
 
 def rows_seen(rows: DataFrame, time: str, attempts: DataFrame) -> DataFrame:
     """Each row once per attempt that saw it, with the attempt's columns and ``insertion_ts``."""
-    seen = rows.join(_by_day(attempts), _is_seen(time))
-    return seen.drop("_day").withColumn(STAMP, F.col("job_ts"))
+    return _join_if_seen(rows, time, attempts, "inner").withColumn(STAMP, F.col("job_ts"))
 
 
 def states_seen(states: DataFrame, key: str, time: str, attempts: DataFrame) -> DataFrame:
@@ -108,7 +107,7 @@ def missed_rows(rows: DataFrame, time: str, attempts: DataFrame) -> DataFrame:
     done = successes(attempts)
     due = rows.where(F.col(time).isNotNull()).withColumn("load_date", load_date(F.col(time)))
     missed = summarise(
-        due.join(_by_day(done), _is_seen(time), "left_anti"),
+        _join_if_seen(due, time, done, "left_anti"),
         ["load_date"],
         rows_missed=F.count("*"),
         last_written_at=F.max(WRITTEN_AT),
@@ -189,16 +188,12 @@ def _log_attempts(warehouse: Warehouse, runs: Runs, started_at: datetime, state:
     warehouse.publish(append(RUN_LOG, entries))
 
 
-def _by_day(attempts: DataFrame) -> DataFrame:
-    """Each attempt once per calendar day that its window touches, to give the join a key."""
-    end = F.col("job_ts")
-    last_moment = end - F.expr("INTERVAL 1 MICROSECOND")
-    days = F.sequence(F.to_date(end - interval(DAY)), F.to_date(last_moment))
-    return broadcast_if_small(attempts.withColumn("_day", F.explode(days)))
-
-
-def _is_seen(time: str) -> Column:
+def _join_if_seen(rows: DataFrame, time: str, attempts: DataFrame, how: str) -> DataFrame:
+    """To give the join a key, an attempt is listed once per calendar day that it covers."""
     moment, end = F.col(time), F.col("job_ts")
-    in_window = (moment >= end - interval(DAY)) & (moment < end)
-    was_written = F.col(WRITTEN_AT) < F.col("started_at")
-    return (F.to_date(moment) == F.col("_day")) & in_window & was_written
+    start, last_moment = end - interval(DAY), end - F.expr("INTERVAL 1 MICROSECOND")
+    days = F.explode(F.sequence(F.to_date(start), F.to_date(last_moment)))
+    by_day = attempts.select("*", start.alias("_from"), days.alias("_day"))
+    is_seen = (moment >= F.col("_from")) & (moment < end) & (F.col(WRITTEN_AT) < F.col("started_at"))
+    dated = rows.withColumn("_day", F.to_date(moment))
+    return lookup(dated, by_day, "_day", how, is_seen).drop("_day", "_from")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.operators.frames import summarise
 from quayside.operators.keys import flag_orphans
 from quayside.operators.rules import REASON, accepted, check, rejected
+from quayside.operators.skew import salted_join
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, batch_of, replace_runs
 from quayside.runtime import cached
@@ -38,7 +40,9 @@ VERDICTS = Table(
 def check_actions(staged: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
     """Give a ``reason`` to actions that lack a known user, a known order or a known label."""
     flagged = flag_orphans(staged, "user_id", users, "no_user")
-    flagged = flag_orphans(flagged, "order_id", orders, "no_order", keys_from=staged)
+    # There are about as many orders as actions, so measuring them for a broadcast is not worth it.
+    by_shuffle = partial(salted_join, keys_from=staged)
+    flagged = flag_orphans(flagged, "order_id", orders, "no_order", by_shuffle)
     return check(
         flagged,
         missing_user_id=F.col("user_id").isNull(),

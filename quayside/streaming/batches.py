@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,7 +22,8 @@ def read_landed(
     """A raw table as a stream of the files that land in ``<folder>/<table>.parquet``."""
     reader = spark.readStream.schema(ddl(INPUT_COLUMNS[table]))
     # A stream refuses the path of a single file, but takes a pattern that matches just that file.
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{folder}/{{{table}.parquet}}")
+    pattern = f"{folder}/{{{table}.parquet}}"
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def into_warehouse(
@@ -29,11 +31,15 @@ def into_warehouse(
     warehouse: Warehouse,
     name: str,
     changes: Callable[[DataFrame], Iterable[Change]],
+    persist: bool = False,
 ) -> DataStreamWriter:
     """A writer that publishes the ``changes`` made from each micro-batch.
 
     The batch's number is committed with its rows. If the job stops after that commit and before
     Spark notes its own progress, the batch comes again and is recognised.
+
+    ``changes`` may read a batch several times. Ask to ``persist`` it if it is costly to compute or
+    comes out of a stateful step; plain files are read again faster than they are cached.
     """
     mark, progress = f"stream {name}: last batch", f"_streams/{name}"
     if warehouse.mark(mark) is not None and not warehouse.storage.exists(progress):
@@ -44,7 +50,7 @@ def into_warehouse(
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with cached(batch):
+        with cached(batch) if persist else nullcontext():
             warehouse.publish(*changes(batch), marks={mark: number})
 
     writer = stream.writeStream.foreachBatch(publish)

@@ -80,7 +80,8 @@ def count_hourly(warehouse: Warehouse, actions: DataFrame) -> DataStreamWriter:
     def changes(updated: DataFrame) -> list[Change]:
         return [upsert(warehouse, HOURLY_ACTIONS, updated)]
 
-    return into_warehouse(counts, warehouse, "hourly_actions", changes).outputMode("update")
+    writer = into_warehouse(counts, warehouse, "hourly_actions", changes, persist=True)
+    return writer.outputMode("update")
 
 
 def find_quick_cancels(

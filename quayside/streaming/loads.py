@@ -99,7 +99,7 @@ def follow_sellers(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrit
         )
         return [merged, append(REJECTED_RATINGS, seller_feed.rejects(parsed))]
 
-    return into_warehouse(seller_feed.parse(responses), warehouse, "sellers", changes)
+    return into_warehouse(seller_feed.parse(responses), warehouse, "sellers", changes, persist=True)
 
 
 def _checked(
@@ -115,11 +115,10 @@ def _checked(
         replace(c, nullable=c.name not in required, whole_seconds=c.whole_seconds and whole_seconds)
         for c in LOADS[source].columns
     ]
-    only_if_rejected = F.when(F.col(REASON).isNotNull(), F.col(RAW_ROW))
-    checked = conform(stream, columns).withColumn(RAW_ROW, only_if_rejected)
 
     def changes(batch: DataFrame) -> list[Change]:
-        refused = append(quarantine_of(source), for_quarantine(batch))
-        return [load(accepted(batch).drop(RAW_ROW)), refused]
+        checked = conform(batch, columns)
+        refused = append(quarantine_of(source), for_quarantine(checked))
+        return [load(accepted(checked).drop(RAW_ROW)), refused]
 
-    return into_warehouse(checked, warehouse, source, changes)
+    return into_warehouse(stream, warehouse, source, changes)

@@ -54,4 +54,4 @@ def test_the_broadcast_limit_is_that_of_the_session(spark, setting, size):
 
 def test_joins_that_would_show_the_salt_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
-        skew.lookup(skewed, skewed, "key", "full")
+        skew.lookup(skewed, skewed.select("key"), "key", "full")
