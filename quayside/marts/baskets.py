@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
 from quayside.operators.skew import lookup
-from quayside.runtime import concurrently, materialise
+from quayside.runtime import concurrently, materialise, shuffle_partitions
 
 # An order with more lines is wide. No row ever holds many more products than this.
 TILE = 64
@@ -77,7 +77,7 @@ def frequent_sets(
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
         # The miner rounds its share up to a count; half a basket less is safe from rounding.
-        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(lines.sparkSession)
         miner = FPGrowth(minSupport=(needed - 0.5) / mined, numPartitions=tasks)
         found = miner.fit(baskets).freqItemsets
     return found.select(

@@ -74,7 +74,8 @@ def cohort_retention(users: DataFrame, actions: DataFrame) -> DataFrame:
     cohorts = current_users(users, "reg_date").select(
         "user_id", week_start(F.col("reg_date")).alias("cohort_week")
     )
-    active_weeks = _creates(actions).select("user_id", week_start(F.col("action_time")).alias("week"))
+    week = week_start(F.col("action_time")).alias("week")
+    active_weeks = _creates(actions).select("user_id", week)
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     active = summarise(
         active_weeks.distinct().join(cohorts, "user_id").where(week_no >= 0),

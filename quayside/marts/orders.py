@@ -98,5 +98,8 @@ def _as_states(events: DataFrame) -> DataFrame:
 
 def _states(partial_states: DataFrame) -> DataFrame:
     return summarise(
-        partial_states, ["order_id"], order_date=F.min("order_date"), cancelled=F.bool_or("cancelled")
+        partial_states,
+        ["order_id"],
+        order_date=F.min("order_date"),
+        cancelled=F.bool_or("cancelled"),
     )

@@ -53,8 +53,8 @@ def train(orders: DataFrame, cutoff: datetime, folder: str) -> None:
         _with_inputs(past, folder), [*_INPUTS, F.col("label").cast("int")], weight=F.count("*")
     )
     # One neutral example of each outcome keeps the fit finite if the past shows only one.
-    prior = spark.range(2).selectExpr("12", "1", "0", "id", "1")
-    weighted = materialise(examples.union(prior)).withColumn("features", _features())
+    prior = spark.range(2).selectExpr("12 hour", "1 lines", "0 buyer_lift", "id label", "1 weight")
+    weighted = materialise(examples.unionByName(prior)).withColumn("features", _features())
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
     regression.fit(weighted).write().save(f"{folder}/regression")
 
@@ -63,7 +63,8 @@ def score(orders: DataFrame, folder: str) -> DataFrame:
     """``orders`` with the ``risk`` that the model saved in ``folder`` gives them."""
     model = LogisticRegressionModel.load(f"{folder}/regression")
     scored = model.transform(_with_inputs(orders, folder).withColumn("features", _features()))
-    return scored.select(*orders.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
+    risk = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(*orders.columns, risk.alias("risk"))
 
 
 def _buyer_lifts(past: DataFrame) -> DataFrame:

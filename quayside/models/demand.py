@@ -41,22 +41,23 @@ def daily_demand(lines: DataFrame) -> DataFrame:
 def forecast(demand: DataFrame, first: date, days: int = 7) -> DataFrame:
     """``forecast_units`` per product and day from ``first`` on, from the demand before it."""
     past = demand.where(F.col("day") < F.lit(first))
-    shop = summarise(past, ["day"], lines=F.sum("lines"), units=F.sum("units")).sort("day").collect()
-    dates = [first + timedelta(days=ahead) for ahead in range(days)]
-    expected_lines = shop_lines({day: lines for day, lines, _ in shop}, dates)
+    # The whole shop is one row per day, however many products and lines there are.
+    shop = summarise(past, ["day"], lines=F.sum("lines"), units=F.sum("units")).collect()
+    lines_on = dict(sorted((row.day, row.lines) for row in shop))
     # The median passes over the few days on which a wholesale order inflates the units.
-    usual_units = median([units / lines for _, lines, units in shop] or [0.0])
+    usual_units = median([row.units / row.lines for row in shop] or [0.0])
 
-    newest = shop[-1]["day"] if shop else first
-    weighted_lines = sum(lines * 0.5 ** ((newest - day).days / HALF_LIFE_DAYS) for day, lines, _ in shop)
-    recency = F.pow(0.5, F.datediff(F.lit(newest), "day") / HALF_LIFE_DAYS)
+    newest, decay = max(lines_on, default=first), 0.5 ** (1 / HALF_LIFE_DAYS)
+    all_recent_lines = sum(lines * decay ** (newest - day).days for day, lines in lines_on.items())
+    recent_lines = F.col("lines") * F.pow(decay, F.datediff(F.lit(newest), "day"))
     products = summarise(
         past,
         ["product_id"],
-        share=F.try_divide(F.sum(F.col("lines") * recency), F.lit(weighted_lines)),
+        share=F.try_divide(F.sum(recent_lines), F.lit(all_recent_lines)),
         line_units=(F.sum("units") + PRIOR_LINES * usual_units) / (F.sum("lines") + PRIOR_LINES),
     )
-    calendar = F.explode(F.map_from_arrays(F.lit(dates), F.lit(expected_lines)))
+    dates = [first + timedelta(days=ahead) for ahead in range(days)]
+    calendar = F.explode(F.map_from_arrays(F.lit(dates), F.lit(shop_lines(lines_on, dates))))
     return products.select("*", calendar.alias("forecast_date", "lines")).select(
         "product_id",
         "forecast_date",
@@ -92,4 +93,5 @@ def with_outcomes(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
         actual_units=total(F.when(lag == 0, F.col("units"))),
         week_before_units=total(F.when(lag > 0, F.col("units"))),
     )
-    return forecasts.join(outcomes, key, "left").fillna(0).select(*outcomes.columns, "forecast_units")
+    compared = forecasts.join(outcomes, key, "left").fillna(0)
+    return compared.select(*outcomes.columns, "forecast_units")

@@ -8,22 +8,25 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from quayside.runtime import shuffle_partitions
+
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 5000
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
 # A key that is not among the largest 1024 has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
-MAX_SALTS = 4096
+MAX_PIECES = 8192
 
-_SAMPLED_ROWS_PER_HOT_KEY = 50
-_PIECES_PER_HOT_KEY = 10
+_SAMPLED_ROWS_PER_HOT_KEY = 15
+_PIECES_PER_PARTITION = 16
 _BYTES_PER_FIELD = 16
 
 
@@ -45,24 +48,32 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Estimate from a thin sample which keys have more rows than ``spark.quayside.hotKeyRows``."""
+    """Estimate which keys would fill half of an average shuffle partition by themselves.
+
+    Keys with fewer rows than ``spark.quayside.hotKeyRows`` are never worth splitting.
+    """
     return hot_keys_in(thin_sample(rows.select(key)), key)
 
 
 def thin_sample(rows: DataFrame) -> DataFrame:
-    """Just enough of ``rows`` to tell the hot keys; one row in 2000 by default."""
-    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
+    """Just enough of ``rows`` to tell the hot keys; three in a thousand by default."""
+    share = _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(rows.sparkSession)
+    return rows.sample(min(1.0, share), seed=0)
 
 
 def hot_keys_in(sample: DataFrame, key: str) -> HotKeys:
     """The hot keys of the rows that a :func:`thin_sample` was drawn from."""
-    spark = sample.sparkSession
-    threshold = _hot_key_rows(spark) * _sampled_share(spark)
-    large = sample.groupBy(key).count().where(F.col("count") >= threshold)
-    found = large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    sampled_rows = sum(count for _, count in found)
-    pieces = min(MAX_SALTS, max(1, int(sampled_rows / threshold * _PIECES_PER_HOT_KEY)))
-    return HotKeys(tuple(value for value, _ in found), sampled_rows, pieces)
+    spark, count = sample.sparkSession, F.col("count")
+    counts = sample.rollup(key).agg(F.count("*").alias("count"), F.grouping(key).alias("is_total"))
+    large = counts.where(count >= min(_SAMPLED_ROWS_PER_HOT_KEY, _hot_key_rows(spark)))
+    largest = large.orderBy(F.desc("is_total"), count.desc()).limit(1 + MAX_HOT_KEYS).collect()
+    if not largest:
+        return HotKeys()
+    total, *keys = largest
+    partition_rows = total["count"] / shuffle_partitions(spark)
+    hot = {row[key]: row["count"] for row in keys if row["count"] >= partition_rows / 2}
+    pieces = ceil(sum(hot.values()) / partition_rows * _PIECES_PER_PARTITION)
+    return HotKeys(tuple(hot), sum(hot.values()), min(MAX_PIECES, pieces))
 
 
 def salt(rows: DataFrame, lanes: Column | int) -> Column:
@@ -147,7 +158,3 @@ def _join(
 
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def _sampled_share(spark: SparkSession) -> float:
-    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(spark))

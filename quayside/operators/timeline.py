@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType, DataType
 
 from quayside.operators.latest import latest
 from quayside.operators.skew import (
-    MAX_SALTS,
     HotKeys,
     broadcast_limit,
     hot_keys_in,
@@ -28,9 +27,8 @@ from quayside.operators.skew import (
 )
 from quayside.runtime import cached
 
-_MAX_CUTS = 2 * MAX_SALTS
-# A moment that is drawn no more often than this holds too few rows to be worth splitting.
-_CHANCE_REPEATS = 3
+# Drawing several times per cut, and keeping every so-many-th, makes the slices about equal.
+_DRAWS_PER_CUT = 8
 
 # Up to here, trying every version of its key costs a fact less than being shuffled and sorted.
 _MAX_VERSIONS_TO_TRY = 512
@@ -86,9 +84,11 @@ class Timeline:
             if not (hot := hot_keys_in(sample, key)):
                 return cls(key)
             times = sample.where(hot.contain(key) & F.col(time).isNotNull()).select(time)
-            points = times.sample(min(1.0, hot.pieces / hot.sampled_rows), seed=1).orderBy(time)
-            cuts = points.limit(_MAX_CUTS).select(F.col(time).cast("string")).collect()
-        return cls(key, hot, tuple(cut for (cut,) in cuts), rows.schema[time].dataType)
+            draws = hot.pieces * _DRAWS_PER_CUT
+            drawn = times.sample(min(1.0, draws / hot.sampled_rows), seed=1).orderBy(time)
+            points = drawn.limit(2 * draws).select(F.col(time).cast("string")).collect()
+        cuts = tuple(cut for (cut,) in points[:: max(1, len(points) // hot.pieces)])
+        return cls(key, hot, cuts, rows.schema[time].dataType)
 
     def annotate(self, rows: DataFrame, time: str, **looks: Look) -> DataFrame:
         """Add one column per look. Within a key, times must be distinct and not null."""
@@ -178,7 +178,7 @@ class Timeline:
         moment = F.col(time)
         first = self._cuts_before(moment)
         slice_no = F.when(moment.isNull(), -1 - salt(facts, self.hot.pieces))
-        if crowded := {cut: n + 1 for cut, n in Counter(self.cuts).items() if n > _CHANCE_REPEATS}:
+        if crowded := {cut: n + 1 for cut, n in Counter(self.cuts).items() if n > 1}:
             slices = F.map_from_arrays(self._times(crowded), F.lit(list(crowded.values())))
             first += F.coalesce(salt(facts, F.try_element_at(slices, moment)), F.lit(0))
         return slice_no.otherwise(first)

@@ -51,10 +51,13 @@ def read_final(warehouse: Warehouse, table: Table, count_as: str | None = None)
     known to hold each key once, and cost no more than a plain read.
     """
     unsettled = _unsettled_partitions(warehouse, table)
-    settled_rows = warehouse.read(table, warehouse.partitions(table).keys() - unsettled)
     counts = {count_as: F.count("*")} if count_as else {}
+    settled_rows = warehouse.read(table, warehouse.partitions(table).keys() - unsettled)
+    final = settled_rows.withColumn(count_as, F.lit(1).cast("bigint")) if counts else settled_rows
+    if not unsettled:
+        return final
     winners = latest(warehouse.read(table, unsettled), table.key, table.order, **counts)
-    return winners.unionByName(settled_rows.withColumns(dict.fromkeys(counts, F.lit(1))))
+    return final.unionByName(winners)
 
 
 def compact(warehouse: Warehouse, table: Table) -> set:
@@ -76,7 +79,9 @@ def compact(warehouse: Warehouse, table: Table) -> set:
     return crowded
 
 
-def store_attempts(warehouse: Warehouse, table: Table, rows: DataFrame, attempts: DataFrame) -> None:
+def store_attempts(
+    warehouse: Warehouse, table: Table, rows: DataFrame, attempts: DataFrame
+) -> None:
     """Store the rows of ``attempts``, each attempt in a partition that readers do not see yet."""
     dated = rows.withColumn("load_date", F.to_date(STAMP))
     warehouse.publish(overwrite(table, dated, touched_partitions(table, attempts)))

@@ -73,7 +73,8 @@ def renumber_products(
     tables = {RENUMBERED_PRODUCTS: products, RENUMBERED_LINES: lines}
     applied = warehouse.mark(_RENUMBERING)
     if applied is None:
-        current = {t: rows.withColumn(ORIGINAL_ID, F.col("product_id")) for t, rows in tables.items()}
+        original = {ORIGINAL_ID: F.col("product_id")}
+        current = {table: rows.withColumns(original) for table, rows in tables.items()}
     else:
         current = {table: warehouse.read(table) for table in tables}
         changes = changes.where(F.col("change_no") > applied)

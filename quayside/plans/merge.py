@@ -11,7 +11,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.history import END, OPEN_END, START, chain, merge_versions, valid_at
+from quayside.operators.history import (
+    END,
+    OPEN_END,
+    START,
+    chain,
+    merge_versions,
+    open_versions,
+    valid_at,
+)
 from quayside.operators.latest import replace_rows
 from quayside.operators.timeline import Timeline
 from quayside.plans.runs import Days
@@ -71,6 +79,11 @@ def merge_history(warehouse: Warehouse, table: Table, versions: DataFrame) -> Ch
     return overwrite(table, merged, months)
 
 
+def current_versions(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The open versions of a history. They share one partition, and no other is read."""
+    return open_versions(warehouse.read(table, {OPEN_END.date()}))
+
+
 def history_at(warehouse: Warehouse, table: Table, moment: datetime) -> DataFrame:
     """The versions that were valid at ``moment``. Months that had ended by then are not read."""
     return valid_at(warehouse.read(table, _months_from(moment)), moment)

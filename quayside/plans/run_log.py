@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import DAY, interval, load_date, timestamp
@@ -194,6 +194,7 @@ def _join_if_seen(rows: DataFrame, time: str, attempts: DataFrame, how: str) ->
     start, last_moment = end - interval(DAY), end - F.expr("INTERVAL 1 MICROSECOND")
     days = F.explode(F.sequence(F.to_date(start), F.to_date(last_moment)))
     by_day = attempts.select("*", start.alias("_from"), days.alias("_day"))
-    is_seen = (moment >= F.col("_from")) & (moment < end) & (F.col(WRITTEN_AT) < F.col("started_at"))
+    in_window = (moment >= F.col("_from")) & (moment < end)
+    is_seen = in_window & (F.col(WRITTEN_AT) < F.col("started_at"))
     dated = rows.withColumn("_day", F.to_date(moment))
     return lookup(dated, by_day, "_day", how, is_seen).drop("_day", "_from")

@@ -88,7 +88,7 @@ def packed_orders(staged_lines: DataFrame) -> DataFrame:
 
 
 def numbered_lines(orders: DataFrame) -> DataFrame:
-    """Packed orders back as lines, with their ``line_pos`` from 1 and their order's ``line_count``."""
+    """Packed orders back as lines, each with a ``line_pos`` from 1 and the ``line_count``."""
     counted = orders.withColumn("line_count", F.size("product_ids"))
     lines = unpack(counted, ORDER_ARRAYS, position="line_pos")
     return lines.select(*ORDERS.key, "line_pos", *ORDER_ARRAYS.values(), "line_count")

@@ -1 +1 @@
-"""Checks and statistics that tell whether the data, and what the loads made of it, can be trusted."""
+"""Checks and statistics that tell whether the source and the loaded tables can be trusted."""

@@ -74,7 +74,8 @@ def gate_actions(
             passed=passed,
             rows_released=F.when(passed, rows - bad).otherwise(0),
         )
-        held = Runs.at(*(row[STAMP] for row in verdicts.where("NOT passed").collect()), step=runs.step)
+        failures = verdicts.where("NOT passed").select(STAMP).collect()
+        held = Runs.at(*(stamp for (stamp,) in failures), step=runs.step)
         released = accepted(checked).where(~held.include(F.col(STAMP)))
         earlier = warehouse.read(VERDICTS).where(~runs.include(F.col(STAMP)))
         warehouse.publish(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import whole_seconds
-from quayside.marts.orders import order_events, time_of
+from quayside.marts.orders import any_cancel, order_events, time_of
 from quayside.operators.conform import conform
 from quayside.operators.frames import summarise, total, union_all
 from quayside.operators.rules import REASON, first_reason
@@ -80,11 +80,11 @@ def key_collisions(actions: DataFrame) -> DataFrame:
     timed = actions.where(F.col("action_time").isNotNull())
     cut = timed.withColumn("action_time", whole_seconds(F.col("action_time")))
     variants = summarise(cut, [*USER_ACTIONS.key, "user_id", "action"], rows=F.count("*"))
-    has_create, has_cancel = (F.count_if(F.col("action") == label) > 0 for label in (CREATE, CANCEL))
+    any_create = F.count_if(F.col("action") == CREATE) > 0
     return summarise(
         variants,
         USER_ACTIONS.key,
         row_count=F.sum("rows"),
         variants=F.count("*"),
-        create_and_cancel=has_create & has_cancel,
+        create_and_cancel=any_create & any_cancel(),
     ).where(F.col("variants") > 1)

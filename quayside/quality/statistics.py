@@ -44,7 +44,7 @@ DAILY_SKETCHES = Table(
 
 
 def measure(value: Column, type_: str) -> Column:
-    """A value as a number: text by its length, dates in days and times in microseconds from 1970."""
+    """A value as a number: a text's length, a date's days or a time's microseconds from 1970."""
     if type_ == "string":
         value = F.length(value)
     elif type_ == "date":
@@ -67,7 +67,7 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sketch_by_load_date(rows: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
-    """Per load date and column, the number of values and a mergeable sketch of the distinct ones."""
+    """Per load date and column, the number of values and a sketch of the distinct ones."""
     dated = rows.where(F.col(time).isNotNull()).withColumn("load_date", load_date(F.col(time)))
     summaries = (
         F.struct(

@@ -31,8 +31,9 @@ def hourly_anomalies(rows: DataFrame, time_column: str, first: date, last: date)
     every_hour = hours.to_frame(rows.sparkSession).join(counts, STAMP, "left").fillna(0)
     hourly = every_hour.select((F.col(STAMP) - interval(HOUR)).alias("hour_start"), "row_count")
 
-    days_before = Window.partitionBy(F.hour("hour_start")).orderBy("hour_start")
-    history = F.sort_array(F.collect_list("row_count").over(days_before.rowsBetween(-BASELINE_DAYS, -1)))
+    same_hour = Window.partitionBy(F.hour("hour_start")).orderBy("hour_start")
+    days_before = same_hour.rowsBetween(-BASELINE_DAYS, -1)
+    history = F.sort_array(F.collect_list("row_count").over(days_before))
     median = (F.get(history, (BASELINE_DAYS - 1) // 2) + F.get(history, BASELINE_DAYS // 2)) / 2
     count, expected = F.col("row_count"), F.col("expected")
     verdict = F.when(count > 2 * expected + 5, "surge").when(count < expected / 4 - 1, "drop")

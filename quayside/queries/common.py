@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from quayside.sources.inputs import read_input, read_live_tables
 from quayside.sources.json_files import land_responses
 from quayside.sources.warehouse import Warehouse
 
-# The first and the last daily run over the live source.
+# The days that the live source covers, and the daily runs that load them.
+FIRST_DAY = date(2022, 9, 1)
+LAST_DAY = date(2022, 10, 12)
 FIRST_RUN = datetime(2022, 9, 2)
 LAST_RUN = datetime(2022, 10, 13)
 

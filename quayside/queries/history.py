@@ -1,4 +1,8 @@
-"""The type 2 history of products, and the questions that it answers."""
+"""The type 2 history of products, and the questions that it answers.
+
+Here every change with an ``update_ts`` is a version, not only the last of each day. Of changes
+with the same time, the one written last counts. Names and prices are taken as they are.
+"""
 
 from __future__ import annotations
 
@@ -16,13 +20,17 @@ from quayside.plans.change_logs import PRODUCT_HISTORY, product_timeline, produc
 from quayside.plans.merge import history_at
 from quayside.plans.staging import WRITTEN_AT
 from quayside.quality.grain import grain_errors
-from quayside.queries.common import CATCH_UP_FROM, before_and_since
+from quayside.queries.common import CATCH_UP_FROM, FIRST_DAY, LAST_DAY, before_and_since
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.sources.warehouse import Warehouse
 
 
 def scd2_rebuild_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the history of all product changes at once, and number each product's versions."""
+    """Store the history of all product changes at once, and number each product's versions.
+
+    A late change takes its place by its own time, so a product's versions neither overlap nor leave
+    gaps. The new history replaces the old one in one step.
+    """
     warehouse, changes = Warehouse.scratch(spark), read_input(spark, folder, "src_products")
     timeline = product_timeline(changes)
     warehouse.publish(change_logs.rebuild_product_history(changes, timeline))
@@ -32,7 +40,11 @@ def scd2_rebuild_history(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_apply_late_batch(
     spark: SparkSession, folder: str, since: datetime = CATCH_UP_FROM
 ) -> DataFrame:
-    """Merge the changes written ``since`` into the stored history, and say what each version did."""
+    """Merge the changes written ``since`` into the stored history, and label each version.
+
+    ``outcome`` is inserted, replaced (name or price differs), closed (its end moved) or unchanged.
+    The result equals a rebuild, but only the batch's products are chained again.
+    """
     warehouse, snapshots = Warehouse.scratch(spark), []
     for batch in before_and_since(read_input(spark, folder, "src_products"), since):
         warehouse.publish(change_logs.merge_product_changes(warehouse, batch))
@@ -42,7 +54,11 @@ def scd2_apply_late_batch(
 
 
 def scd2_changes_only(spark: SparkSession, folder: str) -> DataFrame:
-    """A history that opens a version only when the name or the price really changes."""
+    """A history that opens a version only when the name or the price really changes.
+
+    ``versions_merged`` counts the versions that each row stands for. The price at any moment is the
+    same as in the full history.
+    """
     changes = read_input(spark, folder, "src_products")
     versions, timeline = product_versions(changes), product_timeline(changes)
     return collapse_unchanged(versions, timeline, ["name", "price"], versions_merged=F.count("*"))
@@ -63,13 +79,16 @@ def scd2_catalogue_at(
 
 
 def scd2_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order line with the name and price that were valid when it was created."""
+    """Every order line with the name and price that were valid when it was created.
+
+    No line is lost or doubled. One that precedes its product's first version gets nulls.
+    """
     lines, changes = read_inputs(spark, folder, "src_order_items", "src_products")
     return prices.with_product_version(lines, changes, "name", "price")
 
 
 def scd2_daily_price_list(
-    spark: SparkSession, folder: str, first: date = date(2022, 9, 1), last: date = date(2022, 10, 12)
+    spark: SparkSession, folder: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """The price of every product as each day begins, and how often it changes during the day."""
     versions = product_versions(read_input(spark, folder, "src_products").drop("name"))
@@ -79,7 +98,10 @@ def scd2_daily_price_list(
 
 
 def price_change_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every real price change, with its size and how long the old price had held."""
+    """Every real price change, with its size and how long the old price had held.
+
+    Versions without a price are passed over, and a product's first price is no change.
+    """
     return prices.price_changes(read_input(spark, folder, "src_products"))
 
 

@@ -1,4 +1,9 @@
-"""Loading the live source through staging into the target."""
+"""Loading the live source through staging into the target.
+
+The run at midnight T takes the rows timed from the midnight before up to, but not at, T, and
+stamps them with ``insertion_ts`` T. Times are cut to whole seconds, and rows without one never
+load. ``config/loads.json`` lists each table's columns and the values that send a row to quarantine.
+"""
 
 from __future__ import annotations
 
@@ -28,27 +33,46 @@ from quayside.sources.warehouse import Warehouse
 
 
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all five tables for all days, and account for the rows of every run."""
+    """Load all five tables for all days, and account for the rows of every run.
+
+    One row per table and run: the rows staged, the rows rejected, and how many rows of the final
+    target stem from that run. Order headers show no target rows, as orders are made from lines.
+    """
     return daily.account(loaded(spark, folder))
 
 
 def daily_load_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The users target after all runs: the last run's row per user and registration date."""
+    """The users target after all runs: the last run's row per user and registration date.
+
+    A run takes the day's last written state of each user. If its gender is unknown, that state is
+    rejected, and the target keeps what an earlier run loaded.
+    """
     return loaded(spark, folder, "users").read(targets.USERS)
 
 
 def daily_load_user_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """The actions target after all runs: one row per order and second."""
+    """The actions target after all runs: one row per order and second, the one written last.
+
+    This removes retries. It also lets a cancel replace a create of the same second, which
+    ``action_key_collisions`` reports.
+    """
     return loaded(spark, folder, "user_actions").read(targets.USER_ACTIONS)
 
 
 def daily_load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders target after all runs: each order's lines as two aligned arrays."""
+    """The orders target after all runs: each order's lines as two aligned, sorted arrays.
+
+    One row per order and creation time, so a line that was added later forms a row of its own.
+    Lines with a quantity outside 0 to 255 are rejected.
+    """
     return loaded(spark, folder, "orders", "order_items").read(targets.ORDERS)
 
 
 def daily_load_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product history after all runs: at most one version per product and day."""
+    """The product history after all runs: at most one version per product and day.
+
+    Each staged state opens a version and closes the one before. The open one ends in 2100.
+    """
     return loaded(spark, folder, "products").read(targets.PRODUCTS)
 
 
@@ -69,26 +93,22 @@ def scd2_apply_batch(spark: SparkSession, folder: str, at: datetime = LAST_RUN)
     return label_outcomes(before, after, targets.PRODUCTS.key, {"closed": [END]}, "unchanged")
 
 
-def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage all five tables, and count the rejected rows per table, load day and reason.
-
-    A reason that suddenly grows usually points at a release of the shop's application.
-    """
-    warehouse, sources = Warehouse.scratch(spark), read_live_tables(spark, folder)
-    runs = daily.runs_covering(sources)
-    concurrently(spark, (partial(stage, warehouse, sources[n], LOADS[n], runs) for n in sources))
-    return daily.rejections(warehouse)
-
-
 def scd2_six_hourly_load(
     spark: SparkSession, folder: str, step: timedelta = timedelta(hours=6)
 ) -> DataFrame:
-    """The product history when it is loaded every ``step``, which keeps more price changes."""
+    """The product history when it is loaded every ``step``, which keeps more price changes.
+
+    The runs of one day share a staging day, and each replaces only its own rows there.
+    """
     return loaded(spark, folder, "products", step=step).read(targets.PRODUCTS)
 
 
 def full_reload_users(spark: SparkSession, folder: str, at: datetime = LAST_RUN) -> DataFrame:
-    """Replace the users target by the source's present state, untimed rows included."""
+    """Replace the users target by the source's present state, untimed rows included.
+
+    This repairs what daily runs cannot see, such as a change with a backdated ``update_ts``.
+    Readers get the old target or the new one, never a mix.
+    """
     warehouse = Warehouse.scratch(spark)
     daily.reload_in_full(warehouse, read_live_tables(spark, folder, "users"), at)
     return warehouse.read(targets.USERS)
@@ -97,7 +117,7 @@ def full_reload_users(spark: SparkSession, folder: str, at: datetime = LAST_RUN)
 def stage_incremental_run(
     spark: SparkSession, folder: str, at: datetime = datetime(2022, 9, 24)
 ) -> DataFrame:
-    """The actions that one run stages: those of the day before ``at``."""
+    """The actions that one run stages: those of the day before ``at``, repeats included."""
     warehouse, load, run = Warehouse.scratch(spark), LOADS["user_actions"], Runs.at(at)
     stage(warehouse, read_input(spark, folder, "src_user_actions"), load, run)
     return batch_of(warehouse, load.table, run).drop(WRITTEN_AT)
@@ -106,8 +126,12 @@ def stage_incremental_run(
 def stage_backfill(
     spark: SparkSession, folder: str, first: datetime = FIRST_RUN, last: datetime = LAST_RUN
 ) -> DataFrame:
-    """Stage the order lines of a range of runs at once, and describe each run's day."""
-    warehouse, load, runs = Warehouse.scratch(spark), LOADS["order_items"], Runs.between(first, last)
+    """Stage the order lines of a range of runs at once, and describe each run's day.
+
+    The source is not read once per day. Days of the range without rows are cleared and listed.
+    """
+    warehouse, load = Warehouse.scratch(spark), LOADS["order_items"]
+    runs = Runs.between(first, last)
     stage(warehouse, read_input(spark, folder, "src_order_items"), load, runs)
     days = summarise(
         warehouse.read(load.table),
@@ -123,15 +147,36 @@ def stage_backfill(
 
 
 def stage_null_defaults(spark: SparkSession, folder: str) -> DataFrame:
-    """Users as a warehouse without nullable columns would stage them, for comparing with one."""
+    """Users as a warehouse without nullable columns would stage them, for comparing with one.
+
+    A null date becomes 1970-01-01 and a null gender the first label. ``defaults_used`` says how
+    many of a row's values are such stand-ins.
+    """
     sources = read_live_tables(spark, folder, "users")
     load = replace(LOADS["users"], null_as_default=True)
     staged = accepted(extract(sources["users"], load, daily.runs_covering(sources)))
     return staged.select(*targets.USERS.columns, "defaults_used")
 
 
-def users_merge_batch(spark: SparkSession, folder: str, since: datetime = CATCH_UP_FROM) -> DataFrame:
-    """Merge the user changes written ``since`` into the stored ones, and say what each key did."""
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage all five tables, and count the rejected rows per table, load day and reason.
+
+    A reason that suddenly grows usually points at a release of the shop's application.
+    """
+    warehouse, sources = Warehouse.scratch(spark), read_live_tables(spark, folder)
+    runs = daily.runs_covering(sources)
+    concurrently(spark, (partial(stage, warehouse, sources[n], LOADS[n], runs) for n in sources))
+    return daily.rejections(warehouse)
+
+
+def users_merge_batch(
+    spark: SparkSession, folder: str, since: datetime = CATCH_UP_FROM
+) -> DataFrame:
+    """Merge the user changes written ``since`` into the stored ones, and say what each key did.
+
+    ``outcome`` is inserted, updated (birth date or gender differs), touched (written again with
+    the same values) or kept. The merged table is published in one step.
+    """
     warehouse, snapshots = Warehouse.scratch(spark), []
     changes = read_input(spark, folder, "src_users").dropna(subset="update_ts")
     for batch in before_and_since(changes, since):
@@ -142,7 +187,10 @@ def users_merge_batch(spark: SparkSession, folder: str, since: datetime = CATCH_
 
 
 def orders_pack_with_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order header with its lines as aligned arrays, empty if it has none."""
+    """Every order header with its lines as aligned arrays, empty if it has none.
+
+    Unlike the target, this form is led by the headers: lines without one are left out.
+    """
     headers, lines = read_inputs(spark, folder, "src_orders", "src_order_items")
     widened = lines.withColumn("product_quant", F.col("product_quant").cast("int"))
     packed = pack_under(headers, widened, "order_id", ORDER_ARRAYS)
@@ -153,6 +201,8 @@ def database_batch_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append all order lines to a new database table, and describe per day what arrived.
 
     The table's columns stand in reverse order, which does no harm as they are matched by name.
+    Unless ``spark.quayside.database.url`` is set, the database is one inside Spark's own process,
+    which works in local mode only.
     """
     database = Database.from_settings(spark, in_process_url(spark))
     lines, table = read_input(spark, folder, "src_order_items"), database.new_name("order_items")

@@ -1,4 +1,8 @@
-"""Sales, customers, baskets and forecasts."""
+"""Sales, customers, baskets and forecasts.
+
+A sale is an order line with an order, a product, a time and a positive quantity. It is worth the
+price that its product had at that time, or 0 if that price is unknown or negative.
+"""
 
 from __future__ import annotations
 
@@ -24,12 +28,18 @@ _SALES = ("src_order_items", "src_products")
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order valued at the prices that were valid when its lines were created."""
+    """Every order valued at the prices that were valid when its lines were created.
+
+    So a later price change never alters a total. ``unpriced_lines`` counts the sales that add 0.
+    """
     return sales.order_totals(*read_inputs(spark, folder, *_SALES))
 
 
 def order_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order's owner and final state."""
+    """Every order's owner and final state.
+
+    ``status`` is cancelled if it has any cancel, else created, or unknown without a usable action.
+    """
     return orders.statuses(*read_inputs(spark, folder, "src_orders", "src_user_actions"))
 
 
@@ -42,12 +52,18 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products with the most revenue in each week."""
+    """The ten products with the most revenue in each week.
+
+    Cancelled orders are left out. ``revenue_share`` is of the whole week, not only of the ten.
+    """
     return sales.weekly_top_products(*read_inputs(spark, folder, *_SALES, "src_user_actions"))
 
 
 def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's orders, cancellations, recency and spending."""
+    """Each user's orders, cancellations, recency and spending.
+
+    An order belongs to the first known user who created it. Cancelled orders add no ``spend``.
+    """
     values = sales.order_values(*read_inputs(spark, folder, *_SALES))
     return customers.order_summaries(read_input(spark, folder, "src_user_actions"), values)
 
@@ -55,7 +71,10 @@ def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_segment(
     spark: SparkSession, folder: str, ages_on: date = LAST_RUN.date()
 ) -> DataFrame:
-    """Revenue by the buyer's gender and age band, with subtotals and a grand total."""
+    """Revenue by the buyer's gender and age band, with subtotals and a grand total.
+
+    Buyers are described by their latest state, and cancelled orders count too.
+    """
     values = sales.order_values(*read_inputs(spark, folder, *_SALES))
     actions, users = read_inputs(spark, folder, "src_user_actions", "src_users")
     return customers.revenue_by_segment(values, actions, users, ages_on)
@@ -67,14 +86,21 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated daily, weekly and monthly ordering users for each day."""
+    """Estimated daily, weekly and monthly ordering users for each day.
+
+    The spans are the 1, 7 and 28 days that end with the day. The usual error is about 1 percent.
+    """
     return customers.active_users(read_input(spark, folder, "src_user_actions"))
 
 
 def daily_orders_refresh(
     spark: SparkSession, folder: str, since: datetime = CATCH_UP_FROM
 ) -> DataFrame:
-    """Refresh the stored daily orders with the actions written ``since``; say what each day did."""
+    """Refresh the stored daily orders with the actions written ``since``; say what each day did.
+
+    A late action may cancel an old order or move it to an earlier day. Only such days are
+    rewritten, and ``outcome`` is inserted, updated or unchanged.
+    """
     warehouse, table, snapshots = Warehouse.scratch(spark), orders.DAILY_ORDERS, []
     for batch in before_and_since(read_input(spark, folder, "src_user_actions"), since):
         orders.refresh_daily_orders(warehouse, batch)
@@ -84,7 +110,10 @@ def daily_orders_refresh(
 
 
 def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of products that at least five orders hold, with the strength of each tie."""
+    """Pairs of products that at least five orders hold, with the strength of each tie.
+
+    ``lift`` says how many times more often they meet than they would by chance.
+    """
     return baskets.frequent_pairs(read_input(spark, folder, "src_order_items"))
 
 
@@ -93,17 +122,23 @@ def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.frequent_sets(read_input(spark, folder, "src_order_items"))
 
 
-def cancel_risk_model(spark: SparkSession, folder: str, cutoff: datetime = LEARN_UNTIL) -> DataFrame:
+def cancel_risk_model(
+    spark: SparkSession, folder: str, cutoff: datetime = LEARN_UNTIL
+) -> DataFrame:
     """The risk that a model saved at ``cutoff`` gives each later order, and what became of it."""
     tables = read_inputs(spark, folder, "src_user_actions", "src_order_items")
-    described, model = materialise(cancel_risk.describe_orders(*tables)), scratch_folder(spark, "model")
+    described = materialise(cancel_risk.describe_orders(*tables))
+    model = scratch_folder(spark, "model")
     cancel_risk.train(described, cutoff, model)
     scored = cancel_risk.score(described.where(F.col("created_at") >= timestamp(cutoff)), model)
     cancelled = F.col("cancelled_at").isNotNull().alias("cancelled")
     return scored.select("order_id", "created_at", cancelled, "risk")
 
 
-def demand_forecast(spark: SparkSession, folder: str, first: date = LEARN_UNTIL.date()) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, folder: str, first: date = LEARN_UNTIL.date()
+) -> DataFrame:
     """Each product's units forecast for the week from ``first``, beside what was really sold."""
     days = materialise(demand.daily_demand(read_input(spark, folder, "src_order_items")))
-    return demand.with_outcomes(demand.forecast(days, first), days)
+    recent = days.where(F.col("day") >= F.lit(first - demand.WEEK))
+    return demand.with_outcomes(demand.forecast(days, first), recent)

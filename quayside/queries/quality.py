@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from quayside.plans.merge import upsert
 from quayside.plans.runs import STAMP
 from quayside.plans.staging import LOADS, stage
 from quayside.quality import constraints, gate, orders, statistics, volume
-from quayside.queries.common import loaded
+from quayside.queries.common import LAST_DAY, loaded
 from quayside.shop import ACTIONS, GENDERS
 from quayside.sources.csv_files import LINE_NO
 from quayside.sources.inputs import read_input, read_inputs, read_live_tables
@@ -49,7 +50,10 @@ LIMITS = {
 
 
 def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Null and repeated primary keys in the archive."""
+    """Null and repeated primary keys in the archive.
+
+    ``variants`` tells a line that merely came twice from lines that disagree.
+    """
     reports = {
         file.input_name: constraints.key_violations(
             read_input(spark, folder, file.input_name), file.key, LINE_NO
@@ -61,16 +65,23 @@ def pk_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """The parents that rows of the live source point at in vain."""
+    """The parents that rows of the live source point at in vain.
+
+    One row per foreign key and missing id, with the rows that name it. A null is no orphan.
+    """
+    read = partial(read_input, spark, folder)
     reports = {
-        name: missing_parents(read_input(spark, folder, child), key, read_input(spark, folder, parent))
+        name: missing_parents(read(child), key, read(parent))
         for name, (child, key, parent) in FOREIGN_KEYS.items()
     }
     return labelled_union("reference_name", reports)
 
 
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Genders and actions that are not among the warehouse's labels."""
+    """Genders and actions that are not among the warehouse's labels.
+
+    Case, spaces and look-alike letters count. Empty text and ``NaN`` are null in the archive only.
+    """
     reports = {
         table: constraints.unknown_labels(read_input(spark, folder, table), column, labels)
         for table, (column, labels) in DOMAINS.items()
@@ -79,7 +90,10 @@ def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def range_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Numbers and text lengths against the limits of their declared column types."""
+    """Numbers and text lengths against the limits of their declared column types.
+
+    One row per column, also without violations. It shows what a narrower schema would mangle.
+    """
     reports = {
         table: constraints.limit_violations(read_input(spark, folder, table), limits)
         for table, limits in LIMITS.items()
@@ -88,7 +102,10 @@ def range_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_gap_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """The gaps in archived user and order ids, and how many actions point into each."""
+    """The gaps in archived user and order ids, and how many actions point into each.
+
+    This shows what filling the gaps would cost and save, without making a row for each id.
+    """
 
     def ids(table: str, parent: ArchiveFile) -> DataFrame:
         label = F.lit(parent.input_name).alias("table_name")
@@ -97,11 +114,15 @@ def key_gap_ranges(spark: SparkSession, folder: str) -> DataFrame:
     files = (USERS_FILE, ORDERS_FILE)
     present = union_all(ids(file.input_name, file) for file in files)
     named = union_all(ids("csv_user_actions", file) for file in files)
-    return gap_ranges(present, named, "table_name", "id").withColumnRenamed("child_rows", "action_rows")
+    gaps = gap_ranges(present, named, "table_name", "id")
+    return gaps.withColumnRenamed("child_rows", "action_rows")
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return exact statistics on every column of the five live tables."""
+    """Store and return exact statistics on every column of the five live tables.
+
+    The least and greatest value are numbers: a text's length, and days or microseconds from 1970.
+    """
     warehouse = Warehouse.scratch(spark)
     tables = {f"src_{name}": rows for name, rows in read_live_tables(spark, folder).items()}
     warehouse.publish(upsert(warehouse, statistics.PROFILES, statistics.profile(tables)))
@@ -109,7 +130,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage all actions unchecked, and judge each day before it may reach the target."""
+    """Stage all actions unchecked, and judge each day before it may reach the target.
+
+    A row is bad unless its user, order and label are all known. A day with more than 2 percent of
+    bad rows is held in staging; the others release their good rows.
+    """
     warehouse, load = Warehouse.scratch(spark), LOADS["user_actions"].verbatim()
     actions, *parents = read_inputs(spark, folder, "src_user_actions", "src_users", "src_orders")
     runs = daily.runs_covering({load.name: actions})
@@ -119,18 +144,28 @@ def stage_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all orders, and show per day which headers and lines did not reach the target."""
+    """Load all orders, and show per day which headers and lines did not reach the target.
+
+    On every day, the source's lines equal the rejected ones plus those packed in the target.
+    """
     target = loaded(spark, folder, "orders", "order_items").read(targets.ORDERS)
     return orders.reconcile(*read_inputs(spark, folder, "src_orders", "src_order_items"), target)
 
 
 def order_header_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders whose header and lines disagree."""
+    """Orders whose header and lines disagree.
+
+    ``problem`` is no_lines, no_header or time_differs.
+    """
     return orders.header_mismatches(*read_inputs(spark, folder, "src_orders", "src_order_items"))
 
 
 def action_sequence_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders whose actions cannot be the life of one order."""
+    """Orders whose actions cannot be the life of one order.
+
+    The flags are a cancel without a create, a cancel before the create, creates at several times,
+    and several users.
+    """
     return orders.impossible_sequences(read_input(spark, folder, "src_user_actions"))
 
 
@@ -140,7 +175,7 @@ def action_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_volume_anomalies(
-    spark: SparkSession, folder: str, first: date = date(2022, 9, 15), last: date = date(2022, 10, 12)
+    spark: SparkSession, folder: str, first: date = date(2022, 9, 15), last: date = LAST_DAY
 ) -> DataFrame:
     """Orders per hour, with outages and surges flagged against the two weeks before."""
     headers = read_input(spark, folder, "src_orders")
@@ -149,7 +184,10 @@ def load_volume_anomalies(
 
 
 def approx_daily_distincts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct orders and products per staged day and overall, from one stored sketch per day."""
+    """Distinct orders and products per staged day and overall, from one stored sketch per day.
+
+    The overall rows have a null date. They need only the sketches, not the lines.
+    """
     warehouse, lines = Warehouse.scratch(spark), read_input(spark, folder, "src_order_items")
     sketches = statistics.sketch_by_load_date(lines, "creation_time", ["order_id", "product_id"])
     warehouse.publish(upsert(warehouse, statistics.DAILY_SKETCHES, sketches))
@@ -157,7 +195,10 @@ def approx_daily_distincts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each day's actions reached the source, to choose how long a load should wait."""
+    """How late each day's actions reached the source, to choose how long a load should wait.
+
+    Delays are in microseconds. The count and the greatest are exact; the quantiles are estimates.
+    """
     actions = read_input(spark, folder, "src_user_actions")
     return statistics.arrival_delays(actions, "action_time", "written_at", day="action_date")
 

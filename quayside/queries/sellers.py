@@ -1,4 +1,8 @@
-"""The seller feed, and what its ratings say."""
+"""The seller feed, and what its ratings say.
+
+A good record has a whole ``seller_id`` from 0, a known ``status`` and a ``risk_score`` from 0 to 1,
+which is rounded to four decimals. If a run rates a seller twice, the record fetched last counts.
+"""
 
 from __future__ import annotations
 
@@ -13,24 +17,36 @@ from quayside.sources.warehouse import Warehouse
 
 
 def seller_feed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Take all landed responses through nested staging into the flat table of ratings."""
+    """Take all landed responses through nested staging into the flat table of ratings.
+
+    One row per seller and run. Bad bodies and records go to quarantine.
+    """
     warehouse = Warehouse.scratch(spark)
     seller_feed.load_feed(warehouse, landed_feed(spark, folder))
     return warehouse.read(seller_feed.SELLERS)
 
 
 def seller_feed_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid response as one nested staging row."""
+    """Each valid response as one nested staging row.
+
+    ``seller_info`` holds its good records in their order, and ``records_rejected`` counts the rest.
+    """
     return _staged(spark, folder).read(seller_feed.STAGED_RESPONSES)
 
 
 def seller_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every unusable response and record, with its reason."""
+    """Every unusable response and record, with its reason.
+
+    Records count from 1; number 0 stands for a whole body. The quarantine also keeps the text.
+    """
     return _staged(spark, folder).read(seller_feed.REJECTS).drop("raw_text")
 
 
 def seller_current_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each seller's latest status and risk, with the span of its ratings."""
+    """Each seller's latest status and risk, with the span of its ratings.
+
+    A seller is ``stale`` if the latest run did not rate them.
+    """
     return sellers.current_risk(materialise(_ratings(spark, folder)))
 
 
@@ -40,12 +56,18 @@ def seller_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Who appeared, vanished, switched status or jumped in risk from one run to the next."""
+    """Who appeared, vanished, switched status or jumped in risk from one run to the next.
+
+    A jump is a change of 0.2 or more. Runs without any rating are passed over.
+    """
     return sellers.snapshot_changes(materialise(_ratings(spark, folder)))
 
 
 def seller_risk_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The level and spread of seller risk per run and status."""
+    """The level and spread of seller risk per run and status.
+
+    The median is the lower of two middle scores, and a risk is high from 0.8.
+    """
     return sellers.risk_per_run(_ratings(spark, folder))
 
 

@@ -19,7 +19,11 @@ from quayside.sources.warehouse import Warehouse
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """What every logged attempt read and committed, per source table that says when it wrote."""
+    """What every logged attempt read and committed, per source table that says when it wrote.
+
+    An attempt read the rows of its day that were written before it started. Only a successful one
+    committed them. The rows are kept in an audit table.
+    """
     tables = {
         f"src_{name}": (read_input(spark, folder, f"src_{name}"), LOADS[name].time)
         for name in ("users", "products", "user_actions")
@@ -30,13 +34,19 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_rows_missed(spark: SparkSession, folder: str) -> DataFrame:
-    """The days that need a backfill, because no successful attempt saw some of their actions."""
+    """The days that need a backfill, because no successful attempt saw some of their actions.
+
+    ``cause`` is late if the day was loaded before the rows were written, else not_loaded.
+    """
     actions, attempts = read_inputs(spark, folder, "src_user_actions", "load_runs")
     return run_log.missed_rows(actions, "action_time", attempts)
 
 
 def stage_committed_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """What readers see in staging after the logged failures, retries and reloads."""
+    """What readers see in staging after the logged failures, retries and reloads.
+
+    Every attempt's rows are stored, but only those of each day's last success are read.
+    """
     warehouse, table = Warehouse.scratch(spark), append_only.ATTEMPTED_ACTIONS
     attempts = read_input(spark, folder, "load_runs")
     append_only.store_attempts(warehouse, table, _actions_seen(spark, folder, attempts), attempts)
@@ -45,7 +55,10 @@ def stage_committed_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_final_view(spark: SparkSession, folder: str) -> DataFrame:
-    """An append-only users target, read as if deduplicated: the row appended last wins."""
+    """An append-only users target, read as if deduplicated: the row appended last wins.
+
+    ``stored_rows`` counts the appended rows of each key, those of reruns included.
+    """
     warehouse, table = Warehouse.scratch(spark), append_only.USERS
     states, attempts = read_inputs(spark, folder, "src_users", "load_runs")
     seen = run_log.states_seen(states, "user_id", "update_ts", run_log.successes(attempts))
@@ -70,7 +83,10 @@ def actions_final_view(
 
 
 def compact_target_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact an append-only actions target, and count each day's rows before and after."""
+    """Compact an append-only actions target, and count each day's rows before and after.
+
+    Only days that hold superseded rows are rewritten, and readers get the same rows as before.
+    """
     warehouse, table = Warehouse.scratch(spark), append_only.USER_ACTIONS
     successes = run_log.successes(read_input(spark, folder, "load_runs"))
     warehouse.publish(append(table, _actions_seen(spark, folder, successes)))
@@ -88,11 +104,16 @@ def compact_target_actions(spark: SparkSession, folder: str) -> DataFrame:
 def stage_retention(
     spark: SparkSession, folder: str, keep_from: date = date(2022, 10, 7)
 ) -> DataFrame:
-    """Stage all order lines, drop the loaded days before ``keep_from``, and count what is left."""
+    """Stage all order lines, drop the loaded days before ``keep_from``, and count what is left.
+
+    A day stays, however old, unless its last logged attempt succeeded.
+    """
     warehouse, load = Warehouse.scratch(spark), LOADS["order_items"].verbatim()
     lines, attempts = read_inputs(spark, folder, "src_order_items", "load_runs")
     stage(warehouse, lines, load, daily.runs_covering({load.name: lines}))
-    before = materialise(summarise(warehouse.read(load.table), ["load_date"], rows_before=F.count("*")))
+    staged = warehouse.read(load.table)
+    # Counted now, because the files of the dropped days are about to be deleted.
+    before = materialise(summarise(staged, ["load_date"], rows_before=F.count("*")))
     maintenance.drop_loaded_days(warehouse, load.table, attempts, keep_from)
     after = summarise(warehouse.read(load.table), ["load_date"], rows_after=F.count("*"))
     dropped = F.col("rows_after").isNull().alias("dropped")
@@ -101,7 +122,10 @@ def stage_retention(
 
 
 def resolve_id_chains(spark: SparkSession, folder: str) -> DataFrame:
-    """The id that each product ends with after all renumberings, and how many it followed."""
+    """The id that each product ends with after all renumberings, and how many it followed.
+
+    Changes apply one at a time, so an id may come back, or go to another product once it is free.
+    """
     products, changes = read_inputs(spark, folder, "src_products", "product_id_changes")
     resolved = maintenance.final_product_ids(changes).withColumnRenamed("id", "product_id")
     ids = products.select("product_id").distinct().join(resolved, "product_id", "left")
@@ -120,5 +144,5 @@ def cascade_product_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _actions_seen(spark: SparkSession, folder: str, attempts: DataFrame) -> DataFrame:
-    actions = read_input(spark, folder, "src_user_actions").withColumnRenamed("action", "user_action")
-    return run_log.rows_seen(actions, "action_time", attempts)
+    seen = run_log.rows_seen(read_input(spark, folder, "src_user_actions"), "action_time", attempts)
+    return seen.withColumnRenamed("action", "user_action")

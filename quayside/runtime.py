@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -20,9 +21,18 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Without this, Spark takes JSON for malformed if an object repeats a field.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    # On a local disk, listing a few dozen folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Creating a file takes longer than filling a small one, so small writes use all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 def build_session(
@@ -32,7 +42,11 @@ def build_session(
     builder = SparkSession.builder.appName("quayside")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_single_process(spark):
+        for name, value in _LOCAL_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -40,6 +54,12 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is cut, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach, under ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

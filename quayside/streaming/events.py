@@ -97,8 +97,8 @@ def find_quick_cancels(
         days = touched_partitions(ORDER_EVENTS, batch)
         near = {day + shift * DAY for day in days for shift in range(-reach, reach + 1)}
         stored = warehouse.read(ORDER_EVENTS, near)
-        new = unseen(batch, stored)
-        both = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        new = unseen(batch, stored).withColumn("is_new", F.lit(True))
+        both = stored.withColumn("is_new", F.lit(False)).union(new)
         return [append(ORDER_EVENTS, new), append(QUICK_CANCELS, _new_matches(both, within))]
 
     events = order_events(actions).select(*ORDER_EVENTS.columns)

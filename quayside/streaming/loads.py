@@ -39,7 +39,9 @@ LATEST_RATINGS = Table(
     key=("seller_id",),
     order=(STAMP, *seller_feed.RECORD_PRECEDENCE),
 )
-REJECTED_RATINGS = replace(seller_feed.REJECTS, name="quarantine/streamed_sellers", partitioning=None)
+REJECTED_RATINGS = replace(
+    seller_feed.REJECTS, name="quarantine/streamed_sellers", partitioning=None
+)
 
 
 def quarantine_of(source: str) -> Table:

@@ -15,7 +15,8 @@ from tests.helpers import bag, frame
 
 def lines_of(orders: list[list[int]]):
     rows = [(order, product) for order, products in enumerate(orders) for product in products]
-    return frame("order_id bigint, product_id bigint", rows + rows[:20] + [(None, 1), (0, None)] * 9)
+    noise = rows[:20] + [(None, 1), (0, None)] * 9
+    return frame("order_id bigint, product_id bigint", rows + noise)
 
 
 @pytest.mark.parametrize("min_baskets", [1, 5])

@@ -10,8 +10,8 @@ def actions(*rows: tuple[int, str, str]):
 
 
 def test_late_actions_change_only_the_dates_of_their_orders(warehouse):
-    stored = [(1, CREATE, "09-01"), (2, CREATE, "09-02"), (3, CREATE, "09-03"), (4, CANCEL, "09-05")]
-    refresh_daily_orders(warehouse, actions(*stored))
+    creates = [(1, CREATE, "09-01"), (2, CREATE, "09-02"), (3, CREATE, "09-03")]
+    refresh_daily_orders(warehouse, actions(*creates, (4, CANCEL, "09-05")))
     untouched = warehouse.partitions(DAILY_ORDERS)[day("09-02")]
 
     late = actions((1, CANCEL, "09-09"), (3, CREATE, "09-01"), (4, CREATE, "09-04"))

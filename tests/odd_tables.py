@@ -24,7 +24,9 @@ TIME_TEXTS = [
     None, "", "24/8/22 0:00", "24/08/22 9:05", "25/8/22 23:59", "13/3/22 2:30", "31/12/69 07:00",
     "24/8/22 24:00", "24/8/22 9:5", "24/8/22 9:60", "24/8/22  9:05", "24/8/22", "30/2/22 1:00",
 ]
-NUMBER_TEXTS = [None, "", "NaN", "0", "007", "999999999", "1000000000", "-1", "+1", "1.0", " 1", "٣"]
+NUMBER_TEXTS = [
+    None, "", "NaN", "0", "007", "999999999", "1000000000", "-1", "+1", "1.0", " 1", "٣",
+]
 LIST_TEXTS = [
     None, "", "NaN", "[]", "[ ]", "[1]", "[2, 1, 2]", '["3", "1"]', '"[ 4 ,300 ]"', '[1"2]',
     "[0,99]", "[1,]", "[1 2]", "[1, 2", " [1]", "[1]\n", "[-1]", "[1234567890]", '""', "{1}",
@@ -58,6 +60,7 @@ _FAR_TIMES = [
 ]
 _GENDERS = ["male", "male", "female", "female", None, "", "NaN", "Male", "unknown"]
 _ACTIONS = [*["create_order", "cancel_order"] * 4, None, "", "Create_order", "x" * 21]
+_PRICES = [None, -5, 0, 7, 7, 2**31 - 1]
 _DATES = [None, date(1972, 10, 13), date(1992, 10, 13), date(1992, 10, 14), date(1900, 1, 1)]
 
 
@@ -127,7 +130,7 @@ def _live_source(random: Random) -> dict[str, list[tuple]]:
     changes = [(random.randrange(10), random.randrange(10)) for _ in range(40)]
     return {
         "src_users": states(user_ids, _DATES, _GENDERS, registered),
-        "src_products": states(product_ids, NAMES[:2] + ["tea"] * 6, [None, -5, 0, 7, 7, 2**31 - 1]),
+        "src_products": states(product_ids, NAMES[:2] + ["tea"] * 6, _PRICES),
         "src_orders": list(headers.items()),
         "src_order_items": _with_copies(random, [line() for _ in range(250)]),
         "src_user_actions": _with_copies(random, [action() for _ in range(250)]),
@@ -161,11 +164,11 @@ def _element(random: Random) -> str:
         "risk_score": random.choice(["0.1", "0.3", "0.2999", "0.8", "0.79995"]),
         "note": '{"seller_id": -1}',
     }
-    fields = [
-        f'"{name}": {random.choice(ODD_FIELDS.get(name, ["1"])) if random.random() < 0.2 else value}'
-        for name, value in usual.items()
-        if random.random() < 0.97
-    ]
+
+    def value(name: str) -> str:
+        return random.choice(ODD_FIELDS.get(name, ["1"])) if random.random() < 0.2 else usual[name]
+
+    fields = [f'"{name}": {value(name)}' for name in usual if random.random() < 0.97]
     return "{" + ", ".join(random.sample(fields, len(fields))) + "}"
 
 

@@ -10,8 +10,8 @@ ARRAYS = {"products": "product", "quantities": "units"}
 
 
 def random_lines(count: int) -> list[tuple]:
-    pick = Random(count).choice
-    return [(pick([None, 1, 1, 2, 3]), pick([None, 5, 6]), pick([None, 1, 2])) for _ in range(count)]
+    pick, choices = Random(count).choice, ([None, 1, 1, 2, 3], [None, 5, 6], [None, 1, 2])
+    return [tuple(map(pick, choices)) for _ in range(count)]
 
 
 def test_nulls_keep_the_arrays_aligned():

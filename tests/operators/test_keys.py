@@ -52,7 +52,7 @@ def test_renumberings_equal_applying_them_one_at_a_time(any_size):
     changes = [(n, pick(ids), pick(ids)) for n in range(-20, 130)]
     ends = {id_: (id_, 0) for id_ in ids}
     for _, old, new in changes:
-        ends = {i: (new, hops + 1) if now == old != new else (now, hops) for i, (now, hops) in ends.items()}
+        ends |= {id_: (new, hops + 1) for id_, (now, hops) in ends.items() if now == old != new}
     resolved = keys.resolve_renumberings(frame(CHANGES, changes), "n", "old", "new")
     assert bag(resolved) == bag((id_, *end) for id_, end in ends.items() if end[1])
 

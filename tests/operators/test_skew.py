@@ -16,10 +16,13 @@ def skewed(spark):
     return spark.range(0, 30_000, 1, 8).withColumn("key", key)
 
 
-def test_hot_keys_are_found_in_a_sample(skewed):
-    with session_settings({skew.HOT_KEY_ROWS: "1000"}):
-        assert set(skew.find_hot_keys(skewed, "key").values) == {0, None}
-    assert not skew.find_hot_keys(skewed, "key")
+@pytest.mark.parametrize(
+    "least_rows, partitions, hot", [(200, 16, {0, None}), (200, 2, {0}), (100_000, 16, set())]
+)
+def test_a_hot_key_is_large_both_in_rows_and_for_a_partition(skewed, least_rows, partitions, hot):
+    settings = {skew.HOT_KEY_ROWS: str(least_rows), "spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(settings):
+        assert set(skew.find_hot_keys(skewed, "key").values) == hot
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -6,7 +6,7 @@ from quayside.plans import append_only, run_log
 from quayside.plans.append_only import compact, read_final
 from quayside.sources.tables import Table, append, by_day
 from tests.helpers import at, bag, contents, day, frame, plan_of, stopping_before_commit
-from tests.small_shop import live_sources
+from tests.small_shop import live
 
 FIRST, SECOND = day("09-01"), day("09-02")
 TABLE = Table(
@@ -57,7 +57,7 @@ def test_a_stop_during_compaction_leaves_the_table_whole(stored):
 
 def test_readers_see_an_attempt_only_once_it_is_committed(warehouse):
     table = append_only.ATTEMPTED_ACTIONS
-    actions = live_sources("user_actions")["user_actions"].withColumnRenamed("action", "user_action")
+    actions = live("user_actions").withColumnRenamed("action", "user_action")
     counts = []
     for run_no, started in enumerate([at("09-03"), at("09-09"), at("09-01")]):
         attempt = frame("load_runs", [(run_no, at("09-02"), started, "success")])

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from quayside.plans import change_logs
 from quayside.plans.change_logs import PRODUCT_HISTORY, USER_STATES
-from quayside.plans.merge import history_at
+from quayside.plans.merge import current_versions, history_at
 from tests.helpers import at, bag, contents, day, frame, stopping_before_commit
 from tests.odd_tables import odd_tables
 
@@ -13,8 +13,9 @@ def priced(*changes: tuple[int, str]):
 
 def test_merging_odd_batches_and_one_again_equals_a_rebuild(warehouse, any_size):
     rows = odd_tables(seed=2)["src_products"]
-    for batch in (rows[:60], rows[60:], rows[:60]):
-        warehouse.publish(change_logs.merge_product_changes(warehouse, frame("src_products", batch)))
+    for part in (rows[:60], rows[60:], rows[:60]):
+        batch = frame("src_products", part)
+        warehouse.publish(change_logs.merge_product_changes(warehouse, batch))
     merged, changes = contents(warehouse), frame("src_products", rows)
     timeline = change_logs.product_timeline(changes)
     warehouse.publish(change_logs.rebuild_product_history(changes, timeline))
@@ -31,6 +32,7 @@ def test_months_that_ended_before_a_batch_are_neither_rewritten_nor_read(warehou
     catalogue = history_at(warehouse, PRODUCT_HISTORY, at("07-10"))
     assert bag(catalogue.select("price", "record_end")) == bag([(9, at("08-15"))])
     assert not [file for file in catalogue.inputFiles() if june[0] in file]
+    assert [v.price for v in current_versions(warehouse, PRODUCT_HISTORY).collect()] == [3]
 
 
 def test_a_user_batch_is_published_whole_and_can_be_repeated(warehouse):

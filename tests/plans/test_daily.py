@@ -3,7 +3,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.functions.times import HOUR
 from quayside.operators.history import OPEN_END
@@ -14,7 +13,7 @@ from quayside.sources.database import Database, in_process_url
 from quayside.sources.inputs import read_input
 from quayside.sources.warehouse import Warehouse
 from tests.helpers import at, bag, contents, day, frame, plan_of, reopened, stopping_before_commit
-from tests.small_shop import ALL_RUNS, LIVE, RUN_TIMES, live_sources
+from tests.small_shop import ALL_RUNS, LIVE, RUN_TIMES, live, live_sources
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +98,7 @@ def test_a_run_rewrites_only_the_partitions_that_it_touches(warehouse):
 
 
 def test_a_rerun_clears_its_own_day_and_quarantine_only(warehouse):
-    load, lines = LOADS["order_items"], live_sources("order_items")["order_items"]
+    load, lines = LOADS["order_items"], live("order_items")
     stage(warehouse, lines, load, ALL_RUNS)
     assert warehouse.read(load.quarantine).count() == 1
     stage(warehouse, lines.limit(0), load, Runs.at(at("09-03")))
@@ -108,7 +107,7 @@ def test_a_rerun_clears_its_own_day_and_quarantine_only(warehouse):
 
 
 def test_a_six_hourly_run_spares_the_other_runs_of_its_day(warehouse):
-    load, products = LOADS["products"], live_sources("products")["products"]
+    load, products = LOADS["products"], live("products")
     for time in ("09-01 06:00", "09-01 18:00", "09-01 06:00"):
         stage(warehouse, products, load, Runs.at(at(time), step=6 * HOUR))
     staged = warehouse.read(load.table).select("price", STAMP)
@@ -117,7 +116,7 @@ def test_a_six_hourly_run_spares_the_other_runs_of_its_day(warehouse):
 
 def test_a_full_reload_replaces_users_and_adds_to_the_history(warehouse):
     daily.load(warehouse, live_sources("users", "products"), Runs.at(RUN_TIMES[0]))
-    present = {**live_sources("users"), "products": frame("src_products", LIVE["src_products"][2:3])}
+    present = {"users": live("users"), "products": frame("src_products", LIVE["src_products"][2:3])}
     daily.reload_in_full(warehouse, present, at("09-09"))
     assert bag(warehouse.read(targets.USERS).select("user_id", STAMP)) == bag(
         [(1, at("09-09")), (3, at("09-09"))]
@@ -141,12 +140,12 @@ def test_a_database_gives_the_same_tables_as_files(spark, warehouse, at_once):
 
 
 def test_a_new_table_needs_only_configuration(warehouse, tmp_path, caplog):
-    columns = [{"name": "id", "type": "bigint"}, {"name": "by", "type": "string", "default": "post"}]
+    columns = [{"name": "id", "type": "bigint"}, {"name": "by", "type": "string", "default": "van"}]
     config = tmp_path / "loads.json"
     config.write_text(json.dumps({"parcels": {"time": "sent", "columns": columns}}))
     loads = read_loads(config)
-    parcels = frame("sent timestamp_ntz, id string", [(at("09-01"), "7")]).withColumn("kg", F.lit(1))
+    parcels = frame("sent timestamp_ntz, id string, kg int", [(at("09-01"), "7", 1)])
     daily.load_everything(warehouse, {"parcels": parcels}, loads=loads)
     staged = warehouse.read(loads["parcels"].table)
-    assert staged.collect() == [(7, "post", at("09-02"), day("09-02"))]
+    assert staged.collect() == [(7, "van", at("09-02"), day("09-02"))]
     assert "not loaded: sent, kg" in caplog.text

@@ -7,29 +7,30 @@ from quayside.plans.maintenance import RENUMBERED_LINES, RENUMBERED_PRODUCTS
 from quayside.plans.staging import LOADS, stage
 from quayside.sources.tables import append
 from quayside.sources.warehouse import Warehouse
-from tests.helpers import at, bag, contents, day, frame, reopened, stopping_before_commit
-from tests.small_shop import ALL_RUNS, live_sources
+from tests.helpers import at, contents, day, frame, reopened, stopping_before_commit
+from tests.small_shop import ALL_RUNS, live, live_sources
 
 LOAD = LOADS["orders"]
 
 
 def test_only_old_days_that_ended_well_leave_the_storage(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    stage(warehouse, live_sources("orders")["orders"], LOAD, ALL_RUNS)
+    stage(warehouse, live("orders"), LOAD, ALL_RUNS)
     log = [("09-02", "failed"), ("09-02", "success"), ("09-03", "success"), ("09-03", "running")]
     log.append(("09-05", "success"))
     attempts = frame("load_runs", [(n, at(d), at(d), state) for n, (d, state) in enumerate(log)])
+    keep_from = day("09-05")
 
     for dropped in ({day("09-02")}, set()):
-        assert maintenance.drop_loaded_days(warehouse, LOAD.table, attempts, day("09-05")) == dropped
+        assert maintenance.drop_loaded_days(warehouse, LOAD.table, attempts, keep_from) == dropped
         stored = {file.parent.name for file in tmp_path.rglob("*.parquet")}
         assert stored == {"load_date=2022-09-03", "load_date=2022-09-05"}
     with pytest.raises(ValueError, match="limited time"):
-        maintenance.drop_loaded_days(warehouse, seller_feed.SELLERS, attempts, day("09-05"))
+        maintenance.drop_loaded_days(warehouse, seller_feed.SELLERS, attempts, keep_from)
 
 
 def test_merging_small_files_keeps_every_row(warehouse):
-    stage(warehouse, live_sources("orders")["orders"], LOAD, ALL_RUNS)
+    stage(warehouse, live("orders"), LOAD, ALL_RUNS)
     warehouse.publish(append(LOAD.table, warehouse.read(LOAD.table, {day("09-02")})))
     before = contents(warehouse)
     assert maintenance.merge_small_files(warehouse, LOAD.table) == {day("09-02")}

@@ -4,7 +4,7 @@ from quayside.plans import run_log, targets
 from quayside.plans.runs import Runs
 from quayside.plans.staging import LOADS
 from tests.helpers import at, bag, contents, frame, reopened, stopping_before_commit
-from tests.small_shop import ALL_RUNS, RUN_TIMES, live_sources
+from tests.small_shop import ALL_RUNS, RUN_TIMES, live, live_sources
 
 NOW = at("09-10")
 
@@ -45,7 +45,7 @@ def test_a_day_is_loaded_again_once_late_rows_have_arrived(warehouse):
 
 
 def test_recording_an_attempt_again_replaces_its_audit_rows(warehouse):
-    tables = {"actions": (live_sources("user_actions")["user_actions"], "action_time")}
+    tables = {"actions": (live("user_actions"), "action_time")}
     for state in ("running", "success"):
         attempts = frame("load_runs", [(1, at("09-02"), at("09-03"), state)])
         run_log.record_audit(warehouse, run_log.audit(attempts, tables))

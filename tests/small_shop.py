@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from quayside.plans.daily import Sources
 from quayside.plans.runs import Runs
 from quayside.sources.csv_files import CsvLayout
+from quayside.sources.inputs import LIVE_TABLES
 from tests.helpers import at, day, frame
 
 PLAIN_CSV = CsvLayout(numbered=False, line_breaks=False)
@@ -70,7 +73,10 @@ RUN_TIMES = [at("09-02"), at("09-03"), at("09-04"), at("09-05")]
 ALL_RUNS = Runs.at(*RUN_TIMES)
 
 
+def live(name: str) -> DataFrame:
+    return frame(f"src_{name}", LIVE[f"src_{name}"])
+
+
 def live_sources(*names: str) -> Sources:
     """The live tables called ``names``, or all of them."""
-    tables = [f"src_{name}" for name in names] or LIVE
-    return {table.removeprefix("src_"): frame(table, LIVE[table]) for table in tables}
+    return {name: live(name) for name in names or LIVE_TABLES}

@@ -49,8 +49,9 @@ def test_windows_neither_lose_nor_double_rows_on_their_borders(database, table):
 def test_a_failing_task_leaves_no_rows_in_any_table(database, table):
     other, good = database.new_name("others"), frame(SCHEMA, ROWS)
     broken_id = F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("id"))
+    broken = good.repartition(2).withColumn("id", broken_id)
     with pytest.raises(Exception, match="lost"):
-        database.append_together({table: good, other: good.repartition(2).withColumn("id", broken_id)})
+        database.append_together({table: good, other: broken})
     assert database.read(table, "time").isEmpty() and database.read(other, "time").isEmpty()
 
 

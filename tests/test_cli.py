@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from quayside import cli
@@ -44,7 +42,7 @@ def test_nightly_loads_then_a_restart_then_housekeeping(run, warehouse, source):
     assert "order_items" in run("tables")
 
 
-def test_the_archive_goes_through_a_database_into_the_targets(spark, run, warehouse, archive_folder):
+def test_the_archive_reaches_the_targets_by_a_database(spark, run, warehouse, archive_folder):
     command = f"import-archive --archive {archive_folder} --no-numbered"
     assert "duplicate_id" in run(command, "--dry-run")
     assert "source/users" not in warehouse.tables()
@@ -59,7 +57,7 @@ def test_the_archive_goes_through_a_database_into_the_targets(spark, run, wareho
 
 def test_fetched_responses_are_landed_and_loaded_once(run, warehouse, tmp_path):
     (fetched := tmp_path / "fetched").mkdir()
-    (fetched / "1.json").write_text(json.dumps([{"seller_id": 0, "status": "basic", "risk_score": 1}]))
+    (fetched / "1.json").write_text('[{"seller_id": 0, "status": "basic", "risk_score": 1}]')
     for _ in range(2):
         run(f"load-sellers --at 2022-09-02 --landing {tmp_path}/landing --fetched {fetched}")
     assert warehouse.read(seller_feed.STAGED_RESPONSES).count() == 1
