@@ -46,16 +46,13 @@ def fill_database(warehouse: Warehouse, args: Namespace) -> None:
 
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Load one run, or a range of runs, through staging into the targets."""
-    runs = _runs(args)
-    run_log.load_and_log(warehouse, _sources(warehouse.spark, args, runs), runs, _now(), args.loads)
+    _load_and_log(warehouse, args, _runs(args))
 
 
 def resume(warehouse: Warehouse, args: Namespace) -> None:
     """Load those daily runs of a range that have never succeeded."""
-    due = _runs(args)
-    runs = run_log.open_runs(warehouse.read(run_log.RUN_LOG), due)
-    sources = _sources(warehouse.spark, args, runs)
-    run_log.load_and_log(warehouse, sources, runs, _now(), args.loads, completes=due)
+    runs = run_log.open_runs(warehouse, args.tables or args.loads, _runs(args))
+    _load_and_log(warehouse, args, runs)
 
 
 def reload(warehouse: Warehouse, args: Namespace) -> None:
@@ -67,7 +64,9 @@ def load_sellers(warehouse: Warehouse, args: Namespace) -> None:
     """Load the seller responses of one run, or a range of runs, into the ratings."""
     if args.fetched:
         land_responses(read_response_files(warehouse.spark, args.fetched, args.at), args.landing)
-    seller_feed.load_feed(warehouse, args.landing, _runs(args).load_dates)
+    runs = _runs(args)
+    with run_log.logged(warehouse, [seller_feed.SELLERS.short_name], runs, _now()):
+        seller_feed.load_feed(warehouse, args.landing, runs.load_dates)
 
 
 def build(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -97,7 +96,8 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 def expire(warehouse: Warehouse, args: Namespace) -> None:
     """Drop old staging days that loaded well, and print the folders that are no longer used."""
     table = _table(warehouse, args.table)
-    maintenance.drop_loaded_days(warehouse, table, warehouse.read(run_log.RUN_LOG), args.keep_from)
+    attempts = run_log.logged_attempts(warehouse, table.short_name)
+    maintenance.drop_loaded_days(warehouse, table, attempts, args.keep_from)
     for folder in warehouse.retired_folders(table):
         print(folder)
 
@@ -215,6 +215,12 @@ def _result_options(command: ArgumentParser) -> None:
     command.add_argument("--show", type=int, default=50, help="else print so many of its rows")
 
 
+def _load_and_log(warehouse: Warehouse, args: Namespace, runs: Runs) -> None:
+    started_at = _now()
+    sources = _sources(warehouse.spark, args, runs)
+    run_log.load_and_log(warehouse, sources, runs, started_at, args.loads)
+
+
 def _sources(spark: SparkSession, args: Namespace, runs: Runs | None = None) -> daily.Sources:
     names = args.tables or list(args.loads)
     if args.database:

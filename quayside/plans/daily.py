@@ -13,6 +13,7 @@ from quayside.functions.times import DAY
 from quayside.operators.frames import labelled_union, summarise, union_all
 from quayside.operators.rules import REASON
 from quayside.plans.merge import merge_history
+from quayside.plans.progress import loaded_through, progress_after
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, TableLoad, batch_of, stage, stage_in_full
 from quayside.plans.targets import TARGETS, Target
@@ -25,26 +26,15 @@ Sources = Mapping[str, DataFrame]
 Loads = Mapping[str, TableLoad]
 
 
-class EarlierRunMissing(RuntimeError):
-    """A target was asked to load a run before the one that precedes it."""
-
-
-def load(
-    warehouse: Warehouse,
-    sources: Sources,
-    runs: Runs,
-    loads: Loads = LOADS,
-    completes: Runs | None = None,
-) -> None:
+def load(warehouse: Warehouse, sources: Sources, runs: Runs, loads: Loads = LOADS) -> None:
     """Stage ``sources`` for one run or many, and merge them into the targets that they feed.
 
     Each target waits for its own staging tables only. It accepts a repeated run, or one from
     before its first, but does not skip a run. After a stop, ask for the same runs again.
-    If ``runs`` only fill the holes of a longer stretch, name that stretch in ``completes``.
     """
 
     def merge(target: Target) -> None:
-        progress = progress_after(warehouse, target.table, completes or runs)
+        progress = progress_after(warehouse, target.table, runs)
         batch = target.from_staged(batch_of(warehouse, loads[target.source].table, runs))
         warehouse.publish(target.merge(warehouse, target.table, batch), marks=progress)
 
@@ -112,22 +102,6 @@ def runs_covering(sources: Sources, step: timedelta = DAY, loads: Loads = LOADS)
     return Runs.covering(times, step)
 
 
-def loaded_through(warehouse: Warehouse, table: Table) -> datetime | None:
-    """The logical time of the latest run that was merged into a target."""
-    mark = warehouse.mark(_progress_mark(table))
-    return mark and datetime.fromisoformat(mark)
-
-
-def progress_after(warehouse: Warehouse, table: Table, runs: Runs) -> dict[str, str]:
-    """The mark to commit with ``runs``. Fails if they would leave out a run of the table."""
-    reached = loaded_through(warehouse, table)
-    for first, last in runs.spans:
-        if reached and first - runs.step > reached:
-            raise EarlierRunMissing(f"{table.name} is loaded through {reached}; {first} must wait")
-        reached = max(reached or last, last)
-    return {_progress_mark(table): reached.isoformat()} if reached else {}
-
-
 def account(warehouse: Warehouse, loads: Loads = LOADS) -> DataFrame:
     """Per source table and run: its rows in staging, in quarantine and still in the target."""
     counted = [(name, "rows_staged", table_load.table) for name, table_load in loads.items()]
@@ -174,7 +148,3 @@ def _stage_then(
 
     chains = [partial(stage_and_load, t, [stagings.pop(name) for name in t.needs]) for t in targets]
     concurrently(spark, [*chains, *stagings.values()])
-
-
-def _progress_mark(table: Table) -> str:
-    return f"{table.name}: loaded through"

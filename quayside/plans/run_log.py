@@ -6,7 +6,8 @@ An attempt has a ``run_no``, a logical time ``job_ts``, a real start ``started_a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -22,13 +23,16 @@ from quayside.plans.merge import upsert
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, WRITTEN_AT
 from quayside.sources.inputs import INPUT_COLUMNS
-from quayside.sources.tables import TIME, Table, append
+from quayside.sources.tables import TIME, Change, Table, append, overwrite
 from quayside.sources.warehouse import Warehouse
 
 SUCCESS = "success"
 FAILED = "failed"
 
-RUN_LOG = Table("audit/load_runs", INPUT_COLUMNS["load_runs"], key=("run_no",))
+# ``tables`` names the source tables that an attempt was for. Null stands for all of them.
+RUN_LOG = Table(
+    "audit/load_runs", {**INPUT_COLUMNS["load_runs"], "tables": "array<string>"}, key=("run_no",)
+)
 AUDIT = Table(
     "audit/attempts",
     {
@@ -121,11 +125,37 @@ def missed_rows(rows: DataFrame, time: str, attempts: DataFrame) -> DataFrame:
     )
 
 
-def open_runs(attempts: DataFrame, due: Runs) -> Runs:
-    """Those of the ``due`` daily runs whose date has no successful attempt."""
-    is_done = F.to_date(STAMP) == F.to_date("job_ts")
-    still_open = due.to_frame(attempts.sparkSession).join(successes(attempts), is_done, "left_anti")
-    return Runs.at(*(stamp for (stamp,) in still_open.collect()))
+def import_log(attempts: DataFrame) -> Change:
+    """Start the warehouse's own log from a scheduler's, whose attempts were for all tables."""
+    return overwrite(RUN_LOG, attempts.withColumn("tables", F.lit(None)))
+
+
+def logged_attempts(warehouse: Warehouse, table: str) -> DataFrame:
+    """The attempts in the warehouse's log that were for one source table, such as ``users``."""
+    was_for_it = F.col("tables").isNull() | F.array_contains("tables", table)
+    return warehouse.read(RUN_LOG).where(was_for_it).drop("tables")
+
+
+@contextmanager
+def logged(warehouse: Warehouse, tables: Iterable[str], runs: Runs, now: datetime) -> Iterator:
+    """Add ``runs`` to the warehouse's log when the block ends, as failed if it raises."""
+    state = FAILED
+    try:
+        yield
+        state = SUCCESS
+    finally:
+        # Jobs for other tables may have logged their own attempts in the meantime.
+        warehouse.refresh()
+        (last_run_no,) = warehouse.read(RUN_LOG).agg(F.max("run_no")).first()
+        # The frame of runs is one partition in time order, so these ids count up from 0.
+        entries = runs.to_frame(warehouse.spark).select(
+            (F.monotonically_increasing_id() + (last_run_no or 0) + 1).alias("run_no"),
+            F.col(STAMP).alias("job_ts"),
+            timestamp(now).alias("started_at"),
+            F.lit(state).alias("state"),
+            F.lit(list(tables)).alias("tables"),
+        )
+        warehouse.publish(append(RUN_LOG, entries))
 
 
 def load_and_log(
@@ -134,17 +164,21 @@ def load_and_log(
     runs: Runs,
     now: datetime,
     loads: daily.Loads = LOADS,
-    completes: Runs | None = None,
 ) -> None:
-    """Do the load for ``runs``, and add them to the warehouse's log as succeeded or failed."""
-    if not runs:
-        return
-    try:
-        daily.load(warehouse, sources, runs, loads, completes)
-    except Exception:
-        _log_attempts(warehouse, runs, now, FAILED)
-        raise
-    _log_attempts(warehouse, runs, now, SUCCESS)
+    """Do the load for ``runs``, if there are any, and log how it ended."""
+    if runs:
+        with logged(warehouse, sources, runs, now):
+            daily.load(warehouse, sources, runs, loads)
+
+
+def open_runs(warehouse: Warehouse, tables: Iterable[str], due: Runs) -> Runs:
+    """Those of the ``due`` daily runs on whose date one of ``tables`` has not succeeded."""
+    is_done, days = F.to_date(STAMP) == F.to_date("job_ts"), due.to_frame(warehouse.spark)
+    still_open = union_all(
+        days.join(successes(logged_attempts(warehouse, table)), is_done, "left_anti")
+        for table in tables
+    )
+    return Runs.at(*(stamp for (stamp,) in still_open.collect()))
 
 
 def resume(
@@ -158,8 +192,8 @@ def resume(
 
     Each is staged afresh, which discards whatever an unfinished attempt left there.
     """
-    runs = open_runs(warehouse.read(RUN_LOG), due)
-    load_and_log(warehouse, sources, runs, now, loads, completes=due)
+    runs = open_runs(warehouse, sources, due)
+    load_and_log(warehouse, sources, runs, now, loads)
     return runs
 
 
@@ -167,27 +201,16 @@ def backfill_missed(
     warehouse: Warehouse, sources: daily.Sources, now: datetime, loads: daily.Loads = LOADS
 ) -> Runs:
     """Load again the days that succeeded before some of their rows were written; return them."""
-    log = warehouse.read(RUN_LOG)
-    missed = union_all(missed_rows(rows, loads[name].time, log) for name, rows in sources.items())
+    missed = union_all(
+        missed_rows(rows, loads[name].time, logged_attempts(warehouse, name))
+        for name, rows in sources.items()
+    )
     days = missed.where(F.col("cause") == "late").select(F.col("load_date").cast(TIME))
     runs = Runs.at(*(midnight for (midnight,) in days.collect()))
     load_and_log(warehouse, sources, runs, now, loads)
     return runs
 
 
-def _log_attempts(warehouse: Warehouse, runs: Runs, started_at: datetime, state: str) -> None:
-    log = warehouse.read(RUN_LOG)
-    (last_run_no,) = log.agg(F.max("run_no")).first()
-    # The frame of runs is one partition in time order, so these ids count up from 0.
-    entries = runs.to_frame(warehouse.spark).select(
-        (F.monotonically_increasing_id() + (last_run_no or 0) + 1).alias("run_no"),
-        F.col(STAMP).alias("job_ts"),
-        timestamp(started_at).alias("started_at"),
-        F.lit(state).alias("state"),
-    )
-    warehouse.publish(append(RUN_LOG, entries))
-
-
 def _join_if_seen(rows: DataFrame, time: str, attempts: DataFrame, how: str) -> DataFrame:
     """To give the join a key, an attempt is listed once per calendar day that it covers."""
     moment, end = F.col(time), F.col("job_ts")

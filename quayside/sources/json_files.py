@@ -43,7 +43,10 @@ def read_responses(spark: SparkSession, folder: str, days: Container[date] = ALL
 
 
 def read_response_files(spark: SparkSession, folder: str, job_ts: datetime) -> DataFrame:
-    """The responses of one run that were saved as they came, one ``<response_id>.json`` each."""
+    """The responses of one run that were saved as they came, one ``<response_id>.json`` each.
+
+    Spark passes over a file of no bytes, so an empty response does not even reach quarantine.
+    """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
     number = F.substring_index(F.col("_metadata.file_name"), ".", 1).cast("bigint")
     return files.select(

@@ -7,6 +7,7 @@ import pytest
 from quayside.functions.times import HOUR
 from quayside.operators.history import OPEN_END
 from quayside.plans import daily, targets
+from quayside.plans.progress import EarlierRunMissing, loaded_through
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, extract, read_loads, stage
 from quayside.sources.database import Database, in_process_url
@@ -73,11 +74,11 @@ def test_a_stop_never_shows_a_product_closed_but_not_reopened(warehouse, at_once
 def test_a_target_waits_for_the_day_before(warehouse, at_once):
     sources = live_sources("users")
     daily.load(warehouse, sources, Runs.at(RUN_TIMES[0]))
-    with pytest.raises(daily.EarlierRunMissing):
+    with pytest.raises(EarlierRunMissing):
         daily.load(warehouse, sources, Runs.at(RUN_TIMES[-1]))
     daily.catch_up(warehouse, sources, RUN_TIMES[-1])
     assert contents(warehouse).items() <= at_once.items()
-    assert daily.loaded_through(warehouse, targets.USERS) == RUN_TIMES[-1]
+    assert loaded_through(warehouse, targets.USERS) == RUN_TIMES[-1]
 
 
 def test_orders_wait_for_both_of_their_staging_tables(warehouse):

@@ -34,6 +34,21 @@ def test_a_restart_loads_the_failed_and_the_untried_days_and_then_nothing(wareho
     assert contents(warehouse) == resumed
 
 
+def test_a_day_that_succeeded_for_one_table_is_still_open_for_the_others(warehouse):
+    run_log.load_and_log(warehouse, live_sources("users"), ALL_RUNS, NOW)
+    assert not run_log.open_runs(warehouse, ["users"], ALL_RUNS)
+    assert run_log.open_runs(warehouse, ["users", "products"], ALL_RUNS) == ALL_RUNS
+
+
+def test_overlapping_jobs_both_reach_the_log(warehouse):
+    run = Runs.at(RUN_TIMES[0])
+    with run_log.logged(warehouse, ["users"], run, NOW):
+        with run_log.logged(reopened(warehouse), ["sellers"], run, NOW):
+            pass
+    log = warehouse.read(run_log.RUN_LOG).select("run_no", "tables")
+    assert bag(log) == bag([(1, ["sellers"]), (2, ["users"])])
+
+
 def test_a_day_is_loaded_again_once_late_rows_have_arrived(warehouse):
     sources = live_sources("user_actions")
     in_time = {"user_actions": sources["user_actions"].where("action != 'cancel_order'")}
