@@ -16,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.times import DAY
+from quayside.marts.refresh import refresh_sales_marts
 from quayside.plans import append_only, archive, bootstrap, daily, maintenance, run_log, seller_feed
 from quayside.plans.runs import Runs
 from quayside.plans.staging import LOADS, read_loads
@@ -55,6 +56,12 @@ def resume(warehouse: Warehouse, args: Namespace) -> None:
     _load_and_log(warehouse, args, runs)
 
 
+def backfill_late(warehouse: Warehouse, args: Namespace) -> None:
+    """Load those days again whose rows were partly written after their run; needs written_at."""
+    started_at = _now()
+    run_log.backfill_missed(warehouse, _sources(warehouse.spark, args), started_at, args.loads)
+
+
 def reload(warehouse: Warehouse, args: Namespace) -> None:
     """Reload whole tables without a time filter, and replace their targets."""
     daily.reload_in_full(warehouse, _sources(warehouse.spark, args), args.at, args.loads)
@@ -69,6 +76,11 @@ def load_sellers(warehouse: Warehouse, args: Namespace) -> None:
         seller_feed.load_feed(warehouse, args.landing, runs.load_dates)
 
 
+def refresh_marts(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild daily revenue and the weekly top products from the targets."""
+    refresh_sales_marts(warehouse)
+
+
 def build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Build the whole warehouse from empty storage, or go on where a build stopped."""
     live = _sources(warehouse.spark, args)
@@ -150,9 +162,11 @@ def _parser() -> ArgumentParser:
     command = job(load, _range_options, _source_options, _table_options)
     command.add_argument("--step-hours", dest="step", type=_hours, default=DAY, metavar="HOURS")
     job(resume, _range_options, _source_options, _table_options)
+    job(backfill_late, _source_options, _table_options)
     job(reload, _time_option, _source_options, _table_options)
     command = job(load_sellers, _range_options, _landing_option)
     command.add_argument("--fetched", help="first land this folder of <response_id>.json files")
+    job(refresh_marts)
     job(build, _archive_options, _source_options, _landing_option, _result_options)
     command = job(stream)
     command.add_argument("name", choices=STREAMS)

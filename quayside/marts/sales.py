@@ -25,6 +25,18 @@ DAILY_REVENUE = Table(
     },
     key=("sale_date",),
 )
+TOP_PRODUCTS = Table(
+    "mart/top_products",
+    {
+        "week_start": "date",
+        "place": "int",
+        "product_id": "bigint",
+        "units": "bigint",
+        "revenue": "bigint",
+        "revenue_share": "double",
+    },
+    key=("week_start", "place"),
+)
 
 
 def sold_lines(lines: DataFrame) -> DataFrame:

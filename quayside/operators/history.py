@@ -62,12 +62,11 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(END) == timestamp(OPEN_END))
 
 
-def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
-    """The versions that were valid at one moment."""
-    at = timestamp(moment)
-    return history.where(
-        (F.col(START) <= at) & ((F.col(END) > at) | (F.col(END) == timestamp(OPEN_END)))
-    )
+def valid_at(history: DataFrame, moment: datetime, through: datetime | None = None) -> DataFrame:
+    """The versions that were valid at one moment, or at any time from then ``through`` another."""
+    had_started = F.col(START) <= timestamp(through or moment)
+    had_not_ended = (F.col(END) > timestamp(moment)) | (F.col(END) == timestamp(OPEN_END))
+    return history.where(had_started & had_not_ended)
 
 
 def collapse_unchanged(

@@ -84,9 +84,11 @@ def current_versions(warehouse: Warehouse, table: Table) -> DataFrame:
     return open_versions(warehouse.read(table, {OPEN_END.date()}))
 
 
-def history_at(warehouse: Warehouse, table: Table, moment: datetime) -> DataFrame:
-    """The versions that were valid at ``moment``. Months that had ended by then are not read."""
-    return valid_at(warehouse.read(table, _months_from(moment)), moment)
+def history_at(
+    warehouse: Warehouse, table: Table, moment: datetime, through: datetime | None = None
+) -> DataFrame:
+    """:func:`valid_at` on a stored history. Months that had ended by ``moment`` are not read."""
+    return valid_at(warehouse.read(table, _months_from(moment)), moment, through)
 
 
 def _months_from(moment: datetime) -> Days:

@@ -200,10 +200,16 @@ def resume(
 def backfill_missed(
     warehouse: Warehouse, sources: daily.Sources, now: datetime, loads: daily.Loads = LOADS
 ) -> Runs:
-    """Load again the days that succeeded before some of their rows were written; return them."""
+    """Load again the days that succeeded before some of their rows were written; return them.
+
+    Only sources with a ``written_at`` can show that, but all are loaded again for those days.
+    """
+    telling = {name: rows for name, rows in sources.items() if WRITTEN_AT in rows.columns}
+    if not telling:
+        raise ValueError(f"None of {list(sources)} has the column {WRITTEN_AT}")
     missed = union_all(
         missed_rows(rows, loads[name].time, logged_attempts(warehouse, name))
-        for name, rows in sources.items()
+        for name, rows in telling.items()
     )
     days = missed.where(F.col("cause") == "late").select(F.col("load_date").cast(TIME))
     runs = Runs.at(*(midnight for (midnight,) in days.collect()))

@@ -79,6 +79,11 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL
         )
 
 
+def check_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL) -> None:
+    """A dry run of the staging: write only the bodies and records that it would refuse."""
+    warehouse.publish(overwrite(REJECTS, rejects(parse(responses)), days))
+
+
 def parse(responses: DataFrame) -> DataFrame:
     """Add each response's ``records``: null for a bad body, else with null for each bad field."""
     elements = json_array(F.col("body"), _RECORD_AS_WRITTEN)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import timestamp
 from quayside.marts import baskets, customers, orders, sales
+from quayside.marts.refresh import refresh_sales_marts
 from quayside.models import cancel_risk, demand
 from quayside.operators.latest import label_outcomes
-from quayside.queries.common import CATCH_UP_FROM, LAST_RUN, before_and_since
+from quayside.queries.common import CATCH_UP_FROM, LAST_RUN, before_and_since, loaded
 from quayside.runtime import materialise, scratch_folder
 from quayside.sources.inputs import read_input, read_inputs
 from quayside.sources.tables import overwrite
@@ -51,6 +52,17 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(sales.DAILY_REVENUE)
 
 
+def target_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole way from the source to a mart: load the targets, then sum up their sales per day.
+
+    Unlike ``daily_revenue`` it knows only what the loads let through: no rejected lines, and one
+    price per product and day.
+    """
+    warehouse = loaded(spark, folder, "orders", "order_items", "products", "user_actions")
+    refresh_sales_marts(warehouse, [sales.DAILY_REVENUE])
+    return warehouse.read(sales.DAILY_REVENUE)
+
+
 def top_products_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most revenue in each week.
 

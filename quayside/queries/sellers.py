@@ -31,7 +31,9 @@ def seller_feed_stage(spark: SparkSession, folder: str) -> DataFrame:
 
     ``seller_info`` holds its good records in their order, and ``records_rejected`` counts the rest.
     """
-    return _staged(spark, folder).read(seller_feed.STAGED_RESPONSES)
+    warehouse = Warehouse.scratch(spark)
+    seller_feed.stage_responses(warehouse, _responses(spark, folder))
+    return warehouse.read(seller_feed.STAGED_RESPONSES)
 
 
 def seller_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +41,9 @@ def seller_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
     Records count from 1; number 0 stands for a whole body. The quarantine also keeps the text.
     """
-    return _staged(spark, folder).read(seller_feed.REJECTS).drop("raw_text")
+    warehouse = Warehouse.scratch(spark)
+    seller_feed.check_responses(warehouse, _responses(spark, folder))
+    return warehouse.read(seller_feed.REJECTS).drop("raw_text")
 
 
 def seller_current_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +75,9 @@ def seller_risk_daily(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.risk_per_run(_ratings(spark, folder))
 
 
-def _staged(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    seller_feed.stage_responses(warehouse, read_input_spread(spark, folder, "api_sellers"))
-    return warehouse
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input_spread(spark, folder, "api_sellers")
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = seller_feed.parse(read_input_spread(spark, folder, "api_sellers"))
-    return seller_feed.ratings(seller_feed.nest(parsed))
+    return seller_feed.ratings(seller_feed.nest(seller_feed.parse(_responses(spark, folder))))

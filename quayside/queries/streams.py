@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.change_logs import PRODUCT_HISTORY, USER_STATES
+from quayside.plans.change_logs import PRODUCT_HISTORY, USER_STATES, merge_product_changes
 from quayside.plans.runs import STAMP
 from quayside.plans.seller_feed import RECORD_PRECEDENCE
 from quayside.plans.staging import WRITTEN_AT
+from quayside.sources.inputs import read_input
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import events, loads
 from quayside.streaming.batches import drain
@@ -70,8 +71,11 @@ def stream_quick_cancels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_priced_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly revenue from a stream of order lines, priced from the product history."""
-    return _consumed(spark, folder, "price_sales").read(events.HOURLY_SALES)
+    """Hourly revenue from a stream of order lines, priced from the stored product history."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.publish(merge_product_changes(warehouse, read_input(spark, folder, "src_products")))
+    drain(stream_writer(warehouse, "price_sales", folder))
+    return warehouse.read(events.HOURLY_SALES)
 
 
 def _consumed(spark: SparkSession, folder: str, stream: str) -> Warehouse:

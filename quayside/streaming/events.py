@@ -13,7 +13,8 @@ from quayside.marts.orders import order_events
 from quayside.marts.sales import hourly_sales
 from quayside.operators.frames import summarise
 from quayside.operators.latest import unseen
-from quayside.plans.merge import merge_into, touched_partitions, upsert
+from quayside.plans.change_logs import PRODUCT_HISTORY
+from quayside.plans.merge import history_at, merge_into, touched_partitions, upsert
 from quayside.shop import ACTIONS, CANCEL, CREATE
 from quayside.sources.tables import TIME, Change, Table, append, by_day
 from quayside.sources.warehouse import Warehouse
@@ -105,15 +106,26 @@ def find_quick_cancels(
     return into_warehouse(events, warehouse, "quick_cancels", changes)
 
 
-def price_sales(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> DataStreamWriter:
-    """Price each line from the product history, and add it to the figures of its hour."""
+def price_sales(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
+    """Price each line from the stored product history, and add it to the figures of its hour.
+
+    A batch reads only the versions that were valid during its own span of time. A line is priced
+    once, so keep the history ahead of the lines.
+    """
+    if not warehouse.revision(PRODUCT_HISTORY):
+        raise RuntimeError(f"There is no {PRODUCT_HISTORY.name} to take prices from")
 
     def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
         sums = {figure: F.sum(figure) for figure in _SALES_FIGURES}
         return summarise(stored.unionByName(batch), HOURLY_SALES.key, **sums)
 
     def changes(batch: DataFrame) -> list[Change]:
-        return [merge_into(warehouse, HOURLY_SALES, hourly_sales(batch, products), add)]
+        first, last = batch.agg(F.min("creation_time"), F.max("creation_time")).first()
+        if first is None:
+            return []
+        warehouse.refresh()
+        versions = history_at(warehouse, PRODUCT_HISTORY, first, through=last)
+        return [merge_into(warehouse, HOURLY_SALES, hourly_sales(batch, versions), add)]
 
     return into_warehouse(lines.drop("order_id"), warehouse, "hourly_sales", changes)
 

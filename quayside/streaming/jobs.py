@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.sources.inputs import read_inputs, spread
+from quayside.sources.inputs import spread
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming import events, loads
 from quayside.streaming.batches import BYTES_PER_BATCH, read_landed
 
-# The job, the table that it reads as a stream, and any that it needs whole.
 STREAMS = {
     "stage_actions": (loads.stage_actions, "src_user_actions"),
     "upsert_users": (loads.upsert_users, "src_users"),
@@ -19,7 +18,7 @@ STREAMS = {
     "pass_on_once": (events.pass_on_once, "src_user_actions"),
     "count_hourly": (events.count_hourly, "src_user_actions"),
     "find_quick_cancels": (events.find_quick_cancels, "src_user_actions"),
-    "price_sales": (events.price_sales, "src_order_items", "src_products"),
+    "price_sales": (events.price_sales, "src_order_items"),
 }
 
 _COSTLY_TO_PARSE = {"api_sellers"}
@@ -29,8 +28,6 @@ def stream_writer(
     warehouse: Warehouse, name: str, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataStreamWriter:
     """The stream ``name`` over the raw tables in ``folder``, ready to be started or drained."""
-    job, streamed, *whole = STREAMS[name]
-    rows = read_landed(warehouse.spark, folder, streamed, bytes_per_batch)
-    if streamed in _COSTLY_TO_PARSE:
-        rows = spread(rows, folder, streamed)
-    return job(warehouse, rows, *read_inputs(warehouse.spark, folder, *whole))
+    job, table = STREAMS[name]
+    rows = read_landed(warehouse.spark, folder, table, bytes_per_batch)
+    return job(warehouse, spread(rows, folder, table) if table in _COSTLY_TO_PARSE else rows)

@@ -20,7 +20,7 @@ from quayside.plans.merge import merge_into
 from quayside.plans.runs import STAMP
 from quayside.plans.staging import LOADS
 from quayside.shop import ORDER_ARRAYS
-from quayside.sources.tables import Change, Table, append
+from quayside.sources.tables import Change, Table, append, by_id_range
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.batches import into_warehouse
 
@@ -36,6 +36,7 @@ LATEST_RATINGS = Table(
         "position": "int",
         "record_count": "bigint",
     },
+    by_id_range("seller_id"),
     key=("seller_id",),
     order=(STAMP, *seller_feed.RECORD_PRECEDENCE),
 )

@@ -10,13 +10,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside.plans.change_logs import PRODUCT_HISTORY, USER_STATES
+from quayside.plans.change_logs import PRODUCT_HISTORY, USER_STATES, merge_product_changes
 from quayside.queries.sql_text import sql_for
 from quayside.sources.commits import CommitLog
 from quayside.streaming import events, loads
 from quayside.streaming.batches import drain
 from quayside.streaming.jobs import STREAMS, stream_writer
-from tests.helpers import bag, reopened, run_sql, write_tables
+from tests.helpers import at, bag, frame, reopened, run_sql, write_tables
 from tests.odd_tables import odd_tables
 
 # The table that each stream keeps, and the statement of what it holds in the end.
@@ -53,9 +53,13 @@ def stop_in_first_batch(run, after_commit: bool) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_cuts_and_restarts_lose_and_double_nothing(warehouse, tmp_path, name):
-    tables, (_, streamed, *whole) = odd_tables(seed=3), STREAMS[name]
+    tables, (_, streamed) = odd_tables(seed=3), STREAMS[name]
     rows = Random(0).sample(tables[streamed], len(tables[streamed]))
-    folder = write_tables(tmp_path, {table: tables[table] for table in whole})
+    folder = str(tmp_path)
+    if name == "price_sales":
+        products = tables["src_products"]
+        write_tables(tmp_path, {"src_products": products})
+        warehouse.publish(merge_product_changes(warehouse, frame("src_products", products)))
     run = partial(run_stream, warehouse, name, folder)
 
     write_tables(tmp_path, {streamed: rows[0::3]})
@@ -71,6 +75,19 @@ def test_cuts_and_restarts_lose_and_double_nothing(warehouse, tmp_path, name):
     assert expected and bag(reopened(warehouse).read(table).select(*columns)) == bag(expected)
 
 
+def test_sales_are_priced_from_the_history_that_another_stream_keeps(warehouse, tmp_path):
+    folder = write_tables(tmp_path, {"src_order_items": []})
+    with pytest.raises(RuntimeError, match="to take prices from"):
+        run_stream(warehouse, "price_sales", folder)
+    for price, time in [(10, at("07-01")), (20, at("09-01"))]:
+        product, line = (1, "tea", price, time, time), (5, 1, 2, time)
+        write_tables(tmp_path, {"src_products": [product], "src_order_items": [line]})
+        run_stream(warehouse, "track_products", folder)
+        run_stream(warehouse, "price_sales", folder)
+    hours = reopened(warehouse).read(events.HOURLY_SALES).select("hour_start", "revenue")
+    assert dict(hours.collect()) == {at("07-01"): 20, at("09-01"): 40}
+
+
 def test_rejected_rows_go_to_quarantine_with_their_reason(warehouse, odd_folder):
     expected = Counter(
         ("unknown_gender",) if gender not in (None, "male", "female") else ("missing_update_ts",)
