@@ -7,6 +7,7 @@ the same whichever keys are found.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -118,6 +119,22 @@ def salted_join(
     return _join(salted, repeated, [key, "_salt"], how, where).drop("_salt")
 
 
+def split_by_keys(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows that may share a key with ``batch``, and those that surely do not.
+
+    If the batch's keys fit a broadcast, only the first few need to be shuffled with it. A larger
+    batch is not worth the trouble, and then all rows count as possible matches.
+    """
+    fingerprint = F.xxhash64(*key)
+    keys = batch.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key))
+    if not is_small(fingerprints := keys.select(fingerprint.alias("_fingerprint"))):
+        return stored, stored.limit(0)
+    in_batch = F.broadcast(fingerprints), fingerprint == F.col("_fingerprint")
+    return stored.join(*in_batch, "left_semi"), stored.join(*in_batch, "left_anti")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are measured to be within :func:`broadcast_limit`.
 

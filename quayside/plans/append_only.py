@@ -1,6 +1,7 @@
 """Tables that loads only add to, for when rewriting partitions on every load costs too much.
 
-Readers pick the rows that count, and compaction removes the others when it suits.
+Readers pick the rows that count, and compaction removes the others when it suits. Both work
+partition by partition, so all rows of a key must fall into the same one.
 """
 
 from __future__ import annotations
@@ -69,8 +70,9 @@ def compact(warehouse: Warehouse, table: Table) -> set:
         raise ValueError(f"{table.name} has no key, so none of its rows is superseded")
     if not (unsettled := _unsettled_partitions(warehouse, table)):
         return set()
-    keys = warehouse.read(table, unsettled).groupBy(*table.key).count()
-    crowded = touched_partitions(table, keys.where(F.col("count") > 1))
+    placed = warehouse.read(table, unsettled).withColumn("_partition", table.partition_value())
+    repeats = placed.groupBy("_partition", *table.key).count().where(F.col("count") > 1)
+    crowded = {partition for (partition,) in repeats.select("_partition").distinct().collect()}
     survivors = latest(warehouse.read(table, crowded), table.key, table.order)
     warehouse.publish(
         overwrite(table, survivors, crowded) if crowded else Change(table),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +29,8 @@ TABLES = (
     seller_feed.SELLERS,
 )
 
+_FEED_LOADED = "bootstrap: seller feed loaded"
+
 
 def bootstrap(
     warehouse: Warehouse,
@@ -43,18 +44,17 @@ def bootstrap(
     Each finished step is noted in the warehouse, so a second call goes on where the first stopped.
     """
 
-    def backfill() -> None:
-        archived = archive.imported_tables(warehouse)
-        sources = {name: union_all([live[name], rows]) for name, rows in archived.items()}
-        daily.load_everything(warehouse, sources)
-
     def load_shop() -> None:
         if not archive.is_imported(warehouse):
             archive.import_archive(warehouse, archive_folder, layout=layout)
-        _once(warehouse, "backfill", backfill)
+        archived = archive.imported_tables(warehouse)
+        sources = {name: union_all([live[name], rows]) for name, rows in archived.items()}
+        daily.load_missing(warehouse, sources)
 
     def load_sellers() -> None:
-        _once(warehouse, "seller feed", partial(seller_feed.load_feed, warehouse, feed_folder))
+        if not warehouse.mark(_FEED_LOADED):
+            seller_feed.load_feed(warehouse, feed_folder)
+            warehouse.publish(marks={_FEED_LOADED: True})
 
     warehouse.create(*TABLES)
     concurrently(warehouse.spark, [load_shop, load_sellers])
@@ -69,10 +69,3 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
     tasks = (partial(describe, table) for table in warehouse.tables().values())
     return union_all(concurrently(warehouse.spark, tasks))
-
-
-def _once(warehouse: Warehouse, name: str, step: Callable[[], None]) -> None:
-    mark = f"bootstrap: {name}"
-    if not warehouse.mark(mark):
-        step()
-        warehouse.publish(marks={mark: "done"})

@@ -13,7 +13,7 @@ from quayside.functions.times import DAY
 from quayside.operators.frames import labelled_union, summarise, union_all
 from quayside.operators.rules import REASON
 from quayside.plans.merge import merge_history
-from quayside.plans.progress import loaded_through, progress_after
+from quayside.plans.progress import holds, loaded_through, progress_after
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, TableLoad, batch_of, stage, stage_in_full
 from quayside.plans.targets import TARGETS, Target
@@ -22,6 +22,8 @@ from quayside.sources.database import Database
 from quayside.sources.tables import TIME, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
+ROWS_PER_COMMIT = 50_000_000_000
+
 Sources = Mapping[str, DataFrame]
 Loads = Mapping[str, TableLoad]
 
@@ -48,6 +50,23 @@ def load_everything(
     load(warehouse, sources, runs_covering(sources, step, loads), loads)
 
 
+def load_missing(
+    warehouse: Warehouse,
+    sources: Sources,
+    rows_per_commit: int = ROWS_PER_COMMIT,
+    loads: Loads = LOADS,
+) -> None:
+    """A long backfill: all daily runs that a target lacks, committed in portions of whole days.
+
+    So a stop loses one portion at most, and a second call goes on from there.
+    """
+    fed = [target for target in TARGETS if target.source in sources]
+    for runs in Runs.in_portions(_business_times(sources, loads), rows_per_commit):
+        lacking = (target for target in fed if not holds(warehouse, target.table, runs))
+        needed = {name: sources[name] for target in lacking for name in target.needs}
+        load(warehouse, needed, runs, loads)
+
+
 def catch_up(
     warehouse: Warehouse,
     sources: Sources,
@@ -98,8 +117,7 @@ def from_database(
 
 def runs_covering(sources: Sources, step: timedelta = DAY, loads: Loads = LOADS) -> Runs:
     """All runs from the one that takes the sources' earliest row to the one with the latest."""
-    times = (rows.select(F.col(loads[name].time).cast(TIME)) for name, rows in sources.items())
-    return Runs.covering(times, step)
+    return Runs.covering(_business_times(sources, loads), step)
 
 
 def account(warehouse: Warehouse, loads: Loads = LOADS) -> DataFrame:
@@ -127,6 +145,10 @@ def rejections(warehouse: Warehouse, loads: Loads = LOADS) -> DataFrame:
     return summarise(reasons, reasons.columns, rows_rejected=F.count("*"))
 
 
+def _business_times(sources: Sources, loads: Loads) -> list[DataFrame]:
+    return [rows.select(F.col(loads[name].time).cast(TIME)) for name, rows in sources.items()]
+
+
 def _stage_then(
     warehouse: Warehouse,
     sources: Sources,

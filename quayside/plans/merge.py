@@ -21,6 +21,7 @@ from quayside.operators.history import (
     valid_at,
 )
 from quayside.operators.latest import replace_rows
+from quayside.operators.skew import split_by_keys
 from quayside.operators.timeline import Timeline
 from quayside.plans.runs import Days
 from quayside.sources.tables import Change, Partitioning, Table, append, overwrite
@@ -34,8 +35,7 @@ def touched_partitions(table: Table, rows: DataFrame) -> set:
     """The partitions that ``rows`` belong to. They are few: days, months or ranges of ids."""
     if table.partitioning is None:
         return {None}
-    values = rows.selectExpr(table.partitioning.expression).distinct()
-    return {value for (value,) in values.collect()}
+    return {value for (value,) in rows.select(table.partition_value()).distinct().collect()}
 
 
 def merge_into(
@@ -51,9 +51,11 @@ def merge_into(
     if not (stored := warehouse.partitions(table)):
         return append(table, batch)
     touched = touched_partitions(table, batch)
-    if not touched.isdisjoint(stored):
-        batch = combine(warehouse.read(table, touched), batch.select(*table.columns))
-    return overwrite(table, batch, touched)
+    if touched.isdisjoint(stored):
+        return overwrite(table, batch, touched)
+    affected, others = split_by_keys(warehouse.read(table, touched), batch, table.key)
+    merged = combine(affected, batch.select(*table.columns))
+    return overwrite(table, others.unionByName(merged), touched)
 
 
 def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> Change:

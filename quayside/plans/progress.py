@@ -29,6 +29,12 @@ def loaded_through(warehouse: Warehouse, table: Table) -> datetime | None:
     return max((end for _, end in loaded_windows(warehouse, table)), default=None)
 
 
+def holds(warehouse: Warehouse, table: Table, runs: Runs) -> bool:
+    """Whether all of ``runs`` were merged into a target."""
+    loaded = loaded_windows(warehouse, table)
+    return _joined([*loaded, *runs.windows]) == loaded
+
+
 def progress_after(warehouse: Warehouse, table: Table, runs: Runs) -> dict[str, list]:
     """The mark to commit with ``runs``. Fails if one of them would follow a run that is missing."""
     windows = loaded_windows(warehouse, table)

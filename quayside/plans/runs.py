@@ -72,6 +72,21 @@ class Runs:
         first, last = (time - (time - EPOCH) % step + step for time in (earliest, latest))
         return cls.between(first, last, step)
 
+    @classmethod
+    def in_portions(cls, times: Iterable[DataFrame], rows_per_portion: int) -> list[Runs]:
+        """The daily runs :meth:`covering` the times, cut whenever they have taken so many rows."""
+        values = union_all(frame.toDF("time") for frame in times).dropna()
+        per_run = values.groupBy(period_end(F.col("time"), DAY)).count().collect()
+        portions: list[tuple[datetime, datetime]] = []
+        taken = rows_per_portion
+        for stamp, rows in sorted(per_run):
+            if taken >= rows_per_portion:
+                portions.append((portions[-1][1] + DAY if portions else stamp, stamp))
+                taken = 0
+            portions[-1] = (portions[-1][0], stamp)
+            taken += rows
+        return [cls.between(first, last) for first, last in portions]
+
     def __bool__(self) -> bool:
         return bool(self.spans)
 

@@ -16,7 +16,7 @@ from datetime import datetime
 from itertools import pairwise
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import SECOND
@@ -80,8 +80,9 @@ class Database:
     def read(self, table: str, time: str) -> DataFrame:
         """A whole table, read in parallel by ranges of ``time``."""
         column, bound = self._quote(time), self._quote(_BOUND)
-        ends = ", ".join(self._as_text(f"{end}({column})") for end in ("MIN", "MAX"))
-        earliest, latest = self._first_row(f"SELECT {ends} FROM {table}")
+        first, last = self._as_text(f"MIN({column})"), self._as_text(f"MAX({column})")
+        ends = f"(SELECT {first} AS earliest, {last} AS latest FROM {table}) t"
+        earliest, latest = self._reader().jdbc(self.url, ends).first()
         if earliest is None:
             return self._read(table, time)
         cuts = self._cuts(datetime.fromisoformat(earliest), datetime.fromisoformat(latest))
@@ -157,10 +158,7 @@ class Database:
         return f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(values)} FROM {work}"
 
     def _read(self, table: str, time: str, parts: list[str] | None = None) -> DataFrame:
-        reader = self.spark.read.options(
-            preferTimestampNTZ=True, fetchsize=BATCH_ROWS, **self.properties
-        )
-        types = dict(reader.jdbc(self.url, table).dtypes)
+        types = dict(self._reader().jdbc(self.url, table).dtypes)
         columns = {self._quote(name): type_ for name, type_ in types.items()}
         values = [
             f"{self._as_text(name)} AS {name}" if type_ == TIME else name
@@ -168,10 +166,14 @@ class Database:
         ]
         values.append(f"{self._quote(time)} AS {self._quote(_BOUND)}")
         query = f"(SELECT {', '.join(values)} FROM {table}) t"
-        rows = reader.jdbc(self.url, query, predicates=parts)
+        rows = self._reader().jdbc(self.url, query, predicates=parts)
         typed = rows.select(*(F.col(name).cast(type_) for name, type_ in types.items()))
         return typed.coalesce(self.connections)
 
+    def _reader(self) -> DataFrameReader:
+        options = {"preferTimestampNTZ": True, "fetchsize": BATCH_ROWS, **self.properties}
+        return self.spark.read.options(**options)
+
     def _write(self, rows: DataFrame, table: str, mode: str, times: Sequence[str] = ()) -> None:
         writer = rows.write.options(
             batchsize=BATCH_ROWS,
@@ -213,12 +215,6 @@ class Database:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
         return dialects.get(self.url).quoteIdentifier(column)
 
-    def _first_row(self, query: str) -> list[str | None]:
-        with self._transaction() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return [result.getString(i + 1) for i in range(result.getMetaData().getColumnCount())]
-
     @contextmanager
     def _transaction(self) -> Iterator:
         """A connection whose work is rolled back unless the block commits it."""

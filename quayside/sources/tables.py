@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME = "timestamp_ntz"
@@ -95,10 +95,14 @@ class Table:
         part = self.partitioning
         return {**self.columns, **({part.column: part.type} if part else {})}
 
+    def partition_value(self) -> Column:
+        """The partition that a row belongs to; null if the table has only one."""
+        return F.expr(self.partitioning.expression) if self.partitioning else F.lit(None)
+
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their columns matched by name and cast, and the partition derived."""
-        if part := self.partitioning:
-            rows = rows.withColumn(part.column, F.expr(part.expression))
+        if self.partitioning:
+            rows = rows.withColumn(self.partitioning.column, self.partition_value())
         columns = self.stored_columns.items()
         return rows.selectExpr(*(f"CAST(`{name}` AS {type_}) `{name}`" for name, type_ in columns))
 

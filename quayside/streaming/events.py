@@ -13,6 +13,7 @@ from quayside.marts.orders import order_events
 from quayside.marts.sales import hourly_sales
 from quayside.operators.frames import summarise
 from quayside.operators.latest import unseen
+from quayside.operators.skew import split_by_keys
 from quayside.plans.change_logs import PRODUCT_HISTORY
 from quayside.plans.merge import history_at, merge_into, touched_partitions, upsert
 from quayside.shop import ACTIONS, CANCEL, CREATE
@@ -57,8 +58,8 @@ def pass_on_once(warehouse: Warehouse, actions: DataFrame) -> DataStreamWriter:
     table = DISTINCT_ACTIONS
 
     def changes(batch: DataFrame) -> list[Change]:
-        stored = warehouse.read(table, touched_partitions(table, batch))
-        return [append(table, unseen(batch, stored))]
+        possible_copies = _stored_near(warehouse, table, batch, batch.columns)
+        return [append(table, unseen(batch, possible_copies))]
 
     timed = actions.dropna(subset="action_time").select(*table.columns)
     return into_warehouse(timed, warehouse, "distinct_actions", changes)
@@ -92,12 +93,9 @@ def find_quick_cancels(
 
     Either may arrive first. A batch is compared only with the stored days near its own.
     """
-    reach = within // DAY + 1
 
     def changes(batch: DataFrame) -> list[Change]:
-        days = touched_partitions(ORDER_EVENTS, batch)
-        near = {day + shift * DAY for day in days for shift in range(-reach, reach + 1)}
-        stored = warehouse.read(ORDER_EVENTS, near)
+        stored = _stored_near(warehouse, ORDER_EVENTS, batch, ["order_id"], days=within // DAY + 1)
         new = unseen(batch, stored).withColumn("is_new", F.lit(True))
         both = stored.withColumn("is_new", F.lit(False)).union(new)
         return [append(ORDER_EVENTS, new), append(QUICK_CANCELS, _new_matches(both, within))]
@@ -130,6 +128,18 @@ def price_sales(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     return into_warehouse(lines.drop("order_id"), warehouse, "hourly_sales", changes)
 
 
+def _stored_near(
+    warehouse: Warehouse, table: Table, batch: DataFrame, key: list[str], days: int = 0
+) -> DataFrame:
+    """The stored rows at most ``days`` away from the batch's that may share a ``key`` with it."""
+    if not warehouse.partitions(table):
+        return warehouse.read(table)
+    own_days = touched_partitions(table, batch)
+    near = {day + shift * DAY for day in own_days for shift in range(-days, days + 1)}
+    matching, _ = split_by_keys(warehouse.read(table, near), batch, key)
+    return matching
+
+
 def _new_matches(events: DataFrame, within: timedelta) -> DataFrame:
     """Matches with a new event on either side.
 

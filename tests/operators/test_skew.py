@@ -41,6 +41,15 @@ def test_no_task_gets_the_whole_hot_key(skewed):
         assert max(rows for _, rows in tasks.agg(F.count("count")).collect()) < 30_000 / 8
 
 
+def test_a_small_batch_singles_out_the_stored_rows_of_its_keys(any_size):
+    rows = [(1, None), (1, "a"), (2, None), (None, None)]
+    batch = frame("id int, kind string", [(1, None), (1, None), (None, None), (9, "z")])
+    stored = frame("id bigint, kind string", rows)
+    affected, others = map(bag, skew.split_by_keys(stored, batch, ["id", "kind"]))
+    assert affected + others == bag(rows)
+    assert others == (bag([(1, "a"), (2, None)]) if any_size == "small" else {})
+
+
 def test_only_what_is_measured_small_is_broadcast():
     short, long = column_of("string", ["a"] * 10), column_of("string", ["a" * 500] * 10)
     with session_settings({skew.BROADCAST_BYTES: "2k"}):

@@ -81,6 +81,18 @@ def test_a_target_waits_for_the_day_before(warehouse, at_once):
     assert loaded_through(warehouse, targets.USERS) == RUN_TIMES[-1]
 
 
+def test_a_long_backfill_goes_on_with_the_portion_that_stopped(warehouse, at_once):
+    sources = live_sources("users", "products")
+    with stopping_before_commit(targets.PRODUCTS):
+        daily.load_missing(warehouse, sources, rows_per_commit=5)
+    assert loaded_through(warehouse, targets.USERS) == RUN_TIMES[1]
+    staged_users = warehouse.partitions(LOADS["users"].table)
+
+    daily.load_missing(warehouse, sources, rows_per_commit=5)
+    assert staged_users.items() <= warehouse.partitions(LOADS["users"].table).items()
+    assert contents(warehouse).items() <= at_once.items()
+
+
 def test_orders_wait_for_both_of_their_staging_tables(warehouse):
     with pytest.raises(ValueError, match="orders"):
         daily.load(warehouse, live_sources("order_items"), ALL_RUNS)

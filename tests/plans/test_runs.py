@@ -41,6 +41,13 @@ def test_the_covering_runs_reach_from_the_first_row_to_the_last():
     assert not Runs.covering([times.limit(0)])
 
 
+def test_portions_are_whole_days_and_leave_no_run_out():
+    days = ["01-01", "09-01", *["09-02"] * 5, "09-09", "09-10", "09-20"]
+    times = column_of("timestamp_ntz", [None, *map(at, days)])
+    spans = [("01-02", "09-02"), ("09-03", "09-03"), ("09-04", "09-11"), ("09-12", "09-21")]
+    assert Runs.in_portions([times], 2) == [Runs.between(at(a), at(b)) for a, b in spans]
+
+
 @pytest.mark.parametrize("last, step", [("09-01", DAY), ("09-02 01:00", DAY), ("09-09", 7 * HOUR)])
 def test_runs_that_do_not_tile_time_are_refused(last, step):
     with pytest.raises(ValueError):

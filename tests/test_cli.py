@@ -8,7 +8,7 @@ from quayside.plans import run_log, seller_feed, targets
 from quayside.plans.staging import LOADS
 from quayside.sources.database import SETTINGS, in_process_url
 from quayside.streaming import events
-from tests.helpers import bag, day, reopened, session_settings, write_tables
+from tests.helpers import bag, contents, day, reopened, session_settings, write_tables
 from tests.small_shop import LIVE
 
 
@@ -43,15 +43,18 @@ def test_nightly_loads_then_a_restart_then_housekeeping(run, warehouse, source):
     assert "order_items" in run("tables")
 
 
-def test_marts_follow_the_targets(run, warehouse, source):
+def test_marts_follow_the_targets_and_idle_upkeep_changes_nothing(run, warehouse, source):
     run(f"load --source {source} --at 2022-09-02 --last 2022-09-05")
     run("refresh-marts")
     days = warehouse.read(sales.DAILY_REVENUE).select("sale_date", "revenue", "cancelled_orders")
     assert bag(days) == bag([(day("09-01"), 0, 1), (day("09-02"), 255 * 11, 0)])
     assert warehouse.read(sales.TOP_PRODUCTS).collect() == [(day("08-29"), 1, 1, 255, 255 * 11, 1)]
 
+    before = contents(warehouse)
+    for table in ("target/products", "audit/load_runs"):
+        run(f"compact {table}")
     run(f"backfill-late --source {source}")
-    assert warehouse.read(run_log.RUN_LOG).count() == 4
+    assert contents(warehouse) == before
 
 
 def test_the_archive_reaches_the_targets_by_a_database(spark, run, warehouse, archive_folder):
