@@ -9,12 +9,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from quayside.functions.times import timestamp
 from quayside.runtime import shuffle_partitions
 
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
@@ -44,7 +46,8 @@ class HotKeys:
 
     def contain(self, key: str) -> Column:
         """Whether a row's key is hot. Null is a key like any other."""
-        listed = F.col(key).isin([value for value in self.values if value is not None])
+        known = (value for value in self.values if value is not None)
+        listed = F.col(key).isin([timestamp(v) if isinstance(v, datetime) else v for v in known])
         return listed | F.col(key).isNull() if None in self.values else listed
 
 

@@ -139,7 +139,7 @@ class Timeline:
         )
         wanted = facts.withColumn("_time", F.col(time))
         partition = [key]
-        if self.cuts:
+        if self.hot:
             partition.append("_slice")
             offered = self._offer_to_slices(offered)
             wanted = wanted.withColumn("_slice", self._if_hot(self._slice_of_fact(facts, time)))
@@ -185,6 +185,8 @@ class Timeline:
 
     def _cuts_before(self, time: Column) -> Column:
         """How many cuts lie before ``time``, by binary search."""
+        if not self.cuts:
+            return F.lit(0)
         cuts = self._times(self.cuts)
         steps = [1 << power for power in reversed(range(len(self.cuts).bit_length()))]
 

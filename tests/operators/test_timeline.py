@@ -51,11 +51,12 @@ def test_each_fact_gets_the_last_change_up_to_its_time(any_size, seed):
     assert bag(joined) == bag((*fact, *version(*fact)) for fact in facts)
 
 
+@pytest.mark.parametrize("most_changed", [0, 1])
 @pytest.mark.parametrize("time", ["id", "7", "NULL"])
-def test_no_task_gets_all_facts_of_a_hot_key(spark, time):
+def test_no_task_gets_all_facts_of_a_hot_key(spark, time, most_changed):
     numbers = spark.range(0, 30_000, 1, 8)
     facts = numbers.selectExpr("id", "if(id % 3 = 0, 0, id) key", f"CAST({time} AS BIGINT) time")
-    changes = numbers.selectExpr("if(id % 3 = 0, 0, id) key", "id start")
+    changes = numbers.selectExpr(f"if(id % 3 = 0, {most_changed}, id) key", "id start")
     settings = {
         BROADCAST_BYTES: "-1",
         HOT_KEY_ROWS: "1000",
