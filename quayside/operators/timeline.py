@@ -17,21 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from quayside.operators.latest import latest
-from quayside.operators.skew import (
-    HotKeys,
-    broadcast_limit,
-    hot_keys_in,
-    row_bytes,
-    salt,
-    thin_sample,
-)
+from quayside.operators.skew import MAX_HOT_KEYS, HotKeys, hot_keys_in, lookup, salt, thin_sample
 from quayside.runtime import cached
 
 # Drawing several times per cut, and keeping every so-many-th, makes the slices about equal.
 _DRAWS_PER_CUT = 8
 
 # Up to here, trying every version of its key costs a fact less than being shuffled and sorted.
-_MAX_VERSIONS_TO_TRY = 512
+MAX_VERSIONS_TO_TRY = 512
 
 
 @dataclass(frozen=True)
@@ -210,38 +203,32 @@ def as_of_join(
     Of changes with the same start, the last in ``order`` counts. Every fact is returned once,
     with nulls if no change applies.
 
-    A history that is measured to be small and short per key is broadcast, and the facts stay
-    where they are. Any other is shuffled and sorted together with the facts, so the cost never
-    grows with facts times versions.
+    Most keys have few changes. Their facts simply try each of them, and stay where they are if
+    the changes fit a broadcast. Facts of keys with long histories are sorted in among their
+    changes instead, so the cost never grows with facts times versions.
     """
     changes = changes.where(F.col(key).isNotNull() & F.col(start).isNotNull())
-    if _is_short_history(changes, key):
-        return _as_of_by_broadcast(facts, changes, key, time, start, order)
-    moments = facts.select(key, time).union(changes.select(key, start))
-    versions = latest(changes, [key, start], order).drop(*order)
-    return Timeline.measure(moments, key, time).as_of(facts, time, versions, start)
-
-
-def _is_short_history(changes: DataFrame, key: str) -> bool:
-    if (limit := broadcast_limit(changes.sparkSession)) <= 0:
-        return False
-    per_key = changes.groupBy(key).agg(
-        F.count("*").alias("versions"), F.sum(row_bytes(changes)).alias("size")
-    )
-    longest, size = per_key.agg(F.max("versions"), F.sum("size")).first()
-    return (longest or 0) <= _MAX_VERSIONS_TO_TRY and (size or 0) <= limit
-
 
-def _as_of_by_broadcast(
-    facts: DataFrame, changes: DataFrame, key: str, time: str, start: str, order: Sequence[str]
-) -> DataFrame:
-    payload = [column for column in changes.columns if column not in (key, *order)]
-    # A change that loses a tie ends where it starts, so it matches no fact.
-    until = F.lead(start).over(Window.partitionBy(key).orderBy(start, *order, *payload))
-    spans = changes.select(F.col(key).alias("_key"), *payload, until.alias("_until"))
-    applies = (
-        (F.col(key) == F.col("_key"))
-        & (F.col(start) <= F.col(time))
-        & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
-    )
-    return facts.join(F.broadcast(spans), applies, "left").drop("_key", "_until")
+    def by_sorting(facts: DataFrame, changes: DataFrame) -> DataFrame:
+        moments = facts.select(key, time).union(changes.select(key, start))
+        versions = latest(changes, [key, start], order).drop(*order)
+        return Timeline.measure(moments, key, time).as_of(facts, time, versions, start)
+
+    def by_trying(facts: DataFrame, changes: DataFrame) -> DataFrame:
+        payload = [column for column in changes.columns if column not in (key, *order)]
+        # A change that loses a tie ends where it starts, so it matches no fact.
+        until = F.lead(start).over(Window.partitionBy(key).orderBy(start, *order, *payload))
+        spans = changes.select(key, *payload, until.alias("_until"))
+        has_not_ended = F.col("_until").isNull() | (F.col(time) < F.col("_until"))
+        applies = (F.col(start) <= F.col(time)) & has_not_ended
+        return lookup(facts, spans, key, where=applies).drop("_until")
+
+    crowded = changes.groupBy(key).count().where(F.col("count") > MAX_VERSIONS_TO_TRY)
+    long_keys = [value for value, _ in crowded.limit(MAX_HOT_KEYS + 1).collect()]
+    if not long_keys:
+        return by_trying(facts, changes)
+    if len(long_keys) > MAX_HOT_KEYS:
+        return by_sorting(facts, changes)
+    is_long = F.col(key).isNotNull() & F.col(key).isin(long_keys)
+    tried = by_trying(facts.where(~is_long), changes.where(~is_long))
+    return tried.unionByName(by_sorting(facts.where(is_long), changes.where(is_long)))

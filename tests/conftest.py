@@ -62,8 +62,11 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture(params=["small", "hot"])
-def any_size(request):
+def any_size(request, monkeypatch):
     """Run a test twice: as it comes, and as if nothing fitted a broadcast and keys were hot."""
-    hot = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "10"}
-    with session_settings(hot if request.param == "hot" else {}):
+    settings = {}
+    if request.param == "hot":
+        settings = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "10"}
+        monkeypatch.setattr("quayside.operators.timeline.MAX_VERSIONS_TO_TRY", 5)
+    with session_settings(settings):
         yield request.param

@@ -11,6 +11,13 @@ from quayside.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from quayside.operators.timeline import Timeline, as_of_join, following, over_earlier, previous
 from tests.helpers import bag, frame, session_settings
 
+# Limits under which an as-of join treats few rows as it would treat long histories.
+STRATEGIES = {
+    "trying": {"MAX_VERSIONS_TO_TRY": 1000},
+    "mixed": {"MAX_VERSIONS_TO_TRY": 5},
+    "sorting": {"MAX_VERSIONS_TO_TRY": 0, "MAX_HOT_KEYS": 0},
+}
+
 
 @pytest.mark.parametrize("seed", range(2))
 def test_each_row_sees_its_neighbours_across_slices(any_size, seed):
@@ -30,7 +37,10 @@ def test_each_row_sees_its_neighbours_across_slices(any_size, seed):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_each_fact_gets_the_last_change_up_to_its_time(any_size, seed):
+@pytest.mark.parametrize("limits", STRATEGIES.values(), ids=STRATEGIES)
+def test_each_fact_gets_the_last_change_up_to_its_time(any_size, monkeypatch, limits, seed):
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"quayside.operators.timeline.{name}", limit)
     pick = Random(seed).choice
     keys, times = [1] * 6 + [2, 3, None], [None, *[20] * 15, *range(40)]
     facts = [(pick([*keys, 4]), pick(times)) for _ in range(300)]
@@ -51,12 +61,9 @@ def test_each_fact_gets_the_last_change_up_to_its_time(any_size, seed):
     assert bag(joined) == bag((*fact, *version(*fact)) for fact in facts)
 
 
-@pytest.mark.parametrize("most_changed", [0, 1])
-@pytest.mark.parametrize("time", ["id", "7", "NULL"])
-def test_no_task_gets_all_facts_of_a_hot_key(spark, time, most_changed):
-    numbers = spark.range(0, 30_000, 1, 8)
-    facts = numbers.selectExpr("id", "if(id % 3 = 0, 0, id) key", f"CAST({time} AS BIGINT) time")
-    changes = numbers.selectExpr(f"if(id % 3 = 0, {most_changed}, id) key", "id start")
+@pytest.fixture
+def numbers(spark):
+    """30,000 rows, in a session that neither broadcasts nor merges its 16 partitions."""
     settings = {
         BROADCAST_BYTES: "-1",
         HOT_KEY_ROWS: "1000",
@@ -64,6 +71,31 @@ def test_no_task_gets_all_facts_of_a_hot_key(spark, time, most_changed):
         "spark.sql.shuffle.partitions": "16",
     }
     with session_settings(settings):
-        joined = as_of_join(facts, changes, "key", "time", "start")
-        tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        assert max(rows for _, rows in tasks.collect()) < 30_000 / 7
+        yield spark.range(0, 30_000, 1, 8)
+
+
+def largest_task(rows) -> int:
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return max(count for _, count in tasks.collect())
+
+
+@pytest.mark.parametrize("most_changed", [0, 1])
+@pytest.mark.parametrize("time", ["id", "7", "NULL"])
+def test_no_task_gets_all_facts_of_a_hot_key(numbers, time, most_changed):
+    facts = numbers.selectExpr("id", "if(id % 3 = 0, 0, id) key", f"CAST({time} AS BIGINT) time")
+    changes = numbers.selectExpr(f"if(id % 3 = 0, {most_changed}, id) key", "id start")
+    assert largest_task(as_of_join(facts, changes, "key", "time", "start")) < 30_000 / 7
+
+
+def test_a_hot_key_is_spread_even_if_the_sample_shows_no_time_to_cut_at(numbers):
+    facts = numbers.selectExpr("id", "if(id % 3 = 0, 0, id) key", "CAST(NULL AS BIGINT) time")
+    timeline = Timeline.measure(facts, "key", "time")
+    joined = timeline.as_of(facts, "time", numbers.selectExpr("id key", "id start"), "start")
+    assert not timeline.cuts and largest_task(joined) < 30_000 / 7
+
+
+def test_no_task_gets_the_whole_window_of_a_hot_key(numbers):
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) key", "id time")
+    timeline = Timeline.measure(rows, "key", "time")
+    annotated = timeline.annotate(rows, "time", before=previous(F.col("time")))
+    assert largest_task(annotated.where("before IS DISTINCT FROM -1")) < 30_000 / 7
