@@ -44,7 +44,7 @@ def parse_text(text: Column, max_length: int) -> Column:
 def parse_list(text: Column, element_type: str = "int") -> Column:
     """A list literal such as ``[1, 2]`` or ``["1", "2"]`` as an array, in written order."""
     unquoted = F.replace(text, F.lit('"'))
-    numbers = F.array_remove(F.split(F.translate(unquoted, "[] ", ""), ","), "")
+    numbers = F.regexp_extract_all(unquoted, F.lit(_NUMBER), 0)
     return F.when(unquoted.rlike(_LIST), numbers.cast(f"array<{element_type}>"))
 
 

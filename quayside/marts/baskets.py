@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
-from quayside.operators.skew import lookup
+from quayside.operators.joins import lookup
 from quayside.runtime import concurrently, materialise, shuffle_partitions
 
 # An order with more lines is wide. No row ever holds many more products than this.

@@ -9,7 +9,7 @@ from quayside.functions.times import hour_start, week_start
 from quayside.marts.orders import cancelled_orders
 from quayside.marts.prices import with_product_version
 from quayside.operators.frames import summarise, total
-from quayside.operators.skew import salted_join
+from quayside.operators.joins import salted_join
 from quayside.sources.tables import Table
 
 DAILY_REVENUE = Table(

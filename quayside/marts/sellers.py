@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise, total
 from quayside.operators.history import START, collapse_unchanged
+from quayside.operators.joins import lookup
 from quayside.operators.latest import latest
 from quayside.operators.rules import first_reason
-from quayside.operators.skew import lookup
 from quayside.operators.timeline import Timeline
 from quayside.plans.runs import STAMP
 

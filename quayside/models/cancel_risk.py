@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import timestamp
 from quayside.marts.orders import first_create, order_events, time_of
 from quayside.operators.frames import summarise
-from quayside.operators.skew import lookup
+from quayside.operators.joins import lookup
 from quayside.runtime import materialise
 from quayside.shop import CANCEL
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import timestamp
+from quayside.operators.joins import lookup
 from quayside.operators.latest import latest, replace_rows
-from quayside.operators.skew import lookup
 from quayside.operators.timeline import Timeline, following, over_earlier, previous
 
 START = "record_start"

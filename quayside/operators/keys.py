@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
-from quayside.operators.skew import lookup
+from quayside.operators.joins import lookup
 from quayside.operators.timeline import Timeline, as_of_join, over_earlier
 from quayside.runtime import materialise
 

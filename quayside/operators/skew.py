@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining in spite of them.
+"""Finding the keys that are too large for one task.
 
 A sample only decides how rows are spread over tasks. Every row is processed, and the result is
 the same whichever keys are found.
@@ -6,15 +6,14 @@ the same whichever keys are found.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
-from math import ceil
+from math import ceil, log2
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from quayside.functions.times import timestamp
 from quayside.runtime import shuffle_partitions
@@ -22,33 +21,45 @@ from quayside.runtime import shuffle_partitions
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5000
 
-BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
-
 # A key that is not among the largest 1024 has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 MAX_PIECES = 8192
 
 _SAMPLED_ROWS_PER_HOT_KEY = 15
+# Pieces are hashed to partitions at random, so they must be much smaller than a partition.
 _PIECES_PER_PARTITION = 16
-_BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest values of a key, and into how many pieces their rows should be cut."""
+    """The largest values of a key with their rows in a sample, and the rows of a piece in it."""
 
-    values: tuple = ()
-    sampled_rows: int = 0
-    pieces: int = 1
+    sampled_rows: Mapping[Any, int] = field(default_factory=dict)
+    rows_per_piece: float = 1
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.sampled_rows)
+
+    @property
+    def pieces(self) -> int:
+        """Into how many pieces the rows of all hot keys together should be cut."""
+        return self._pieces_for(sum(self.sampled_rows.values()))
+
+    def pieces_of(self, key: str) -> Column:
+        """Into how many pieces the rows of a row's own key should be cut; 1 unless it is hot."""
+        classes: dict[int, list] = {}
+        for value, rows in self.sampled_rows.items():
+            classes.setdefault(self._pieces_for(rows), []).append(value)
+        choices = (F.when(_is_among(key, values), pieces) for pieces, values in classes.items())
+        return F.coalesce(*choices, F.lit(1))
 
     def contain(self, key: str) -> Column:
         """Whether a row's key is hot. Null is a key like any other."""
-        known = (value for value in self.values if value is not None)
-        listed = F.col(key).isin([timestamp(v) if isinstance(v, datetime) else v for v in known])
-        return listed | F.col(key).isNull() if None in self.values else listed
+        return _is_among(key, self.sampled_rows)
+
+    def _pieces_for(self, rows: int) -> int:
+        # Powers of two leave only a few classes of keys to tell apart.
+        return min(MAX_PIECES, 2 ** ceil(log2(max(1, rows / self.rows_per_piece))))
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -76,104 +87,21 @@ def hot_keys_in(sample: DataFrame, key: str) -> HotKeys:
     total, *keys = largest
     partition_rows = total["count"] / shuffle_partitions(spark)
     hot = {row[key]: row["count"] for row in keys if row["count"] >= partition_rows / 2}
-    pieces = ceil(sum(hot.values()) / partition_rows * _PIECES_PER_PARTITION)
-    return HotKeys(tuple(hot), sum(hot.values()), min(MAX_PIECES, pieces))
+    return HotKeys(hot, partition_rows / _PIECES_PER_PARTITION)
 
 
-def salt(rows: DataFrame, lanes: Column | int) -> Column:
-    """A lane below ``lanes`` for each row, the same again when a lost task is recomputed.
+def salt(rows: DataFrame, pieces: Column | int) -> Column:
+    """A number below ``pieces`` for each row, the same again when a lost task is recomputed.
 
     Different rows spread by their content, and exact copies by the partition they come from.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
-
-
-def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", where: Column | None = None
-) -> DataFrame:
-    """A broadcast join if ``dimension`` is measured to be small, else a :func:`salted_join`."""
-    if is_small(dimension):
-        return _join(rows, F.broadcast(dimension), [key], how, where)
-    return salted_join(rows, dimension, key, how, where)
-
-
-def salted_join(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    how: str = "left",
-    where: Column | None = None,
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``dimension`` with few rows per key, without one task per hot key.
-
-    Rows of hot keys are salted, and only those keys' dimension rows are repeated for each salt.
-    Adaptive execution cannot do this when the dimension is an aggregate, which is the usual case.
-
-    ``where`` is a further condition for a match. Pass ``keys_from`` if the hot keys show in a
-    frame that is cheaper to scan than ``rows``.
-    """
-    hot = find_hot_keys(rows if keys_from is None else keys_from, key)
-    if not hot:
-        return _join(rows, dimension, [key], how, where)
-    lanes = F.when(hot.contain(key), hot.pieces).otherwise(1)
-    salted = rows.withColumn("_salt", F.when(hot.contain(key), salt(rows, hot.pieces)).otherwise(0))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return _join(salted, repeated, [key, "_salt"], how, where).drop("_salt")
-
-
-def split_by_keys(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The ``stored`` rows that may share a key with ``batch``, and those that surely do not.
-
-    If the batch's keys fit a broadcast, only the first few need to be shuffled with it. A larger
-    batch is not worth the trouble, and then all rows count as possible matches.
-    """
-    fingerprint = F.xxhash64(*key)
-    keys = batch.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key))
-    if not is_small(fingerprints := keys.select(fingerprint.alias("_fingerprint"))):
-        return stored, stored.limit(0)
-    in_batch = F.broadcast(fingerprints), fingerprint == F.col("_fingerprint")
-    return stored.join(*in_batch, "left_semi"), stored.join(*in_batch, "left_anti")
-
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are measured to be within :func:`broadcast_limit`.
 
-    Spark's own estimate of an aggregate is far too high, and by the time adaptive execution knows
-    better, it has shuffled the large side of the join already.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    return limit > 0 and (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if it forbids broadcasts."""
-    setting = spark.conf.get(BROADCAST_BYTES).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def row_bytes(rows: DataFrame) -> Column:
-    """About how many bytes each of ``rows`` takes in memory."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    for field in rows.schema:
-        type_ = field.dataType
-        if isinstance(type_, StringType | BinaryType) or not isinstance(type_, AtomicType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
-
-
-def _join(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, where: Column | None
-) -> DataFrame:
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the repeated dimension rows")
-    others = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key) == F.col(other) for key, other in others.items()]
-    conditions = matches if where is None else [*matches, where]
-    return rows.join(dimension.withColumnsRenamed(others), conditions, how).drop(*others.values())
+def _is_among(key: str, values: Collection) -> Column:
+    known = (value for value in values if value is not None)
+    listed = F.col(key).isin([timestamp(v) if isinstance(v, datetime) else v for v in known])
+    return listed | F.col(key).isNull() if None in values else listed
 
 
 def _hot_key_rows(spark: SparkSession) -> int:

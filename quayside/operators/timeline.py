@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from quayside.operators.joins import lookup
 from quayside.operators.latest import latest
-from quayside.operators.skew import MAX_HOT_KEYS, HotKeys, hot_keys_in, lookup, salt, thin_sample
+from quayside.operators.skew import MAX_HOT_KEYS, HotKeys, hot_keys_in, salt, thin_sample
 from quayside.runtime import cached
 
 # Drawing several times per cut, and keeping every so-many-th, makes the slices about equal.
@@ -78,7 +79,8 @@ class Timeline:
                 return cls(key)
             times = sample.where(hot.contain(key) & F.col(time).isNotNull()).select(time)
             draws = hot.pieces * _DRAWS_PER_CUT
-            drawn = times.sample(min(1.0, draws / hot.sampled_rows), seed=1).orderBy(time)
+            share = min(1.0, draws / sum(hot.sampled_rows.values()))
+            drawn = times.sample(share, seed=1).orderBy(time)
             points = drawn.limit(2 * draws).select(F.col(time).cast("string")).collect()
         cuts = tuple(cut for (cut,) in points[:: max(1, len(points) // hot.pieces)])
         return cls(key, hot, cuts, rows.schema[time].dataType)

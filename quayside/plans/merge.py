@@ -20,8 +20,8 @@ from quayside.operators.history import (
     open_versions,
     valid_at,
 )
+from quayside.operators.joins import split_by_keys
 from quayside.operators.latest import replace_rows
-from quayside.operators.skew import split_by_keys
 from quayside.operators.timeline import Timeline
 from quayside.plans.runs import Days
 from quayside.sources.tables import Change, Partitioning, Table, append, overwrite

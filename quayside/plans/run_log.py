@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import DAY, interval, load_date, timestamp
 from quayside.operators.frames import labelled_union, summarise, union_all
+from quayside.operators.joins import lookup
 from quayside.operators.latest import latest
-from quayside.operators.skew import lookup
 from quayside.operators.timeline import Timeline, following
 from quayside.plans import daily
 from quayside.plans.merge import upsert

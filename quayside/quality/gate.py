@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
+from quayside.operators.joins import salted_join
 from quayside.operators.keys import flag_orphans
 from quayside.operators.rules import REASON, accepted, check, rejected
-from quayside.operators.skew import salted_join
 from quayside.plans.runs import STAMP, Runs
 from quayside.plans.staging import LOADS, batch_of, replace_runs
 from quayside.runtime import cached

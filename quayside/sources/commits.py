@@ -44,7 +44,7 @@ class CommitLog:
             self._seen = self._newest
 
     def commit(self, tables: Mapping[str, dict], marks: Mapping[str, Any]) -> None:
-        """Replace these entries in one step, unless another job has changed one of them."""
+        """Replace these entries in one step. Each table's must be its very next ``revision``."""
         update = {"tables": dict(tables), "marks": dict(marks)}
         with self._lock:
             self._refuse_if_stale(update)
@@ -66,10 +66,13 @@ class CommitLog:
         self._number, self._newest = number, state
 
     def _refuse_if_stale(self, update: _State) -> None:
-        for section, names in update.items():
-            for name in names:
-                if self._newest[section].get(name) != self._seen[section].get(name):
-                    raise ConcurrentChange(f"{name} was changed by another job")
+        tables, marks = self._newest["tables"], self._newest["marks"]
+        stale = [name for name in update["marks"] if marks.get(name) != self.marks.get(name)]
+        for name, entry in update["tables"].items():
+            if entry["revision"] != tables.get(name, {"revision": 0})["revision"] + 1:
+                stale.append(name)
+        if stale:
+            raise ConcurrentChange(f"Changed by another job: {', '.join(stale)}")
 
     def _read_newest(self) -> tuple[int, _State]:
         names = self._storage.names(_FOLDER)

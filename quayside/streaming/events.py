@@ -12,8 +12,8 @@ from quayside.functions.times import DAY, hour_start, interval, period_start, se
 from quayside.marts.orders import order_events
 from quayside.marts.sales import hourly_sales
 from quayside.operators.frames import summarise
+from quayside.operators.joins import split_by_keys
 from quayside.operators.latest import unseen
-from quayside.operators.skew import split_by_keys
 from quayside.plans.change_logs import PRODUCT_HISTORY
 from quayside.plans.merge import history_at, merge_into, touched_partitions, upsert
 from quayside.shop import ACTIONS, CANCEL, CREATE

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from quayside.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
+from quayside.operators.joins import BROADCAST_BYTES
+from quayside.operators.skew import HOT_KEY_ROWS
 from quayside.runtime import CHECKPOINT_DIR, build_session
 from quayside.sources.warehouse import Warehouse
 from tests.helpers import session_settings, write_tables

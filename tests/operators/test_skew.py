@@ -1,12 +1,14 @@
+"""Hot keys, and the joins that use them."""
+
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import skew
-from tests.helpers import bag, column_of, frame, plan_of, session_settings
+from quayside.operators import joins, skew
+from tests.helpers import at, bag, column_of, frame, plan_of, session_settings
 
-NEVER_BROADCAST = {skew.BROADCAST_BYTES: "-1"}
+NEVER_BROADCAST = {joins.BROADCAST_BYTES: "-1"}
 
 
 @pytest.fixture
@@ -22,7 +24,19 @@ def skewed(spark):
 def test_a_hot_key_is_large_both_in_rows_and_for_a_partition(skewed, least_rows, partitions, hot):
     settings = {skew.HOT_KEY_ROWS: str(least_rows), "spark.sql.shuffle.partitions": str(partitions)}
     with session_settings(settings):
-        assert set(skew.find_hot_keys(skewed, "key").values) == hot
+        assert set(skew.find_hot_keys(skewed, "key").sampled_rows) == hot
+
+
+def test_a_key_gets_pieces_by_its_own_size():
+    assert skew.HotKeys({1: 10**9}).pieces == skew.MAX_PIECES
+    numbers = skew.HotKeys({1: 1000, None: 30}, rows_per_piece=10).pieces_of("value")
+    pieces = column_of("int", [1, 2, None]).select("value", numbers)
+    assert dict(pieces.collect()) == {1: 128, 2: 1, None: 4}
+
+
+def test_a_hot_time_is_recognised_in_any_zone():
+    is_hot = skew.HotKeys({at("09-01"): 100}).contain("value")
+    assert column_of("timestamp_ntz", [at("09-01"), at("09-02")]).where(is_hot).count() == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -30,13 +44,13 @@ def test_a_lookup_equals_a_plain_join(any_size, how):
     keys = [1] * 40 + [9] * 40 + [None] * 40 + [2, 3]
     rows = frame("key int, n int", [(key, n % 7) for n, key in enumerate(keys)])
     dimension = frame("key int, label string", [(1, "a"), (2, "b"), (4, "d"), (None, "none")])
-    assert bag(skew.lookup(rows, dimension, "key", how)) == bag(rows.join(dimension, "key", how))
+    assert bag(joins.lookup(rows, dimension, "key", how)) == bag(rows.join(dimension, "key", how))
 
 
 def test_no_task_gets_the_whole_hot_key(skewed):
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
     with session_settings({**NEVER_BROADCAST, **plain, skew.HOT_KEY_ROWS: "1000"}):
-        joined = skew.lookup(skewed, skewed.groupBy("key").count(), "key")
+        joined = joins.lookup(skewed, skewed.groupBy("key").count(), "key")
         tasks = joined.select(F.spark_partition_id().alias("task"), "count").groupBy("task")
         assert max(rows for _, rows in tasks.agg(F.count("count")).collect()) < 30_000 / 8
 
@@ -45,25 +59,25 @@ def test_a_small_batch_singles_out_the_stored_rows_of_its_keys(any_size):
     rows = [(1, None), (1, "a"), (2, None), (None, None)]
     batch = frame("id int, kind string", [(1, None), (1, None), (None, None), (9, "z")])
     stored = frame("id bigint, kind string", rows)
-    affected, others = map(bag, skew.split_by_keys(stored, batch, ["id", "kind"]))
+    affected, others = map(bag, joins.split_by_keys(stored, batch, ["id", "kind"]))
     assert affected + others == bag(rows)
     assert others == (bag([(1, "a"), (2, None)]) if any_size == "small" else {})
 
 
 def test_only_what_is_measured_small_is_broadcast():
     short, long = column_of("string", ["a"] * 10), column_of("string", ["a" * 500] * 10)
-    with session_settings({skew.BROADCAST_BYTES: "2k"}):
-        assert skew.is_small(short) and not skew.is_small(long)
+    with session_settings({joins.BROADCAST_BYTES: "2k"}):
+        assert joins.is_small(short) and not joins.is_small(long)
     with session_settings(NEVER_BROADCAST):
-        assert "Broadcast" not in plan_of(skew.lookup(long, short.distinct(), "value", "inner"))
+        assert "Broadcast" not in plan_of(joins.lookup(long, short.distinct(), "value", "inner"))
 
 
 @pytest.mark.parametrize("setting, size", [("-1", -1), ("100", 100), ("7b", 7), ("3MB", 3 * 2**20)])
 def test_the_broadcast_limit_is_that_of_the_session(spark, setting, size):
-    with session_settings({skew.BROADCAST_BYTES: setting}):
-        assert skew.broadcast_limit(spark) == size
+    with session_settings({joins.BROADCAST_BYTES: setting}):
+        assert joins.broadcast_limit(spark) == size
 
 
 def test_joins_that_would_show_the_salt_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
-        skew.lookup(skewed, skewed.select("key"), "key", "full")
+        joins.lookup(skewed, skewed.select("key"), "key", "full")

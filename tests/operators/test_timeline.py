@@ -7,7 +7,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
+from quayside.operators.joins import BROADCAST_BYTES
+from quayside.operators.skew import HOT_KEY_ROWS
 from quayside.operators.timeline import Timeline, as_of_join, following, over_earlier, previous
 from tests.helpers import bag, frame, session_settings
 

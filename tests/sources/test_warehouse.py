@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from threading import Barrier
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.sources.commits import ConcurrentChange
+from quayside.runtime import concurrently
+from quayside.sources.commits import CommitLog, ConcurrentChange
 from quayside.sources.tables import Table, append, by_day, drop, overwrite
 from quayside.sources.warehouse import Warehouse
 from tests.helpers import bag, column_of, contents, day, frame, reopened, stopping_before_commit
@@ -97,6 +101,19 @@ def test_a_job_cannot_replace_rows_that_it_never_saw(warehouse, commits_in_betwe
     assert bag(warehouse.read(PLAIN)) == bag([(1,), (2,)])
 
 
+def test_two_threads_of_one_job_cannot_lose_each_others_rows(warehouse):
+    both_have_written, commit = Barrier(2, timeout=120), CommitLog.commit
+
+    def commit_together(*arguments) -> None:
+        both_have_written.wait()
+        commit(*arguments)
+
+    appends = [partial(warehouse.publish, append(PLAIN, numbers(n))) for n in (1, 2)]
+    with patch.object(CommitLog, "commit", commit_together), pytest.raises(ConcurrentChange):
+        concurrently(warehouse.spark, appends)
+    assert warehouse.read(PLAIN).count() == 1
+
+
 def test_a_changed_declaration_is_noticed(warehouse):
     warehouse.create(PLAIN)
     with pytest.raises(ValueError, match="stored as"):
