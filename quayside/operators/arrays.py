@@ -10,30 +10,32 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import find_hot_keys
+from quayside.operators.skew import HotKeys, find_hot_keys
 
 
 def pack(rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> DataFrame:
     """One row per key, whose arrays hold one entry for each of the key's rows.
 
     Elements are collected as one struct, because separate lists skip nulls and lose their
-    alignment. They are sorted, nulls first, so the input order does not matter. A key's rows
-    become one output row; put a chunk number in the key if they may not fit one.
+    alignment. They are sorted, nulls first, so the input order does not matter.
+
+    If a value of the key's first column is hot, many tasks count its equal elements, and only the
+    different ones are collected. Its arrays must still fit one row; put a chunk number in the key
+    if they may not.
     """
-    return _as_arrays(rows, key, F.collect_list(_element(arrays)), arrays)
+    return _pack(rows, key, arrays, find_hot_keys(rows, key[0]))
 
 
 def pack_under(
     headers: DataFrame, rows: DataFrame, key: str, arrays: Mapping[str, str]
 ) -> DataFrame:
     """Every header with its rows packed, or with empty arrays."""
-    key_value = F.col(key)
-    rows = rows.where(key_value.isNotNull())
+    rows = rows.where(F.col(key).isNotNull())
     if hot := find_hot_keys(rows, key):
-        # A huge group without a header would be collected only to be thrown away.
+        # A huge group without a header would be packed only to be thrown away.
         headed = headers.where(hot.contain(key)).select(key).distinct().collect()
-        rows = rows.where(~hot.contain(key) | key_value.isin([value for (value,) in headed]))
-    packed = headers.join(pack(rows, [key], arrays), key, "left")
+        rows = rows.where(~hot.contain(key) | F.col(key).isin([value for (value,) in headed]))
+    packed = headers.join(_pack(rows, [key], arrays, hot), key, "left")
     return packed.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
 
 
@@ -57,8 +59,23 @@ def unpack(rows: DataFrame, arrays: Mapping[str, str], position: str | None = No
     )
 
 
-def _element(arrays: Mapping[str, str]) -> Column:
-    return F.struct(*(F.col(column).alias(name) for name, column in arrays.items()))
+def _pack(
+    rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str], hot: HotKeys
+) -> DataFrame:
+    fields = [F.col(column).alias(name) for name, column in arrays.items()]
+    elements = F.collect_list(F.struct(*fields))
+    if not hot:
+        return _as_arrays(rows, key, elements, arrays)
+    is_hot = F.coalesce(hot.contain(key[0]), F.lit(False))
+    counted = rows.where(is_hot).groupBy(*key, *arrays.values()).count()
+    runs = F.collect_list(F.struct(*fields, F.col("count").cast("int").alias("_times")))
+    in_runs = counted.groupBy(*key).agg(F.sort_array(runs).alias("_runs"))
+    spelled_out = in_runs.select(*key, *(_spell_out(name).alias(name) for name in arrays))
+    return _as_arrays(rows.where(~is_hot), key, elements, arrays).union(spelled_out)
+
+
+def _spell_out(name: str) -> Column:
+    return F.flatten(F.transform("_runs", lambda run: F.array_repeat(run[name], run["_times"])))
 
 
 def _as_arrays(

@@ -3,7 +3,7 @@ from __future__ import annotations
 from random import Random
 
 from quayside.operators.arrays import pack, pack_under, repack, unpack
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_of
 
 LINES = "id int, product int, units int"
 ARRAYS = {"products": "product", "quantities": "units"}
@@ -14,17 +14,19 @@ def random_lines(count: int) -> list[tuple]:
     return [tuple(map(pick, choices)) for _ in range(count)]
 
 
-def test_nulls_keep_the_arrays_aligned():
-    lines = frame(LINES, [(1, 7, None), (1, None, 2), (1, 7, 1), (1, 7, 1)])
-    assert pack(lines, ["id"], ARRAYS).collect() == [(1, [None, 7, 7, 7], [2, None, 1, 1])]
+def test_nulls_keep_the_arrays_aligned(any_size):
+    lines = frame(LINES, [(1, 7, None), *[(1, 7, 1)] * 20, (1, None, 2), (None, 5, 5)])
+    packed = pack(lines, ["id"], ARRAYS)
+    assert bag(packed) == bag([(1, [None, *[7] * 21], [2, None, *[1] * 20]), (None, [5], [5])])
+    assert ("array_repeat" in plan_of(packed)) == (any_size == "hot")
 
 
-def test_unpacking_gives_the_packed_rows_back():
+def test_unpacking_gives_the_packed_rows_back(any_size):
     lines = random_lines(200)
     assert bag(unpack(pack(frame(LINES, lines), ["id"], ARRAYS), ARRAYS)) == bag(lines)
 
 
-def test_packing_in_parts_equals_packing_at_once():
+def test_packing_in_parts_equals_packing_at_once(any_size):
     lines = random_lines(100)
     first, second = (pack(frame(LINES, part), ["id"], ARRAYS) for part in (lines[60:], lines[:60]))
     whole = pack(frame(LINES, lines), ["id"], ARRAYS)
