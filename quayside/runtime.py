@@ -21,6 +21,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A load runs many plans side by side, which would push each other's code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Without this, Spark takes JSON for malformed if an object repeats a field.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.

@@ -38,7 +38,7 @@ def verdicts(request, spark):
     """The selected cases, run a few at a time: on so few rows Spark mostly waits."""
     items = (item for item in request.session.items if item.originalname == "test_query")
     cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in items]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, folder): pool.submit(verify, spark, name, request.getfixturevalue(folder))
         for name, folder in cases
