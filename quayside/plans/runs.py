@@ -23,7 +23,7 @@ STAMP = "insertion_ts"
 
 @dataclass(frozen=True)
 class Days:
-    """A set of dates, held as ranges that include both ends."""
+    """A set of dates, held as ranges that include both ends and do not overlap."""
 
     ranges: tuple[tuple[date, date], ...]
 
@@ -31,7 +31,7 @@ class Days:
         return day is not None and any(first <= day <= last for first, last in self.ranges)
 
     def __len__(self) -> int:
-        return sum((last - first).days + 1 for first, last in set(self.ranges))
+        return sum((last - first).days + 1 for first, last in self.ranges)
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,11 @@ class Runs:
 
     @property
     def load_dates(self) -> Days:
-        return Days(tuple((first.date(), last.date()) for first, last in self.spans))
+        ranges: list[tuple[date, date]] = []
+        for first, last in self.spans:
+            shares_a_day = ranges and ranges[-1][1] == first.date()
+            ranges.append((ranges.pop()[0] if shares_a_day else first.date(), last.date()))
+        return Days(tuple(ranges))
 
     @property
     def windows(self) -> list[tuple[datetime, datetime]]:

@@ -20,6 +20,11 @@ def test_only_one_whole_array_is_an_array():
     assert read(F.array_size(json_array(F.col("value"))), expected) == expected
 
 
+def test_a_repeated_field_does_not_spoil_its_array():
+    text = '[{"n": 1, "n": 2}]'
+    assert read(json_array(F.col("value"), "struct<n:int>")["n"], [text]) == {text: [2]}
+
+
 def test_an_integer_has_no_quotes_fraction_or_exponent():
     expected = {"7": 7, "-7": -7, str(2**63 - 1): 2**63 - 1}
     expected |= dict.fromkeys(['"7"', "7.0", "7e0", "true", "null", "[7]", str(2**63)])

@@ -35,6 +35,11 @@ def test_single_runs_join_into_stretches(spark):
     assert runs.before(at("09-03")) == Runs.at(at("09-02"))
 
 
+def test_a_day_with_separate_runs_counts_once():
+    runs = Runs.at(at("09-01 18:00"), at("09-02"), at("09-02 12:00"), step=6 * HOUR)
+    assert len(runs.spans) == len(runs.load_dates) == 2
+
+
 def test_the_covering_runs_reach_from_the_first_row_to_the_last():
     times = column_of("timestamp_ntz", [at("09-01"), None, at("09-03 12:00")])
     assert Runs.covering([times]) == Runs.between(at("09-02"), at("09-04"))
