@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Container
 from datetime import date, datetime
 
@@ -15,6 +16,7 @@ from quayside.sources.tables import ALL, by_day, ddl
 
 _ENVELOPE = INPUT_COLUMNS["api_sellers"]
 _FETCH_DAY = by_day("load_date", "job_ts")
+_RESPONSE_FILES = "*.json"
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
@@ -43,12 +45,10 @@ def read_responses(spark: SparkSession, folder: str, days: Container[date] = ALL
 
 
 def read_response_files(spark: SparkSession, folder: str, job_ts: datetime) -> DataFrame:
-    """The responses of one run that were saved as they came, one ``<response_id>.json`` each.
-
-    Spark passes over a file of no bytes, so an empty response does not even reach quarantine.
-    """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    number = F.substring_index(F.col("_metadata.file_name"), ".", 1).cast("bigint")
-    return files.select(
-        number.alias("response_id"), timestamp(job_ts).alias("job_ts"), F.col("value").alias("body")
-    )
+    """The responses of one run that were saved as they came, one ``<response_id>.json`` each."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=_RESPONSE_FILES)
+    bodies = files.select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("body"))
+    if empty := fnmatch.filter(Storage(spark, folder).empty_files(""), _RESPONSE_FILES):
+        bodies = bodies.union(spark.createDataFrame([(name, "") for name in empty], bodies.schema))
+    number = F.substring_index("name", ".", 1).cast("bigint")
+    return bodies.select(number.alias("response_id"), timestamp(job_ts).alias("job_ts"), "body")

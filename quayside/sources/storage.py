@@ -33,6 +33,11 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def empty_files(self, folder: str) -> list[str]:
+        """The names of a folder's files that have no bytes. Spark's readers pass over those."""
+        entries = self._files.listStatus(self._path(folder))
+        return [e.getPath().getName() for e in entries if e.getLen() == 0 and e.isFile()]
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -60,8 +60,9 @@ def test_a_missing_landing_folder_is_not_taken_for_an_empty_day(spark, tmp_path)
         read_responses(spark, f"{tmp_path}/mistyped")
 
 
-def test_saved_responses_are_numbered_by_their_file_names(spark, tmp_path):
+def test_saved_responses_are_numbered_by_their_files_even_if_empty(spark, tmp_path):
     (tmp_path / "12.json").write_text("[\n]")
+    (tmp_path / "13.json").touch()
     (tmp_path / "notes.txt").write_text("not a response")
     found = read_response_files(spark, str(tmp_path), at("09-02"))
-    assert found.collect() == [(12, at("09-02"), "[\n]")]
+    assert bag(found) == bag([(12, at("09-02"), "[\n]"), (13, at("09-02"), "")])
