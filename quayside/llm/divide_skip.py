@@ -37,7 +37,9 @@ class InvertedIndex:
         lists = lists[self._shingles[lists] == query]
         return lists[np.argsort(self._lengths[lists], kind="stable")]
 
-    def first_reaching(self, lists: np.ndarray, wanted: np.ndarray, needed: np.ndarray) -> int | None:
+    def first_reaching(
+        self, lists: np.ndarray, wanted: np.ndarray, needed: np.ndarray
+    ) -> int | None:
         """The first of the ascending sets ``wanted`` that is on ``needed[set]`` of the ``lists``.
 
         The longest lists are set aside. A set that is on enough lists in all must be on some of
@@ -48,7 +50,8 @@ class InvertedIndex:
         n_long = min(least - 1, int(least / (_PROBE_COST * log2(self._lengths[lists[-1]]) + 1)))
         short, long = np.split(lists, [len(lists) - n_long])
         for found, times in self._merge_skip(short, least - n_long, wanted.tolist()):
-            if times + n_long >= needed[found] and times + self._probe(long, found) >= needed[found]:
+            missing = needed[found] - times
+            if missing <= n_long and missing <= self._probe(long, found):
                 return found
         return None
 

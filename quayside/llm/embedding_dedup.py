@@ -120,7 +120,7 @@ def _block_pairs(placed: DataFrame, threshold: float, block_rows: int) -> DataFr
     nearest = before[F.greatest(cell - reach, F.lit(0))]
     furthest = before[F.least(cell + reach + 1, F.lit(_CELLS))] - 1
     block, first, last = (F.floor(at / block_rows) for at in (place, nearest, furthest))
-    met = placed.select("*", block.alias("block"), F.explode(F.sequence(first, last)).alias("other"))
+    met = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, last)))
     pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return met.withColumns(pair).drop("other")
 
@@ -131,7 +131,8 @@ def _compare(pairs: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     def compare_blocks(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("cell", "ascending")])
         blocks, copies = table["block"].to_numpy(), table["copies"].to_numpy()
-        vectors = TiledVectors(matrix_of(table["embedding"], np.float64, len(axes)), axes, threshold)
+        matrix = matrix_of(table["embedding"], np.float64, len(axes))
+        vectors = TiledVectors(matrix, axes, threshold)
         links, roots = np.zeros(len(table), np.int64), np.arange(len(table))
         for left, right in vectors.links(*(np.flatnonzero(blocks == end.as_py()) for end in key)):
             np.add.at(links, left, copies[right])

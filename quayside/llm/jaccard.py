@@ -66,7 +66,7 @@ def jaccard_components(
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
-    """The rows, unchanged, that have the smallest ``doc_id`` of their :func:`jaccard_components`."""
+    """The rows, unchanged, with the smallest ``doc_id`` of their :func:`jaccard_components`."""
     grouped = jaccard_components(docs, width, threshold)
     others = store(grouped.where("doc_id != component_id").select("doc_id"))
     return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
@@ -163,7 +163,8 @@ def _search(
     block = F.pmod(F.xxhash64("shard", "set_id"), "blocks")
     visitors = visitors.withColumns({"visits": F.lit(True), "block": block})
     meetings = indexed.unionByName(visitors).groupBy("shard", "block")
-    return meetings.applyInArrow(lambda rows: _search_shard(rows, threshold), "node long, root long")
+    forest = "node long, root long"
+    return meetings.applyInArrow(lambda rows: _search_shard(rows, threshold), forest)
 
 
 def _search_shard(rows: pa.Table, threshold: Fraction) -> pa.Table:

@@ -127,14 +127,15 @@ def _count_copies(
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     expected = rate.cast(_COPIES)
-    in_slice = (expected.cast("decimal(18,12)") * F.col("count").cast("decimal(18,0)")).cast(_COPIES)
+    # Factors this narrow multiply without rounding.
+    in_slice = expected.cast("decimal(18,12)") * F.col("count").cast("decimal(18,0)")
     summed = with_sum_before(
         lookup(sized, targets, "key").withColumn("expected", expected),
         "expected",
         group=["key"],
         slices=["size", "slice"],
         order=["lot"],
-        totals_from=lookup(slices, targets, "key").withColumn("expected", in_slice),
+        totals_from=lookup(slices, targets, "key").withColumn("expected", in_slice.cast(_COPIES)),
     )
     before = F.col("sum_before") + _random_offset(seed)
     crossed = F.floor(before + F.col("expected")) - F.floor(before)

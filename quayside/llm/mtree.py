@@ -87,7 +87,8 @@ class MTree:
                 for item in zip(*(column.tolist() for column in below), strict=True):
                     heapq.heappush(pages, item)
             elif (good := np.flatnonzero(scores >= least_score)).size:
-                found = zip((-scores[good]).tolist(), self.vec_id[entries[good]].tolist(), strict=True)
+                ids = self.vec_id[entries[good]].tolist()
+                found = zip((-scores[good]).tolist(), ids, strict=True)
                 best = sorted([*best, *(pair for pair in found if pair[1] != skip_id)])[:k]
                 if len(best) == k:
                     least_score = -best[-1][0]

@@ -197,6 +197,6 @@ def _stretches(rotation: RoundRobin, docs: pa.RecordBatch) -> tuple[np.ndarray,
 
     # Two turns with nothing between them, as when the other queues are empty, are one stretch.
     after_break = starts_run(doc, position - place)
-    doc, position, start = doc[after_break], position[after_break], (place - first[doc])[after_break]
+    doc, position, start = (each[after_break] for each in (doc, position, place - first[doc]))
     goes_on = np.append(doc[1:] == doc[:-1], False)
     return doc, start, position, np.where(goes_on, np.roll(start, -1), tokens[doc]) - start

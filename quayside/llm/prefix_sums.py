@@ -15,7 +15,8 @@ _SLICES_PER_PARTITION = 8
 
 def hash_slice(spark: SparkSession, hash_: Column | str) -> Column:
     """The top bits of a 64-bit hash: an even slice of all rows, which sorts as the hash does."""
-    return F.shiftright(hash_, 64 - (_SLICES_PER_PARTITION * shuffle_partitions(spark)).bit_length())
+    bits = (_SLICES_PER_PARTITION * shuffle_partitions(spark)).bit_length()
+    return F.shiftright(hash_, 64 - bits)
 
 
 def with_sum_before(

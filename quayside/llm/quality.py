@@ -101,7 +101,8 @@ def _hashed_features(measures: Measures) -> tuple[np.ndarray, np.ndarray, np.nda
     stuttering = words.texts[measures.stutters()]
     hashes = np.concatenate([spellings, shapes, np.full(len(stuttering), stutter)])
     features = (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-    cells = np.sort(np.concatenate([words.texts, words.texts, stuttering]) << FEATURE_BITS | features)
+    texts = np.concatenate([words.texts, words.texts, stuttering])
+    cells = np.sort(texts << FEATURE_BITS | features)
     firsts = np.flatnonzero(starts_run(cells))
     texts, features = np.divmod(cells[firsts], 2**FEATURE_BITS)
     shares = np.diff(firsts, append=len(cells)) / (2 * (words.counts[texts] + MIN_WORDS))

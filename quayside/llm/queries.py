@@ -41,8 +41,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def pieces_with_checksums(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs``, with a CRC-32 by which a loader can check their ``ids``."""
     pieces = packing.pack(docs, Vocabulary.from_file(), END_OF_DOCUMENT, WINDOW)
-    where = ["doc_tokens", "sequence_id", "offset", "source", "queue_start"]
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *where, "ids")
+    others = ["doc_tokens", "sequence_id", "offset", "source", "queue_start", "ids"]
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *others)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

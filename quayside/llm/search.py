@@ -60,7 +60,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 256
 def top_k(
     index: VectorIndex, queries: DataFrame, k: int, skip_own: bool = True, block_rows: int = 512
 ) -> DataFrame:
-    """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has the columns and rules of :func:`build_index`. With ``skip_own``, a query does
     not find its own id. Each block of about ``block_rows`` queries meets each shard in one task,

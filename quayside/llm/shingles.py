@@ -70,7 +70,7 @@ def sieved_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             passes = has_id & (sizes > 0) & (shared >= _share_of(sizes, margin))
             spans = zip(pairwise(offsets_of(sizes).tolist()), passes, strict=True)
-            prints = [xxh3_128_digest(shingles[a:b]) if wanted else None for (a, b), wanted in spans]
+            prints = [xxh3_128_digest(shingles[a:b]) if kept else None for (a, b), kept in spans]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
