@@ -160,7 +160,7 @@ def _checked_files(
     with ExitStack() as caches:
 
         def read_and_check(file: ArchiveFile) -> CheckedFile:
-            lines = read_csv(spark, file.path(folder), file.columns, layout)
+            lines = read_csv(spark, file.path(folder), file.columns, file.layout(layout))
             return check_file(lines, file, lambda rows: caches.enter_context(cached(rows)))
 
         results = concurrently(spark, (partial(read_and_check, file) for file in files))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
@@ -29,7 +29,7 @@ from quayside.functions.archive_text import (
 )
 from quayside.operators.keys import KeySpan, first_of_each_key, flag_orphans, flag_repeats
 from quayside.operators.rules import REASON, accepted, check
-from quayside.sources.csv_files import LINE_NO
+from quayside.sources.csv_files import LINE_NO, CsvLayout
 from quayside.sources.inputs import INPUT_COLUMNS
 from quayside.sources.tables import Table
 
@@ -41,13 +41,15 @@ class ArchiveFile:
     """``<name>.csv``: a parser for each text field, and its own id if it has one.
 
     The archive lost some users and orders that its actions still name. ``fills_gaps`` gives each
-    absent id a row of nulls, which keeps those actions.
+    absent id a row of nulls, which keeps those actions. Only a file with ``free_text`` is known to
+    have fields that span lines.
     """
 
     name: str
     parsers: Mapping[str, Callable[[Column], Column]]
     key: str | None = None
     fills_gaps: bool = False
+    free_text: bool = False
 
     @property
     def input_name(self) -> str:
@@ -64,6 +66,10 @@ class ArchiveFile:
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}.csv"
 
+    def layout(self, of_archive: CsvLayout) -> CsvLayout:
+        is_left_open = of_archive.line_breaks is None
+        return replace(of_archive, line_breaks=self.free_text) if is_left_open else of_archive
+
 
 USERS_FILE = ArchiveFile(
     "users",
@@ -75,6 +81,7 @@ PRODUCTS_FILE = ArchiveFile(
     "products",
     {"name": partial(parse_text, max_length=50), "price": parse_number},
     key="product_id",
+    free_text=True,
 )
 ORDERS_FILE = ArchiveFile(
     "orders",

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.archive_text import missing_as_null
+from quayside.operators.numbering import number_as_read
+from quayside.sources.storage import Storage
 from quayside.sources.tables import ddl
 
 LINE_NO = "line_no"
 
 # A file whose fields may hold line breaks cannot be split, so no file should grow large.
 ROWS_PER_FILE = 2_000_000
+BYTES_PER_TASK = 128 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -33,13 +36,13 @@ _NO_FIELD = uuid.uuid4().hex
 class CsvLayout:
     """What can differ between deliveries. The defaults describe what :func:`write_csv` lands.
 
-    Files that are not ``numbered`` have no ``line_no`` field. Their lines get numbers that are
-    unique and follow the order within each file; those of a single small file count from 1.
-    Unless fields may hold ``line_breaks``, a file of any size is split over many tasks.
+    Files that are not ``numbered`` have no ``line_no`` field. Their lines count from 1, through
+    the files of a folder in the order of their names. Unless fields may hold ``line_breaks``, a
+    file of any size is split over many tasks; ``None`` leaves that to each file of an archive.
     """
 
     numbered: bool = True
-    line_breaks: bool = True
+    line_breaks: bool | None = True
 
 
 AS_LANDED = CsvLayout()
@@ -56,12 +59,18 @@ def read_csv(
     """Read a CSV file or folder. A wrong header or a malformed line fails the job."""
     fields = {name: type_ for name, type_ in columns.items() if layout.numbered or name != LINE_NO}
     reader = spark.read.schema(ddl(dict.fromkeys(fields, "string"))).options(
-        **_DIALECT, multiLine=layout.line_breaks, mode="FAILFAST", enforceSchema=False
+        **_DIALECT, multiLine=bool(layout.line_breaks), mode="FAILFAST", enforceSchema=False
     )
     texts = reader.csv(path, nullValue=_NO_FIELD)
     lines = texts.withColumns({n: _typed(n, t) for n, t in fields.items() if t != "string"})
     if not layout.numbered:
-        lines = lines.withColumn(LINE_NO, F.monotonically_increasing_id() + 1)
+        split = F.format_string("%s %020d", "_metadata.file_path", "_metadata.file_block_start")
+        lines = number_as_read(lines, split, LINE_NO)
+    if layout.line_breaks:
+        # One task must find such a file's lines, but many can do what follows.
+        tasks = Storage(spark, path).size("") // BYTES_PER_TASK
+        if tasks > 1 and tasks > len(texts.inputFiles()):
+            lines = lines.repartition(tasks, LINE_NO)
     return lines.select(*columns)
 
 

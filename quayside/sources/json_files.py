@@ -48,7 +48,10 @@ def read_response_files(spark: SparkSession, folder: str, job_ts: datetime) -> D
     """The responses of one run that were saved as they came, one ``<response_id>.json`` each."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=_RESPONSE_FILES)
     bodies = files.select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("body"))
-    if empty := fnmatch.filter(Storage(spark, folder).empty_files(""), _RESPONSE_FILES):
-        bodies = bodies.union(spark.createDataFrame([(name, "") for name in empty], bodies.schema))
+    # Spark's readers pass over files without bytes.
+    names = "/".join(fnmatch.filter(Storage(spark, folder).names(""), _RESPONSE_FILES))
+    listed = spark.range(1).select(F.explode(F.split(F.lit(names), "/")).alias("name"))
+    empty = listed.where("name != ''").join(bodies, "name", "left_anti")
+    bodies = bodies.union(empty.withColumn("body", F.lit("")))
     number = F.substring_index("name", ".", 1).cast("bigint")
     return bodies.select(number.alias("response_id"), timestamp(job_ts).alias("job_ts"), "body")

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+SINGLE_WRITER = "spark.quayside.singleWriter"
+
+# File systems whose rename is one step that refuses an existing name.
+_EXCLUSIVE_RENAME = ("abfs", "abfss", "hdfs", "o3fs", "ofs", "swebhdfs", "viewfs", "webhdfs")
+
 
 class Storage:
     """Files under one root folder, addressed by relative paths."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         root_path = self._path_type(str(root))
         self._files = root_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -28,16 +35,15 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if it does not exist."""
-        if not self.exists(folder):
+        if not self.exists(folder) or not (entries := self._files.listStatus(self._path(folder))):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
+        # The JVM hands over one text, since each call to it takes longer than listing an entry.
+        jvm, parent = self._spark._jvm, entries[0].getPath().getParent().toString()
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = (path.rpartition("/")[2] for path in listing[1:-1].split(f",{parent}"))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def empty_files(self, folder: str) -> list[str]:
-        """The names of a folder's files that have no bytes. Spark's readers pass over those."""
-        entries = self._files.listStatus(self._path(folder))
-        return [e.getPath().getName() for e in entries if e.getLen() == 0 and e.isFile()]
-
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -46,7 +52,7 @@ class Storage:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear whole or not at all. False if the name is taken."""
+        """Make a file appear whole or not at all. Of jobs that race for the name, one gets True."""
         final = self._path(path)
         draft = self._path_type(final.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
@@ -54,10 +60,10 @@ class Storage:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.exists(final) and self._files.rename(draft, final):
-            return True
-        self._files.delete(draft, False)
-        return False
+        try:
+            return self._claim(draft, final)
+        finally:
+            self._files.delete(draft, False)
 
     def new_folder(self, parent: str, name: str) -> OwnFolder:
         """Claim a folder that does not exist yet."""
@@ -66,6 +72,22 @@ class Storage:
             raise FileExistsError(self.url(path))
         return OwnFolder(self, path)
 
+    def _claim(self, draft, final) -> bool:
+        scheme = self.root.partition(":")[0]
+        if scheme in _EXCLUSIVE_RENAME or self._spark.conf.get(SINGLE_WRITER, "false") == "true":
+            return not self._files.exists(final) and self._files.rename(draft, final)
+        if scheme != "file":
+            raise OSError(
+                f"On {scheme}, two jobs could take the same name and lose a commit. If only one"
+                f" job writes at a time, set {SINGLE_WRITER} to true."
+            )
+        try:
+            # A local rename replaces what is there, but a link does not.
+            os.link(draft.toUri().getPath(), final.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
+
     def _path(self, path: str):
         return self._path_type(self.url(path))
 

@@ -38,6 +38,21 @@ def test_a_file_without_line_breaks_in_fields_is_split_and_keeps_its_order(spark
         assert [line.name for line in lines.orderBy("line_no").collect()] == names
 
 
+@pytest.mark.parametrize("split_bytes, line_breaks", [("2k", False), ("1g", False), ("2k", True)])
+def test_lines_count_through_a_folder_whatever_the_sizes(spark, tmp_path, split_bytes, line_breaks):
+    for file, numbers in (("part-0.csv", range(1, 11)), ("part-1.csv", range(11, 3001))):
+        (tmp_path / file).write_text("name,note\n" + "".join(f"{n},\n" for n in numbers))
+    with session_settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = read_csv(spark, str(tmp_path), COLUMNS, CsvLayout(False, line_breaks))
+        assert bag(lines) == bag((n, str(n), None) for n in range(1, 3001))
+
+
+def test_a_large_file_that_cannot_be_split_is_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quayside.sources.csv_files.BYTES_PER_TASK", 1000)
+    (tmp_path / "long.csv").write_text("line_no,name,note\n" + "1,a,b\n" * 1000)
+    assert read_csv(spark, f"{tmp_path}/long.csv", COLUMNS).rdd.getNumPartitions() == 6
+
+
 @pytest.mark.parametrize("text", ["line_no,note,name\n1,a,b\n", "line_no,name,note\none,a,b\n"])
 def test_a_wrong_header_or_line_fails(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)

@@ -136,3 +136,11 @@ def test_tables_can_be_queried_in_sql(warehouse):
     warehouse.publish(append(PLAIN, numbers(1, 2)), append(DAILY, dated((2, FIRST))))
     joined = warehouse.sql("SELECT day FROM Target_Plain JOIN stage_daily USING (value)")
     assert joined.collect() == [(FIRST,)]
+
+
+def test_of_writers_that_race_for_a_name_exactly_one_wins(warehouse):
+    for attempt in range(10):
+        claims = (partial(warehouse.storage.create_text, f"n{attempt}", str(n)) for n in range(8))
+        won = concurrently(warehouse.spark, claims)
+        assert sum(won) == 1
+        assert warehouse.storage.read_text(f"n{attempt}") == str(won.index(True))
