@@ -108,9 +108,8 @@ def _pairs_by_tile(members: DataFrame) -> DataFrame:
     """The pairs among the ``members`` of each basket, which is cut into tiles for many tasks."""
     counts = summarise(members, ["order_id"], tiles=F.ceil(F.count("*") / TILE))
     tile = F.pmod(F.hash("product_id"), "tiles").alias("tile")
-    tiles = summarise(
-        members.join(counts, "order_id"), ["order_id", tile], products=F.collect_list("product_id")
-    )
+    counted = lookup(members, counts, "order_id", "inner")
+    tiles = summarise(counted, ["order_id", tile], products=F.collect_list("product_id"))
     earlier_tiles = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
     across = (
         tiles.where(F.col("tile") > 0)

@@ -19,12 +19,14 @@ from quayside.operators.frames import summarise, total
 
 WEEK = timedelta(days=7)
 
-# A day counts half as much for a product's share after this many days.
+# A day counts half as much, for shares, level and growth alike, after this many days.
 HALF_LIFE_DAYS = 28
 # A product's own units per line count as much as the shop's once it has this many lines.
 PRIOR_LINES = 200
-# The level and the growth of a weekday come from this many of its latest occurrences.
-RECENT_WEEKS = 8
+# Growth that is carried forward fades by this factor with each further week.
+DAMPING = 0.95
+
+_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
 
 
 def daily_demand(lines: DataFrame) -> DataFrame:
@@ -47,9 +49,9 @@ def forecast(demand: DataFrame, first: date, days: int = 7) -> DataFrame:
     # The median passes over the few days on which a wholesale order inflates the units.
     usual_units = median([row.units / row.lines for row in shop] or [0.0])
 
-    newest, decay = max(lines_on, default=first), 0.5 ** (1 / HALF_LIFE_DAYS)
-    all_recent_lines = sum(lines * decay ** (newest - day).days for day, lines in lines_on.items())
-    recent_lines = F.col("lines") * F.pow(decay, F.datediff(F.lit(newest), "day"))
+    newest = max(lines_on, default=first)
+    all_recent_lines = sum(n * _DECAY ** (newest - day).days for day, n in lines_on.items())
+    recent_lines = F.col("lines") * F.pow(_DECAY, F.datediff(F.lit(newest), "day"))
     products = summarise(
         past,
         ["product_id"],
@@ -68,16 +70,16 @@ def forecast(demand: DataFrame, first: date, days: int = 7) -> DataFrame:
 def shop_lines(history: Mapping[date, int], dates: Sequence[date]) -> list[float]:
     """The shop's lines on ``dates``: the median of that weekday, carried forward by the growth.
 
-    Days without lines are taken for outages and left out.
+    Every day counts, an older one less. Days without lines are taken for outages and left out.
     """
     days = sorted(history)
-    changes = [log(history[day] / history[day - WEEK]) for day in days[1:] if day - WEEK in history]
-    growth = median(changes[-7 * RECENT_WEEKS :] or [0.0])
+    comparable = [day for day in days[1:] if day - WEEK in history]
+    growth = _recent_median({day: log(history[day] / history[day - WEEK]) for day in comparable})
 
     def expected(target: date) -> float:
         alike = [day for day in days if day.weekday() == target.weekday()] or days
-        weeks_ago = {day: min((target - day) / WEEK, RECENT_WEEKS) for day in alike[-RECENT_WEEKS:]}
-        return median([history[day] * exp(growth * ago) for day, ago in weeks_ago.items()] or [0.0])
+        weeks = {day: (1 - DAMPING ** ((target - day) / WEEK)) / (1 - DAMPING) for day in alike}
+        return _recent_median({day: history[day] * exp(growth * weeks[day]) for day in alike})
 
     return [expected(target) for target in dates]
 
@@ -95,3 +97,14 @@ def with_outcomes(forecasts: DataFrame, demand: DataFrame) -> DataFrame:
     )
     compared = forecasts.join(outcomes, key, "left").fillna(0)
     return compared.select(*outcomes.columns, "forecast_units")
+
+
+def _recent_median(values: Mapping[date, float]) -> float:
+    """The value with half of the weight on either side, when a day's weight decays with its age."""
+    newest = max(values, default=None)
+    weights = {day: _DECAY ** (newest - day).days for day in values}
+    missing = sum(weights.values()) / 2
+    for day in sorted(values, key=values.get):
+        if (missing := missing - weights[day]) <= 0:
+            return values[day]
+    return 0.0

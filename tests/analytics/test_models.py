@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
 from math import isfinite
 
 import pytest
 
+from quayside.models import demand
 from quayside.queries.marts import LEARN_UNTIL, cancel_risk_model, demand_forecast
 from tests.helpers import bag, run_sql, write_tables
 from tests.odd_tables import odd_tables
@@ -69,3 +71,12 @@ def test_the_forecast_covers_every_product_without_looking_ahead(spark, odd_fold
     earlier = {"src_order_items": [line for line in lines if line[-1] and line[-1] < LEARN_UNTIL]}
     blind = demand_forecast(spark, write_tables(tmp_path, earlier))
     assert bag(blind.drop("actual_units")) == bag(row[:2] + row[3:] for row in days)
+
+
+def test_days_of_any_age_count_for_the_level_of_the_forecast():
+    target = date(2022, 12, 5)
+    recent = {target - demand.WEEK * ago: 100 for ago in range(2, 18, 2)}
+    recent |= {target - demand.WEEK * ago: 300 for ago in (2, 6, 14)}
+    older = {target - demand.WEEK * ago: 100 for ago in range(18, 80, 2)}
+    assert demand.shop_lines(recent, [target]) == [300]
+    assert demand.shop_lines(recent | older, [target]) == [100]
