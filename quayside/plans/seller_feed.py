@@ -14,7 +14,7 @@ from quayside.operators.latest import latest
 from quayside.operators.rules import REASON, first_reason
 from quayside.plans.merge import upsert
 from quayside.plans.runs import STAMP, Days
-from quayside.runtime import cached
+from quayside.runtime import REPEATED_JSON_FIELDS, cached
 from quayside.shop import SELLER_STATUSES
 from quayside.sources.json_files import read_responses
 from quayside.sources.tables import ALL, BY_LOAD_DATE, TIME, Table, by_day, overwrite
@@ -62,7 +62,7 @@ def load_feed(warehouse: Warehouse, landing_folder: str, days: Days = ALL) -> No
     load_responses(warehouse, read_responses(warehouse.spark, landing_folder, days), days)
 
 
-def load_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL) -> None:
+def load_responses(warehouse: Warehouse, responses: DataFrame, days: Days) -> None:
     """Stage all responses of ``days``, then upsert their records into the target."""
     warehouse.create(STAGED_RESPONSES, REJECTS, SELLERS)
     stage_responses(warehouse, responses, days)
@@ -70,7 +70,7 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL)
     warehouse.publish(upsert(warehouse, SELLERS, ratings(staged)))
 
 
-def stage_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL) -> None:
+def stage_responses(warehouse: Warehouse, responses: DataFrame, days: Days) -> None:
     """Replace the staged and the quarantined rows of ``days``."""
     with cached(parse(responses)) as parsed:
         warehouse.publish(
@@ -79,13 +79,17 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL
         )
 
 
-def check_responses(warehouse: Warehouse, responses: DataFrame, days: Days = ALL) -> None:
+def check_responses(warehouse: Warehouse, responses: DataFrame, days: Days) -> None:
     """A dry run of the staging: write only the bodies and records that it would refuse."""
     warehouse.publish(overwrite(REJECTS, rejects(parse(responses)), days))
 
 
 def parse(responses: DataFrame) -> DataFrame:
-    """Add each response's ``records``: null for a bad body, else with null for each bad field."""
+    """Add each response's ``records``: null for a bad body, else with null for each bad field.
+
+    Spark has no option per call for JSON that repeats a field, so this allows it in the session.
+    """
+    responses.sparkSession.conf.set(REPEATED_JSON_FIELDS, "true")
     elements = json_array(F.col("body"), _RECORD_AS_WRITTEN)
     return responses.withColumn("records", F.transform(elements, _read_record))
 

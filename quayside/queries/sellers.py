@@ -13,6 +13,7 @@ from quayside.plans import seller_feed
 from quayside.queries.common import landed_feed
 from quayside.runtime import materialise
 from quayside.sources.inputs import read_input_spread
+from quayside.sources.tables import ALL
 from quayside.sources.warehouse import Warehouse
 
 
@@ -32,7 +33,7 @@ def seller_feed_stage(spark: SparkSession, folder: str) -> DataFrame:
     ``seller_info`` holds its good records in their order, and ``records_rejected`` counts the rest.
     """
     warehouse = Warehouse.scratch(spark)
-    seller_feed.stage_responses(warehouse, _responses(spark, folder))
+    seller_feed.stage_responses(warehouse, _responses(spark, folder), ALL)
     return warehouse.read(seller_feed.STAGED_RESPONSES)
 
 
@@ -42,7 +43,7 @@ def seller_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     Records count from 1; number 0 stands for a whole body. The quarantine also keeps the text.
     """
     warehouse = Warehouse.scratch(spark)
-    seller_feed.check_responses(warehouse, _responses(spark, folder))
+    seller_feed.check_responses(warehouse, _responses(spark, folder), ALL)
     return warehouse.read(seller_feed.REJECTS).drop("raw_text")
 
 

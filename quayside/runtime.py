@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Without this, Spark takes JSON for malformed if an object repeats a field.
+REPEATED_JSON_FIELDS = "spark.sql.variant.allowDuplicateKeys"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -23,8 +25,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # A load runs many plans side by side, which would push each other's code out of the cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Without this, Spark takes JSON for malformed if an object repeats a field.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    REPEATED_JSON_FIELDS: "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

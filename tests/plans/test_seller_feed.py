@@ -10,10 +10,20 @@ import pytest
 from quayside.plans import seller_feed
 from quayside.plans.runs import Runs
 from quayside.plans.seller_feed import REJECTS, SELLERS, load_feed
+from quayside.runtime import REPEATED_JSON_FIELDS
 from quayside.sources.inputs import read_input
 from quayside.sources.json_files import land_responses
 from quayside.sources.warehouse import Warehouse
-from tests.helpers import at, bag, contents, frame, plan_of, reopened, stopping_before_commit
+from tests.helpers import (
+    at,
+    bag,
+    contents,
+    frame,
+    plan_of,
+    reopened,
+    session_settings,
+    stopping_before_commit,
+)
 
 
 def record(seller_id: object, risk_score: object) -> dict:
@@ -62,3 +72,10 @@ def test_single_days_with_a_stop_and_a_rerun_equal_all_at_once(spark, warehouse,
 def test_each_body_is_parsed_once_on_its_way_to_the_ratings(spark, sample_folder):
     parsed = seller_feed.parse(read_input(spark, sample_folder, "api_sellers"))
     assert plan_of(seller_feed.ratings(seller_feed.nest(parsed))).count("parseJson") == 1
+
+
+def test_a_repeated_field_costs_no_record_whatever_the_session_says():
+    body = '[{"seller_id": 1, "status": "basic", "risk_score": 0.5, "x": 1, "x": 2}]'
+    with session_settings({REPEATED_JSON_FIELDS: "false"}):
+        parsed = seller_feed.parse(frame("api_sellers", [(1, at("09-02"), body)]))
+        assert seller_feed.ratings(seller_feed.nest(parsed)).count() == 1
