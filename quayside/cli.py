@@ -11,13 +11,26 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.times import DAY
 from quayside.marts.refresh import refresh_sales_marts
-from quayside.plans import append_only, archive, bootstrap, daily, maintenance, run_log, seller_feed
+from quayside.plans import (
+    append_load,
+    append_only,
+    archive,
+    bootstrap,
+    daily,
+    gated_load,
+    maintenance,
+    renumbering,
+    replay,
+    run_log,
+    seller_feed,
+)
 from quayside.plans.runs import Runs
 from quayside.plans.staging import LOADS, read_loads
 from quayside.queries.catalog import QUERIES, summary
@@ -30,6 +43,9 @@ from quayside.sources.warehouse import Warehouse
 from quayside.streaming.batches import drain
 from quayside.streaming.jobs import STREAMS, stream_writer
 
+# The ways in which a nightly run can reach the targets.
+MODES = {"merge": daily.load, "gated": gated_load.load, "append": append_load.load}
+
 
 def import_archive(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Import the four CSV files into the source tables, all or nothing."""
@@ -67,6 +83,16 @@ def reload(warehouse: Warehouse, args: Namespace) -> None:
     daily.reload_in_full(warehouse, _sources(warehouse.spark, args), args.at, args.loads)
 
 
+def replay_quarantine(warehouse: Warehouse, args: Namespace) -> None:
+    """Repair the quarantined actions whose label is known but for spaces and capitals."""
+    replay.replay_actions(warehouse)
+
+
+def renumber(warehouse: Warehouse, args: Namespace) -> None:
+    """Store users and orders with ids from 1, and their lines and actions to match."""
+    renumbering.renumber_users_and_orders(warehouse, _sources(warehouse.spark, args))
+
+
 def load_sellers(warehouse: Warehouse, args: Namespace) -> None:
     """Load the seller responses of one run, or a range of runs, into the ratings."""
     if args.fetched:
@@ -83,8 +109,8 @@ def refresh_marts(warehouse: Warehouse, args: Namespace) -> None:
 
 def build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Build the whole warehouse from empty storage, or go on where a build stopped."""
-    live = _sources(warehouse.spark, args)
-    bootstrap.bootstrap(warehouse, args.archive, live, args.landing, _layout(args))
+    now, live = args.at or _now(), _sources(warehouse.spark, args)
+    bootstrap.bootstrap(warehouse, args.archive, live, args.landing, now, _layout(args))
     return bootstrap.inventory(warehouse)
 
 
@@ -159,15 +185,18 @@ def _parser() -> ArgumentParser:
     command = job(import_archive, _archive_options, _result_options)
     command.add_argument("--dry-run", action="store_true", help="only list the refused lines")
     job(fill_database)
-    command = job(load, _range_options, _source_options, _table_options)
+    command = job(load, _range_options, _source_options, _table_options, _mode_option)
     command.add_argument("--step-hours", dest="step", type=_hours, default=DAY, metavar="HOURS")
-    job(resume, _range_options, _source_options, _table_options)
+    job(resume, _range_options, _source_options, _table_options, _mode_option)
     job(backfill_late, _source_options, _table_options)
     job(reload, _time_option, _source_options, _table_options)
     command = job(load_sellers, _range_options, _landing_option)
     command.add_argument("--fetched", help="first land this folder of <response_id>.json files")
     job(refresh_marts)
-    job(build, _archive_options, _source_options, _landing_option, _result_options)
+    job(replay_quarantine)
+    job(renumber, _source_options)
+    command = job(build, _archive_options, _source_options, _landing_option, _result_options)
+    command.add_argument("--at", type=datetime.fromisoformat, help="when the source was copied")
     command = job(stream)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--source", required=True, help="the folder in which raw tables land")
@@ -188,10 +217,15 @@ def _parser() -> ArgumentParser:
 
 
 def _archive_options(command: ArgumentParser) -> None:
-    switch = {"action": argparse.BooleanOptionalAction, "default": True}
+    switch = partial(command.add_argument, action=argparse.BooleanOptionalAction)
     command.add_argument("--archive", required=True, help="the folder of users.csv and the others")
-    command.add_argument("--numbered", **switch, help="whether lines start with a line_no field")
-    command.add_argument("--line-breaks", **switch, help="whether a field may span lines")
+    switch("--numbered", default=True, help="whether lines start with a line_no field")
+    switch("--line-breaks", help="whether a field may span lines; by default only in products.csv")
+
+
+def _mode_option(command: ArgumentParser) -> None:
+    about = "merge into the targets, do so behind the quality gate, or only append"
+    command.add_argument("--mode", choices=MODES, default="merge", help=about)
 
 
 def _time_option(command: ArgumentParser) -> None:
@@ -231,8 +265,9 @@ def _result_options(command: ArgumentParser) -> None:
 
 def _load_and_log(warehouse: Warehouse, args: Namespace, runs: Runs) -> None:
     started_at = _now()
-    sources = _sources(warehouse.spark, args, runs)
-    run_log.load_and_log(warehouse, sources, runs, started_at, args.loads)
+    # The gate looks for an action's user and order outside the run's window too.
+    sources = _sources(warehouse.spark, args, None if args.mode == "gated" else runs)
+    run_log.load_and_log(warehouse, sources, runs, started_at, args.loads, MODES[args.mode])
 
 
 def _sources(spark: SparkSession, args: Namespace, runs: Runs | None = None) -> daily.Sources:

@@ -39,18 +39,26 @@ def numbered(versions: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def merge_versions(
-    history: DataFrame, batch: DataFrame, key: str, order: Sequence[str] = ()
+    history: DataFrame,
+    batch: DataFrame,
+    key: str,
+    order: Sequence[str] = (),
+    withdrawn: Column | None = None,
 ) -> DataFrame:
     """``history`` with a batch of versions merged in; keys outside the batch pass untouched.
 
     A new version closes the open one, a late one splits the version it falls into, and one with
     a known start replaces that version unless the stored one is greater in ``order``. So merging
     a batch again changes nothing. ``history`` may leave out versions that ended before the
-    batch's earliest start.
+    batch's earliest start. Stored versions that are ``withdrawn`` go first, and leave no gap.
     """
     starts = history.select(key, START).union(batch.select(key, START))
     timeline = Timeline.measure(starts, key, START)
-    flagged = lookup(history, batch.select(key, F.lit(True).alias("_in_batch")).distinct(), key)
+    changed = batch.select(key)
+    if withdrawn is not None:
+        changed = changed.union(history.where(withdrawn).select(key))
+        history = history.where(~withdrawn)
+    flagged = lookup(history, changed.distinct().withColumn("_in_batch", F.lit(True)), key)
     untouched = flagged.where(F.col("_in_batch").isNull()).drop("_in_batch")
     affected = flagged.where("_in_batch").drop("_in_batch", END)
     merged = replace_rows(affected, batch, [key, START], order)

@@ -7,10 +7,12 @@ partition by partition, so all rows of a key must fall into the same one.
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.frames import union_all
 from quayside.operators.latest import latest
 from quayside.plans import targets
 from quayside.plans.merge import touched_partitions, upsert
@@ -20,6 +22,9 @@ from quayside.plans.staging import WRITTEN_AT
 from quayside.sources.tables import TIME, Change, Partitioning, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
+# One task deduplicates so little sooner than Spark can set up a shuffle.
+MAX_BYTES_WITHOUT_SHUFFLE = 2**20
+
 USERS = replace(
     targets.USERS,
     name="target/appended_users",
@@ -52,13 +57,17 @@ def read_final(warehouse: Warehouse, table: Table, count_as: str | None = None)
     known to hold each key once, and cost no more than a plain read.
     """
     unsettled = _unsettled_partitions(warehouse, table)
-    counts = {count_as: F.count("*")} if count_as else {}
-    settled_rows = warehouse.read(table, warehouse.partitions(table).keys() - unsettled)
-    final = settled_rows.withColumn(count_as, F.lit(1).cast("bigint")) if counts else settled_rows
-    if not unsettled:
-        return final
-    winners = latest(warehouse.read(table, unsettled), table.key, table.order, **counts)
-    return final.unionByName(winners)
+    settled, parts = warehouse.partitions(table).keys() - unsettled, []
+    if settled or not unsettled:
+        rows = warehouse.read(table, settled)
+        parts.append(rows.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else rows)
+    if unsettled:
+        rows = warehouse.read(table, unsettled)
+        if _fit_one_task(warehouse, table, unsettled):
+            rows = rows.coalesce(1)
+        counts = {count_as: F.count("*")} if count_as else {}
+        parts.insert(0, latest(rows, table.key, table.order, **counts))
+    return union_all(parts)
 
 
 def compact(warehouse: Warehouse, table: Table) -> set:
@@ -103,5 +112,12 @@ def _unsettled_partitions(warehouse: Warehouse, table: Table) -> set:
     return set(warehouse.partitions(table, warehouse.mark(_compaction_mark(table), 0)))
 
 
+def _fit_one_task(warehouse: Warehouse, table: Table, partitions: set) -> bool:
+    folders = warehouse.partitions(table)
+    paths = (f"{table.name}/{folder}" for partition in partitions for folder in folders[partition])
+    sizes_so_far = accumulate(map(warehouse.storage.size, paths))
+    return all(size <= MAX_BYTES_WITHOUT_SHUFFLE for size in sizes_so_far)
+
+
 def _compaction_mark(table: Table) -> str:
     return f"{table.name}: compacted in revision"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise, union_all
-from quayside.plans import archive, daily, seller_feed
+from quayside.plans import archive, daily, run_log, seller_feed
 from quayside.plans.archive_files import FILES
 from quayside.plans.staging import LOADS
 from quayside.plans.targets import TARGETS
@@ -27,9 +28,11 @@ TABLES = (
     seller_feed.STAGED_RESPONSES,
     seller_feed.REJECTS,
     seller_feed.SELLERS,
+    run_log.RUN_LOG,
 )
 
 _FEED_LOADED = "bootstrap: seller feed loaded"
+_RUNS_LOGGED = "bootstrap: runs logged through"
 
 
 def bootstrap(
@@ -37,11 +40,13 @@ def bootstrap(
     archive_folder: str,
     live: daily.Sources,
     feed_folder: str,
+    now: datetime,
     layout: CsvLayout = AS_LANDED,
 ) -> None:
     """Create all tables, import the archive, backfill all days and load the seller feed.
 
     Each finished step is noted in the warehouse, so a second call goes on where the first stopped.
+    The runs that are due at the logical time ``now`` are logged as done, and no later ones.
     """
 
     def load_shop() -> None:
@@ -49,7 +54,11 @@ def bootstrap(
             archive.import_archive(warehouse, archive_folder, layout=layout)
         archived = archive.imported_tables(warehouse)
         sources = {name: union_all([live[name], rows]) for name, rows in archived.items()}
-        daily.load_missing(warehouse, sources)
+        daily.load_missing(warehouse, sources, now)
+        if warehouse.mark(_RUNS_LOGGED) != now.isoformat():
+            due = daily.runs_covering(sources).through(now)
+            entries = run_log.new_attempts(warehouse, sources, due, now, run_log.SUCCESS)
+            warehouse.publish(entries, marks={_RUNS_LOGGED: now.isoformat()})
 
     def load_sellers() -> None:
         if not warehouse.mark(_FEED_LOADED):

@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import DAY
+from quayside.functions.times import DAY, ISO_MICROS
+from quayside.operators.conform import RAW_ROW
 from quayside.operators.frames import labelled_union, summarise, union_all
+from quayside.operators.history import END
 from quayside.operators.rules import REASON
 from quayside.plans.merge import merge_history
 from quayside.plans.progress import holds, loaded_through, progress_after
-from quayside.plans.runs import STAMP, Runs
+from quayside.plans.runs import STAMP, Runs, can_be_stamped
 from quayside.plans.staging import LOADS, TableLoad, batch_of, stage, stage_in_full
 from quayside.plans.targets import TARGETS, Target
 from quayside.runtime import concurrently, materialise
@@ -24,35 +26,57 @@ from quayside.sources.warehouse import Warehouse
 
 ROWS_PER_COMMIT = 50_000_000_000
 
+# Rows that a backfill cannot give to any run, and so to any day of a table's own quarantine.
+BEYOND_CALENDAR = Table(
+    "quarantine/beyond_calendar", {"table_name": "string", REASON: "string", RAW_ROW: "string"}
+)
+
 Sources = Mapping[str, DataFrame]
 Loads = Mapping[str, TableLoad]
 
 
-def load(warehouse: Warehouse, sources: Sources, runs: Runs, loads: Loads = LOADS) -> None:
+def load(
+    warehouse: Warehouse,
+    sources: Sources,
+    runs: Runs,
+    loads: Loads = LOADS,
+    now: datetime | None = None,
+) -> None:
     """Stage ``sources`` for one run or many, and merge them into the targets that they feed.
 
     Each target waits for its own staging tables only. It accepts a repeated run, or one from
     before its first, but does not skip a run. After a stop, ask for the same runs again.
+
+    Runs after the logical time ``now`` load their rows, but do not count as done.
     """
 
     def merge(target: Target) -> None:
-        progress = progress_after(warehouse, target.table, runs)
-        batch = target.from_staged(batch_of(warehouse, loads[target.source].table, runs))
-        warehouse.publish(target.merge(warehouse, target.table, batch), marks=progress)
+        progress = progress_after(warehouse, target.table, runs.through(now) if now else runs)
+        table_load = loads[target.source]
+        staged = batch_of(warehouse, table_load.table, runs)
+        warehouse.publish(target.merge(warehouse, table_load, staged, runs), marks=progress)
 
     _stage_then(warehouse, sources, loads, partial(stage, runs=runs), merge)
 
 
 def load_everything(
-    warehouse: Warehouse, sources: Sources, step: timedelta = DAY, loads: Loads = LOADS
+    warehouse: Warehouse,
+    sources: Sources,
+    now: datetime,
+    step: timedelta = DAY,
+    loads: Loads = LOADS,
 ) -> None:
     """Backfill: :func:`load` for all runs from the sources' earliest row to their latest."""
-    load(warehouse, sources, runs_covering(sources, step, loads), loads)
+    find_runs = partial(runs_covering, sources, step, loads)
+    set_aside = partial(_set_aside_beyond_calendar, warehouse, sources, loads)
+    runs, _ = concurrently(warehouse.spark, [find_runs, set_aside])
+    load(warehouse, sources, runs, loads, now)
 
 
 def load_missing(
     warehouse: Warehouse,
     sources: Sources,
+    now: datetime,
     rows_per_commit: int = ROWS_PER_COMMIT,
     loads: Loads = LOADS,
 ) -> None:
@@ -60,11 +84,12 @@ def load_missing(
 
     So a stop loses one portion at most, and a second call goes on from there.
     """
+    _set_aside_beyond_calendar(warehouse, sources, loads)
     fed = [target for target in TARGETS if target.source in sources]
     for runs in Runs.in_portions(_business_times(sources, loads), rows_per_commit):
         lacking = (target for target in fed if not holds(warehouse, target.table, runs))
         needed = {name: sources[name] for target in lacking for name in target.needs}
-        load(warehouse, needed, runs, loads)
+        load(warehouse, needed, runs, loads, now)
 
 
 def catch_up(
@@ -89,11 +114,13 @@ def reload_in_full(
     """
 
     def replace(target: Target) -> None:
-        rows = target.from_staged(batch_of(warehouse, loads[target.source].table, Runs.at(at)))
-        if target.merge is merge_history:
-            warehouse.publish(merge_history(warehouse, target.table, rows))
+        table = target.table_for(warehouse, loads[target.source])
+        staged = batch_of(warehouse, loads[target.source].table, Runs.at(at))
+        rows = table.filled(target.rows_of(staged))
+        if target.is_history:
+            warehouse.publish(merge_history(warehouse, table, rows.drop(END)))
         else:
-            warehouse.publish(overwrite(target.table, rows))
+            warehouse.publish(overwrite(table, rows))
 
     _stage_then(warehouse, sources, loads, partial(stage_in_full, at=at), replace)
 
@@ -149,6 +176,18 @@ def _business_times(sources: Sources, loads: Loads) -> list[DataFrame]:
     return [rows.select(F.col(loads[name].time).cast(TIME)) for name, rows in sources.items()]
 
 
+def _set_aside_beyond_calendar(warehouse: Warehouse, sources: Sources, loads: Loads) -> None:
+    as_json = F.to_json(F.struct("*"), {"timestampNTZFormat": ISO_MICROS}).alias(RAW_ROW)
+    beyond = {
+        name: rows.where(~can_be_stamped(F.col(loads[name].time).cast(TIME))).select(as_json)
+        for name, rows in sources.items()
+    }
+    found = labelled_union("table_name", beyond).withColumn(REASON, F.lit("time_out_of_range"))
+    if warehouse.revision(BEYOND_CALENDAR) or found.count():
+        of_others = warehouse.read(BEYOND_CALENDAR).where(~F.col("table_name").isin(*sources))
+        warehouse.publish(overwrite(BEYOND_CALENDAR, of_others.unionByName(found)))
+
+
 def _stage_then(
     warehouse: Warehouse,
     sources: Sources,

@@ -50,6 +50,7 @@ def merge_small_files(warehouse: Warehouse, table: Table, max_batches: int = 1)
     partitions = warehouse.partitions(table).items()
     scattered = {partition for partition, folders in partitions if len(folders) > max_batches}
     if scattered:
+        table = warehouse.evolved(table)
         rows = warehouse.read(table, scattered)
         # The warehouse rebalances several partitions by itself, but writes a single one as it is.
         even = rows.hint("rebalance") if len(scattered) == 1 else rows

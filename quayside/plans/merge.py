@@ -23,7 +23,7 @@ from quayside.operators.history import (
 from quayside.operators.joins import split_by_keys
 from quayside.operators.latest import replace_rows
 from quayside.operators.timeline import Timeline
-from quayside.plans.runs import Days
+from quayside.plans.runs import STAMP, Days, Runs
 from quayside.sources.tables import Change, Partitioning, Table, append, overwrite
 from quayside.sources.warehouse import Warehouse
 
@@ -46,16 +46,17 @@ def merge_into(
 ) -> Change:
     """Replace the stored rows by ``combine(stored, batch)``.
 
-    ``batch`` has one row per key, and the table's partition must follow from its key.
+    ``batch`` has one row per key, and the table's partition must follow from its key. If its keys
+    fit a broadcast, only the stored rows that share one are shuffled.
     """
     if not (stored := warehouse.partitions(table)):
         return append(table, batch)
+    batch = batch.select(*table.columns).persist()
     touched = touched_partitions(table, batch)
     if touched.isdisjoint(stored):
-        return overwrite(table, batch, touched)
+        return Change(table, batch, touched, persisted=batch)
     affected, others = split_by_keys(warehouse.read(table, touched), batch, table.key)
-    merged = combine(affected, batch.select(*table.columns))
-    return overwrite(table, others.unionByName(merged), touched)
+    return Change(table, combine(affected, batch), touched, carried_over=others, persisted=batch)
 
 
 def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> Change:
@@ -65,19 +66,38 @@ def upsert(warehouse: Warehouse, table: Table, batch: DataFrame) -> Change:
     )
 
 
-def merge_history(warehouse: Warehouse, table: Table, versions: DataFrame) -> Change:
+def upsert_without(warehouse: Warehouse, table: Table, batch: DataFrame, keys: DataFrame) -> Change:
+    """:func:`upsert`, after the stored rows of ``keys`` have been removed."""
+    touched = touched_partitions(table, keys.unionByName(batch.select(*table.key)))
+    kept = with_keys(warehouse.read(table, touched), keys, "left_anti")
+    return overwrite(table, replace_rows(kept, batch, table.key, table.order), touched)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` that equal a row of ``keys`` in its columns, or the others. Nulls are equal."""
+    key = F.struct(*keys.columns)
+    return rows.join(keys.select(key.alias("_key")), key == F.col("_key"), how)
+
+
+def merge_history(
+    warehouse: Warehouse, table: Table, versions: DataFrame, replacing: Runs | None = None
+) -> Change:
     """Merge versions, one per key and start, into a type 2 history stored ``BY_END_MONTH``.
 
-    Months that ended before the earliest new version cannot change and are not read.
+    The versions that the runs ``replacing`` opened before are withdrawn, so that repeating a run
+    gives what a fresh load would. Months that ended before all that are not read.
     """
     key = table.key[0]
     if not warehouse.partitions(table):
         return append(table, chain(versions, Timeline.measure(versions, key, START)))
-    (earliest,) = versions.agg(F.min(START)).first()
-    if earliest is None:
+    withdrawn = None
+    if replacing:
+        earliest = replacing.windows[0][0]
+        withdrawn = replacing.include(F.col(STAMP)) & replacing.take(F.col(START))
+    elif (earliest := versions.agg(F.min(START)).first()[0]) is None:
         return Change(table)
     months = _months_from(earliest)
-    merged = merge_versions(warehouse.read(table, months), versions, key, table.order)
+    merged = merge_versions(warehouse.read(table, months), versions, key, table.order, withdrawn)
     return overwrite(table, merged, months)
 
 

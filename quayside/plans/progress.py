@@ -35,6 +35,12 @@ def holds(warehouse: Warehouse, table: Table, runs: Runs) -> bool:
     return _joined([*loaded, *runs.windows]) == loaded
 
 
+def repeats(warehouse: Warehouse, table: Table, runs: Runs) -> bool:
+    """Whether any of ``runs`` was merged into a target before."""
+    loaded = loaded_windows(warehouse, table)
+    return any(low < end and start < up for start, end in runs.windows for low, up in loaded)
+
+
 def progress_after(warehouse: Warehouse, table: Table, runs: Runs) -> dict[str, list]:
     """The mark to commit with ``runs``. Fails if one of them would follow a run that is missing."""
     windows = loaded_windows(warehouse, table)
@@ -48,7 +54,7 @@ def progress_after(warehouse: Warehouse, table: Table, runs: Runs) -> dict[str,
 
 def progress_mark(table: Table, windows: list[_Window]) -> dict[str, list]:
     """The mark of a target that holds ``windows``, say one taken over from another system."""
-    return {_mark(table): [[start.isoformat(), end.isoformat()] for start, end in windows]}
+    return {_mark(table): [[low.isoformat(), up.isoformat()] for low, up in _joined(windows)]}
 
 
 def _joined(windows: list[_Window]) -> list[_Window]:

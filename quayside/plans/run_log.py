@@ -6,7 +6,7 @@ An attempt has a ``run_no``, a logical time ``job_ts``, a real start ``started_a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -146,16 +146,23 @@ def logged(warehouse: Warehouse, tables: Iterable[str], runs: Runs, now: datetim
     finally:
         # Jobs for other tables may have logged their own attempts in the meantime.
         warehouse.refresh()
-        (last_run_no,) = warehouse.read(RUN_LOG).agg(F.max("run_no")).first()
-        # The frame of runs is one partition in time order, so these ids count up from 0.
-        entries = runs.to_frame(warehouse.spark).select(
-            (F.monotonically_increasing_id() + (last_run_no or 0) + 1).alias("run_no"),
-            F.col(STAMP).alias("job_ts"),
-            timestamp(now).alias("started_at"),
-            F.lit(state).alias("state"),
-            F.lit(list(tables)).alias("tables"),
-        )
-        warehouse.publish(append(RUN_LOG, entries))
+        warehouse.publish(new_attempts(warehouse, tables, runs, now, state))
+
+
+def new_attempts(
+    warehouse: Warehouse, tables: Iterable[str], runs: Runs, now: datetime, state: str
+) -> Change:
+    """One new attempt in the warehouse's log for each of ``runs``, started at ``now``."""
+    (last_run_no,) = warehouse.read(RUN_LOG).agg(F.max("run_no")).first()
+    # The frame of runs is one partition in time order, so these ids count up from 0.
+    attempts = runs.to_frame(warehouse.spark).select(
+        (F.monotonically_increasing_id() + (last_run_no or 0) + 1).alias("run_no"),
+        F.col(STAMP).alias("job_ts"),
+        timestamp(now).alias("started_at"),
+        F.lit(state).alias("state"),
+        F.lit(list(tables)).alias("tables"),
+    )
+    return append(RUN_LOG, attempts)
 
 
 def load_and_log(
@@ -164,11 +171,12 @@ def load_and_log(
     runs: Runs,
     now: datetime,
     loads: daily.Loads = LOADS,
+    load: Callable[[Warehouse, daily.Sources, Runs, daily.Loads], None] = daily.load,
 ) -> None:
-    """Do the load for ``runs``, if there are any, and log how it ended."""
+    """Do the ``load`` for ``runs``, if there are any, and log how it ended."""
     if runs:
         with logged(warehouse, sources, runs, now):
-            daily.load(warehouse, sources, runs, loads)
+            load(warehouse, sources, runs, loads)
 
 
 def open_runs(warehouse: Warehouse, tables: Iterable[str], due: Runs) -> Runs:

@@ -21,6 +21,11 @@ from quayside.operators.frames import union_all
 STAMP = "insertion_ts"
 
 
+def can_be_stamped(time: Column) -> Column:
+    """Whether the calendar has a run for this time. It has none after the last day of 9999."""
+    return (time >= timestamp(datetime.min)) & (time < timestamp(datetime(9999, 12, 31)))
+
+
 @dataclass(frozen=True)
 class Days:
     """A set of dates, held as ranges that include both ends and do not overlap."""
@@ -65,8 +70,7 @@ class Runs:
     @classmethod
     def covering(cls, times: Iterable[DataFrame], step: timedelta = DAY) -> Runs:
         """The runs, counted from midnight, that load all values of frames with one time column."""
-        values = union_all(frame.toDF("time") for frame in times)
-        earliest, latest = values.agg(F.min("time"), F.max("time")).first()
+        earliest, latest = _loadable(times).agg(F.min("time"), F.max("time")).first()
         if earliest is None:
             return cls((), step)
         first, last = (time - (time - EPOCH) % step + step for time in (earliest, latest))
@@ -75,8 +79,7 @@ class Runs:
     @classmethod
     def in_portions(cls, times: Iterable[DataFrame], rows_per_portion: int) -> list[Runs]:
         """The daily runs :meth:`covering` the times, cut whenever they have taken so many rows."""
-        values = union_all(frame.toDF("time") for frame in times).dropna()
-        per_run = values.groupBy(period_end(F.col("time"), DAY)).count().collect()
+        per_run = _loadable(times).groupBy(period_end(F.col("time"), DAY)).count().collect()
         portions: list[tuple[datetime, datetime]] = []
         taken = rows_per_portion
         for stamp, rows in sorted(per_run):
@@ -108,6 +111,26 @@ class Runs:
         spans = ((first, min(last, time - self.step)) for first, last in self.spans if first < time)
         return Runs(tuple(spans), self.step)
 
+    def through(self, moment: datetime) -> Runs:
+        """The runs that are due at ``moment``."""
+        return self.before(moment - (moment - EPOCH - self._offset) % self.step + self.step)
+
+    def since(self, time: datetime) -> Runs:
+        """The run at ``time`` and those after it."""
+        spans = ((max(first, time), last) for first, last in self.spans if last >= time)
+        return Runs(tuple(spans), self.step)
+
+    def without(self, times: Iterable[datetime]) -> Runs:
+        """All runs but those at ``times``."""
+        runs = self
+        for time in times:
+            runs = Runs(runs.before(time).spans + runs.since(time + self.step).spans, self.step)
+        return runs
+
+    def take_from(self, day: Column) -> Column:
+        """Whether a run loads any of this calendar day."""
+        return _any(day.between(low.date(), (up - SECOND).date()) for low, up in self.windows)
+
     def take(self, time: Column) -> Column:
         """Whether a run loads a row of this time, as bounds that reach the source's scan."""
         return _any((time >= timestamp(low)) & (time < timestamp(up)) for low, up in self.windows)
@@ -134,5 +157,9 @@ class Runs:
         return (self.spans[0][0] - EPOCH) % self.step if self.spans else timedelta()
 
 
+def _loadable(times: Iterable[DataFrame]) -> DataFrame:
+    return union_all(frame.toDF("time") for frame in times).where(can_be_stamped(F.col("time")))
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))

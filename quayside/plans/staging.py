@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 from importlib import resources
@@ -24,11 +25,15 @@ from quayside.operators.conform import (
 from quayside.operators.latest import latest
 from quayside.operators.rules import REASON, accepted
 from quayside.plans.runs import STAMP, Runs
+from quayside.runtime import cached
 from quayside.sources.tables import BY_LOAD_DATE, TIME, Change, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
 WRITTEN_AT = "written_at"
 
+# A longer backfill is too large to keep, and reads the source again for its rejected rows.
+MAX_DAYS_TO_CACHE = 7
+
 log = logging.getLogger(__name__)
 
 
@@ -38,7 +43,8 @@ class TableLoad:
 
     ``time`` is the source column that decides which run takes a row. If the source lists several
     states of a row, ``one_state_per`` names its id, and a run takes the state written last.
-    ``null_as_default`` stages nulls as a warehouse without nullable columns would.
+    ``null_as_default`` stages nulls as a warehouse without nullable columns would. If the source is
+    stored in one folder per day of ``time`` under ``day_column``, a run reads only its own.
     """
 
     name: str
@@ -46,6 +52,7 @@ class TableLoad:
     columns: tuple[TargetColumn, ...]
     one_state_per: str | None = None
     null_as_default: bool = False
+    day_column: str = "business_date"
 
     @property
     def table(self) -> Table:
@@ -59,6 +66,11 @@ class TableLoad:
         """The same load with its values neither checked nor cut."""
         return replace(self, columns=tuple(column.verbatim() for column in self.columns))
 
+    def unchecked(self) -> TableLoad:
+        """The same load with its times cut, but no value refused."""
+        columns = (replace(c.verbatim(), whole_seconds=c.whole_seconds) for c in self.columns)
+        return replace(self, columns=tuple(columns))
+
     def _table(self, layer: str, extra: dict[str, str]) -> Table:
         columns = {column.name: column.type for column in self.columns}
         stamped = {**columns, STAMP: TIME, "load_date": "date", **extra}
@@ -74,12 +86,16 @@ def read_loads(file: Traversable) -> dict[str, TableLoad]:
     return loads
 
 
-LOADS = read_loads(resources.files("quayside") / "config" / "loads.json")
+CONFIG_FOLDER = resources.files("quayside") / "config"
+LOADS = read_loads(CONFIG_FOLDER / "loads.json")
 
 
 def extract(rows: DataFrame, load: TableLoad, runs: Runs) -> DataFrame:
     """The rows that ``runs`` take, stamped, and with a ``reason`` where they are rejected."""
     time = F.col(load.time).cast(TIME)
+    if load.day_column in rows.columns:
+        day = F.col(load.day_column)
+        rows = rows.where(runs.take_from(day) | day.isNull())
     return _checked(rows.where(runs.take(time)), load, runs.stamp(time))
 
 
@@ -100,6 +116,8 @@ def batch_of(warehouse: Warehouse, table: Table, runs: Runs) -> DataFrame:
 
 def replace_runs(warehouse: Warehouse, table: Table, rows: DataFrame, runs: Runs) -> Change:
     """Delete and write in one step. Runs more frequent than daily spare the day's other runs."""
+    if (evolved := warehouse.evolved(table)).columns != table.columns:
+        table, rows = evolved, evolved.filled(rows)
     if runs.step < DAY:
         spared = warehouse.read(table, runs.load_dates).where(~runs.include(F.col(STAMP)))
         rows = table.as_stored(rows).unionByName(table.as_stored(spared))
@@ -112,16 +130,20 @@ def _checked(rows: DataFrame, load: TableLoad, stamp: Column) -> DataFrame:
         order = [WRITTEN_AT if WRITTEN_AT in rows.columns else load.time]
         stamped = latest(stamped, [load.one_state_per, STAMP], order)
     checked = conform(stamped, [*load.columns, TargetColumn(STAMP, TIME)])
-    return nulls_as_zero_values(checked, load.columns) if load.null_as_default else checked
+    delivered = [column for column in load.columns if column.source_name in rows.columns]
+    return nulls_as_zero_values(checked, delivered) if load.null_as_default else checked
 
 
 def _publish(
     warehouse: Warehouse, source: DataFrame, checked: DataFrame, load: TableLoad, runs: Runs
 ) -> None:
-    if unlisted := unlisted_columns(source, load.columns):
+    if unlisted := unlisted_columns(source.drop(load.day_column), load.columns):
         log.warning("%s has columns that are not loaded: %s", load.name, ", ".join(unlisted))
-    warehouse.publish(
-        replace_runs(warehouse, load.table, accepted(checked), runs),
-        replace_runs(warehouse, load.quarantine, for_quarantine(checked), runs),
-        marks={f"{load.table.name}: unlisted columns": unlisted},
-    )
+    if is_short := len(runs.load_dates) <= MAX_DAYS_TO_CACHE:
+        checked = checked.withColumn(RAW_ROW, F.when(F.col(REASON).isNotNull(), F.col(RAW_ROW)))
+    with cached(checked) if is_short else nullcontext():
+        warehouse.publish(
+            replace_runs(warehouse, load.table, accepted(checked), runs),
+            replace_runs(warehouse, load.quarantine, for_quarantine(checked), runs),
+            marks={f"{load.table.name}: unlisted columns": unlisted},
+        )

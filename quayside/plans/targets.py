@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from quayside.operators.arrays import pack, unpack
 from quayside.operators.history import END, START
 from quayside.operators.latest import latest
-from quayside.plans.merge import BY_END_MONTH, merge_history, upsert
-from quayside.plans.runs import STAMP
-from quayside.plans.staging import WRITTEN_AT
+from quayside.plans.merge import BY_END_MONTH, merge_history, upsert, upsert_without, with_keys
+from quayside.plans.progress import repeats
+from quayside.plans.runs import STAMP, Runs
+from quayside.plans.staging import LOADS, WRITTEN_AT, TableLoad
+from quayside.runtime import materialise
 from quayside.shop import ORDER_ARRAYS
 from quayside.sources.tables import TIME, Change, Table, by_day, by_id_range
 from quayside.sources.warehouse import Warehouse
@@ -106,17 +108,58 @@ class Target:
     table: Table
     source: str
     from_staged: Callable[[DataFrame], DataFrame]
-    merge: Callable[[Warehouse, Table, DataFrame], Change] = upsert
     also_needs: tuple[str, ...] = ()
 
     @property
     def needs(self) -> tuple[str, ...]:
         return (self.source, *self.also_needs)
 
+    @property
+    def is_history(self) -> bool:
+        return END in self.table.columns
+
+    def table_for(self, warehouse: Warehouse, load: TableLoad) -> Table:
+        """The table with the columns that ``load``, or an earlier one, adds to the built-in ones.
+
+        Columns that are added to order lines stay in staging, since an order has many lines.
+        """
+        built_in = LOADS[self.source].table.columns
+        added = {column.name: column.type for column in load.columns if column.name not in built_in}
+        return warehouse.evolved(self.table.with_columns({} if self.table is ORDERS else added))
+
+    def rows_of(self, staged: DataFrame) -> DataFrame:
+        """The target's rows. A built-in column that is no longer staged is null."""
+        return self.from_staged(LOADS[self.source].table.filled(staged))
+
+    def merge(
+        self,
+        warehouse: Warehouse,
+        load: TableLoad,
+        staged: DataFrame,
+        runs: Runs,
+        released: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Change:
+        """Merge in what ``runs`` have ``staged``, and withdraw the states that they took before.
+
+        A withdrawn row gives way to the last ``released`` one of its key that staging still holds.
+        """
+        table = self.table_for(warehouse, load)
+        batch = table.filled(self.rows_of(staged))
+        if self.is_history:
+            return merge_history(warehouse, table, batch.drop(END), runs)
+        if load.one_state_per and repeats(warehouse, table, runs):
+            loaded = warehouse.read(table).where(runs.include(F.col(STAMP)))
+            stale = materialise(loaded.select(*table.key).subtract(batch.select(*table.key)))
+            if not stale.isEmpty():
+                earlier = released(with_keys(warehouse.read(warehouse.evolved(load.table)), stale))
+                restored = batch.unionByName(self.rows_of(earlier), allowMissingColumns=True)
+                return upsert_without(warehouse, table, restored, stale)
+        return upsert(warehouse, table, batch)
+
 
 TARGETS = (
     Target(USERS, "users", latest_users),
     Target(USER_ACTIONS, "user_actions", latest_actions),
     Target(ORDERS, "order_items", packed_orders, also_needs=("orders",)),
-    Target(PRODUCTS, "products", opened_versions, merge_history),
+    Target(PRODUCTS, "products", opened_versions),
 )

@@ -64,22 +64,29 @@ def gate_actions(
     """
     staged = batch_of(warehouse, STAGED, runs)
     with cached(check_actions(staged, users, orders)) as checked:
-        rows, bad = F.count("*"), F.count(REASON)
-        passed = 100 * bad <= max_bad_percent * rows
-        verdicts = summarise(
-            checked,
-            [STAMP, "load_date"],
-            rows_staged=rows,
-            rows_bad=bad,
-            passed=passed,
-            rows_released=F.when(passed, rows - bad).otherwise(0),
-        )
-        failures = verdicts.where("NOT passed").select(STAMP).collect()
-        held = Runs.at(*(stamp for (stamp,) in failures), step=runs.step)
-        released = accepted(checked).where(~held.include(F.col(STAMP)))
-        earlier = warehouse.read(VERDICTS).where(~runs.include(F.col(STAMP)))
+        passed, verdicts = judge(warehouse, VERDICTS, checked, runs, max_bad_percent)
+        released = accepted(checked).where(passed.include(F.col(STAMP)))
         warehouse.publish(
             replace_runs(warehouse, RELEASED, released, runs),
             replace_runs(warehouse, REFUSED, rejected(checked), runs),
-            overwrite(VERDICTS, earlier.unionByName(verdicts)),
+            verdicts,
         )
+
+
+def judge(
+    warehouse: Warehouse, table: Table, checked: DataFrame, runs: Runs, max_bad_percent: int
+) -> tuple[Runs, Change]:
+    """Those of ``runs`` whose ``checked`` rows pass, and the verdicts to record in ``table``."""
+    rows, bad = F.count("*"), F.count(REASON)
+    passed = 100 * bad <= max_bad_percent * rows
+    verdicts = summarise(
+        checked,
+        [STAMP, "load_date"],
+        rows_staged=rows,
+        rows_bad=bad,
+        passed=passed,
+        rows_released=F.when(passed, rows - bad).otherwise(0),
+    )
+    held = (stamp for (stamp,) in verdicts.where("NOT passed").select(STAMP).collect())
+    earlier = warehouse.read(table).where(~runs.include(F.col(STAMP)))
+    return runs.without(held), overwrite(table, earlier.unionByName(verdicts))

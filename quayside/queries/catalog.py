@@ -7,11 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.queries import history, imports, loads, marts, quality, sellers, streams, upkeep
+from quayside.queries import (
+    history,
+    imports,
+    loads,
+    marts,
+    nightly,
+    quality,
+    sellers,
+    streams,
+    upkeep,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (imports, loads, upkeep, history, sellers, quality, marts, streams)
+    for module in (imports, loads, nightly, upkeep, history, sellers, quality, marts, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__
     if not name.startswith("_")

@@ -28,7 +28,7 @@ CATCH_UP_FROM = datetime(2022, 10, 1)
 def loaded(spark: SparkSession, folder: str, *tables: str, step: timedelta = DAY) -> Warehouse:
     """A new warehouse after all runs over the live ``tables``; over all five if none is named."""
     warehouse = Warehouse.scratch(spark)
-    daily.load_everything(warehouse, read_live_tables(spark, folder, *tables), step)
+    daily.load_everything(warehouse, read_live_tables(spark, folder, *tables), LAST_RUN, step)
     return warehouse
 
 

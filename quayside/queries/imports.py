@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import archive, bootstrap, daily, targets
 from quayside.plans.archive_files import FILES, ArchiveFile
-from quayside.queries.common import landed_feed
+from quayside.queries.common import LAST_RUN, landed_feed
 from quayside.runtime import scratch_folder
 from quayside.sources.inputs import read_input_spread, read_live_tables
 from quayside.sources.tables import Table
@@ -87,7 +87,7 @@ def archive_to_target_orders(spark: SparkSession, folder: str) -> DataFrame:
     The runs read the committed source tables, just as they would read the live database.
     """
     warehouse = _imported(spark, folder, *_ORDER_TABLES)
-    daily.load_everything(warehouse, archive.imported_tables(warehouse, _ORDER_TABLES))
+    daily.load_everything(warehouse, archive.imported_tables(warehouse, _ORDER_TABLES), LAST_RUN)
     return warehouse.read(targets.ORDERS)
 
 
@@ -98,7 +98,7 @@ def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse, live = Warehouse.scratch(spark), read_live_tables(spark, folder)
     archive_folder = _landed_archive(spark, folder, FILES)
-    bootstrap.bootstrap(warehouse, archive_folder, live, landed_feed(spark, folder))
+    bootstrap.bootstrap(warehouse, archive_folder, live, landed_feed(spark, folder), LAST_RUN)
     return bootstrap.inventory(warehouse)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Container, Mapping, Sized
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -95,6 +95,17 @@ class Table:
         part = self.partitioning
         return {**self.columns, **({part.column: part.type} if part else {})}
 
+    def with_columns(self, columns: Mapping[str, str]) -> Table:
+        """The same table with those of ``columns`` added that it lacks."""
+        added = {name: type_ for name, type_ in columns.items() if name not in self.columns}
+        return replace(self, columns={**self.columns, **added})
+
+    def filled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with nulls for the table's columns that they lack."""
+        absent = {name: type_ for name, type_ in self.columns.items() if name not in rows.columns}
+        nulls = {name: F.lit(None).cast(type_) for name, type_ in absent.items()}
+        return rows.withColumns(nulls) if nulls else rows
+
     def partition_value(self) -> Column:
         """The partition that a row belongs to; null if the table has only one."""
         return F.expr(self.partitioning.expression) if self.partitioning else F.lit(None)
@@ -112,11 +123,17 @@ class Table:
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for a table, and the partitions that they replace."""
+    """New rows for a table, and the partitions that they replace.
+
+    ``carried_over`` are stored rows of those partitions that stay. They lie together already, so
+    they are written without a shuffle. ``persisted`` is freed once the change has been written.
+    """
 
     table: Table
     rows: DataFrame | None = None
     replaces: Container | None = None
+    carried_over: DataFrame | None = None
+    persisted: DataFrame | None = None
 
     @property
     def fills_one_partition(self) -> bool:

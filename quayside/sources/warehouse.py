@@ -58,6 +58,13 @@ class Warehouse:
         entries = sorted(self._log.tables.items())
         return {name: Table.declared_as(name, entry["declaration"]) for name, entry in entries}
 
+    def evolved(self, table: Table) -> Table:
+        """``table`` with the columns too that other declarations of it have stored.
+
+        Columns can be added at any time, and are null in older rows. None is ever removed.
+        """
+        return table.with_columns(self._entry(table)["declaration"]["columns"])
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its rows."""
         return self._log.marks.get(name, default)
@@ -134,23 +141,32 @@ class Warehouse:
             for folder, added in entry["folders"].items()
             if table.partition_of(folder) not in replaced
         }
+        stored = Table.declared_as(table.name, entry["declaration"])
         if change.rows is not None:
-            folders |= dict.fromkeys(self._write(change, revision), revision)
-        return {**entry, "revision": revision, "folders": folders}
+            if change.replaces and (lost := sorted(stored.columns.keys() - table.columns.keys())):
+                raise ValueError(f"Rewriting {table.name} would lose its columns {lost}")
+            try:
+                folders |= dict.fromkeys(self._write(change, revision), revision)
+            finally:
+                if change.persisted is not None:
+                    change.persisted.unpersist()
+        declaration = stored.with_columns(table.columns).declaration
+        return {"declaration": declaration, "revision": revision, "folders": folders}
 
     def _write(self, change: Change, revision: int) -> list[str]:
         table = change.table
         batch = self.storage.new_folder(table.name, f"batch={revision:010d}-{uuid.uuid4().hex}")
         self._own_batches.append((table, batch))
         rows, url = table.as_stored(change.rows), self.storage.url(batch.path)
+        if table.partitioning and not change.fills_one_partition:
+            # This gives few files per partition, and still splits a huge one over many tasks.
+            rows = rows.hint("rebalance", table.partitioning.column)
+        if change.carried_over is not None:
+            rows = rows.union(table.as_stored(change.carried_over))
         if table.partitioning is None:
             rows.write.parquet(url)
             return [batch.name]
-        column = table.partitioning.column
-        if not change.fills_one_partition:
-            # This gives few files per partition, and still splits a huge one over many tasks.
-            rows = rows.hint("rebalance", column)
-        rows.write.partitionBy(column).parquet(url)
+        rows.write.partitionBy(table.partitioning.column).parquet(url)
         folders = self.storage.names(batch.path)
         allowed = ALL if change.replaces is None else change.replaces
         if strays := [folder for folder in folders if table.partition_of(folder) not in allowed]:
@@ -160,8 +176,10 @@ class Warehouse:
     def _entry(self, table: Table) -> dict:
         absent = {"declaration": table.declaration, "revision": 0, "folders": {}}
         entry = self._log.tables.get(table.name, absent)
-        if entry["declaration"] != table.declaration:
-            raise ValueError(f"{table.name} is stored as {entry['declaration']}")
+        stored, wanted = entry["declaration"], table.declaration
+        retyped = any(stored["columns"].get(name, t) != t for name, t in table.columns.items())
+        if retyped or stored | {"columns": None} != wanted | {"columns": None}:
+            raise ValueError(f"{table.name} is stored as {stored}")
         return entry
 
     def _unused(self, table: Table, batch: str) -> list[str]:

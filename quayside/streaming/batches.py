@@ -8,12 +8,15 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.plans.maintenance import merge_small_files
 from quayside.runtime import cached
 from quayside.sources.inputs import INPUT_COLUMNS
 from quayside.sources.tables import Change, ddl
 from quayside.sources.warehouse import Warehouse
 
 BYTES_PER_BATCH = 64 * 2**30
+# Every commit lists all folders, so a partition that has gathered more than this is rewritten.
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 def read_landed(
@@ -51,7 +54,10 @@ def into_warehouse(
             batch.write.format("noop").mode("overwrite").save()
             return
         with cached(batch) if persist else nullcontext():
-            warehouse.publish(*changes(batch), marks={mark: number})
+            made = list(changes(batch))
+            warehouse.publish(*made, marks={mark: number})
+        for change in made:
+            merge_small_files(warehouse, change.table, MAX_FOLDERS_PER_PARTITION)
 
     writer = stream.writeStream.foreachBatch(publish)
     return writer.option("checkpointLocation", warehouse.storage.url(progress))

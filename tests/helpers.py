@@ -82,6 +82,23 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def counting_records() -> Iterator[Counter]:
+    """After the block, the records that its tasks have ``read`` and ``shuffled``."""
+    context, group, counts = SparkSession.active().sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        counts.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as another job would find it."""
     return Warehouse(warehouse.spark, warehouse.storage.root)

@@ -1,13 +1,13 @@
 from __future__ import annotations
 
-from quayside.plans import archive, bootstrap, seller_feed, targets
+from quayside.plans import archive, bootstrap, run_log, seller_feed, targets
 from quayside.queries.imports import warehouse_bootstrap
 from quayside.queries.sql_text import expand
 from quayside.sources.json_files import land_responses
 from quayside.sources.warehouse import Warehouse
 from tests.helpers import at, contents, frame, reopened, run_sql, stopping_before_commit
 from tests.odd_tables import odd_tables
-from tests.small_shop import PLAIN_CSV, live_sources
+from tests.small_shop import ALL_RUNS, PLAIN_CSV, live_sources
 
 
 def test_a_stopped_build_goes_on_without_repeating_finished_steps(spark, warehouse, archive_folder):
@@ -15,7 +15,7 @@ def test_a_stopped_build_goes_on_without_repeating_finished_steps(spark, warehou
     land_responses(frame("api_sellers", odd_tables(seed=1)["api_sellers"]), landing)
 
     def build(where: Warehouse) -> Warehouse:
-        bootstrap.bootstrap(where, archive_folder, live_sources(), landing, PLAIN_CSV)
+        bootstrap.bootstrap(where, archive_folder, live_sources(), landing, at("09-05"), PLAIN_CSV)
         return where
 
     with stopping_before_commit(targets.ORDERS):
@@ -24,6 +24,7 @@ def test_a_stopped_build_goes_on_without_repeating_finished_steps(spark, warehou
     resumed = build(reopened(warehouse))
     assert {table: resumed.revision(table) for table in finished} == finished
     assert contents(resumed) == contents(build(Warehouse.scratch(spark)))
+    assert not run_log.open_runs(resumed, live_sources(), ALL_RUNS)
 
     archived_tea = resumed.read(targets.PRODUCTS).where("price = 70").first()
     assert (archived_tea.record_start, archived_tea.record_end) == (at("08-24"), at("09-01 13:00"))

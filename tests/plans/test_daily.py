@@ -84,11 +84,11 @@ def test_a_target_waits_for_the_day_before(warehouse, at_once):
 def test_a_long_backfill_goes_on_with_the_portion_that_stopped(warehouse, at_once):
     sources = live_sources("users", "products")
     with stopping_before_commit(targets.PRODUCTS):
-        daily.load_missing(warehouse, sources, rows_per_commit=5)
+        daily.load_missing(warehouse, sources, RUN_TIMES[-1], rows_per_commit=5)
     assert loaded_through(warehouse, targets.USERS) == RUN_TIMES[1]
     staged_users = warehouse.partitions(LOADS["users"].table)
 
-    daily.load_missing(warehouse, sources, rows_per_commit=5)
+    daily.load_missing(warehouse, sources, RUN_TIMES[-1], rows_per_commit=5)
     assert staged_users.items() <= warehouse.partitions(LOADS["users"].table).items()
     assert contents(warehouse).items() <= at_once.items()
 
@@ -158,7 +158,7 @@ def test_a_new_table_needs_only_configuration(warehouse, tmp_path, caplog):
     config.write_text(json.dumps({"parcels": {"time": "sent", "columns": columns}}))
     loads = read_loads(config)
     parcels = frame("sent timestamp_ntz, id string, kg int", [(at("09-01"), "7", 1)])
-    daily.load_everything(warehouse, {"parcels": parcels}, loads=loads)
+    daily.load_everything(warehouse, {"parcels": parcels}, at("09-02"), loads=loads)
     staged = warehouse.read(loads["parcels"].table)
     assert staged.collect() == [(7, "van", at("09-02"), day("09-02"))]
     assert "not loaded: sent, kg" in caplog.text

@@ -38,6 +38,16 @@ def run_stream(warehouse, name: str, folder: str) -> None:
     drain(stream_writer(reopened(warehouse), name, folder, bytes_per_batch=1))
 
 
+def test_a_long_stream_keeps_a_bounded_list_of_folders(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("quayside.streaming.batches.MAX_FOLDERS_PER_PARTITION", 2)
+    for order_id in range(4):
+        action = (1, order_id, "create_order", at("09-01"), at("09-01"))
+        write_tables(tmp_path, {"src_user_actions": [action]})
+    run_stream(warehouse, "stage_actions", str(tmp_path))
+    (folders,) = reopened(warehouse).partitions(loads.STAGED_ACTIONS).values()
+    assert (len(folders), reopened(warehouse).read(loads.STAGED_ACTIONS).count()) == (2, 4)
+
+
 def stop_in_first_batch(run, after_commit: bool) -> None:
     commit = CommitLog.commit
 
