@@ -95,8 +95,9 @@ def counting_records() -> Iterator[Counter]:
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        counts.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+        if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks:
+            figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            counts.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
