@@ -57,13 +57,18 @@ def mix(
     docs: DataFrame, weigh: Weigher, share: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`with_copies` says."""
-    counted = _count_copies(docs, weigh, share, max_repeats, seed)
+    counted = _count_copies(docs, weigh, share, max_repeats, seed, keep_text=True)
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return unpack_carried(counted.select("carried", repeats))
 
 
 def with_copies(
-    docs: DataFrame, weigh: Weigher, share: float = 1.0, max_repeats: int = 3, seed: int = 0
+    docs: DataFrame,
+    weigh: Weigher,
+    share: float = 1.0,
+    max_repeats: int = 3,
+    seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add how many ``copies`` of each document the mix takes, by systematic sampling.
 
@@ -81,9 +86,10 @@ def with_copies(
       seed give the same result, however they are partitioned.
     - A null or blank text has size 0 and is never taken. Null is a source like any other.
     - If even ``max_repeats`` copies of every weighted source fall short, the mix is that smaller.
-    - Other columns pass through, unless a result has their name.
+    - Other columns pass through, unless a result has their name. Without ``keep_text`` the texts
+      do not, and are never shuffled.
     """
-    counted = _count_copies(docs, weigh, share, max_repeats, seed)
+    counted = _count_copies(docs, weigh, share, max_repeats, seed, keep_text)
     results = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
     return unpack_carried(counted, **results)
 
@@ -108,10 +114,10 @@ def with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFram
 
 
 def _count_copies(
-    docs: DataFrame, weigh: Weigher, share: float, max_repeats: int, seed: int
+    docs: DataFrame, weigh: Weigher, share: float, max_repeats: int, seed: int, keep_text: bool
 ) -> DataFrame:
     sized = docs.select(
-        carried(),
+        carried() if keep_text else carried().dropFields("text").alias("carried"),
         source_key().alias("key"),
         count_words(text_or_empty()).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),

@@ -48,7 +48,7 @@ def pieces_with_checksums(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix takes of each document, with sources weighted 1, 2, 3, 1 and so on."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    mixed = mixing.with_copies(docs, mixing.cyclic_weights(SOURCE_WEIGHTS))
+    mixed = mixing.with_copies(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), keep_text=False)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

@@ -63,6 +63,12 @@ def test_the_mix_is_the_same_however_it_is_partitioned_and_changes_with_the_seed
     assert bag(mix(docs, WEIGH, seed=1)) != bag(expected)
 
 
+def test_leaving_out_the_texts_changes_no_count(rows):
+    docs = frame(DOCUMENTS, rows)
+    counted = with_copies(docs, WEIGH).drop("text")
+    assert bag(with_copies(docs, WEIGH, keep_text=False)) == bag(counted)
+
+
 def test_unnamed_sources_are_left_out_and_the_mix_may_fall_short():
     docs = documents(["one two"] * 8, ["kept", "x", "y", "z"])
     assert bag(mix(docs, named_weights({"kept": 1})).select("doc_id")) == bag([(0,), (4,)] * 3)
