@@ -65,12 +65,15 @@ def test_both_records_are_linked_to_the_response_and_keep_its_fields():
         assert int(fields["content-length"]) == row.content_length == len(block)
         assert (row.source_digest, row.title, row.problem) == ("sha1:AS-GIVEN", "Café news", None)
     assert block_of(conversion.record).decode() == TEXT
-    assert warc.Message.parse(metadata.record).by_name()["warc-concurrent-to"] == conversion.record_id
+    sibling = warc.Message.parse(metadata.record).by_name()["warc-concurrent-to"]
+    assert sibling == conversion.record_id
 
     envelope = json.loads(block_of(metadata.record))["Envelope"]
     assert envelope["WARC-Header-Metadata"] == dict(warc.Message.parse(source).fields)
     http = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]
-    assert http["Headers"] == {"Content-Type": "text/html", "Set-Cookie": ["a", "b"], "X-Long": "1 2"}
+    assert http["Headers"] == {
+        "Content-Type": "text/html", "Set-Cookie": ["a", "b"], "X-Long": "1 2"
+    }
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Café news", "Metas": [{"name": "robots", "content": "a > b"}]},
         "Links": [{"path": "SCRIPT@/src", "url": "s.js"}, {"path": "A@/href", "url": "/x?a=1&b=2"}],
@@ -100,9 +103,12 @@ def test_odd_records_have_defined_results():
 
     expected = [("null", None, "malformed"), ("noise", None, "malformed")]
     for name, (_, problem, text) in cases.items():
-        expected += [(name, "metadata", problem), (name, "conversion", problem)][: 2 - (text is None)]
+        kinds = ["metadata"] if text is None else ["metadata", "conversion"]
+        expected += [(name, kind, problem) for kind in kinds]
     assert bag((row.name, row.record_type, row.problem) for row in rows) == bag(expected)
-    texts = {row.name: block_of(row.record).decode() for row in rows if row.record_type == "conversion"}
+    texts = {
+        row.name: block_of(row.record).decode() for row in rows if row.record_type == "conversion"
+    }
     assert texts == {name: case[2] for name, case in cases.items() if case[2] is not None}
     assert all(row.refers_to for row in rows if row.record)
 
@@ -131,7 +137,9 @@ def test_files_are_read_converted_written_and_read_back(spark, tmp_path):
     derived = derive_records(read)
     for folder, record_type in (("wat", "metadata"), ("wet", "conversion")):
         written = warc.read_records(spark, str(tmp_path / "out" / folder)).select("record")
-        assert bag(written) == bag(derived.where(derived.record_type == record_type).select("record"))
+        assert bag(written) == bag(
+            derived.where(derived.record_type == record_type).select("record")
+        )
         assert written.count() == 3
 
 

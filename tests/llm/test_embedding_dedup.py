@@ -32,7 +32,9 @@ def test_links_and_groups_equal_those_of_all_pairs(any_size):
     pairs = linked_pairs(vectors, 0.9)
     smallest = smallest_reachable(ids.tolist(), ids[pairs].tolist())
     degrees = np.bincount(pairs.ravel(), minlength=700).tolist()
-    expected = [(i, n, smallest[i], smallest[i] == i) for i, n in zip(ids.tolist(), degrees, strict=True)]
+    expected = [
+        (i, n, smallest[i], smallest[i] == i) for i, n in zip(ids.tolist(), degrees, strict=True)
+    ]
 
     rows = frame(EMBEDDINGS, zip(ids.tolist(), vectors.tolist(), strict=True)).repartition(3)
     assert bag(link_embeddings(rows, 0.9, block_rows=90).drop("embedding")) == bag(expected)
@@ -49,7 +51,9 @@ def test_stopping_early_loses_no_pair(width, threshold):
 
 def test_tiles_of_unrelated_vectors_never_reach_the_exact_comparison():
     vectors = np.random.default_rng(3).normal(size=(1000, 64))
-    assert not list(TiledVectors(vectors, np.eye(64), 0.9).links(np.arange(500), np.arange(500, 1000)))
+    assert not list(
+        TiledVectors(vectors, np.eye(64), 0.9).links(np.arange(500), np.arange(500, 1000))
+    )
 
 
 def test_odd_vectors_have_defined_results():

@@ -74,7 +74,9 @@ def test_odd_rows_have_defined_results():
     chance = random.Random(3)
     long, one, other = prose(chance, 60_000), prose(chance, 60), prose(chance, 60)
     texts = [None, "", " \n", None, "Few words", "few\tWORDS ", "few words more", "Ö", "ö"]
-    texts += ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "x " * 5, "x " * 50]
+    texts += [
+        "a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v", "x " * 5, "x " * 50
+    ]
     texts += [long, edited(chance, long, 1000), long[: len(long) // 2]]
     rows = [*enumerate(texts), (4, "Few words"), (None, "few words"), (30, one), (30, other)]
     rows += [(31, edited(chance, one, 1)), (29, edited(chance, other, 1))]
@@ -110,7 +112,9 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashes, sizes = shingle_sets(pa.array(texts), width)
     hashed = [set(part) for part in np.split(hashes, np.cumsum(sizes)[:-1])]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @settings(deadline=None, max_examples=300)

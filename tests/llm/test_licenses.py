@@ -20,7 +20,9 @@ BASE = {
     "mit license": "mit",
 }
 IDENTIFIERS = st.sampled_from(["mit", "gpl-3.0+", "cc-by-nc-4.0", "cc0-1.0", "licenseref-x"])
-TREES = st.recursive(IDENTIFIERS, lambda inner: st.tuples(inner, st.sampled_from(["and", "or"]), inner))
+TREES = st.recursive(
+    IDENTIFIERS, lambda inner: st.tuples(inner, st.sampled_from(["and", "or"]), inner)
+)
 
 
 def written(tree, under: str = "or") -> str:
@@ -50,7 +52,9 @@ def test_with_binds_tightest_and_an_exception_is_no_license():
     assert evaluate(["("] * 50_000 + ["mit"] + [")"] * 50_000).licenses == {"mit"}
 
 
-@pytest.mark.parametrize("text", ["", "or a", "a or", "a b", "( a", "a )", "( )", "( a or b ) with c"])
+@pytest.mark.parametrize(
+    "text", ["", "or a", "a or", "a b", "( a", "a )", "( )", "( a or b ) with c"]
+)
 def test_what_is_no_expression_is_refused(text):
     with pytest.raises(ValueError):
         evaluate(text.split())

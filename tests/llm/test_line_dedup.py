@@ -46,7 +46,9 @@ def test_lines_are_dropped_as_by_hand(any_size, min_documents, keep_first):
     long_text = "\n".join(f"only here {at}" if at % 2 else LINES[0] for at in range(20_000))
     texts += [None, "", "\n\n", LINES[0], "twice, but only here\n" * 2, long_text]
     rows = list(enumerate(texts, start=-3))
-    rows += [rows[9], (9, "same id, other text\n" + LINES[0]), (None, LINES[0] + "\nhas no id at all")]
+    rows += [
+        rows[9], (9, "same id, other text\n" + LINES[0]), (None, LINES[0] + "\nhas no id at all")
+    ]
     docs = frame("doc_id bigint, text string", rows).repartition(3)
     cleaned = drop_repeated_lines(docs, min_documents, keep_first=keep_first)
     assert bag(cleaned) == bag(by_hand(rows, min_documents, keep_first))

@@ -18,8 +18,12 @@ def reshared(sizes: dict, weights: dict) -> dict:
     while True:
         rest = sum(sizes.values()) - sum(full.values())
         others = {source: weights[source] for source in sizes if source not in full}
-        targets = {source: rest * weight / sum(others.values()) for source, weight in others.items()}
-        over = {source: 3 * sizes[source] for source in others if targets[source] > 3 * sizes[source]}
+        targets = {
+            source: rest * weight / sum(others.values()) for source, weight in others.items()
+        }
+        over = {
+            source: 3 * sizes[source] for source in others if targets[source] > 3 * sizes[source]
+        }
         if not over:
             return full | targets
         full |= over
@@ -29,8 +33,12 @@ def reshared(sizes: dict, weights: dict) -> dict:
 def rows() -> list[tuple]:
     chance = random.Random(1)
     sources = chance.choices(["Z", "a", "", "é", "😀", None], [60, 20, 9, 1, 4, 6], k=900)
-    rows = [(at, "w\t" * chance.randint(1, 80), "en", source, 0) for at, source in enumerate(sources)]
-    odd = [(900, None, None, "a", None), (901, " \n", "en", "blank", 2), (None, "x y", "en", "a", 3)]
+    rows = [
+        (at, "w\t" * chance.randint(1, 80), "en", source, 0) for at, source in enumerate(sources)
+    ]
+    odd = [
+        (900, None, None, "a", None), (901, " \n", "en", "blank", 2), (None, "x y", "en", "a", 3)
+    ]
     return [*rows, *odd, (902, "long " * 3000, "en", "Z", 0), rows[5], rows[5]]
 
 
@@ -75,11 +83,15 @@ def test_unnamed_sources_are_left_out_and_the_mix_may_fall_short():
 
 
 def test_excess_is_reshared_until_no_source_is_over():
-    sizes, weights = {"a": 10, "b": 100, "c": 1000, "d": 0}, {"a": 3.0, "b": 2.0, "c": 1.0, "d": 3.0}
+    sizes, weights = {"a": 10, "b": 100, "c": 1000, "d": 0}, {
+        "a": 3.0, "b": 2.0, "c": 1.0, "d": 3.0
+    }
     rows = [(source, sizes[source], weights[source]) for source in sizes]
     sources = frame("source string, source_size bigint, weight double", rows)
     targets = with_targets(sources, share=1.0, max_repeats=3).select("source", "target")
-    assert dict(targets.collect()) == reshared(sizes, weights) == {"a": 30, "b": 300, "c": 780, "d": 0}
+    assert dict(targets.collect()) == reshared(sizes, weights) == {
+        "a": 30, "b": 300, "c": 780, "d": 0
+    }
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -73,7 +73,9 @@ def test_a_tokenizer_of_another_kind_is_run_as_it_is():
 def test_every_id_lies_in_one_piece_and_windows_have_no_gaps(vocabulary, ids_of, options):
     chance = random.Random(1)
     texts = [None, "", " ", prose(chance, 9000), *(prose(chance, at * 3) for at in range(60))]
-    rows = [(at, text, None, chance.choice(["a", "a", "b", None]), 0) for at, text in enumerate(texts)]
+    rows = [
+        (at, text, None, chance.choice(["a", "a", "b", None]), 0) for at, text in enumerate(texts)
+    ]
     rows += [rows[20], rows[20], (None, "no id", None, "c", 0)]
     docs = with_clashes(frame(DOCUMENTS, rows), "ids", "queue", "tokens", "start")
     pieces = pack(docs.repartition(3), vocabulary, END, window=128, **options).collect()
@@ -96,7 +98,9 @@ def test_every_id_lies_in_one_piece_and_windows_have_no_gaps(vocabulary, ids_of,
 def test_windows_hold_the_shares_and_deficits_do_not_pile_up(vocabulary):
     chance, shares = random.Random(2), {"a": 0.55, "b": 0.33, "c": 0.12}
     docs = documents([prose(chance, chance.randint(5, 300)) for _ in range(240)], list(shares))
-    pieces = pack(docs.repartition(5), vocabulary, END, window=512, shares=shares, grain=8).collect()
+    pieces = pack(docs.repartition(5), vocabulary, END, window=512, shares=shares, grain=8).collect(
+        
+    )
     assert bag(pieces) == bag(pack(docs.coalesce(1), vocabulary, END, 512, shares, grain=8))
 
     held = Counter()
@@ -118,7 +122,9 @@ def test_sequences_are_joined_and_padded(vocabulary, ids_of):
     assert np.frombuffer(b"".join(row.ids for row in rows), "<u4").tolist() == ids + [7] * (
         -len(ids) % 32
     )
-    assert [row.lengths for row in rows] == [[len(ids[at : at + 32])] for at in range(0, len(ids), 32)]
+    assert [row.lengths for row in rows] == [
+        [len(ids[at : at + 32])] for at in range(0, len(ids), 32)
+    ]
 
 
 def test_no_documents_give_no_pieces(vocabulary):

@@ -19,7 +19,9 @@ from tests.llm.samples import documents, junk, prose, with_clashes
 def corpus(seed: int, size: int) -> list[str]:
     """Every fifth text is junk."""
     chance = random.Random(seed)
-    return [prose(chance, chance.randint(5, 300)) if at % 5 else junk(chance, at) for at in range(size)]
+    return [
+        prose(chance, chance.randint(5, 300)) if at % 5 else junk(chance, at) for at in range(size)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,9 @@ TRIPLES = st.tuples(*[st.integers(-3, 3) | st.integers(-(10**9), 10**9)] * 3)
 
 def best_of_all(ids, vectors, query, k, skip_id) -> list[tuple]:
     scored = zip((vectors @ query).tolist(), ids.tolist(), strict=True)
-    return sorted((hit for hit in scored if hit[1] != skip_id), key=lambda hit: (-hit[0], hit[1]))[:k]
+    return sorted((hit for hit in scored if hit[1] != skip_id), key=lambda hit: (-hit[0], hit[1]))[
+        :k
+    ]
 
 
 @settings(deadline=None, max_examples=200)
