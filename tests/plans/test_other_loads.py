@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from quayside.cli import main
 from quayside.plans import append_load, daily, gated_load, renumbering, replay, targets
 from quayside.plans.append_only import read_final
 from quayside.plans.runs import Runs
 from quayside.plans.staging import LOADS
 from quayside.sources.warehouse import Warehouse
-from tests.helpers import at, bag, contents, frame, reopened, stopping_before_commit
-from tests.small_shop import ALL_RUNS, RUN_TIMES, live_sources
+from tests.helpers import at, bag, contents, frame, reopened, stopping_before_commit, write_tables
+from tests.small_shop import ALL_RUNS, LIVE, RUN_TIMES, live_sources
 
 
 def test_a_held_day_stays_out_of_the_target_until_it_is_mended(warehouse):
@@ -29,7 +30,9 @@ def test_appending_night_by_night_shows_what_merging_gives_and_rewrites_nothing(
     daily.load(merged, sources, ALL_RUNS)
     for runs in (Runs.at(RUN_TIMES[0]), ALL_RUNS, Runs.at(RUN_TIMES[0])):
         append_load.load(warehouse, sources, runs)
-        earlier, folders = folders, set(sum(warehouse.partitions(append_load.PRODUCTS).values(), []))
+        earlier, folders = folders, set(
+            sum(warehouse.partitions(append_load.PRODUCTS).values(), [])
+        )
         assert earlier <= folders
     for name, target in (("users", targets.USERS), ("products", targets.PRODUCTS)):
         visible = read_final(warehouse, append_load.TABLES[name]).select(*target.columns)
@@ -51,7 +54,9 @@ def test_renumbered_tables_appear_together_and_only_once(warehouse):
 def test_repaired_actions_compete_for_their_key_and_a_second_replay_finds_nothing(warehouse):
     labels = [(1, "create_order", 2), (1, " CANCEL_order", 3), (2, "create_order", 2)]
     labels += [(2, "Cancel_Order", 1), (3, "create_order ", 1), (4, "\tcreate_order", 1)]
-    rows = [(7, order, label, at("09-01"), at(f"09-0{written}")) for order, label, written in labels]
+    rows = [
+        (7, order, label, at("09-01"), at(f"09-0{written}")) for order, label, written in labels
+    ]
     sources = {"user_actions": frame("src_user_actions", rows)}
     daily.load(warehouse, sources, ALL_RUNS, {"user_actions": replay.LOAD})
     replay.replay_actions(warehouse)
@@ -64,6 +69,17 @@ def test_repaired_actions_compete_for_their_key_and_a_second_replay_finds_nothin
     assert contents(warehouse) == replayed
 
 
+def test_the_command_line_offers_these_jobs(warehouse, tmp_path):
+    root, source = warehouse.storage.root, ["--source", write_tables(tmp_path, LIVE)]
+    for mode in ("gated", "append"):
+        main(["load", root, *source, "--at", "2022-09-02", "--tables", "users", "--mode", mode])
+    main(["replay-quarantine", root])
+    main(["renumber", root, *source])
+    warehouse.refresh()
+    tables = (targets.USERS, append_load.USERS, renumbering.renumbered("orders"))
+    assert [warehouse.read(table).count() for table in tables] == [2, 2, 3]
+
+
 def test_packed_orders_unpack_into_numbered_lines():
     schema = "order_id int, creation_time date, product_ids array<int>, product_quant array<int>"
     orders = frame(schema, [(1, None, [5, None], [2, 3]), (2, None, [], [])])

@@ -80,7 +80,9 @@ def test_a_column_that_is_added_reaches_the_target_and_is_never_lost(warehouse):
         warehouse.publish(overwrite(targets.USERS, warehouse.read(targets.USERS)))
 
 
-def test_a_run_reads_only_its_own_day_of_a_source_stored_by_day_and_once(spark, warehouse, tmp_path):
+def test_a_run_reads_only_its_own_day_of_a_source_stored_by_day_and_once(
+    spark, warehouse, tmp_path
+):
     time = "TIMESTAMP_NTZ '2022-09-01' + make_dt_interval(id % 10) AS creation_time"
     orders = spark.range(10_000, numPartitions=1).selectExpr("id AS order_id", time)
     dated = orders.selectExpr("*", "to_date(creation_time) AS business_date")
@@ -99,7 +101,9 @@ def test_a_small_batch_does_not_shuffle_the_stored_rows(spark, warehouse):
     with counting_records() as records:
         warehouse.publish(upsert(warehouse, table, batch))
     assert records["shuffled"] < 1000
-    assert dict(warehouse.read(table).groupBy("new").count().collect()) == {True: 100, False: 199_900}
+    assert dict(warehouse.read(table).groupBy("new").count().collect()) == {
+        True: 100, False: 199_900
+    }
 
 
 def test_an_absent_optional_column_is_no_default_used():
