@@ -44,8 +44,8 @@ def merge_versions(
     key: str,
     order: Sequence[str] = (),
     withdrawn: Column | None = None,
-) -> DataFrame:
-    """``history`` with a batch of versions merged in; keys outside the batch pass untouched.
+) -> tuple[DataFrame, DataFrame]:
+    """``history`` with a batch of versions merged in: the changed keys' rows, and all others.
 
     A new version closes the open one, a late one splits the version it falls into, and one with
     a known start replaces that version unless the stored one is greater in ``order``. So merging
@@ -62,7 +62,7 @@ def merge_versions(
     untouched = flagged.where(F.col("_in_batch").isNull()).drop("_in_batch")
     affected = flagged.where("_in_batch").drop("_in_batch", END)
     merged = replace_rows(affected, batch, [key, START], order)
-    return untouched.unionByName(chain(merged, timeline))
+    return chain(merged, timeline).select(*history.columns), untouched
 
 
 def open_versions(history: DataFrame) -> DataFrame:

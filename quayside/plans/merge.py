@@ -85,20 +85,23 @@ def merge_history(
     """Merge versions, one per key and start, into a type 2 history stored ``BY_END_MONTH``.
 
     The versions that the runs ``replacing`` opened before are withdrawn, so that repeating a run
-    gives what a fresh load would. Months that ended before all that are not read.
+    gives what a fresh load would. Months that ended before all that are not read, and if the
+    changed keys fit a broadcast, the versions of the other keys are not shuffled.
     """
     key = table.key[0]
     if not warehouse.partitions(table):
         return append(table, chain(versions, Timeline.measure(versions, key, START)))
-    withdrawn = None
+    versions, withdrawn = versions.persist(), None
     if replacing:
         earliest = replacing.windows[0][0]
         withdrawn = replacing.include(F.col(STAMP)) & replacing.take(F.col(START))
     elif (earliest := versions.agg(F.min(START)).first()[0]) is None:
+        versions.unpersist()
         return Change(table)
     months = _months_from(earliest)
-    merged = merge_versions(warehouse.read(table, months), versions, key, table.order, withdrawn)
-    return overwrite(table, merged, months)
+    stored = warehouse.read(table, months)
+    merged, others = merge_versions(stored, versions, key, table.order, withdrawn)
+    return Change(table, merged, months, carried_over=others, persisted=versions)
 
 
 def current_versions(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -20,7 +20,8 @@ STORED = [
 
 
 def merged(stored: list[tuple], batch: list[tuple]) -> list[tuple]:
-    return history.merge_versions(frame(HISTORY, stored), frame(VERSIONS, batch), "id").collect()
+    changed, others = history.merge_versions(frame(HISTORY, stored), frame(VERSIONS, batch), "id")
+    return changed.union(others).collect()
 
 
 def test_a_new_version_closes_the_open_one_even_if_nothing_changed():

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from quayside.operators.conform import TargetColumn
-from quayside.operators.history import OPEN_END
+from quayside.operators.history import END, OPEN_END, START
 from quayside.plans import daily, targets
-from quayside.plans.merge import upsert
+from quayside.plans.merge import BY_END_MONTH, current_versions, merge_history, upsert
 from quayside.plans.progress import loaded_through
 from quayside.plans.runs import Runs
 from quayside.plans.staging import LOADS, extract, stage
-from quayside.sources.tables import Table, append, by_id_range, overwrite
+from quayside.sources.tables import TIME, Table, append, by_id_range, overwrite
 from quayside.sources.warehouse import Warehouse
 from tests.helpers import at, bag, contents, counting_records, day, frame, plan_of, reopened
 from tests.small_shop import RUN_TIMES, live, live_sources
@@ -106,6 +106,24 @@ def test_a_small_batch_does_not_shuffle_the_stored_rows(spark, warehouse):
     }
 
 
+def test_a_few_new_versions_do_not_shuffle_the_stored_history(spark, warehouse):
+    columns = {"id": "bigint", START: TIME, END: TIME}
+    table = Table("target/long", columns, BY_END_MONTH, key=("id", START))
+
+    def open_versions_of(ids, start: str) -> None:
+        versions = ids.selectExpr("id", f"TIMESTAMP_NTZ '2022-{start}' AS {START}")
+        warehouse.publish(merge_history(warehouse, table, versions))
+
+    open_versions_of(spark.range(200_000), "09-01")
+    with counting_records() as records:
+        open_versions_of(spark.range(0, 200_000, 2000), "09-02")
+    assert records["shuffled"] < 3000
+    ends = warehouse.read(table).groupBy(END).count()
+    assert dict(ends.collect()) == {at("09-02"): 100, OPEN_END: 200_000}
+    starts = current_versions(warehouse, table).groupBy(START).count()
+    assert dict(starts.collect()) == {at("09-02"): 100, at("09-01"): 199_900}
+
+
 def test_an_absent_optional_column_is_no_default_used():
     rows = live("users").drop("written_at").where("user_id = 1")
     load = replace(LOADS["users"], null_as_default=True)
