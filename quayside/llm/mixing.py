@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.columns import (
@@ -15,10 +15,11 @@ from quayside.llm.columns import (
     text_or_empty,
     unpack_carried,
 )
-from quayside.llm.prefix_sums import hash_slice, with_sum_before
+from quayside.llm.prefix_sums import hash_band, hash_slice, with_sum_before
 from quayside.llm.scratch import store
 from quayside.operators.frames import total
 from quayside.operators.joins import lookup
+from quayside.operators.numbering import number_ascending
 
 Weigher = Callable[[DataFrame], DataFrame]
 """Adds a ``weight`` to a frame that has one row per ``source``, with its ``source_size``."""
@@ -44,11 +45,18 @@ def named_weights(weights: Mapping[str | None, float], otherwise: float = 0.0) -
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weigher:
-    """The weights of ``cycle``, again and again, for the sources by code point with null last."""
+    """The weights of ``cycle``, again and again, for the sources by code point with null last.
+
+    The sources are ranked range by range, so they may be as many as a crawl has hosts.
+    """
+    if min(cycle, default=-1) < 0:
+        raise ValueError("A cycle needs a weight, and none may be negative")
 
     def weigh(sources: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(source_key())) - 1
-        return sources.withColumn("weight", F.lit([*map(float, cycle)])[place % len(cycle)])
+        keyed = sources.withColumn("key", source_key())
+        ranked = keyed.join(number_ascending(keyed, "key", "rank"), "key")
+        weight = F.lit([*map(float, cycle)])[(F.col("rank") - 1) % len(cycle)]
+        return ranked.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -116,13 +124,14 @@ def with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFram
 def _count_copies(
     docs: DataFrame, weigh: Weigher, share: float, max_repeats: int, seed: int, keep_text: bool
 ) -> DataFrame:
+    spark, levels = docs.sparkSession, ["size", "band", "slice"]
     sized = docs.select(
         carried() if keep_text else carried().dropFields("text").alias("carried"),
         source_key().alias("key"),
         count_words(text_or_empty()).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
-    ).withColumn("slice", hash_slice(docs.sparkSession, "lot"))
-    slices = store(sized.groupBy("key", "carried.source", "size", "slice").count())
+    ).withColumns({"band": hash_band(spark, "lot"), "slice": hash_slice(spark, "lot")})
+    slices = store(sized.groupBy("key", "carried.source", *levels).count())
 
     sources = slices.groupBy("key", "source").agg(
         F.sum(F.col("size") * F.col("count")).alias("source_size")
@@ -139,7 +148,7 @@ def _count_copies(
         lookup(sized, targets, "key").withColumn("expected", expected),
         "expected",
         group=["key"],
-        slices=["size", "slice"],
+        slices=levels,
         order=["lot"],
         totals_from=lookup(slices, targets, "key").withColumn("expected", in_slice.cast(_COPIES)),
     )

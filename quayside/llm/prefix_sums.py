@@ -15,8 +15,12 @@ _SLICES_PER_PARTITION = 8
 
 def hash_slice(spark: SparkSession, hash_: Column | str) -> Column:
     """The top bits of a 64-bit hash: an even slice of all rows, which sorts as the hash does."""
-    bits = (_SLICES_PER_PARTITION * shuffle_partitions(spark)).bit_length()
-    return F.shiftright(hash_, 64 - bits)
+    return F.shiftright(hash_, 64 - _slice_bits(spark))
+
+
+def hash_band(spark: SparkSession, hash_: Column | str) -> Column:
+    """A run of neighbouring slices. There are about as many bands as each of them has slices."""
+    return F.shiftright(hash_, 64 - _slice_bits(spark) // 2)
 
 
 def with_sum_before(
@@ -46,3 +50,7 @@ def with_sum_before(
     starts = with_sum_before(totals, value, group, slices[:-1], slices[-1:])
     started = rows.join(starts.select(*key, "sum_before"), key)
     return started.withColumn("sum_before", (F.col("sum_before") + in_slice).cast(type_))
+
+
+def _slice_bits(spark: SparkSession) -> int:
+    return (_SLICES_PER_PARTITION * shuffle_partitions(spark)).bit_length()

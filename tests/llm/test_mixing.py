@@ -7,7 +7,7 @@ from math import ceil, floor
 import pytest
 
 from quayside.llm.mixing import cyclic_weights, mix, named_weights, with_copies, with_targets
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, session_settings
 from tests.llm.samples import DOCUMENTS, documents, with_clashes, words_of
 
 WEIGH = cyclic_weights([1, 2, 3])
@@ -71,6 +71,27 @@ def test_the_mix_is_the_same_however_it_is_partitioned_and_changes_with_the_seed
     assert bag(mix(docs, WEIGH, seed=1)) != bag(expected)
 
 
+def test_the_number_of_slices_changes_no_count(rows):
+    docs = frame(DOCUMENTS, rows)
+    with session_settings({"spark.sql.shuffle.partitions": "37"}):
+        finely_sliced = bag(with_copies(docs, WEIGH))
+    assert finely_sliced == bag(with_copies(docs, WEIGH))
+
+
+def test_the_cycle_of_weights_runs_on_across_the_tasks_that_rank_the_sources():
+    names = [*sorted(f"{'Zaé😀'[at % 4]}{at}" for at in range(2000)), None]
+    sources = frame("source string, source_size bigint", [(name, 1) for name in names])
+    with session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = dict(WEIGH(sources.repartition(5)).select("source", "weight").collect())
+    assert weights == {name: at % 3 + 1 for at, name in enumerate(names)}
+
+
+@pytest.mark.parametrize("cycle", [[], [1, -1]])
+def test_a_cycle_without_usable_weights_is_refused(cycle):
+    with pytest.raises(ValueError, match="cycle"):
+        cyclic_weights(cycle)
+
+
 def test_leaving_out_the_texts_changes_no_count(rows):
     docs = frame(DOCUMENTS, rows)
     counted = with_copies(docs, WEIGH).drop("text")
