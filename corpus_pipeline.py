@@ -3,18 +3,20 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Each stage takes all that the one before it kept. Its result is written to the shared folder and
-read again, so a lost executor costs part of one stage at most.
+read again, so a lost executor costs part of one stage at most. With ``--work FOLDER``, a job that
+was stopped goes on after the last stage that it finished.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import jaccard, line_dedup, mixing, quality, queries
-from quayside.llm.scratch import store
+from quayside.llm.scratch import store, store_once, version_of
 from quayside.runtime import build_session
 
 
@@ -66,12 +68,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """As :func:`run`, but keep each stage's result in ``work``, and skip those that are there.
+
+    Results belong to the files that they were made from, so a changed corpus starts afresh. Name
+    another folder after changing a stage. Nothing in ``work`` is ever deleted.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    results = f"{work}/{version_of(docs)}"
+    for name, stage in STAGES:
+        docs = store_once(spark, f"{results}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("corpus", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a shared folder that keeps each stage's result")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    job = partial(resume, work=arguments.work) if arguments.work else run
+    job(build_session(), arguments.corpus).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.runtime import scratch_folder
+from quayside.sources.storage import Storage
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 16 * 2**20
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table under ``spark.checkpoint.dir``, and read that.
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new ``folder``, by default under ``spark.checkpoint.dir``, and read it.
 
     Nothing reads the shuffles behind a stored result again. They can be as large as the corpus,
     so Spark is asked to free them at once, and not at some later garbage collection.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "corpus")
+    folder = folder or scratch_folder(spark, "corpus")
     options = {"compression": "zstd", "parquet.block.size": _ROW_GROUP_BYTES}
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
@@ -26,3 +31,22 @@ def store(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished in ``folder``, or else ``build()`` stored there.
+
+    Each attempt writes a folder of its own, so what a stopped one left is passed over.
+    """
+    attempts = Storage(spark, folder)
+    for attempt in attempts.names(""):
+        if attempts.exists(f"{attempt}/_SUCCESS"):
+            return spark.read.parquet(attempts.url(attempt))
+    return store(build(), attempts.url(f"attempt-{uuid.uuid4().hex}"))
+
+
+def version_of(table: DataFrame) -> str:
+    """A name for a table read from files, which changes with their paths, sizes and times."""
+    about = (f"_metadata.file_{field}" for field in ("path", "size", "modification_time"))
+    files = table.select(F.xxhash64(*about).alias("file")).distinct()
+    return f"{(files.agg(F.bit_xor('file')).first()[0] or 0) % 2**64:016x}"

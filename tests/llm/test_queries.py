@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quayside.llm import queries, statements
@@ -83,6 +84,32 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert Counter(p.doc_id for p in pieces if p.start == 0) == Counter(d.doc_id for d in mixed)
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus, work, started = str(tmp_path / "corpus"), str(tmp_path / "work"), []
+
+    def stage(name, text):
+        def append_text(spark, docs, sf_dir):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", text))
+
+        return name, append_text
+
+    def resumed(last_text):
+        stages = [stage("first", F.lit("1")), stage("last", last_text)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        return sorted(doc.text for doc in corpus_pipeline.resume(spark, corpus, work).collect())
+
+    documents(["a", "b"]).write.parquet(f"{corpus}/documents.parquet")
+    with pytest.raises(Exception, match="stopped by the test"):
+        resumed(F.raise_error("stopped by the test").cast("string"))
+    assert resumed(F.lit("2")) == ["a12", "b12"] and started == ["last"]
+    assert resumed(F.lit("2")) == ["a12", "b12"] and started == []
+
+    documents(["c"]).write.mode("append").parquet(f"{corpus}/documents.parquet")
+    assert resumed(F.lit("2")) == ["a12", "b12", "c12"] and started == ["first", "last"]
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
