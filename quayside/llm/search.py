@@ -14,6 +14,7 @@ from quayside.llm.arrays import as_lists
 from quayside.llm.mtree import MTree
 from quayside.llm.scratch import store
 from quayside.llm.vectors import matrix_of
+from quayside.operators.skew import salt
 
 ENTRIES = (
     "shard long, page long, vec_id long, vector array<long>, parent_distance double,"
@@ -35,7 +36,7 @@ class VectorIndex:
 def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 256) -> VectorIndex:
     """Index every ``vec_id`` and integer ``vector``; see ``vectors.quantise`` for fractions.
 
-    Rows are dealt to shards of about ``shard_rows`` by a hash of their id, so copies of one vector
+    Rows are dealt to shards of about ``shard_rows`` by a salt, so those with one vector or one id
     spread evenly. A row takes no part if its id, its vector or a component is null, or the vector
     is so long that scores would not fit 64 bits. A repeated row is indexed again.
     """
@@ -53,7 +54,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 256
         lists = as_lists(tree.vector.ravel(), np.full(count, width))
         return pa.table({"shard": np.full(count, key[0].as_py()), **columns, "vector": lists})
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards)).groupBy("shard")
+    dealt = rows.withColumn("shard", salt(rows, shards)).groupBy("shard")
     return VectorIndex(store(dealt.applyInArrow(build_shard, ENTRIES)), shards)
 
 

@@ -83,3 +83,10 @@ def test_no_candidates_or_no_queries_give_no_rows():
     assert top_k(build_index(none), one, 5).collect() == []
     assert top_k(index, none, 5).collect() == top_k(index, one, 5).collect() == []
     assert bag(top_k(index, one, 5, skip_own=False)) == bag([(1, 1, 1, 4)])
+
+
+def test_rows_that_share_an_id_do_not_crowd_one_shard(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS vec_id", "array(id, 1) AS vector")
+    leaves = build_index(rows, shard_rows=100).entries.where("child < 0")
+    sizes = [count for _, count in leaves.groupBy("shard").count().collect()]
+    assert sum(sizes) == 900 and max(sizes) < 150
