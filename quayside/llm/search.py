@@ -59,7 +59,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 256
 
 
 def top_k(
-    index: VectorIndex, queries: DataFrame, k: int, skip_own: bool = True, block_rows: int = 512
+    index: VectorIndex, queries: DataFrame, k: int, skip_own: bool = True, block_rows: int = 4096
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
