@@ -207,7 +207,7 @@ def as_of_join(
 
     Most keys have few changes. Their facts simply try each of them, and stay where they are if
     the changes fit a broadcast. Facts of keys with long histories are sorted in among their
-    changes instead, so the cost never grows with facts times versions.
+    changes instead, so no fact tries more than ``MAX_VERSIONS_TO_TRY``.
     """
     changes = changes.where(F.col(key).isNotNull() & F.col(start).isNotNull())
 
