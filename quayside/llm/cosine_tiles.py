@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-# Two tiles' worth of partial products stay in the processor's cache.
-TILE_ROWS = 256
-_STEPS = 4
+# The bounds of one tile stay in the processor's cache.
+TILE_ROWS = 512
+_PROBE_ROWS = 256
 # Bounds are taken in single precision. This is more than one dimension can add to their error.
 _ERROR_PER_DIMENSION = 2.0**-22
 
@@ -23,8 +25,26 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+class Tile(NamedTuple):
+    """``linked[i, j]`` says whether the vectors ``rows[i]`` and ``columns[j]`` link."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    linked: np.ndarray
+
+    def pairs(self, wanted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Both ends of each link that is ``wanted``."""
+        at_row, at_column = np.nonzero(self.linked & wanted)
+        return self.rows[at_row], self.columns[at_column]
+
+
 class TiledVectors:
-    """Vectors turned onto their principal ``axes``, so that the first dimensions say the most."""
+    """Vectors turned onto their principal ``axes``, so that the first dimensions say the most.
+
+    After some dimensions, a cosine is at most their products plus the product of the norms of the
+    rest. Each step moves that bound on with one matrix product: beside its dimensions, it has a
+    column that adds the new norms of the rest, and one that takes back those of the step before.
+    """
 
     def __init__(self, matrix: np.ndarray, axes: np.ndarray, threshold: float):
         self._exact = rescaled(matrix)
@@ -33,45 +53,58 @@ class TiledVectors:
         self._floor = np.float32(threshold - (len(axes) + 8) * _ERROR_PER_DIMENSION)
 
         turned = (self._exact / self._norms[:, None]) @ axes
-        self._steps = []
-        for dimensions in np.array_split(np.arange(len(axes)), min(_STEPS, len(axes))):
-            suffix_norms = np.linalg.norm(turned[:, dimensions[-1] + 1 :], axis=1)
-            part = np.ascontiguousarray(turned[:, dimensions], np.float32)
-            self._steps.append((part, suffix_norms.astype(np.float32)))
-
-    def links(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Tile by tile, the pairs of a row in ``left`` and a later one in ``right`` that link."""
+        first_stop, width = _first_stop(turned, threshold), len(axes)
+        self._steps, rest_before = [], np.zeros(len(turned))
+        for first, end in pairwise(sorted({0, first_stop, (first_stop + width) // 2, width})):
+            rest = np.linalg.norm(turned[:, end:], axis=1)
+            step = np.column_stack([turned[:, first:end], rest, rest_before])
+            self._steps.append(step.astype(np.float32))
+            rest_before = rest
+
+    def links(self, left: np.ndarray, right: np.ndarray) -> Iterator[Tile]:
+        """Tile by tile, the links from a row in ``left`` to a later one in ``right``."""
         for rows in _tiles(left):
             for columns in _tiles(right):
                 if rows[0] < columns[-1] and (hopeful := self._within_reach(rows, columns)):
-                    yield self._linked(*hopeful)
+                    yield self._decided(*hopeful)
 
     def _within_reach(self, rows: np.ndarray, columns: np.ndarray) -> tuple | None:
-        """The rows and columns of a tile that still have a pair which may reach the threshold.
-
-        The dimensions not yet added can give no more than the product of their norms.
-        """
-        products = np.float32(0)
-        for part, suffix_norms in self._steps:
-            products = part[rows] @ part[columns].T + products
-            bounds = np.multiply.outer(suffix_norms[rows], suffix_norms[columns])
-            bounds += products
-            hopeful = bounds >= self._floor
-            in_rows = hopeful.any(axis=1)
+        """The rows and columns of a tile that still have a pair which may reach the threshold."""
+        earlier = None
+        for step in self._steps:
+            of_rows = step[rows]
+            of_rows[:, -1] *= -1
+            bounds = of_rows @ step[columns].T
+            if earlier is not None:
+                bounds += earlier
+            in_rows = bounds.max(axis=1) >= self._floor
             if not in_rows.any():
                 return None
-            if in_rows.mean() < 0.75:
-                in_columns = hopeful.any(axis=0)
-                rows, columns = rows[in_rows], columns[in_columns]
-                products = products[in_rows][:, in_columns]
+            bounds = bounds[in_rows]
+            in_columns = bounds.max(axis=0) >= self._floor
+            rows, columns = rows[in_rows], columns[in_columns]
+            earlier = bounds.compress(in_columns, axis=1)
         return rows, columns
 
-    def _linked(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _decided(self, rows: np.ndarray, columns: np.ndarray) -> Tile:
         """The decision itself is made on the vectors as given, in double precision."""
-        norms = np.multiply.outer(self._norms[rows], self._norms[columns])
-        cosines = self._exact[rows] @ self._exact[columns].T / norms
-        at_row, at_column = np.nonzero((cosines >= self._threshold) & (rows[:, None] < columns))
-        return rows[at_row], columns[at_column]
+        cosines = self._exact[rows] @ self._exact[columns].T
+        cosines /= np.multiply.outer(self._norms[rows], self._norms[columns])
+        return Tile(rows, columns, (cosines >= self._threshold) & (rows[:, None] < columns))
+
+
+def _first_stop(turned: np.ndarray, threshold: float) -> int:
+    """After how many dimensions most rows of a tile can be given up. Looking sooner is wasted.
+
+    A few rows tell that. They decide only when the bounds are looked at, never what links.
+    """
+    probe, width = turned[:: -(-len(turned) // _PROBE_ROWS)], turned.shape[1]
+    is_apart = probe @ probe.T < threshold
+    for stop in range(1, width, -(-width // 16)):
+        leading = np.column_stack([probe[:, :stop], np.linalg.norm(probe[:, stop:], axis=1)])
+        if (is_apart & (leading @ leading.T >= threshold)).mean() * TILE_ROWS < 0.25:
+            return stop
+    return width
 
 
 def _tiles(rows: np.ndarray) -> list[np.ndarray]:

@@ -14,8 +14,8 @@ from quayside.llm.arrays import offsets_of
 from quayside.llm.columns import carried, unpack_carried
 from quayside.llm.components import connected_components, merge_labels, with_component
 from quayside.llm.cosine_tiles import TiledVectors, unit_rows
-from quayside.llm.scratch import store
-from quayside.llm.vectors import is_finite, matrix_of
+from quayside.llm.scratch import store, store_in_waves
+from quayside.llm.vectors import is_finite, matrix_of, rows_per_block
 from quayside.operators.joins import lookup
 
 # The first principal axis, on which unit vectors lie between -1 and 1, is cut into so many cells.
@@ -23,7 +23,10 @@ _CELLS = 256
 
 
 def link_embeddings(
-    embeddings: DataFrame, threshold: float = 0.9, block_rows: int = 8192
+    embeddings: DataFrame,
+    threshold: float = 0.9,
+    block_rows: int | None = None,
+    copies_at_once: int = 32,
 ) -> DataFrame:
     """Link all rows whose ``embedding`` have a cosine of at least ``threshold``; none is missed.
 
@@ -31,13 +34,14 @@ def link_embeddings(
     links lead to) and ``kept`` (whether that is the row's own).
 
     Exact copies are compared once. The distinct vectors are lined up along their first principal
-    axis and cut into blocks of about ``block_rows``; a vector meets only the blocks that are near
-    enough on that axis to hold a link. A task compares two blocks in tiles, leading dimensions
-    first, and stops where the norms of the rest cannot lift a cosine to the threshold. It returns
-    link counts and a spanning forest, never the pairs, so a huge group of near copies is no burden.
+    axis and cut into blocks of about ``block_rows``, by default ``vectors.rows_per_block``; a
+    vector meets only the blocks that are near enough on that axis to hold a link. A task compares
+    two blocks in tiles, leading dimensions first, and stops where the norms of the rest cannot lift
+    a cosine to the threshold. It returns link counts and a spanning forest, never the pairs.
 
     The work falls with the share of the spread that lies in the leading axes. Vectors that are
     spread evenly in all directions need every pair of blocks, as they do with any exact method.
+    Even then blocks meet in waves, so the shuffle never holds over ``copies_at_once`` of a vector.
 
     - Every row comes back. One links with nothing if its ``vec_id`` or vector is null, or the
       vector is zero, empty, or has a null or non-finite component.
@@ -61,7 +65,16 @@ def link_embeddings(
     )
     axes = _principal_axes(distinct)
     placed = store(distinct.withColumn("cell", _cell(vector, axes[:, 0])))
-    found = store(_compare(_block_pairs(placed, threshold, block_rows), axes, threshold))
+    in_cell = np.zeros(_CELLS, np.int64)
+    for cell, count in placed.groupBy("cell").count().collect():
+        in_cell[cell] = count
+    block_rows = block_rows or rows_per_block(placed.sparkSession, int(in_cell.sum()), len(axes))
+    blocks, widest_gap = _in_blocks(placed, offsets_of(in_cell), threshold, block_rows)
+    found = store_in_waves(
+        widest_gap + 1,
+        copies_at_once // 2,
+        lambda gaps: _compare(_block_pairs(blocks, gaps), axes, threshold),
+    )
 
     counts = found.groupBy("fingerprint").agg(F.sum("links").alias("links"))
     classes = distinct.drop("embedding").join(counts, "fingerprint", "left")
@@ -106,23 +119,33 @@ def _cell(vector: Column, axis: np.ndarray) -> Column:
     return cell_on_axis(vector)
 
 
-def _block_pairs(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Each vector once for every pair ``(low, high)`` of its ``block`` and a block within reach."""
-    in_cell = np.zeros(_CELLS, np.int64)
-    for cell, count in placed.groupBy("cell").count().collect():
-        in_cell[cell] = count
-    before, cell = F.lit(offsets_of(in_cell)), F.col("cell")
+def _in_blocks(
+    placed: DataFrame, cell_starts: np.ndarray, threshold: float, block_rows: int
+) -> tuple[DataFrame, int]:
+    """Each vector's ``block``, the ``first`` and ``last`` within its reach, and the widest gap."""
+    before, cell = F.lit(cell_starts), F.col("cell")
     # A hash spreads a cell's vectors over its places, so a crowded cell fills many blocks.
     place = before[cell] + F.pmod(F.xxhash64("fingerprint"), before[cell + 1] - before[cell])
 
     # Linked unit vectors are no further apart than this on any axis.
     reach = ceil(sqrt(2 - 2 * threshold) * _CELLS / 2) + 1
-    nearest = before[F.greatest(cell - reach, F.lit(0))]
-    furthest = before[F.least(cell + reach + 1, F.lit(_CELLS))] - 1
-    block, first, last = (F.floor(at / block_rows) for at in (place, nearest, furthest))
-    met = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, last)))
-    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return met.withColumns(pair).drop("other")
+    places = {
+        "block": place,
+        "first": before[F.greatest(cell - reach, F.lit(0))],
+        "last": before[F.least(cell + reach + 1, F.lit(_CELLS))] - 1,
+    }
+    blocks = placed.withColumns({name: F.floor(at / block_rows) for name, at in places.items()})
+    ends = cell_starts[np.minimum(np.arange(_CELLS) + reach + 1, _CELLS)]
+    return blocks, ceil((ends - cell_starts[:-1]).max() / block_rows)
+
+
+def _block_pairs(blocks: DataFrame, gaps: range) -> DataFrame:
+    """Each vector once per pair ``(low, high)`` of its block and one in reach, ``gaps`` away."""
+    step = F.explode(F.lit(sorted({side * gap for gap in gaps for side in (-1, 1)})))
+    other = F.col("block") + F.col("step")
+    met = blocks.withColumn("step", step).where(other.between(F.col("first"), F.col("last")))
+    pair = {"low": F.least("block", other), "high": F.greatest("block", other)}
+    return met.withColumns(pair).drop("step", "first", "last")
 
 
 def _compare(pairs: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
@@ -134,10 +157,10 @@ def _compare(pairs: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
         matrix = matrix_of(table["embedding"], np.float64, len(axes))
         vectors = TiledVectors(matrix, axes, threshold)
         links, roots = np.zeros(len(table), np.int64), np.arange(len(table))
-        for left, right in vectors.links(*(np.flatnonzero(blocks == end.as_py()) for end in key)):
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            merge_labels(roots, left, right)
+        for tile in vectors.links(*(np.flatnonzero(blocks == end.as_py()) for end in key)):
+            links[tile.rows] += tile.linked @ copies[tile.columns]
+            links[tile.columns] += np.einsum("i,ij->j", copies[tile.rows], tile.linked)
+            merge_labels(roots, *tile.pairs(roots[tile.rows, None] != roots[tile.columns]))
         found = table.select(["fingerprint", "node"]).append_column("links", pa.array(links))
         return found.append_column("root", table["node"].take(roots)).filter(links > 0)
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.frames import union_all
 from quayside.runtime import scratch_folder
 from quayside.sources.storage import Storage
 
@@ -33,6 +34,17 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_in_waves(parts: int, per_wave: int, build: Callable[[range], DataFrame]) -> DataFrame:
+    """All that ``build`` makes of the numbers below ``parts``, stored ``per_wave`` at a time.
+
+    Only one wave's shuffle is on disk at any moment, and a lost executor costs no finished wave.
+    """
+    if per_wave < 1:
+        raise ValueError("A wave must hold at least one part")
+    waves = (range(parts)[first : first + per_wave] for first in range(0, parts, per_wave))
+    return union_all([store(build(wave)) for wave in waves])
+
+
 def store_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table that an earlier run finished in ``folder``, or else ``build()`` stored there.
 

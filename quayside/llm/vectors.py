@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import flat_lists
+from quayside.runtime import shuffle_partitions
+
+# A task works on two blocks, in arrays that take some ten times the bytes of one.
+_BLOCK_BYTES = 32 * 2**20
+# Two smaller blocks are compared in less time than their task takes to start.
+_MIN_BLOCK_ROWS = 8192
+_PAIRS_PER_PARTITION = 4
+
+
+def rows_per_block(spark: SparkSession, rows: int, width: int) -> int:
+    """How many of ``rows`` vectors make a block, when blocks have to meet each other in pairs.
+
+    A vector is shuffled once for each block that it meets. So blocks are as large as a task's
+    memory allows, as long as their pairs are enough to keep all shuffle partitions busy.
+    """
+    blocks = sqrt(2 * _PAIRS_PER_PARTITION * shuffle_partitions(spark))
+    return min(max(_MIN_BLOCK_ROWS, ceil(rows / blocks)), ceil(_BLOCK_BYTES / (8 * width)))
 
 
 def is_finite(vector: Column) -> Column:

@@ -2,10 +2,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from quayside.llm.cosine_tiles import TiledVectors
+from quayside.llm.cosine_tiles import TiledVectors, unit_rows
 from quayside.llm.embedding_dedup import link_embeddings
-from tests.helpers import bag, frame
+from quayside.llm.scratch import store
+from quayside.llm.vectors import rows_per_block
+from tests.helpers import bag, counting_records, frame
 from tests.llm.samples import EMBEDDINGS, smallest_reachable, with_clashes
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -26,7 +30,8 @@ def clustered(seed: int, count: int, width: int) -> np.ndarray:
     return vectors * 2.0 ** chance.integers(-2, 2, (count, 1))
 
 
-def test_links_and_groups_equal_those_of_all_pairs(any_size):
+@pytest.mark.parametrize("copies_at_once", [4, 32])
+def test_links_and_groups_equal_those_of_all_pairs(any_size, copies_at_once):
     vectors = clustered(1, 700, 16)
     ids = np.random.default_rng(1).permutation(700) - 50
     pairs = linked_pairs(vectors, 0.9)
@@ -37,7 +42,45 @@ def test_links_and_groups_equal_those_of_all_pairs(any_size):
     ]
 
     rows = frame(EMBEDDINGS, zip(ids.tolist(), vectors.tolist(), strict=True)).repartition(3)
-    assert bag(link_embeddings(rows, 0.9, block_rows=90).drop("embedding")) == bag(expected)
+    linked = link_embeddings(rows, 0.9, block_rows=90, copies_at_once=copies_at_once)
+    assert bag(linked.drop("embedding")) == bag(expected)
+
+
+def test_a_wave_shuffles_a_bounded_number_of_copies(monkeypatch):
+    shuffled = []
+
+    def counted_store(rows):
+        with counting_records() as counts:
+            stored = store(rows)
+        shuffled.append(counts["shuffled"])
+        return stored
+
+    monkeypatch.setattr("quayside.llm.scratch.store", counted_store)
+    vectors = np.random.default_rng(4).normal(size=(400, 48))
+    rows = frame(EMBEDDINGS, enumerate(vectors.tolist()))
+    linked = link_embeddings(rows, 0.4, block_rows=40, copies_at_once=4).collect()
+    assert sum(row.n_links for row in linked) == 2 * len(linked_pairs(vectors, 0.4))
+    assert max(shuffled) <= 4 * 400 < sum(shuffled)
+
+
+def test_blocks_grow_with_the_rows_until_they_fill_their_memory(spark):
+    sizes = [rows_per_block(spark, rows, 64) for rows in (0, 10**5, 10**7, 10**11)]
+    assert sizes[0] < sizes[1] < sizes[2] == sizes[3]
+    assert rows_per_block(spark, 10**11, 4096) * 4096 == sizes[3] * 64
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.integers(0, 10**6), st.integers(2, 300), st.floats(0.05, 0.999))
+def test_bounds_in_single_precision_lose_no_pair_on_the_threshold(seed, width, threshold):
+    chance = np.random.default_rng(seed)
+    firsts, across = unit_rows(chance.normal(size=(20, width))), chance.normal(size=(20, width))
+    across = unit_rows(across - firsts * (across * firsts).sum(axis=1, keepdims=True))
+    cosine = threshold + 1e-10
+    seconds = cosine * firsts + (1 - cosine**2) ** 0.5 * across
+    vectors = TiledVectors(np.vstack([firsts, seconds]), np.eye(width), threshold)
+    for at in range(20):
+        (tile,) = vectors.links(np.array([at]), np.array([20 + at]))
+        assert tile.linked.all()
 
 
 @pytest.mark.parametrize("width, threshold", [(1, 0.9), (3, 0.99), (64, 0.9), (64, 0.3)])
@@ -45,7 +88,7 @@ def test_stopping_early_loses_no_pair(width, threshold):
     vectors = clustered(2, 900, width)
     axes = np.linalg.eigh(vectors.T @ vectors)[1][:, ::-1]
     links = TiledVectors(vectors, axes, threshold).links(np.arange(900), np.arange(900))
-    found = np.concatenate([np.column_stack(pair) for pair in links])
+    found = np.concatenate([np.column_stack(tile.pairs()) for tile in links])
     assert sorted(found.tolist()) == linked_pairs(vectors, threshold).tolist()
 
 
