@@ -7,20 +7,32 @@ smaller Euclidean distance, and the triangle inequality can rule out whole pages
 
 from __future__ import annotations
 
-import heapq
 from collections import deque
 from dataclasses import dataclass
 from functools import cached_property
-from math import inf, sqrt
+from math import ceil, inf, sqrt
+from typing import NamedTuple
 
 import numpy as np
 
-from quayside.llm.arrays import offsets_of
+from quayside.llm.arrays import enumerate_runs, offsets_of
 
 NO_CHILD = -1
 _MAX_FAN_OUT = 32
 # Bounds are widened by this share of the lengths involved, far more than rounding can move them.
 _SLACK = 1e-6
+# Queries are searched in groups whose scores for one page, and whose queues, have so many cells.
+_CELLS_PER_GROUP = 2**18
+_NO_SCORE = np.iinfo(np.int64).min
+
+
+class Hits(NamedTuple):
+    """One array element per hit, by query and then from the best down."""
+
+    query: np.ndarray
+    """The row of the query."""
+    vec_id: np.ndarray
+    score: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -62,46 +74,110 @@ class MTree:
         page, members, *bounds = map(np.concatenate, zip(*pages, strict=True))
         return cls(page, ids[members], vectors[members], *bounds)
 
-    def search(self, query: np.ndarray, k: int, skip_id: int | None) -> tuple[list[tuple], int]:
-        """The ``k`` best ``(score, vec_id)``, ties to the smaller id, and how many were computed.
+    def search(
+        self, queries: np.ndarray, k: int, skip_ids: np.ndarray | None = None
+    ) -> tuple[Hits, int]:
+        """The ``k`` best hits of each of one or more ``queries``, and how many scores that took.
 
-        Pages are opened in the order of the least distance that they could hold, until that is
-        more than ``reach``, the distance of the k-th best so far. Scores are exact integers.
+        Scores are exact integers, and ties go to the smaller id. No query finds its ``skip_ids``.
         """
-        square = float(query @ query)
-        squares = square + self._longest_square
-        slack = _SLACK * (sqrt(square) + sqrt(self._longest_square))
-        best: list[tuple[int, int]] = []
-        least_score, reach, computed = np.iinfo(np.int64).min, inf, 0
-        pages = [(0.0, 0, 0.0)]
-        while pages and pages[0][0] <= reach:
-            _, page, to_parent = heapq.heappop(pages)
-            first, end = self._page_starts[page : page + 2]
-            gaps = np.abs(self.parent_distance[first:end] - to_parent) - self.radius[first:end]
-            entries = first + np.flatnonzero(gaps <= reach)
-            scores = self.vector[entries] @ query
-            computed += len(entries)
-            if self.child[first] != NO_CHILD:
-                distances = np.sqrt(np.maximum(0, squares - 2.0 * scores))
-                below = (distances - self.radius[entries], self.child[entries], distances)
-                for item in zip(*(column.tolist() for column in below), strict=True):
-                    heapq.heappush(pages, item)
-            elif (good := np.flatnonzero(scores >= least_score)).size:
-                ids = self.vec_id[entries[good]].tolist()
-                found = zip((-scores[good]).tolist(), ids, strict=True)
-                best = sorted([*best, *(pair for pair in found if pair[1] != skip_id)])[:k]
-                if len(best) == k:
-                    least_score = -best[-1][0]
-                    reach = sqrt(max(0, squares - 2.0 * least_score)) + slack
-        return [(-negated, vec_id) for negated, vec_id in best], computed
+        size = ceil(_CELLS_PER_GROUP / max(len(self.page_starts), np.diff(self.page_starts).max()))
+        found, computed = [], 0
+        for first in range(0, len(queries), size):
+            group = slice(first, first + size)
+            search = _Search(self, queries[group], k, None if skip_ids is None else skip_ids[group])
+            hits = search.run()
+            found.append(hits._replace(query=hits.query + first))
+            computed += search.computed
+        return Hits(*map(np.concatenate, zip(*found, strict=True))), computed
 
     @cached_property
-    def _longest_square(self) -> float:
+    def longest_square(self) -> float:
         return float((self.vector * self.vector).sum(axis=1).max())
 
     @cached_property
-    def _page_starts(self) -> list[int]:
-        return offsets_of(np.bincount(self.page)).tolist()
+    def page_starts(self) -> np.ndarray:
+        return offsets_of(np.bincount(self.page))
+
+
+class _Search:
+    """Best-first searches side by side, so that those which open a page share a matrix product.
+
+    Each query has its own queue of pages, ordered by the least distance that they could hold, and
+    is done when that is more than its reach, the distance of its k-th best so far.
+    """
+
+    def __init__(self, tree: MTree, queries: np.ndarray, k: int, skip_ids: np.ndarray | None):
+        self._tree, self._skip_ids, self.computed = tree, skip_ids, 0
+        squares = (queries * queries).sum(axis=1).astype(np.float64)
+        # No partial sum exceeds the product of the lengths, and below 2^53 doubles are exact.
+        fits_doubles = sqrt(squares.max() * tree.longest_square) < 2**52
+        self._queries = queries.astype(np.float64 if fits_doubles else np.int64)
+        self._squares = (squares + tree.longest_square)[:, None]
+        self._slack = _SLACK * (np.sqrt(squares) + sqrt(tree.longest_square))
+
+        self._scores = np.full((len(queries), k), _NO_SCORE, self._queries.dtype)
+        self._ids = np.zeros((len(queries), k), np.int64)
+        self._reach = np.full(len(queries), inf)
+        # Per query and page. A page that is not in the queue has no least distance.
+        self._to_parent = np.zeros((len(queries), len(tree.page_starts) - 1))
+        self._least = np.full_like(self._to_parent, np.nan)
+        self._least[:, 0] = 0
+
+    def run(self) -> Hits:
+        """Each step takes twice as many pages from the head of each queue, so steps are few."""
+        count = 1
+        while (is_due := self._least <= self._reach[:, None]).any():
+            heads = np.argsort(self._least, axis=1)[:, :count]
+            queries, places = np.nonzero(np.take_along_axis(is_due, heads, axis=1))
+            pages = heads[queries, places]
+            for page in np.unique(pages):
+                self._open(page, queries[pages == page])
+            self._least[queries, pages] = np.nan
+            count *= 2
+        is_hit = self._scores > _NO_SCORE
+        return Hits(np.nonzero(is_hit)[0], self._ids[is_hit], self._scores[is_hit].astype(np.int64))
+
+    def _open(self, page: int, queries: np.ndarray) -> None:
+        """Score the entries that their stored distances do not rule out for all the queries."""
+        tree, queries = self._tree, queries[self._least[queries, page] <= self._reach[queries]]
+        to_parent, reach = self._to_parent[queries, page], self._reach[queries]
+        entries = np.arange(*tree.page_starts[page : page + 2])
+        stored, radius = tree.parent_distance[entries], tree.radius[entries]
+        inner, outer = (to_parent - reach).min(initial=inf), (to_parent + reach).max(initial=-inf)
+        entries = entries[(stored + radius >= inner) & (stored - radius <= outer)]
+        if not len(entries):
+            return
+        scores = self._queries[queries] @ tree.vector[entries].astype(self._queries.dtype).T
+        self.computed += scores.size
+        if tree.child[entries[0]] == NO_CHILD:
+            has_hit = scores.max(axis=1) >= self._scores[queries, -1]
+            self._keep_best(queries[has_hit], tree.vec_id[entries], scores[has_hit])
+        else:
+            queued = np.ix_(queries, tree.child[entries])
+            self._to_parent[queued] = self._distances(queries, scores)
+            self._least[queued] = self._to_parent[queued] - tree.radius[entries]
+
+    def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        held_scores, held_ids = self._scores[queries], self._ids[queries]
+        wins_tie = (scores == held_scores[:, -1:]) & (ids < held_ids[:, -1:])
+        is_better = (scores > held_scores[:, -1:]) | wins_tie
+        if self._skip_ids is not None:
+            is_better &= ids != self._skip_ids[queries, None]
+        rows, columns = np.nonzero(is_better)
+
+        k = held_ids.shape[1]
+        owners = np.append(np.repeat(np.arange(len(queries)), k), rows)
+        ids, scores = np.append(held_ids, ids[columns]), np.append(held_scores, scores[is_better])
+        best = np.lexsort((ids, ~scores.astype(np.int64), owners))
+        best = best[enumerate_runs(np.bincount(owners))[1] < k].reshape(-1, k)
+        self._scores[queries], self._ids[queries] = scores[best], ids[best]
+        last = scores[best[:, -1:]]
+        distances = np.where(last > _NO_SCORE, self._distances(queries, last), inf)
+        self._reach[queries] = distances[:, 0] + self._slack[queries]
+
+    def _distances(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(0, self._squares[queries] - 2.0 * scores))
 
 
 def _share_out(

@@ -7,13 +7,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import as_lists
 from quayside.llm.mtree import MTree
-from quayside.llm.scratch import store
-from quayside.llm.vectors import matrix_of
+from quayside.llm.scratch import store, store_in_waves
+from quayside.llm.vectors import matrix_of, rows_per_block
 from quayside.operators.skew import salt
 
 ENTRIES = (
@@ -31,41 +31,53 @@ class VectorIndex:
 
     entries: DataFrame
     shards: int
+    shard_rows: int
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 256) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, shard_rows: int | None = None, page_size: int = 256
+) -> VectorIndex:
     """Index every ``vec_id`` and integer ``vector``; see ``vectors.quantise`` for fractions.
 
-    Rows are dealt to shards of about ``shard_rows`` by a salt, so those with one vector or one id
-    spread evenly. A row takes no part if its id, its vector or a component is null, or the vector
-    is so long that scores would not fit 64 bits. A repeated row is indexed again.
+    Rows are dealt to shards of about ``shard_rows``, by default ``vectors.rows_per_block``. A salt
+    does that, so rows with one vector or one id spread evenly. A row takes no part if its id, its
+    vector or a component is null, or the vector is so long that scores would not fit 64 bits. A
+    repeated row is indexed again.
     """
     if page_size < 2:
         raise ValueError("A page must hold at least two entries")
     rows = _usable(vectors)
-    shards = max(1, ceil(rows.count() / shard_rows))
+    count, width = rows.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    shard_rows = shard_rows or rows_per_block(rows.sparkSession, count, width or 1)
+    shards = max(1, ceil(count / shard_rows))
 
     def build_shard(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
         matrix = matrix_of(table["vector"], np.int64)
         tree = MTree.build(table["vec_id"].to_numpy(), matrix, page_size)
-        count, width = tree.vector.shape
+        entries, components = tree.vector.shape
         columns = {field.name: getattr(tree, field.name) for field in fields(tree)}
-        lists = as_lists(tree.vector.ravel(), np.full(count, width))
-        return pa.table({"shard": np.full(count, key[0].as_py()), **columns, "vector": lists})
+        lists = as_lists(tree.vector.ravel(), np.full(entries, components))
+        return pa.table({"shard": np.full(entries, key[0].as_py()), **columns, "vector": lists})
 
     dealt = rows.withColumn("shard", salt(rows, shards)).groupBy("shard")
-    return VectorIndex(store(dealt.applyInArrow(build_shard, ENTRIES)), shards)
+    return VectorIndex(store(dealt.applyInArrow(build_shard, ENTRIES)), shards, shard_rows)
 
 
 def top_k(
-    index: VectorIndex, queries: DataFrame, k: int, skip_own: bool = True, block_rows: int = 4096
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    skip_own: bool = True,
+    block_rows: int | None = None,
+    copies_at_once: int = 16,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has the columns and rules of :func:`build_index`. With ``skip_own``, a query does
-    not find its own id. Each block of about ``block_rows`` queries meets each shard in one task,
-    which searches the tree best-first and passes on ``k`` rows per query.
+    not find its own id. Each block of about ``block_rows`` queries, by default as many as a shard
+    has rows, meets each shard in one task, which searches the tree best-first and passes on ``k``
+    rows per query. Blocks go in waves that shuffle at most ``copies_at_once`` of the index.
 
     Ties go to the smaller ``vec_id``. With fewer than ``k`` candidates all are returned, and with
     none, no row. Shorter vectors count as padded with zeros. Of queries that share an id, the one
@@ -74,29 +86,33 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     asked = store(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    blocks = max(1, ceil(asked.count() / block_rows))
+    blocks = max(1, ceil(asked.count() / (block_rows or index.shard_rows)))
 
     def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
-        hits = []
-        if len(entries):
-            tree = _tree_of(entries)
-            vectors = matrix_of(block["vector"], np.int64, tree.vector.shape[1])
-            for query_id, vector in zip(block["vec_id"].to_pylist(), vectors, strict=True):
-                best, _ = tree.search(vector, k, query_id if skip_own else None)
-                hits += [{"query_id": query_id, "vec_id": id_, "score": s} for s, id_ in best]
-        return pa.Table.from_pylist(hits, _HITS)
-
-    def each_below(count: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-
-    trees = index.entries.withColumn("block", each_below(blocks))
-    in_blocks = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-    to_shards = in_blocks.withColumn("shard", each_below(index.shards))
-    meetings = trees.groupBy("shard", "block").cogroup(to_shards.groupBy("shard", "block"))
-    hits = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score long")
+        if not len(entries) or not len(block):
+            return _HITS.empty_table()
+        tree, ids = _tree_of(entries), block["vec_id"].to_numpy()
+        vectors = matrix_of(block["vector"], np.int64, tree.vector.shape[1])
+        hits, _ = tree.search(vectors, k, ids if skip_own else None)
+        return pa.table([ids[hits.query], hits.vec_id, hits.score], schema=_HITS)
 
+    in_blocks = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def answer(wave: range) -> DataFrame:
+        trees = index.entries.withColumn("block", _each_of(wave))
+        due = in_blocks.where(F.col("block").between(wave[0], wave[-1]))
+        to_shards = due.withColumn("shard", _each_of(range(index.shards)))
+        meetings = trees.groupBy("shard", "block").cogroup(to_shards.groupBy("shard", "block"))
+        hits = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score long")
+        ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= k)
+
+    return store_in_waves(blocks, copies_at_once, answer)
+
+
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1]).cast("long")))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

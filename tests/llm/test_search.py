@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,16 +18,20 @@ TRIPLES = st.tuples(*[st.integers(-3, 3) | st.integers(-(10**9), 10**9)] * 3)
 
 def best_of_all(ids, vectors, query, k, skip_id) -> list[tuple]:
     scored = zip((vectors @ query).tolist(), ids.tolist(), strict=True)
-    return sorted((hit for hit in scored if hit[1] != skip_id), key=lambda hit: (-hit[0], hit[1]))[
-        :k
-    ]
+    others = (hit for hit in scored if hit[1] != skip_id)
+    return sorted(others, key=lambda hit: (-hit[0], hit[1]))[:k]
+
+
+def search_one(tree, query, k, skip_id) -> tuple[list[tuple], int]:
+    hits, computed = tree.search(query[None], k, np.array([skip_id]))
+    return list(zip(hits.score.tolist(), hits.vec_id.tolist(), strict=True)), computed
 
 
 @settings(deadline=None, max_examples=200)
 @given(st.lists(TRIPLES, min_size=1, max_size=60), TRIPLES, st.integers(1, 6), st.integers(2, 5))
 def test_the_tree_finds_what_a_full_scan_finds(rows, query, k, page_size):
     ids, vectors, query = np.arange(len(rows))[::-1], np.array(rows), np.array(query)
-    found, _ = MTree.build(ids, vectors, page_size).search(query, k, skip_id=0)
+    found, _ = search_one(MTree.build(ids, vectors, page_size), query, k, skip_id=0)
     assert found == best_of_all(ids, vectors, query, k, skip_id=0)
 
 
@@ -36,11 +41,27 @@ def test_bounds_spare_most_computations_on_clustered_vectors():
     centres *= 256 / np.linalg.norm(centres, axis=1, keepdims=True)
     vectors = (centres[np.arange(4000) % 40] + chance.normal(size=(4000, 32))).astype(np.int64)
     tree = MTree.build(np.arange(4000), vectors, page_size=32)
-    searches = [tree.search(vectors[at], 5, at) for at in range(40)]
+    searches = [search_one(tree, vectors[at], 5, at) for at in range(40)]
     assert [found for found, _ in searches] == [
         best_of_all(np.arange(4000), vectors, vectors[at], 5, at) for at in range(40)
     ]
     assert np.mean([computed for _, computed in searches]) < 4000 / 5
+    _, computed_together = tree.search(vectors, 5, np.arange(4000))
+    assert computed_together / 4000 < 4000 / 5
+
+
+@pytest.mark.parametrize("largest", [2, 300, 2**25, 10**9])
+def test_queries_side_by_side_find_what_each_would_alone(largest, monkeypatch):
+    monkeypatch.setattr("quayside.llm.mtree._CELLS_PER_GROUP", 5000)
+    chance = np.random.default_rng(3)
+    ids, vectors = chance.permutation(400), chance.integers(-largest, largest, (400, 6))
+    vectors[::3] = vectors[0] + chance.integers(0, 2, (134, 6))
+    hits, _ = MTree.build(ids, vectors, page_size=8).search(vectors, 5, ids)
+    assert list(zip(*(column.tolist() for column in hits), strict=True)) == [
+        (row, vec_id, score)
+        for row in range(400)
+        for score, vec_id in best_of_all(ids, vectors, vectors[row], 5, ids[row])
+    ]
 
 
 def test_copies_make_a_shallow_tree_of_bounded_pages_with_every_row_in_a_leaf():
@@ -65,7 +86,9 @@ def test_shards_and_blocks_give_the_exact_top_with_ties_to_the_smaller_id():
         for query_id, query in zip(ids[::25].tolist(), vectors[::25], strict=True)
         for rank, (score, vec_id) in enumerate(best_of_all(ids, vectors, query, 5, query_id), 1)
     ]
-    assert bag(top_k(index, rows.where("vec_id % 25 = 0"), 5, block_rows=10)) == bag(expected)
+    queries = rows.where("vec_id % 25 = 0")
+    assert bag(top_k(index, queries, 5, block_rows=10)) == bag(expected)
+    assert bag(top_k(index, queries, 5, block_rows=2, copies_at_once=7)) == bag(expected)
 
 
 def test_odd_vectors_have_defined_results():
