@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 import pickle
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -23,6 +24,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _BYTE_LEVEL_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"
 # tiktoken's regex engine runs out of stack on about a million spaces in a row.
 _MAX_CHARACTERS_FOR_TIKTOKEN = 500_000
+# No byte-level token reaches from a word into the white space after it.
+_END_OF_WORD = re.compile(r"\S(?=[ \t\r\n])")
+# A tokenizer needs up to 170 bytes per character, so a long text is fed to it in stretches.
+_STRETCH_CHARACTERS = 100_000
 
 
 class Vocabulary:
@@ -49,9 +54,14 @@ class Vocabulary:
         return np.dtype("<u2" if largest < 2**16 else "<u4")
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids that the file's tokenizer gives without adding special tokens."""
+        """The ids that the file's tokenizer gives for the whole text, without special tokens."""
+        if len(text) <= _STRETCH_CHARACTERS or not self._keeps_words_apart:
+            return self._encode_at_once(text)
+        return np.concatenate([self._encode_at_once(stretch) for stretch in _stretches(text)])
+
+    def _encode_at_once(self, text: str) -> np.ndarray:
         if self._fast_encode and len(text) <= _MAX_CHARACTERS_FOR_TIKTOKEN:
-            if not any(token in text for token in self._added_tokens):
+            if not any(token["content"] in text for token in self._added_tokens):
                 return self._fast_encode(text)
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -63,8 +73,14 @@ class Vocabulary:
         return tokenizer
 
     @cached_property
-    def _added_tokens(self) -> list[str]:
-        return [token["content"] for token in json.loads(self._definition)["added_tokens"]]
+    def _added_tokens(self) -> list[dict]:
+        return json.loads(self._definition)["added_tokens"]
+
+    @cached_property
+    def _keeps_words_apart(self) -> bool:
+        """Whether cutting a text at the end of a word leaves its ids as they are."""
+        spans = (each["rstrip"] or re.search(r"\s", each["content"]) for each in self._added_tokens)
+        return self._fast_encode is not None and not any(spans)
 
     @cached_property
     def _fast_encode(self) -> Callable[[str], np.ndarray] | None:
@@ -102,6 +118,14 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while word := _END_OF_WORD.search(text, start + _STRETCH_CHARACTERS):
+        yield text[start : word.end()]
+        start = word.end()
+    yield text[start:]
+
+
 def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
     """Each token's bytes and id, if the file is plain byte-level BPE with ids in merge order."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}

@@ -3,12 +3,13 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from quayside.llm.packing import CREDIT_PER_TOKEN, RoundRobin, pack, sequences
 from quayside.llm.tokens import DEFAULT_FILE, Vocabulary
@@ -63,6 +64,29 @@ def test_a_million_spaces_are_encoded(vocabulary):
     assert len(vocabulary.encode(" " * 1_100_000 + "x")) == 1_100_000
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.sampled_from([*"as1'.é中  \n\r\t\xa0\x1c\x85", "'ll", "the", "<|endoftext|>"])))
+def test_a_text_fed_in_stretches_has_the_ids_of_the_whole(vocabulary, ids_of, parts):
+    with patch("quayside.llm.tokens._STRETCH_CHARACTERS", 1):
+        assert vocabulary.encode("".join(parts)).tolist() == ids_of("".join(parts))
+
+
+def test_a_long_text_never_reaches_a_tokenizer_whole(vocabulary, ids_of):
+    text = prose(random.Random(5), 60_000) + " <|endoftext|> and so on"
+    with patch.object(vocabulary, "_encode_at_once", wraps=vocabulary._encode_at_once) as encode:
+        assert vocabulary.encode(text).tolist() == ids_of(text)
+    assert max(len(call.args[0]) for call in encode.call_args_list) < len(text) / 2
+
+
+@pytest.mark.parametrize("added", [AddedToken("two words"), AddedToken("two", rstrip=True)])
+def test_an_added_token_that_spans_a_space_is_not_cut(added):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    tokenizer.add_tokens([added])
+    with patch("quayside.llm.tokens._STRETCH_CHARACTERS", 1):
+        ids = Vocabulary(tokenizer.to_str()).encode("just two words here")
+    assert ids.tolist() == tokenizer.encode("just two words here", add_special_tokens=False).ids
+
+
 def test_a_tokenizer_of_another_kind_is_run_as_it_is():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(path).encode("Two  Words", add_special_tokens=False).ids
