@@ -146,8 +146,8 @@ def tables(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run Spark SQL over the tables; target/orders is called target_orders there."""
-    return warehouse.sql(args.text)
+    """Run Spark SQL; target/orders is target_orders there, and _final after a name deduplicates."""
+    return append_only.sql(warehouse, args.text)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

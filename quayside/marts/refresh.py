@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from quayside.marts import sales
 from quayside.operators.arrays import unpack
 from quayside.plans import targets
+from quayside.plans.append_load import read_target
 from quayside.plans.runs import STAMP
 from quayside.shop import ORDER_ARRAYS
 from quayside.sources.tables import Table, overwrite
@@ -20,12 +21,13 @@ SALES_MARTS = {
 
 
 def refresh_sales_marts(warehouse: Warehouse, marts: Iterable[Table] = SALES_MARTS) -> None:
-    """Replace ``marts`` together, all from the same state of the targets.
+    """Replace ``marts`` together, all from the same state of the targets, merged or appended.
 
     They are rebuilt whole, because a late cancel or price can change any earlier day.
     """
-    lines = unpack(warehouse.read(targets.ORDERS).drop(STAMP), ORDER_ARRAYS)
-    products = warehouse.read(targets.PRODUCTS)
-    actions = warehouse.read(targets.USER_ACTIONS).withColumnRenamed("user_action", "action")
+    lines = unpack(read_target(warehouse, targets.ORDERS).drop(STAMP), ORDER_ARRAYS)
+    products = read_target(warehouse, targets.PRODUCTS)
+    actions = read_target(warehouse, targets.USER_ACTIONS)
+    actions = actions.withColumnRenamed("user_action", "action")
     changes = [overwrite(mart, SALES_MARTS[mart](lines, products, actions)) for mart in marts]
     warehouse.publish(*changes)

@@ -1,6 +1,6 @@
 """The daily load into append-only targets. It costs what its batch costs, and rewrites nothing.
 
-Read these targets with ``append_only.read_final``, and shrink them with ``append_only.compact``.
+Read these targets with :func:`read_target`, and shrink them with ``append_only.compact``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from quayside.functions.times import timestamp
 from quayside.operators.frames import labelled_union, summarise, total
 from quayside.operators.history import END, OPEN_END, START
 from quayside.plans import targets
-from quayside.plans.append_only import read_final
+from quayside.plans.append_only import distinct_batch_marks, read_final
 from quayside.plans.daily import Loads, Sources
 from quayside.plans.progress import loaded_through, progress_after
 from quayside.plans.runs import STAMP, Runs
@@ -49,33 +49,46 @@ PRODUCTS = _log_of(
     is_open="boolean",
 )
 TABLES = {"users": USERS, "products": PRODUCTS, "user_actions": USER_ACTIONS, "orders": ORDERS}
-_FED_BY = TABLES | {"orders": None, "order_items": ORDERS}
+_FED_BY = {target.source: target for target in targets.TARGETS}
 
 
 def load(warehouse: Warehouse, sources: Sources, runs: Runs, loads: Loads = LOADS) -> None:
     """Stage ``sources`` for one run or many, and append what was staged to the four targets.
 
     A repeated run appends its rows again, and readers see the same as before. The history can
-    only grow at its end, so it passes over runs before the last one that it holds.
+    only grow at its end, so it passes over runs before the last one that it holds. Columns that
+    ``loads`` adds reach the targets as in the merging load, and are null in older rows.
     """
 
     def load_table(name: str) -> None:
         stage(warehouse, sources[name], loads[name], runs)
-        if not (table := _FED_BY.get(name)):
+        if not (target := _FED_BY.get(name)):
             return
+        configured = target.table_for(warehouse, loads[name]).columns
+        table = warehouse.evolved(TABLES[target.table.short_name].with_columns(configured))
         last_run = loaded_through(warehouse, table)
-        due = runs.since(last_run) if table is PRODUCTS and last_run else runs
+        due = runs.since(last_run) if target.is_history and last_run else runs
         rows = LOADS[name].table.filled(batch_of(warehouse, loads[name].table, due))
-        if table is ORDERS:
+        marks = progress_after(warehouse, table, due)
+        if target.table is targets.ORDERS:
             rows = targets.packed_orders(rows)
-        elif table is PRODUCTS:
-            rows = _closed_and_opened(warehouse, targets.opened_versions(rows))
+            marks = {**marks, **distinct_batch_marks(warehouse, table)}
+        elif target.is_history:
+            rows = _closed_and_opened(warehouse, table, targets.opened_versions(rows))
         numbered = rows.withColumn(APPEND_NO, F.lit(warehouse.revision(table) + 1))
-        warehouse.publish(append(table, numbered), marks=progress_after(warehouse, table, due))
+        warehouse.publish(append(table, table.filled(numbered)), marks=marks)
 
     concurrently(warehouse.spark, (partial(load_table, name) for name in sources))
 
 
+def read_target(warehouse: Warehouse, target: Table) -> DataFrame:
+    """The rows of one of the four targets; from its log, if nothing was ever merged into it."""
+    if warehouse.partitions(target):
+        return warehouse.read(target)
+    log = TABLES[target.short_name].with_columns(target.columns)
+    return read_final(warehouse, log).select(*target.columns)
+
+
 def account(warehouse: Warehouse) -> DataFrame:
     """Per target and stamp: the rows that are stored, that are visible, and that are open too."""
 
@@ -94,11 +107,12 @@ def account(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _closed_and_opened(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
+def _closed_and_opened(warehouse: Warehouse, table: Table, versions: DataFrame) -> DataFrame:
     """Each new version as an open row, and a closed copy of the version that it follows."""
-    columns = [name for name in targets.PRODUCTS.columns if name != END]
-    new = versions.select(*columns, F.col(STAMP).alias("appended_by"))
-    visible = read_final(warehouse, PRODUCTS).where("is_open").select(*columns)
+    set_here = (END, "appended_by", "is_open", APPEND_NO)
+    columns = [name for name in table.columns if name not in set_here]
+    new = table.filled(versions).select(*columns, F.col(STAMP).alias("appended_by"))
+    visible = read_final(warehouse, table).where("is_open").select(*columns)
     followed = visible.join(new, "product_id", "left_semi")
     # A product has one version per run at most, so the calendar bounds this window.
     in_turn = Window.partitionBy("product_id").orderBy("appended_by")

@@ -53,8 +53,9 @@ COMMITTED_ATTEMPTS = Table(
 def read_final(warehouse: Warehouse, table: Table, count_as: str | None = None) -> DataFrame:
     """The table as if it were deduplicated; ``count_as`` names a column for each key's stored rows.
 
-    Only the partitions that were added to since the last compaction are shuffled. All others are
-    known to hold each key once, and cost no more than a plain read.
+    A partition is known to hold each key once if nothing was added to it since the last
+    compaction, or if it is a single batch that came with :func:`distinct_batch_marks`. Those cost
+    no more than a plain read, and only the others are shuffled.
     """
     unsettled = _unsettled_partitions(warehouse, table)
     settled, parts = warehouse.partitions(table).keys() - unsettled, []
@@ -70,11 +71,27 @@ def read_final(warehouse: Warehouse, table: Table, count_as: str | None = None)
     return union_all(parts)
 
 
+def distinct_batch_marks(warehouse: Warehouse, table: Table) -> dict[str, int]:
+    """The marks to commit with an appended batch that holds each key once."""
+    vouched_for = (warehouse.mark(name(table), 0) for name in (_compaction_mark, _distinct_mark))
+    revision = warehouse.revision(table)
+    return {_distinct_mark(table): revision + 1} if max(vouched_for) == revision else {}
+
+
+def sql(warehouse: Warehouse, text: str) -> DataFrame:
+    """``Warehouse.sql``, in which ``_final`` after a table's name gives its :func:`read_final`."""
+    for name, table in warehouse.tables().items():
+        if table.key and (view := f"{name.replace('/', '_')}_final") in text.lower():
+            read_final(warehouse, table).createOrReplaceTempView(view)
+    return warehouse.sql(text)
+
+
 def compact(warehouse: Warehouse, table: Table) -> set:
     """Rewrite the partitions that hold superseded rows without them; return those partitions.
 
-    Partitions that were not added to since the last compaction are not even read.
+    Partitions that are known to hold each key once are not even read.
     """
+    table = warehouse.evolved(table)
     if not table.key:
         raise ValueError(f"{table.name} has no key, so none of its rows is superseded")
     if not (unsettled := _unsettled_partitions(warehouse, table)):
@@ -109,7 +126,10 @@ def read_committed(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def _unsettled_partitions(warehouse: Warehouse, table: Table) -> set:
-    return set(warehouse.partitions(table, warehouse.mark(_compaction_mark(table), 0)))
+    added_to = warehouse.partitions(table, warehouse.mark(_compaction_mark(table), 0))
+    may_repeat = warehouse.partitions(table, warehouse.mark(_distinct_mark(table), 0))
+    batches = warehouse.partitions(table)
+    return {value for value in added_to if value in may_repeat or len(batches[value]) > 1}
 
 
 def _fit_one_task(warehouse: Warehouse, table: Table, partitions: set) -> bool:
@@ -119,5 +139,9 @@ def _fit_one_task(warehouse: Warehouse, table: Table, partitions: set) -> bool:
     return all(size <= MAX_BYTES_WITHOUT_SHUFFLE for size in sizes_so_far)
 
 
+def _distinct_mark(table: Table) -> str:
+    return f"{table.name}: each batch holds its keys once through revision"
+
+
 def _compaction_mark(table: Table) -> str:
     return f"{table.name}: compacted in revision"

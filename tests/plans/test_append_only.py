@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 
 from quayside.plans import append_only, run_log
-from quayside.plans.append_only import compact, read_final
+from quayside.plans.append_only import compact, distinct_batch_marks, read_final
+from quayside.plans.maintenance import merge_small_files
 from quayside.sources.tables import Table, append, by_day
 from tests.helpers import at, bag, contents, day, frame, plan_of, stopping_before_commit
 from tests.small_shop import live
@@ -22,6 +23,11 @@ def add(warehouse, *rows: tuple) -> None:
     warehouse.publish(append(TABLE, frame("id int, day date, run_no int", rows)))
 
 
+def add_distinct(warehouse, *rows: tuple) -> None:
+    batch = frame("id int, day date, run_no int", rows)
+    warehouse.publish(append(TABLE, batch), marks=distinct_batch_marks(warehouse, TABLE))
+
+
 @pytest.fixture
 def stored(warehouse):
     add(warehouse, (1, FIRST, 2), (None, FIRST, 2), (1, SECOND, 1))
@@ -47,6 +53,23 @@ def test_a_compacted_table_is_read_without_a_shuffle_until_it_is_added_to(stored
     assert compact(stored, TABLE) == {SECOND}
 
 
+def test_a_distinct_batch_does_not_vouch_for_an_earlier_one(warehouse):
+    add(warehouse, (1, FIRST, 1), (1, FIRST, 2))
+    add_distinct(warehouse, (1, SECOND, 3))
+    assert bag(read_final(warehouse, TABLE)) == bag([(1, FIRST, 2), (1, SECOND, 3)])
+
+
+def test_distinct_batches_whose_files_were_merged_are_still_deduplicated(warehouse):
+    add_distinct(warehouse, (1, FIRST, 1))
+    add_distinct(warehouse, (1, FIRST, 2))
+    assert merge_small_files(warehouse, TABLE) == {FIRST}
+    add_distinct(warehouse, (1, SECOND, 3))
+    assert bag(read_final(warehouse, TABLE)) == bag([(1, FIRST, 2), (1, SECOND, 3)])
+    compact(warehouse, TABLE)
+    add_distinct(warehouse, (1, day("09-03"), 4))
+    assert "Aggregate" not in plan_of(read_final(warehouse, TABLE))
+
+
 def test_a_stop_during_compaction_leaves_the_table_whole(stored):
     before = contents(stored)
     with stopping_before_commit(TABLE):
