@@ -146,7 +146,7 @@ def tables(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Run Spark SQL; target/orders is target_orders there, and _final after a name deduplicates."""
+    """Run Spark SQL, in which target/orders is target_orders; add _final to deduplicate it."""
     return append_only.sql(warehouse, args.text)
 
 
