@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
 from quayside.operators.joins import lookup
+from quayside.operators.skew import find_hot_keys, summarise_spread
 from quayside.operators.timeline import Timeline, as_of_join, over_earlier
 from quayside.runtime import materialise
 
@@ -81,10 +82,22 @@ def flag_orphans(
 
 
 def missing_parents(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
-    """Each ``missing_id`` that ``children`` name and ``parents`` lack, with its ``child_rows``."""
-    counted = summarise(children.where(F.col(key).isNotNull()), [key], child_rows=F.count("*"))
-    missing = counted.join(parents.select(key).distinct(), key, "left_anti")
-    return missing.withColumnRenamed(key, "missing_id")
+    """Each ``missing_id`` that ``children`` name and ``parents`` lack, with its ``child_rows``.
+
+    Both tables' keys are counted in one aggregate. Spark would move an anti join ahead of the
+    counting, and one task would then sort all children of a hot parent.
+    """
+    is_child = F.col("_is_child")
+    named = children.select(key, F.lit(True).alias("_is_child"))
+    sightings = named.union(parents.select(key, F.lit(False))).where(F.col(key).isNotNull())
+    counted = summarise_spread(
+        sightings,
+        [key],
+        find_hot_keys(sightings, key),
+        child_rows=F.count_if(is_child),
+        is_missing=F.bool_and(is_child),
+    )
+    return counted.where("is_missing").select(F.col(key).alias("missing_id"), "child_rows")
 
 
 def gap_ranges(parents: DataFrame, children: DataFrame, group: str, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task.
+"""Finding the keys that are too large for one task, and how many tasks all rows need.
 
 A sample only decides how rows are spread over tasks. Every row is processed, and the result is
 the same whichever keys are found.
@@ -6,7 +6,7 @@ the same whichever keys are found.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from math import ceil, log2
@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import timestamp
+from quayside.operators.frames import summarise
 from quayside.runtime import shuffle_partitions
 
 HOT_KEY_ROWS = "spark.quayside.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5000
+ROWS_PER_TASK = "spark.quayside.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # A key that is not among the largest 1024 has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
@@ -32,10 +35,14 @@ _PIECES_PER_PARTITION = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest values of a key with their rows in a sample, and the rows of a piece in it."""
+    """The largest values of a key with their rows in a sample, and the rows of a piece in it.
+
+    ``tasks`` is :func:`tasks_for` all the rows that were sampled from, hot or not.
+    """
 
     sampled_rows: Mapping[Any, int] = field(default_factory=dict)
     rows_per_piece: float = 1
+    tasks: int | None = None
 
     def __bool__(self) -> bool:
         return bool(self.sampled_rows)
@@ -57,11 +64,31 @@ class HotKeys:
         """Whether a row's key is hot. Null is a key like any other."""
         return _is_among(key, self.sampled_rows)
 
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others."""
+        is_hot = F.coalesce(self.contain(key), F.lit(False))
+        return rows.where(is_hot), rows.where(~is_hot)
+
+    def deal(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle ``rows`` into ``tasks`` for a join, window or aggregate by ``keys``."""
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows
+
     def _pieces_for(self, rows: int) -> int:
         # Powers of two leave only a few classes of keys to tell apart.
         return min(MAX_PIECES, 2 ** ceil(log2(max(1, rows / self.rows_per_piece))))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int | None:
+    """How many tasks give each ``spark.quayside.rowsPerTask``; none if Spark uses as many anyway.
+
+    Adaptive execution sizes tasks by compressed bytes. Narrow rows compress so well that a task
+    of the usual size takes a gigabyte to sort or group them.
+    """
+    tasks = ceil(rows / int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK))))
+    anyway = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return tasks if tasks > anyway else None
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Estimate which keys would fill half of an average shuffle partition by themselves.
 
@@ -72,8 +99,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 def thin_sample(rows: DataFrame) -> DataFrame:
     """Just enough of ``rows`` to tell the hot keys; three in a thousand by default."""
-    share = _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(rows.sparkSession)
-    return rows.sample(min(1.0, share), seed=0)
+    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
 
 
 def hot_keys_in(sample: DataFrame, key: str) -> HotKeys:
@@ -85,9 +111,27 @@ def hot_keys_in(sample: DataFrame, key: str) -> HotKeys:
     if not largest:
         return HotKeys()
     total, *keys = largest
-    partition_rows = total["count"] / shuffle_partitions(spark)
+    tasks = tasks_for(spark, total["count"] / _sampled_share(spark))
+    partition_rows = total["count"] / max(shuffle_partitions(spark), tasks or 0)
     hot = {row[key]: row["count"] for row in keys if row["count"] >= partition_rows / 2}
-    return HotKeys(hot, partition_rows / _PIECES_PER_PARTITION)
+    return HotKeys(hot, partition_rows / _PIECES_PER_PARTITION, tasks)
+
+
+def summarise_spread(
+    rows: DataFrame, by: Sequence[str], hot: HotKeys, /, **figures: Column
+) -> DataFrame:
+    """:func:`summarise` for groups that grow in number with the rows, such as orders.
+
+    ``hot`` describes the first of ``by``. Its rows are reduced before they are shuffled, and the
+    others are dealt out first, so a task holds a bounded number of groups. The result lies as
+    ``hot.deal`` leaves it, ready for a join on that column.
+    """
+    key = by[0]
+    if not (hot and hot.tasks):
+        return summarise(hot.deal(rows, key), by, **figures)
+    crowded, others = hot.split(rows, key)
+    groups = summarise(hot.deal(others, key), by, **figures)
+    return groups.union(hot.deal(summarise(crowded, by, **figures), key))
 
 
 def salt(rows: DataFrame, pieces: Column | int) -> Column:
@@ -104,5 +148,9 @@ def _is_among(key: str, values: Collection) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(spark))
+
+
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

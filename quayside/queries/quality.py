@@ -18,6 +18,7 @@ from quayside.plans.runs import STAMP
 from quayside.plans.staging import LOADS, stage
 from quayside.quality import constraints, gate, orders, statistics, volume
 from quayside.queries.common import LAST_DAY, loaded
+from quayside.runtime import concurrently
 from quayside.shop import ACTIONS, GENDERS
 from quayside.sources.csv_files import LINE_NO
 from quayside.sources.inputs import read_input, read_inputs, read_live_tables
@@ -70,11 +71,11 @@ def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
     One row per foreign key and missing id, with the rows that name it. A null is no orphan.
     """
     read = partial(read_input, spark, folder)
-    reports = {
-        name: missing_parents(read(child), key, read(parent))
-        for name, (child, key, parent) in FOREIGN_KEYS.items()
-    }
-    return labelled_union("reference_name", reports)
+    checks = (
+        partial(missing_parents, read(child), key, read(parent))
+        for child, key, parent in FOREIGN_KEYS.values()
+    )
+    return labelled_union("reference_name", dict(zip(FOREIGN_KEYS, concurrently(spark, checks))))
 
 
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,10 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def counting_records() -> Iterator[Counter]:
-    """After the block, the records that its tasks have ``read`` and ``shuffled``."""
+    """After the block, the records that its tasks have ``read`` and ``shuffled``.
+
+    ``largest_task`` is the most records that any one task fetched from shuffles.
+    """
     context, group, counts = SparkSession.active().sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -98,6 +101,11 @@ def counting_records() -> Iterator[Counter]:
         if (info := tracker.getStageInfo(stage)) and info.numCompletedTasks:
             figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
             counts.update(read=figures.inputRecords(), shuffled=figures.shuffleWriteRecords())
+            tasks = context._jsc.sc().statusStore().taskList(stage, figures.attemptId(), 10_000)
+            for number in range(tasks.size()):
+                if (metrics := tasks.apply(number).taskMetrics()).isDefined():
+                    fetched = metrics.get().shuffleReadMetrics().recordsRead()
+                    counts["largest_task"] = max(counts["largest_task"], fetched)
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
