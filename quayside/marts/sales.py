@@ -10,6 +10,7 @@ from quayside.marts.orders import cancelled_orders
 from quayside.marts.prices import with_product_version
 from quayside.operators.frames import summarise, total
 from quayside.operators.joins import salted_join
+from quayside.operators.skew import HotKeys, find_hot_keys, summarise_spread
 from quayside.sources.tables import Table
 
 DAILY_REVENUE = Table(
@@ -66,14 +67,17 @@ def sales(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_values(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The ``amount`` of each order that has a sale."""
-    return summarise(sales(lines, products), ["order_id"], amount=F.sum("amount"))
+    return summarise_spread(
+        sales(lines, products), ["order_id"], _hot_orders(lines), amount=F.sum("amount")
+    )
 
 
 def order_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The size and value of each order that has a sale."""
-    return summarise(
+    return summarise_spread(
         sales(lines, products),
         ["order_id"],
+        _hot_orders(lines),
         first_time=F.min("creation_time"),
         line_count=F.count("*"),
         product_count=F.count_distinct("product_id"),
@@ -97,16 +101,18 @@ def hourly_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def daily_revenue(lines: DataFrame, products: DataFrame, actions: DataFrame) -> DataFrame:
     """Sales per day, those of cancelled orders set apart, with a running total."""
-    order_days = summarise(
-        sales(lines, products),
-        ["order_id", F.to_date("creation_time").alias("sale_date")],
+    hot = _hot_orders(lines)
+    order_days = summarise_spread(
+        sales(lines, products).withColumn("sale_date", F.to_date("creation_time")),
+        ["order_id", "sale_date"],
+        hot,
         units=F.sum("product_quant"),
         amount=F.sum("amount"),
     )
     cancels = cancelled_orders(actions).withColumn("cancelled", F.lit(True))
     stands = F.col("cancelled").isNull()
     days = summarise(
-        order_days.join(cancels, "order_id", "left"),
+        order_days.join(hot.deal(cancels, "order_id"), "order_id", "left"),
         ["sale_date"],
         order_count=F.count_if(stands),
         units=total(F.when(stands, F.col("units"))),
@@ -143,3 +149,7 @@ def weekly_top_products(
         "revenue",
         F.try_divide("revenue", F.max("revenue").over(week)).alias("revenue_share"),
     ).where(F.col("place") > 0)
+
+
+def _hot_orders(lines: DataFrame) -> HotKeys:
+    return find_hot_keys(lines.dropna(subset="order_id"), "order_id")

@@ -37,17 +37,19 @@ def salted_join(
 
     Rows of hot keys are salted, and only those keys' dimension rows are repeated for each salt.
     Adaptive execution cannot do this when the dimension is an aggregate, which is the usual case.
+    The tasks grow in number with ``rows``, so none has more to sort as the table grows.
 
     ``where`` is a further condition for a match. Pass ``keys_from`` if the hot keys show in a
     frame that is cheaper to scan than ``rows``.
     """
     hot = find_hot_keys(rows if keys_from is None else keys_from, key)
     if not hot:
-        return _join(rows, dimension, [key], how, where)
+        return _join(hot.deal(rows, key), hot.deal(dimension, key), [key], how, where)
     pieces = hot.pieces_of(key)
     salted = rows.withColumn("_salt", F.when(hot.contain(key), salt(rows, pieces)).otherwise(0))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(salted, repeated, [key, "_salt"], how, where).drop("_salt")
+    keys = [key, "_salt"]
+    return _join(hot.deal(salted, *keys), hot.deal(repeated, *keys), keys, how, where).drop("_salt")
 
 
 def split_by_keys(

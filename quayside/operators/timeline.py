@@ -76,7 +76,7 @@ class Timeline:
         """Sample ``rows``; the outcome also serves frames that are derived from them."""
         with cached(thin_sample(rows.select(key, time))) as sample:
             if not (hot := hot_keys_in(sample, key)):
-                return cls(key)
+                return cls(key, hot)
             times = sample.where(hot.contain(key) & F.col(time).isNotNull()).select(time)
             draws = hot.pieces * _DRAWS_PER_CUT
             share = min(1.0, draws / sum(hot.sampled_rows.values()))
@@ -145,7 +145,7 @@ class Timeline:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         return (
-            wanted.unionByName(offered, allowMissingColumns=True)
+            self.hot.deal(wanted.unionByName(offered, allowMissingColumns=True), *partition)
             .withColumn("_found", F.last("_version", ignorenulls=True).over(window))
             .where(F.col("_version").isNull())
             .select(*facts.columns, "_found.*")

@@ -51,3 +51,8 @@ def assert_right_in_small_tasks(spark, name: str, folder: str) -> None:
 
 def test_no_task_gets_all_children_of_a_hot_parent(spark, shop):
     assert_right_in_small_tasks(spark, "fk_orphans", shop)
+
+
+@pytest.mark.parametrize("name", ["daily_revenue", "order_totals"])
+def test_lines_are_priced_and_summed_in_small_tasks(spark, shop, name):
+    assert_right_in_small_tasks(spark, name, shop)
