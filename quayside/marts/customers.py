@@ -12,6 +12,7 @@ from quayside.functions.times import week_start
 from quayside.marts.orders import any_cancel, first_create
 from quayside.operators.frames import summarise, total, union_all
 from quayside.operators.latest import latest
+from quayside.operators.skew import find_hot_keys, summarise_spread
 from quayside.plans.staging import WRITTEN_AT
 from quayside.quality.statistics import SKETCH_PRECISION
 from quayside.shop import CANCEL, CREATE, GENDERS
@@ -26,9 +27,11 @@ def current_users(states: DataFrame, *columns: str) -> DataFrame:
 def order_summaries(actions: DataFrame, order_values: DataFrame) -> DataFrame:
     """Orders, cancellations and spending per user. An order is its first known creator's."""
     telling = actions.where(F.col("user_id").isNotNull() | (F.col("action") == CANCEL))
-    orders = summarise(
-        telling.dropna(subset="order_id"),
+    telling = telling.dropna(subset="order_id")
+    orders = summarise_spread(
+        telling,
         ["order_id"],
+        find_hot_keys(telling, "order_id"),
         user_id=first_create()["user_id"],
         created_at=first_create()["action_time"],
         cancelled=any_cancel(),
@@ -49,7 +52,8 @@ def revenue_by_segment(
 ) -> DataFrame:
     """Revenue by the buyer's gender and age band, with subtotals and a total under ``all``."""
     creates = actions.where(F.col("action") == CREATE)
-    buyers = summarise(creates, ["order_id"], user_id=F.min("user_id"))
+    hot = find_hot_keys(creates, "order_id")
+    buyers = summarise_spread(creates, ["order_id"], hot, user_id=F.min("user_id"))
     # Summing per buyer first leaves the guest account one row to join.
     per_buyer = summarise(
         order_values.join(buyers, "order_id", "left"),

@@ -56,3 +56,8 @@ def test_no_task_gets_all_children_of_a_hot_parent(spark, shop):
 @pytest.mark.parametrize("name", ["daily_revenue", "order_totals"])
 def test_lines_are_priced_and_summed_in_small_tasks(spark, shop, name):
     assert_right_in_small_tasks(spark, name, shop)
+
+
+@pytest.mark.parametrize("name", ["user_order_summary", "revenue_by_segment"])
+def test_orders_meet_their_owners_in_small_tasks(spark, shop, name):
+    assert_right_in_small_tasks(spark, name, shop)
