@@ -10,10 +10,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import HotKeys, find_hot_keys
+from quayside.operators.skew import HotKeys, find_hot_keys, in_ranges
 
 
-def pack(rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> DataFrame:
+def pack(
+    rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str], ranges: Sequence[str] = ()
+) -> DataFrame:
     """One row per key, whose arrays hold one entry for each of the key's rows.
 
     Elements are collected as one struct, because separate lists skip nulls and lose their
@@ -22,8 +24,10 @@ def pack(rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str]) -> Data
     If a value of the key's first column is hot, many tasks count its equal elements, and only the
     different ones are collected. Its arrays must still fit one row; put a chunk number in the key
     if they may not.
+
+    If ``ranges`` lists the key's columns in some order, the result lies in ranges of them.
     """
-    return _pack(rows, key, arrays, find_hot_keys(rows, key[0]))
+    return _pack(rows, key, arrays, find_hot_keys(rows, key[0]), ranges)
 
 
 def pack_under(
@@ -60,18 +64,23 @@ def unpack(rows: DataFrame, arrays: Mapping[str, str], position: str | None = No
 
 
 def _pack(
-    rows: DataFrame, key: Sequence[str], arrays: Mapping[str, str], hot: HotKeys
+    rows: DataFrame,
+    key: Sequence[str],
+    arrays: Mapping[str, str],
+    hot: HotKeys,
+    ranges: Sequence[str] = (),
 ) -> DataFrame:
     fields = [F.col(column).alias(name) for name, column in arrays.items()]
     elements = F.collect_list(F.struct(*fields))
     if not hot:
-        return _as_arrays(rows, key, elements, arrays)
-    is_hot = F.coalesce(hot.contain(key[0]), F.lit(False))
-    counted = rows.where(is_hot).groupBy(*key, *arrays.values()).count()
+        return _as_arrays(in_ranges(rows, ranges, hot.tasks), key, elements, arrays)
+    crowded, others = hot.split(rows, key[0])
+    counted = in_ranges(crowded.groupBy(*key, *arrays.values()).count(), ranges)
     runs = F.collect_list(F.struct(*fields, F.col("count").cast("int").alias("_times")))
     in_runs = counted.groupBy(*key).agg(F.sort_array(runs).alias("_runs"))
     spelled_out = in_runs.select(*key, *(_spell_out(name).alias(name) for name in arrays))
-    return _as_arrays(rows.where(~is_hot), key, elements, arrays).union(spelled_out)
+    others = in_ranges(others, ranges, hot.tasks)
+    return _as_arrays(others, key, elements, arrays).union(spelled_out)
 
 
 def _spell_out(name: str) -> Column:

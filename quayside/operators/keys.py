@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import summarise
-from quayside.operators.joins import lookup
+from quayside.operators.joins import is_small, lookup
 from quayside.operators.skew import find_hot_keys, summarise_spread
 from quayside.operators.timeline import Timeline, as_of_join, over_earlier
 from quayside.runtime import materialise
@@ -73,12 +73,21 @@ def fill_gaps(rows: DataFrame, key: str, span: KeySpan) -> DataFrame:
 
 
 def flag_orphans(
-    rows: DataFrame, key: str, parents: DataFrame, flag: str, join: Callable = lookup
+    rows: DataFrame, key: str, parents: DataFrame, flag: str, join: Callable | None = None
 ) -> DataFrame:
-    """Add ``flag``: whether the row's key is not null and in no row of ``parents``."""
+    """Add ``flag``: whether the row's key is not null and in no row of ``parents``.
+
+    Unless a ``join`` is given, parents that are too many to broadcast are compared by key alone.
+    The missing ones are usually few, and then no row has to move.
+    """
     known = parents.select(key).distinct().withColumn("_known", F.lit(True))
+    if join is None and not is_small(known):
+        missing = materialise(missing_parents(rows, key, parents))
+        marked = missing.select(F.col("missing_id").alias(key), F.lit(True).alias("_missing"))
+        is_missing = F.col("_missing").isNotNull()
+        return lookup(rows, marked, key).select(*rows.columns, is_missing.alias(flag))
     is_orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-    return join(rows, known, key).select(*rows.columns, is_orphan.alias(flag))
+    return (join or lookup)(rows, known, key).select(*rows.columns, is_orphan.alias(flag))
 
 
 def missing_parents(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:

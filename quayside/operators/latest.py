@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import find_hot_keys, in_ranges
+
 
 def latest(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **totals: Column
@@ -28,6 +30,22 @@ def latest(
     )
 
 
+def latest_in_ranges(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], ranges: Sequence[str]
+) -> DataFrame:
+    """:func:`latest`, lying in ``ranges`` of the key's columns if any are given.
+
+    The one shuffle then also suits a write by the first of them. Only the hot values of the key's
+    first column are reduced before it.
+    """
+    if not ranges:
+        return latest(rows, key, order)
+    if hot := find_hot_keys(rows, key[0]):
+        crowded, others = hot.split(rows, key[0])
+        rows = others.unionByName(latest(crowded, key, order))
+    return latest(in_ranges(rows, ranges, hot.tasks), key, order)
+
+
 def replace_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:

@@ -89,6 +89,13 @@ def tasks_for(spark: SparkSession, rows: float) -> int | None:
     return tasks if tasks > anyway else None
 
 
+def in_ranges(rows: DataFrame, by: Sequence[str | Column], tasks: int | None = None) -> DataFrame:
+    """Shuffle ``rows`` into about equal ranges of ``by``; without any, leave them as they lie."""
+    if not by:
+        return rows
+    return rows.repartitionByRange(tasks, *by) if tasks else rows.repartitionByRange(*by)
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Estimate which keys would fill half of an average shuffle partition by themselves.
 

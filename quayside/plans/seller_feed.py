@@ -6,11 +6,14 @@ by itself, so one bad record costs none of its neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_array, json_fraction, json_integer
-from quayside.operators.latest import latest
+from quayside.operators.latest import latest_in_ranges
 from quayside.operators.rules import REASON, first_reason
 from quayside.plans.merge import upsert
 from quayside.plans.runs import STAMP, Days
@@ -67,7 +70,9 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, days: Days) -> No
     warehouse.create(STAGED_RESPONSES, REJECTS, SELLERS)
     stage_responses(warehouse, responses, days)
     staged = warehouse.read(STAGED_RESPONSES, days)
-    warehouse.publish(upsert(warehouse, SELLERS, ratings(staged)))
+    ranges = () if warehouse.partitions(SELLERS) else (STAMP, "seller_id")
+    change = upsert(warehouse, SELLERS, ratings(staged, ranges))
+    warehouse.publish(replace(change, laid_out=bool(ranges)))
 
 
 def stage_responses(warehouse: Warehouse, responses: DataFrame, days: Days) -> None:
@@ -139,9 +144,10 @@ def unnest(staged: DataFrame) -> DataFrame:
     )
 
 
-def ratings(staged: DataFrame) -> DataFrame:
+def ratings(staged: DataFrame, ranges: Sequence[str] = ()) -> DataFrame:
     """One rating per seller and run: the last record of the response fetched last."""
-    return latest(unnest(staged), SELLERS.key, RECORD_PRECEDENCE).select(*SELLERS.columns)
+    last_ones = latest_in_ranges(unnest(staged), SELLERS.key, RECORD_PRECEDENCE, ranges)
+    return last_ones.select(*SELLERS.columns)
 
 
 def _read_record(element: Column) -> Column:

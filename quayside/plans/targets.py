@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.arrays import pack, unpack
 from quayside.operators.history import END, START
-from quayside.operators.latest import latest
+from quayside.operators.latest import latest, latest_in_ranges
 from quayside.plans.merge import BY_END_MONTH, merge_history, upsert, upsert_without, with_keys
 from quayside.plans.progress import repeats
 from quayside.plans.runs import STAMP, Runs
@@ -79,14 +79,14 @@ def latest_users(staged: DataFrame) -> DataFrame:
     return latest(staged, USERS.key, [STAMP])
 
 
-def latest_actions(staged: DataFrame) -> DataFrame:
+def latest_actions(staged: DataFrame, ranges: Sequence[str] = ()) -> DataFrame:
     """One action per order and time. User and label are not in the key, so one can be lost."""
-    return latest(staged, USER_ACTIONS.key, [STAMP, *ACTION_PRECEDENCE])
+    return latest_in_ranges(staged, USER_ACTIONS.key, [STAMP, *ACTION_PRECEDENCE], ranges)
 
 
-def packed_orders(staged_lines: DataFrame) -> DataFrame:
+def packed_orders(staged_lines: DataFrame, ranges: Sequence[str] = ()) -> DataFrame:
     """Lines packed by order and time. Headers play no part, so orders without lines are absent."""
-    return pack(staged_lines, [*ORDERS.key, STAMP], ORDER_ARRAYS)
+    return pack(staged_lines, [*ORDERS.key, STAMP], ORDER_ARRAYS, ranges)
 
 
 def numbered_lines(orders: DataFrame) -> DataFrame:
@@ -103,12 +103,17 @@ def opened_versions(staged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Target:
-    """A target table is made ``from_staged`` rows of ``source`` once ``also_needs`` is staged."""
+    """A target table is made ``from_staged`` rows of ``source`` once ``also_needs`` is staged.
+
+    ``ranges`` is the key of a table stored by day, with its time first. ``from_staged`` can group
+    in such ranges, so that a first load, which is the largest, shuffles its rows only once.
+    """
 
     table: Table
     source: str
-    from_staged: Callable[[DataFrame], DataFrame]
+    from_staged: Callable[..., DataFrame]
     also_needs: tuple[str, ...] = ()
+    ranges: tuple[str, ...] = ()
 
     @property
     def needs(self) -> tuple[str, ...]:
@@ -127,9 +132,10 @@ class Target:
         added = {column.name: column.type for column in load.columns if column.name not in built_in}
         return warehouse.evolved(self.table.with_columns({} if self.table is ORDERS else added))
 
-    def rows_of(self, staged: DataFrame) -> DataFrame:
+    def rows_of(self, staged: DataFrame, laid_out: bool = False) -> DataFrame:
         """The target's rows. A built-in column that is no longer staged is null."""
-        return self.from_staged(LOADS[self.source].table.filled(staged))
+        staged = LOADS[self.source].table.filled(staged)
+        return self.from_staged(staged, self.ranges) if laid_out else self.from_staged(staged)
 
     def merge(
         self,
@@ -144,7 +150,8 @@ class Target:
         A withdrawn row gives way to the last ``released`` one of its key that staging still holds.
         """
         table = self.table_for(warehouse, load)
-        batch = table.filled(self.rows_of(staged))
+        laid_out = bool(self.ranges) and not warehouse.partitions(table)
+        batch = table.filled(self.rows_of(staged, laid_out))
         if self.is_history:
             return merge_history(warehouse, table, batch.drop(END), runs)
         if load.one_state_per and repeats(warehouse, table, runs):
@@ -154,12 +161,18 @@ class Target:
                 earlier = released(with_keys(warehouse.read(warehouse.evolved(load.table)), stale))
                 restored = batch.unionByName(self.rows_of(earlier), allowMissingColumns=True)
                 return upsert_without(warehouse, table, restored, stale)
-        return upsert(warehouse, table, batch)
+        return replace(upsert(warehouse, table, batch), laid_out=laid_out)
 
 
 TARGETS = (
     Target(USERS, "users", latest_users),
-    Target(USER_ACTIONS, "user_actions", latest_actions),
-    Target(ORDERS, "order_items", packed_orders, also_needs=("orders",)),
+    Target(USER_ACTIONS, "user_actions", latest_actions, ranges=("action_time", "order_id")),
+    Target(
+        ORDERS,
+        "order_items",
+        packed_orders,
+        also_needs=("orders",),
+        ranges=("creation_time", "order_id"),
+    ),
     Target(PRODUCTS, "products", opened_versions),
 )

@@ -14,13 +14,16 @@ from quayside.sources.inputs import INPUT_COLUMNS
 from quayside.sources.storage import Storage
 from quayside.sources.tables import ALL, by_day, ddl
 
+# A gzipped file cannot be split, so no file should grow large.
+RESPONSES_PER_FILE = 20_000
+
 _ENVELOPE = INPUT_COLUMNS["api_sellers"]
 _FETCH_DAY = by_day("load_date", "job_ts")
 _RESPONSE_FILES = "*.json"
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder, as JSON lines in one folder per day of fetching.
+    """Add responses to a landing folder, as gzipped JSON lines in one folder per day of fetching.
 
     Those that have landed before are left out, so a landing can be repeated.
     """
@@ -31,6 +34,7 @@ def land_responses(responses: DataFrame, folder: str) -> None:
         landed = read_responses(spark, folder, days)
         dated = dated.join(landed, ["response_id", "job_ts"], "left_anti")
     writer = dated.hint("rebalance", day).write.option("timestampNTZFormat", ISO_MICROS)
+    writer = writer.options(compression="gzip", maxRecordsPerFile=RESPONSES_PER_FILE)
     writer.mode("append").partitionBy(day).json(folder)
 
 

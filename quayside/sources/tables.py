@@ -127,6 +127,7 @@ class Change:
 
     ``carried_over`` are stored rows of those partitions that stay. They lie together already, so
     they are written without a shuffle. ``persisted`` is freed once the change has been written.
+    Rows that are ``laid_out`` lie in ranges of partitions, and need no shuffle either.
     """
 
     table: Table
@@ -134,6 +135,7 @@ class Change:
     replaces: Container | None = None
     carried_over: DataFrame | None = None
     persisted: DataFrame | None = None
+    laid_out: bool = False
 
     @property
     def fills_one_partition(self) -> bool:

@@ -25,6 +25,8 @@ from quayside.sources.commits import CommitLog
 from quayside.sources.storage import OwnFolder, Storage
 from quayside.sources.tables import ALL, Change, Table, ddl
 
+_CODEC = "spark.sql.parquet.compression.codec"
+
 
 class Warehouse:
     """One consistent view of the tables under ``root``.
@@ -158,15 +160,16 @@ class Warehouse:
         batch = self.storage.new_folder(table.name, f"batch={revision:010d}-{uuid.uuid4().hex}")
         self._own_batches.append((table, batch))
         rows, url = table.as_stored(change.rows), self.storage.url(batch.path)
-        if table.partitioning and not change.fills_one_partition:
+        if table.partitioning and not (change.laid_out or change.fills_one_partition):
             # This gives few files per partition, and still splits a huge one over many tasks.
             rows = rows.hint("rebalance", table.partitioning.column)
         if change.carried_over is not None:
             rows = rows.union(table.as_stored(change.carried_over))
+        writer = rows.write.option("compression", self.spark.conf.get(_CODEC, "zstd"))
         if table.partitioning is None:
-            rows.write.parquet(url)
+            writer.parquet(url)
             return [batch.name]
-        rows.write.partitionBy(table.partitioning.column).parquet(url)
+        writer.partitionBy(table.partitioning.column).parquet(url)
         folders = self.storage.names(batch.path)
         allowed = ALL if change.replaces is None else change.replaces
         if strays := [folder for folder in folders if table.partition_of(folder) not in allowed]:
