@@ -24,6 +24,7 @@ from quayside.operators.conform import (
 )
 from quayside.operators.latest import latest
 from quayside.operators.rules import REASON, accepted
+from quayside.operators.skew import in_ranges, tasks_for
 from quayside.plans.runs import STAMP, Runs
 from quayside.runtime import cached
 from quayside.sources.tables import BY_LOAD_DATE, TIME, Change, Table, overwrite
@@ -92,11 +93,7 @@ LOADS = read_loads(CONFIG_FOLDER / "loads.json")
 
 def extract(rows: DataFrame, load: TableLoad, runs: Runs) -> DataFrame:
     """The rows that ``runs`` take, stamped, and with a ``reason`` where they are rejected."""
-    time = F.col(load.time).cast(TIME)
-    if load.day_column in rows.columns:
-        day = F.col(load.day_column)
-        rows = rows.where(runs.take_from(day) | day.isNull())
-    return _checked(rows.where(runs.take(time)), load, runs.stamp(time))
+    return _checked(_taken(rows, load, runs), load, runs.stamp(F.col(load.time).cast(TIME)))
 
 
 def stage(warehouse: Warehouse, rows: DataFrame, load: TableLoad, runs: Runs) -> None:
@@ -124,6 +121,22 @@ def replace_runs(warehouse: Warehouse, table: Table, rows: DataFrame, runs: Runs
     return overwrite(table, rows, runs.load_dates)
 
 
+def _taken(rows: DataFrame, load: TableLoad, runs: Runs) -> DataFrame:
+    if load.day_column in rows.columns:
+        day = F.col(load.day_column)
+        rows = rows.where(runs.take_from(day) | day.isNull())
+    return rows.where(runs.take(F.col(load.time).cast(TIME)))
+
+
+def _in_bounded_tasks(change: Change, row_count: int) -> Change:
+    """Lay out a large backfill by its number of rows, since each task sorts what it writes."""
+    if not (tasks := tasks_for(change.rows.sparkSession, row_count)):
+        return change
+    # The first column splits a large day, and the source partition splits a hot value of it.
+    ranges = [STAMP, change.rows.columns[0], F.spark_partition_id()]
+    return replace(change, rows=in_ranges(change.rows, ranges, tasks), laid_out=True)
+
+
 def _checked(rows: DataFrame, load: TableLoad, stamp: Column) -> DataFrame:
     stamped = rows.withColumn(STAMP, stamp)
     if load.one_state_per:
@@ -142,8 +155,11 @@ def _publish(
     if is_short := len(runs.load_dates) <= MAX_DAYS_TO_CACHE:
         checked = checked.withColumn(RAW_ROW, F.when(F.col(REASON).isNotNull(), F.col(RAW_ROW)))
     with cached(checked) if is_short else nullcontext():
+        staged = replace_runs(warehouse, load.table, accepted(checked), runs)
+        if not is_short:
+            staged = _in_bounded_tasks(staged, _taken(source, load, runs).count())
         warehouse.publish(
-            replace_runs(warehouse, load.table, accepted(checked), runs),
+            staged,
             replace_runs(warehouse, load.quarantine, for_quarantine(checked), runs),
             marks={f"{load.table.name}: unlisted columns": unlisted},
         )

@@ -61,3 +61,7 @@ def test_lines_are_priced_and_summed_in_small_tasks(spark, shop, name):
 @pytest.mark.parametrize("name", ["user_order_summary", "revenue_by_segment"])
 def test_orders_meet_their_owners_in_small_tasks(spark, shop, name):
     assert_right_in_small_tasks(spark, name, shop)
+
+
+def test_a_backfill_reaches_its_mart_in_small_tasks(spark, shop):
+    assert_right_in_small_tasks(spark, "target_daily_revenue", shop)
