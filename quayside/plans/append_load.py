@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import timestamp
-from quayside.operators.frames import labelled_union, summarise, total
+from quayside.operators.frames import labelled_union, summarise, total, union_all
 from quayside.operators.history import END, OPEN_END, START
 from quayside.plans import targets
-from quayside.plans.append_only import distinct_batch_marks, read_final
+from quayside.plans.append_only import distinct_batch_marks, read_final, settled_partitions
 from quayside.plans.daily import Loads, Sources
 from quayside.plans.progress import loaded_through, progress_after
 from quayside.plans.runs import STAMP, Runs
@@ -93,10 +93,17 @@ def account(warehouse: Warehouse) -> DataFrame:
     """Per target and stamp: the rows that are stored, that are visible, and that are open too."""
 
     def counted(table: Table) -> DataFrame:
-        is_open = F.col("is_open") if table is PRODUCTS else F.lit(False)
-        visible = read_final(warehouse, table).select(STAMP, is_open.alias("is_open"))
-        stored = warehouse.read(table).select(STAMP, F.lit(1).alias("stored"))
-        return stored.unionByName(visible, allowMissingColumns=True)
+        is_open = (F.col("is_open") if table is PRODUCTS else F.lit(False)).alias("is_open")
+        stored = F.lit(1).alias("stored")
+        settled = settled_partitions(warehouse, table)
+        others = warehouse.partitions(table).keys() - settled
+        return union_all(
+            [
+                warehouse.read(table, settled).select(STAMP, stored, is_open),
+                warehouse.read(table, others).select(STAMP, stored),
+                read_final(warehouse, table, partitions=others).select(STAMP, is_open),
+            ]
+        )
 
     return summarise(
         labelled_union("table_name", {name: counted(table) for name, table in TABLES.items()}),
@@ -116,7 +123,14 @@ def _closed_and_opened(warehouse: Warehouse, table: Table, versions: DataFrame)
     followed = visible.join(new, "product_id", "left_semi")
     # A product has one version per run at most, so the calendar bounds this window.
     in_turn = Window.partitionBy("product_id").orderBy("appended_by")
-    closing = {END: F.lead(START).over(in_turn), "appended_by": F.lead("appended_by").over(in_turn)}
-    closed = followed.unionByName(new, allowMissingColumns=True).withColumns(closing)
-    opened = new.withColumns({END: timestamp(OPEN_END), "is_open": F.lit(True)})
-    return opened.unionByName(closed.dropna(subset=END).withColumn("is_open", F.lit(False)))
+    closing = {END: F.lead(START).over(in_turn), "_closed_by": F.lead("appended_by").over(in_turn)}
+    chained = followed.unionByName(new, allowMissingColumns=True).withColumns(closing)
+
+    is_open, appended_by, end = F.col("is_open"), F.col("appended_by"), F.col(END)
+    return (
+        chained.withColumn("is_open", F.explode(F.lit([True, False])))
+        .where(F.when(is_open, appended_by.isNotNull()).otherwise(end.isNotNull()))
+        .withColumn(END, F.when(is_open, timestamp(OPEN_END)).otherwise(end))
+        .withColumn("appended_by", F.when(is_open, appended_by).otherwise(F.col("_closed_by")))
+        .drop("_closed_by")
+    )

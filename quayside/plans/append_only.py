@@ -6,6 +6,7 @@ partition by partition, so all rows of a key must fall into the same one.
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import replace
 from itertools import accumulate
 
@@ -19,7 +20,7 @@ from quayside.plans.merge import touched_partitions, upsert
 from quayside.plans.run_log import last_of_each_day
 from quayside.plans.runs import STAMP
 from quayside.plans.staging import WRITTEN_AT
-from quayside.sources.tables import TIME, Change, Partitioning, Table, overwrite
+from quayside.sources.tables import ALL, TIME, Change, Partitioning, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
 # One task deduplicates so little sooner than Spark can set up a shuffle.
@@ -50,15 +51,18 @@ COMMITTED_ATTEMPTS = Table(
 )
 
 
-def read_final(warehouse: Warehouse, table: Table, count_as: str | None = None) -> DataFrame:
+def read_final(
+    warehouse: Warehouse, table: Table, count_as: str | None = None, partitions: Container = ALL
+) -> DataFrame:
     """The table as if it were deduplicated; ``count_as`` names a column for each key's stored rows.
 
     A partition is known to hold each key once if nothing was added to it since the last
     compaction, or if it is a single batch that came with :func:`distinct_batch_marks`. Those cost
     no more than a plain read, and only the others are shuffled.
     """
-    unsettled = _unsettled_partitions(warehouse, table)
-    settled, parts = warehouse.partitions(table).keys() - unsettled, []
+    wanted = {partition for partition in warehouse.partitions(table) if partition in partitions}
+    unsettled = _unsettled_partitions(warehouse, table) & wanted
+    settled, parts = wanted - unsettled, []
     if settled or not unsettled:
         rows = warehouse.read(table, settled)
         parts.append(rows.withColumn(count_as, F.lit(1).cast("bigint")) if count_as else rows)
@@ -71,6 +75,11 @@ def read_final(warehouse: Warehouse, table: Table, count_as: str | None = None)
     return union_all(parts)
 
 
+def settled_partitions(warehouse: Warehouse, table: Table) -> set:
+    """The partitions that are known to hold each key once, so that readers see every row."""
+    return warehouse.partitions(table).keys() - _unsettled_partitions(warehouse, table)
+
+
 def distinct_batch_marks(warehouse: Warehouse, table: Table) -> dict[str, int]:
     """The marks to commit with an appended batch that holds each key once."""
     vouched_for = (warehouse.mark(name(table), 0) for name in (_compaction_mark, _distinct_mark))

@@ -142,9 +142,15 @@ def from_database(
     return {name: materialise(extracted(name)) for name in names}
 
 
-def runs_covering(sources: Sources, step: timedelta = DAY, loads: Loads = LOADS) -> Runs:
-    """All runs from the one that takes the sources' earliest row to the one with the latest."""
-    return Runs.covering(_business_times(sources, loads), step)
+def runs_covering(
+    sources: Sources, step: timedelta = DAY, loads: Loads = LOADS, through: datetime | None = None
+) -> Runs:
+    """All runs from the one that takes the sources' earliest row to the one with the latest.
+
+    With ``through`` they end with that run instead. They know how many rows they take from each
+    source, so staging need not count them.
+    """
+    return Runs.covering(_business_times(sources, loads), step, through, list(sources))
 
 
 def account(warehouse: Warehouse, loads: Loads = LOADS) -> DataFrame:

@@ -6,8 +6,8 @@ and handles them as one Spark plan, with the result that running them one by one
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -41,10 +41,15 @@ class Days:
 
 @dataclass(frozen=True)
 class Runs:
-    """Stretches of consecutive runs, as (first, last) logical times in ascending order."""
+    """Stretches of consecutive runs, as (first, last) logical times in ascending order.
+
+    ``row_counts`` says how many rows they take from each source, where :meth:`covering` has seen
+    that. It only sizes tasks, and a part of the runs does not inherit it.
+    """
 
     spans: tuple[tuple[datetime, datetime], ...]
     step: timedelta = DAY
+    row_counts: Mapping[str, int] = field(default_factory=dict, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.step < SECOND or self.step % SECOND or DAY % self.step:
@@ -68,13 +73,27 @@ class Runs:
         return cls(tuple(spans), step)
 
     @classmethod
-    def covering(cls, times: Iterable[DataFrame], step: timedelta = DAY) -> Runs:
-        """The runs, counted from midnight, that load all values of frames with one time column."""
-        earliest, latest = _loadable(times).agg(F.min("time"), F.max("time")).first()
+    def covering(
+        cls,
+        times: Iterable[DataFrame],
+        step: timedelta = DAY,
+        through: datetime | None = None,
+        names: Sequence[str] = (),
+    ) -> Runs:
+        """The runs, counted from midnight, that load all values of frames with one time column.
+
+        ``through`` sets the last run. Frames that have ``names`` are counted in the same pass.
+        """
+        rows = _loadable(times)
+        if through:
+            rows = rows.where(F.col("time") < timestamp(through))
+        per_frame = (F.count_if(F.col("frame") == number) for number in range(len(names)))
+        earliest, latest, *counts = rows.agg(F.min("time"), F.max("time"), *per_frame).first()
         if earliest is None:
-            return cls((), step)
+            return cls.at(through, step=step) if through else cls((), step)
         first, last = (time - (time - EPOCH) % step + step for time in (earliest, latest))
-        return cls.between(first, last, step)
+        span = (min(first, through), through) if through else (first, last)
+        return cls((span,), step, dict(zip(names, counts)))
 
     @classmethod
     def in_portions(cls, times: Iterable[DataFrame], rows_per_portion: int) -> list[Runs]:
@@ -158,7 +177,8 @@ class Runs:
 
 
 def _loadable(times: Iterable[DataFrame]) -> DataFrame:
-    return union_all(frame.toDF("time") for frame in times).where(can_be_stamped(F.col("time")))
+    numbered = (frame.toDF("time").withColumn("frame", F.lit(n)) for n, frame in enumerate(times))
+    return union_all(numbered).where(can_be_stamped(F.col("time")))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

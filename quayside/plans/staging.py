@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 from importlib import resources
@@ -26,13 +25,13 @@ from quayside.operators.latest import latest
 from quayside.operators.rules import REASON, accepted
 from quayside.operators.skew import in_ranges, tasks_for
 from quayside.plans.runs import STAMP, Runs
-from quayside.runtime import cached
+from quayside.runtime import cached, kept_on_disk
 from quayside.sources.tables import BY_LOAD_DATE, TIME, Change, Table, overwrite
 from quayside.sources.warehouse import Warehouse
 
 WRITTEN_AT = "written_at"
 
-# A longer backfill is too large to keep, and reads the source again for its rejected rows.
+# A longer backfill is too large to keep in memory.
 MAX_DAYS_TO_CACHE = 7
 
 log = logging.getLogger(__name__)
@@ -128,6 +127,11 @@ def _taken(rows: DataFrame, load: TableLoad, runs: Runs) -> DataFrame:
     return rows.where(runs.take(F.col(load.time).cast(TIME)))
 
 
+def _row_count(rows: DataFrame, load: TableLoad, runs: Runs) -> int:
+    known = runs.row_counts.get(load.name)
+    return _taken(rows, load, runs).count() if known is None else known
+
+
 def _in_bounded_tasks(change: Change, row_count: int) -> Change:
     """Lay out a large backfill by its number of rows, since each task sorts what it writes."""
     if not (tasks := tasks_for(change.rows.sparkSession, row_count)):
@@ -152,14 +156,19 @@ def _publish(
 ) -> None:
     if unlisted := unlisted_columns(source.drop(load.day_column), load.columns):
         log.warning("%s has columns that are not loaded: %s", load.name, ", ".join(unlisted))
-    if is_short := len(runs.load_dates) <= MAX_DAYS_TO_CACHE:
-        checked = checked.withColumn(RAW_ROW, F.when(F.col(REASON).isNotNull(), F.col(RAW_ROW)))
-    with cached(checked) if is_short else nullcontext():
-        staged = replace_runs(warehouse, load.table, accepted(checked), runs)
+    marks = {f"{load.table.name}: unlisted columns": unlisted}
+    is_short = len(runs.load_dates) <= MAX_DAYS_TO_CACHE
+
+    def changes(rows: DataFrame) -> tuple[Change, Change]:
+        staged = replace_runs(warehouse, load.table, accepted(rows), runs)
         if not is_short:
-            staged = _in_bounded_tasks(staged, _taken(source, load, runs).count())
-        warehouse.publish(
-            staged,
-            replace_runs(warehouse, load.quarantine, for_quarantine(checked), runs),
-            marks={f"{load.table.name}: unlisted columns": unlisted},
-        )
+            staged = _in_bounded_tasks(staged, _row_count(source, load, runs))
+        return staged, replace_runs(warehouse, load.quarantine, for_quarantine(rows), runs)
+
+    if is_short or load.one_state_per:
+        lean = checked.withColumn(RAW_ROW, F.when(F.col(REASON).isNotNull(), F.col(RAW_ROW)))
+        with cached(lean) if is_short else kept_on_disk(lean):
+            warehouse.publish_in_turn(*changes(lean), marks=marks)
+    else:
+        # No shuffle made these rows, so a second scan for the rejected ones costs less than a copy.
+        warehouse.publish(*changes(checked), marks=marks)

@@ -37,8 +37,7 @@ def append_only_load(spark: SparkSession, folder: str, through: datetime = LAST_
     The rerun adds to ``rows_stored``, but not to ``rows_visible`` or ``open_versions``.
     """
     warehouse, sources = Warehouse.scratch(spark), read_live_tables(spark, folder)
-    first = min([through, *(first for first, _ in daily.runs_covering(sources).spans)])
-    for runs in (Runs.between(first, through), Runs.at(through)):
+    for runs in (daily.runs_covering(sources, through=through), Runs.at(through)):
         append_load.load(warehouse, sources, runs)
     return append_load.account(warehouse)
 

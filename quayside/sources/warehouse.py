@@ -112,6 +112,16 @@ class Warehouse:
         tables = {change.table.name: entry for change, entry in zip(changes, entries)}
         self._log.commit(tables, marks or {})
 
+    def publish_in_turn(self, first: Change, second: Change, marks: Mapping[str, Any]) -> None:
+        """:meth:`publish` for two changes that draw on the same persisted rows.
+
+        Side by side, both writes would find those rows missing and compute them.
+        """
+        if first.table.name == second.table.name:
+            raise ValueError("A commit takes one change per table")
+        tables = {change.table.name: self._apply(change) for change in (first, second)}
+        self._log.commit(tables, marks)
+
     def retired_folders(self, table: Table) -> list[str]:
         """Folders on storage that the table does not use: replaced, dropped or never committed.
 
