@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ RAW_ROW = "raw_row"
 # What a warehouse without nullable columns stores for a null. Numbers get 0.
 _ZERO_VALUES = {"string": "", "date": "1970-01-01", "timestamp_ntz": "1970-01-01 00:00:00"}
 
+# Conversions to a wider integer cannot fail, so no scan has to look for values that they lose.
+_LOSSLESS = set(combinations(("tinyint", "smallint", "int", "bigint"), 2))
+
 
 class MissingColumn(ValueError):
     """The source lacks a listed column that has no default and is not optional."""
@@ -76,7 +80,10 @@ def conform(rows: DataFrame, columns: Sequence[TargetColumn]) -> DataFrame:
     values, unreadable, faults = [], {}, {}
     for column in columns:
         value = source = _source_value(rows, column)
-        if source_types.get(column.source_name, column.type) != column.type:
+        source_type = source_types.get(column.source_name, column.type)
+        if (source_type, column.type) in _LOSSLESS:
+            value = source.cast(column.type)
+        elif source_type != column.type:
             value = source.try_cast(column.type)
             unreadable[f"unreadable_{column.name}"] = source.isNotNull() & value.isNull()
         values.append(value.alias(column.name))

@@ -165,10 +165,11 @@ def _publish(
             staged = _in_bounded_tasks(staged, _row_count(source, load, runs))
         return staged, replace_runs(warehouse, load.quarantine, for_quarantine(rows), runs)
 
-    if is_short or load.one_state_per:
+    has_rules = any(column.faults() for column in load.columns)
+    if is_short or (load.one_state_per and has_rules):
         lean = checked.withColumn(RAW_ROW, F.when(F.col(REASON).isNotNull(), F.col(RAW_ROW)))
         with cached(lean) if is_short else kept_on_disk(lean):
             warehouse.publish_in_turn(*changes(lean), marks=marks)
     else:
-        # No shuffle made these rows, so a second scan for the rejected ones costs less than a copy.
+        # Without a shuffle or without rules, looking for rejected rows costs less than a copy.
         warehouse.publish(*changes(checked), marks=marks)
