Drop rare pairs in basket_pairs before they are joined

Symptom: basket_pairs shuffled 356 MB for 36 MB of order lines.
Evidence: All 7.1 million counted pairs, most of them seen once, went through two joins with the products (143 MB), and 1.6 million candidates were then looked up for both products in each held-back basket and regrouped (51 MB).
Fix: Send fewer pairs into the joins. Products hold back one wide basket fewer where that is measured to pay, so a frequent pair is seen at least twice and the others are dropped right after counting. A held-back basket is looked up for the other product only, and the extra wide pairs get tasks by their number. Counts stay exact and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1013 -> 929 s, shuffle 4.35 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.51 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7238 -> 4499 s, shuffle 44.87 -> 20.54 GB, spill 5.11 -> 4.36 GB, read 8.16 -> 9.44 GB, longest task 125 -> 138 s, peak JVM execution memory of a task 2282 -> 2282 MB; with hot keys, at 1 GB of input CPU 801 -> 473 s, shuffle 2.64 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.29 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 547 -> 336 MB.

@@ -7,11 +7,12 @@ from functools import partial
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.frames import summarise
+from quayside.operators.frames import summarise, total
 from quayside.operators.joins import lookup
+from quayside.operators.skew import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK
 from quayside.runtime import concurrently, materialise, shuffle_partitions
 
 # An order with more lines is wide. No row ever holds many more products than this.
@@ -19,6 +20,7 @@ TILE = 64
 
 _MEMBER = ["order_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
+_TILE_KEY = ["order_id", "tile"]
 
 
 def frequent_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
@@ -28,11 +30,26 @@ def frequent_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     Each product holds back its ``min_baskets - 1`` widest baskets. A frequent pair still meets in
     a basket that neither holds back, and only pairs found that way are looked up in the others.
     The counts are exact. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+
+    If each product holds back one basket fewer, a frequent pair is found twice. The many pairs
+    that are found once can then be dropped as soon as they are counted, ahead of any join.
     """
     narrow, wide = _narrow_and_wide(lines.select(*_MEMBER).dropna())
     widest_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id")
-    held = wide.withColumn("rank", F.rank().over(widest_first)).where(F.col("rank") < min_baskets)
-    pairs = _pairs_within(narrow).union(_pairs_by_tile(wide.join(held, _MEMBER, "left_anti")))
+    ranked = wide.withColumn("rank", F.rank().over(widest_first))
+
+    narrow_baskets, narrow_pairs = narrow.agg(F.count("*"), _all_pairs(F.size("products"))).first()
+    choices = [max(0, min_baskets - 1), max(0, min_baskets - 2)]
+    wide_baskets, wide_pairs = _measure_wide(wide, ranked, choices)
+
+    def most_shuffled(hold: int) -> float:
+        # Every listed pair is shuffled once, and those found often enough twice more.
+        return (narrow_pairs + wide_pairs[hold]) * (1 + 2 / max(1, min_baskets - hold))
+
+    hold = min(choices, key=most_shuffled)
+    held = ranked.where(F.col("rank") <= hold)
+    listed = wide.join(held, _MEMBER, "left_anti")
+    pairs = _pairs_within(narrow).union(_pairs_by_tile(listed, wide_baskets + wide_pairs[hold]))
 
     members = wide.select("product_id").union(narrow.select(F.explode("products")))
     held_baskets = summarise(held, ["product_id"], held=F.collect_list("order_id"))
@@ -44,13 +61,14 @@ def frequent_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
     candidates = (
         summarise(pairs, _PAIR, found=F.count("*"))
+        .where(F.col("found") + hold >= min_baskets)
         .join(products.toDF("product_a", "a_orders", "a_held"), "product_a")
         .join(products.toDF("product_b", "b_orders", "b_held"), "product_b")
         .where(F.col("found") + F.least(F.size("a_held"), F.size("b_held")) >= min_baskets)
     )
     counted = _count_held_baskets(materialise(candidates), wide)
 
-    all_baskets = narrow.count() + wide.select("order_id").distinct().count()
+    all_baskets = narrow_baskets + wide_baskets
     by_chance = F.col("a_orders").cast("double") * F.col("b_orders")
     lift = F.col("pair_orders").cast("double") * all_baskets / by_chance
     return counted.where(F.col("pair_orders") >= min_baskets).select(
@@ -98,23 +116,48 @@ def _narrow_and_wide(lines: DataFrame) -> list[DataFrame]:
     return concurrently(lines.sparkSession, (partial(materialise, rows) for rows in both))
 
 
+def _measure_wide(
+    wide: DataFrame, ranked: DataFrame, choices: list[int]
+) -> tuple[int, dict[int, float]]:
+    """The number of wide baskets, and of the pairs they list if products hold back so many."""
+    rank = F.col("rank")
+    held = ranked.where(rank <= max(choices)).select("order_id", "rank")
+    both = wide.select("order_id").unionByName(held, allowMissingColumns=True)
+    size = F.count_if(rank.isNull())
+    left = {f"left_{hold}": size - F.count_if(rank <= hold) for hold in choices}
+    pairs = (_all_pairs(F.col(f"left_{hold}")) for hold in choices)
+    baskets, *listed = summarise(both, ["order_id"], **left).agg(F.count("*"), *pairs).first()
+    return baskets, dict(zip(choices, listed))
+
+
+def _all_pairs(basket_size: Column) -> Column:
+    return total(basket_size / 2 * (basket_size - 1))
+
+
 def _pairs_within(baskets: DataFrame) -> DataFrame:
     firsts = baskets.select("products", F.posexplode("products").alias("index", "one"))
     later = F.slice("products", F.col("index") + 2, F.size("products"))
     return _in_order(firsts.select("one", F.explode(later).alias("other")))
 
 
-def _pairs_by_tile(members: DataFrame) -> DataFrame:
-    """The pairs among the ``members`` of each basket, which is cut into tiles for many tasks."""
+def _pairs_by_tile(members: DataFrame, baskets_and_pairs: float) -> DataFrame:
+    """The pairs among the ``members`` of each basket, which is cut into tiles for many tasks.
+
+    A few bytes of tiles give many pairs, so the number of tasks follows ``baskets_and_pairs``.
+    """
+    per_task = int(members.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    tasks = max(1, ceil(baskets_and_pairs / per_task))
     counts = summarise(members, ["order_id"], tiles=F.ceil(F.count("*") / TILE))
     tile = F.pmod(F.hash("product_id"), "tiles").alias("tile")
     counted = lookup(members, counts, "order_id", "inner")
-    tiles = summarise(counted, ["order_id", tile], products=F.collect_list("product_id"))
+    dealt = counted.select(*_MEMBER, tile).repartition(tasks, *_TILE_KEY)
+    tiles = summarise(dealt, _TILE_KEY, products=F.collect_list("product_id"))
     earlier_tiles = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
     across = (
         tiles.where(F.col("tile") > 0)
         .select("order_id", earlier_tiles.alias("tile"), F.col("products").alias("visiting"))
-        .join(tiles.hint("shuffle_merge"), ["order_id", "tile"])
+        .repartition(tasks, *_TILE_KEY)
+        .join(tiles.hint("shuffle_merge"), _TILE_KEY)
         .select("visiting", F.explode("products").alias("one"))
         .select("one", F.explode("visiting").alias("other"))
     )
@@ -126,10 +169,16 @@ def _in_order(pairs: DataFrame) -> DataFrame:
 
 
 def _count_held_baskets(candidates: DataFrame, wide: DataFrame) -> DataFrame:
-    """Add to each candidate's count the baskets that one product held back and both are in."""
-    shared = candidates.withColumn("order_id", F.explode(F.array_union("a_held", "b_held")))
-    for side in _PAIR:
+    """Add to each candidate's count the baskets that one product held back and both are in.
+
+    A product is in the baskets that it held back, so only the other one is looked up there.
+    """
+    key = [*_PAIR, "a_orders", "b_orders"]
+    held_by_both = F.size(F.array_intersect("a_held", "b_held"))
+    sightings = candidates.select(*key, (F.col("found") + held_by_both).alias("found"))
+    for side, own, others in (("product_a", "a_held", "b_held"), ("product_b", "b_held", "a_held")):
+        asked = candidates.select(*key, F.explode(F.array_except(others, own)).alias("order_id"))
         holding = wide.withColumnRenamed("product_id", side)
-        shared = shared.join(holding, ["order_id", side], "left_semi")
-    sightings = candidates.unionByName(shared.drop("order_id").withColumn("found", F.lit(1)))
-    return summarise(sightings, [*_PAIR, "a_orders", "b_orders"], pair_orders=F.sum("found"))
+        shared = asked.join(holding, ["order_id", side], "left_semi")
+        sightings = sightings.union(shared.select(*key, F.lit(1)))
+    return summarise(sightings, key, pair_orders=F.sum("found"))

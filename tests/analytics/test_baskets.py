@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from math import comb
 from random import Random
 
 import pytest
 
 from quayside.marts import baskets
-from tests.helpers import bag, frame
+from quayside.operators.joins import BROADCAST_BYTES
+from quayside.operators.skew import ROWS_PER_TASK
+from tests.helpers import bag, counting_records, frame, session_settings
 
 
 def lines_of(orders: list[list[int]]):
@@ -35,6 +38,41 @@ def test_pairs_are_counted_exactly_in_baskets_of_any_width(any_size, min_baskets
     assert bag(baskets.frequent_pairs(lines_of(orders), min_baskets)) == bag(expected)
 
 
+def counted_pairs(orders: list[list[int]], min_baskets: int = 5) -> int:
+    """Compare the counts with brute force, without broadcasts; return the records shuffled."""
+    pairs = Counter(pair for order in orders for pair in combinations(sorted(set(order)), 2))
+    with session_settings({BROADCAST_BYTES: "-1", ROWS_PER_TASK: "5000"}):
+        with counting_records() as records:
+            found = baskets.frequent_pairs(lines_of(orders), min_baskets).collect()
+    expected = [(*pair, count) for pair, count in pairs.items() if count >= min_baskets]
+    assert bag(row[:3] for row in found) == bag(expected)
+    return records["shuffled"]
+
+
+def test_pairs_that_meet_once_are_shuffled_once():
+    random = Random(0)
+    orders = [random.sample(range(2000), 40) for _ in range(300)] + [[1, 2]] * 5
+    assert counted_pairs(orders) < 1.4 * 300 * comb(40, 2)
+
+
+def test_the_pairs_of_four_equal_wholesale_baskets_are_not_listed():
+    orders = [list(range(500))] * 4 + [[1, 2]]
+    assert counted_pairs(orders) < comb(500, 2) / 4
+
+
+@pytest.mark.parametrize("min_baskets", [2, 3, 5])
+def test_pairs_are_counted_across_narrow_held_and_repetitive_baskets(min_baskets):
+    random = Random(min_baskets)
+    orders = [random.sample(range(300), 25) for _ in range(300)]
+    orders += [random.sample(range(300), size) for size in (65, 65, 80, 80, 100, 120, 150, 200)]
+    assert counted_pairs([*orders, [1, 2] * 200, [3] * 70], min_baskets)
+
+
+@pytest.mark.parametrize("orders", [[], [[1]] * 6])
+def test_lines_without_ids_or_partners_give_no_pairs(orders):
+    assert baskets.frequent_pairs(lines_of(orders)).isEmpty()
+
+
 def test_sets_of_every_size_are_found(any_size):
     random = Random(0)
     orders = [random.sample(range(8), random.randint(1, 6)) for _ in range(90)]
